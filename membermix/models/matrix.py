@@ -1,0 +1,59 @@
+"""Products of a table of weights with parameter vectors, for iterative solvers."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A matrix of up to this many cells, some tens of megabytes, is multiplied in memory.
+MAX_LOCAL_CELLS = 1_000_000
+
+
+class SparseMatrix:
+    """A matrix given as a DataFrame of row key, column key and value.
+
+    Vectors are arrays in the order of `row_keys` or `column_keys`. A small matrix is fetched once,
+    because a Spark job per iteration would cost far more than the arithmetic. A larger one stays on
+    the cluster, where each product is a join and a sum.
+    """
+
+    def __init__(
+        self,
+        cells: DataFrame,
+        row_keys: pa.ChunkedArray,
+        column_keys: pa.ChunkedArray,
+        max_local_cells: int = MAX_LOCAL_CELLS,
+    ):
+        self._cells = cells.toDF("row", "column", "value")
+        self._keys = {"row": row_keys, "column": column_keys}
+        self._local = None
+        fetched = self._cells.limit(max_local_cells + 1).toArrow()
+        if len(fetched) <= max_local_cells:
+            self._local = {side: self._places(fetched, side) for side in self._keys}
+            self._local["value"] = fetched["value"].to_numpy()
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The matrix times a vector over its columns."""
+        return self._product(vector, "column", "row")
+
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        """The transposed matrix times a vector over its rows."""
+        return self._product(vector, "row", "column")
+
+    def _product(self, vector: np.ndarray, given: str, wanted: str) -> np.ndarray:
+        if self._local is not None:
+            places, terms = self._local[wanted], self._local["value"] * vector[self._local[given]]
+        else:
+            factors = pa.table({given: self._keys[given], "factor": vector})
+            sums = (
+                self._cells.join(self._cells.sparkSession.createDataFrame(factors), given)
+                .groupBy(wanted)
+                .agg(F.expr("sum(value * factor) AS total"))
+                .toArrow()
+            )
+            places, terms = self._places(sums, wanted), sums["total"].to_numpy()
+        return np.bincount(places, terms, minlength=len(self._keys[wanted]))
+
+    def _places(self, table: pa.Table, side: str) -> np.ndarray:
+        return pc.index_in(table[side], self._keys[side]).to_numpy()
