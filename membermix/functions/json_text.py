@@ -9,13 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from membermix.functions.calendar import TIMESTAMP_FORMAT
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
     "enableDateTimeParsingFallback": "false",
     "columnNameOfCorruptRecord": "damage",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from membermix.config import utc_now
 from membermix.dates import DayRange
 from membermix.operators.changes import apply_changes, compare_store_days, corrected_orders
-from membermix.operators.mix import overall_daily, store_daily, store_day_totals
+from membermix.operators.mix import overall_daily, store_daily, store_day_totals, stored_totals
 from membermix.operators.orders import sales_of
 from membermix.operators.views import on_days
 from membermix.runtime import pinned
@@ -58,7 +58,7 @@ def repair_daily_tables(
     # The store-days go last: until they are written, a rerun finds the same differences.
     now = utc_now()
     emptied = F.col("order_count").isNull()
-    affected_days = overall_daily(compared.join(repairs.select("biz_date"), "biz_date", "left_semi"))
-    warehouse.upsert_overall_days(affected_days.withColumn(REMOVED, emptied), now)
+    affected = stored_totals(compared).join(repairs.select("biz_date"), "biz_date", "left_semi")
+    warehouse.upsert_overall_days(overall_daily(affected).withColumn(REMOVED, emptied), now)
     warehouse.upsert_store_days(repairs.withColumn(REMOVED, emptied), now)
     return repairs.select(*schemas.STORE_DAY_KEY, "repair", *schemas.MEASURES, "old_order_count")

@@ -1,11 +1,15 @@
 """Draw the dashboard of every saved view as stored tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from membermix.dates import DayRange
 from membermix.operators import panels, segments
+from membermix.operators.views import snapshot_store_views
 from membermix.runtime import concurrently, pinned
+from membermix.sources.snapshot import Snapshot
 from membermix.sources.table import Table
 
 _STORE = {"view_id": "bigint", "store_id": "string"}
@@ -63,6 +67,14 @@ class Dashboard:
         self.cohorts.write(segments.cohorts_of(new_locks, store_views))
         return self.cohorts.read().join(locks, ["view_id", "lock_key"], "left_semi")
 
+    def refresh_from_snapshot(
+        self, snapshot: Snapshot, saved_views: DataFrame, today: date | str
+    ) -> None:
+        """Replace every saved view's panels with what it shows of `snapshot` on `today`."""
+        settings = segments.view_settings(saved_views, DayRange.recent(today))
+        ranges = segments.needed_ranges(settings)
+        self.refresh(settings, pinned(snapshot_store_views(pinned(snapshot.store_daily), ranges)))
+
     def refresh(self, settings: DataFrame, store_views: DataFrame) -> None:
         """Replace every view's panels. `store_views` must cover the shown and locked ranges."""
         cohorts = self.freeze_cohorts(settings, store_views)

@@ -1,5 +1,6 @@
 """Publish the warehouse as the dashboard's snapshot."""
 
+import logging
 from datetime import datetime
 from typing import Any
 
@@ -10,6 +11,8 @@ from membermix.sources.snapshot import Snapshot, write_snapshot
 from membermix.sources.source import Source
 from membermix.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def snapshot_of(warehouse: Warehouse, exported_at: datetime | None = None) -> Snapshot:
     """The stored daily tables in compact form, stamped with `exported_at` or the UTC time."""
@@ -20,7 +23,9 @@ def snapshot_of(warehouse: Warehouse, exported_at: datetime | None = None) -> Sn
 
 def export_snapshot(warehouse: Warehouse, folder: str, exported_at: datetime | None = None) -> str:
     """Make the stored daily tables the current export in `folder` and return its path."""
-    return write_snapshot(snapshot_of(warehouse, exported_at), folder)
+    path = write_snapshot(snapshot_of(warehouse, exported_at), folder)
+    _log.info("exported the snapshot to %s", path)
+    return path
 
 
 def sync_and_export(source: Source, warehouse: Warehouse, folder: str, **sync_options: Any) -> str:

@@ -1,5 +1,6 @@
 """Keep the warehouse's daily tables in step with the source's orders."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from membermix.config import utc_now
 from membermix.dates import ONE_DAY, DayRange, parse_day
 from membermix.functions.calendar import day_literal, time_literal
-from membermix.operators.mix import overall_daily, store_daily
-from membermix.runtime import pinned
+from membermix.operators.mix import by_month, overall_daily, store_daily
+from membermix.runtime import concurrently, pinned
 from membermix.sources.source import Source
 from membermix.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SyncRun:
@@ -25,20 +28,21 @@ class SyncRun:
     warehouse: Warehouse
     days: DayRange
     started_at: datetime
-    store_rows: DataFrame
+    store_days: DataFrame
+    stores: DataFrame
 
     def write_overall_days(self) -> None:
         """Upsert the range's chain-wide days."""
-        self.warehouse.upsert_overall_days(overall_daily(self.store_rows), self.started_at)
+        self.warehouse.upsert_overall_days(overall_daily(self.store_days), self.started_at)
 
     def write_store_days(self) -> None:
         """Upsert the range's store-days, which moves the next incremental sync's start."""
-        self.warehouse.upsert_store_days(self.store_rows, self.started_at)
+        self.warehouse.upsert_store_days(store_daily(self.store_days, self.stores), self.started_at)
 
     def write_log(self) -> int:
         """Record the run in `sync_log`, also if it found nothing, and return its id."""
         run_id = self.warehouse.sync_log.next_number()
-        entry = self.store_rows.agg(
+        entry = self.store_days.agg(
             F.lit(run_id).alias("id"),
             time_literal(self.started_at).alias("sync_start"),
             time_literal(utc_now()).alias("sync_end"),
@@ -57,7 +61,9 @@ class SyncRun:
         """
         self.write_overall_days()
         self.write_store_days()
-        return self.write_log()
+        run_id = self.write_log()
+        _log.info("sync %d stored %s through %s", run_id, self.days.first, self.days.last)
+        return run_id
 
 
 def prepare_sync(
@@ -77,8 +83,12 @@ def prepare_sync(
         resume_at = None if full else warehouse.last_synced_day()
         date_from = resume_at or source.rules.first_day
     days = DayRange.until(date_from, date_to)
-    rows = store_daily(source.store_days(days), source.stores())
-    return SyncRun(warehouse, days, started_at, pinned(rows))
+    store_days, stores = concurrently(
+        source.spark,
+        lambda: pinned(by_month(source.store_days(days))),
+        lambda: pinned(source.stores()),
+    )
+    return SyncRun(warehouse, days, started_at, store_days, stores)
 
 
 def sync(

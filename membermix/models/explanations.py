@@ -60,12 +60,20 @@ def explain_mix_drops(
             )
         )
     )
-    contribution = """
-        100 * ((after_member_cents - old_rate * after_cents) / new_cents
-               - (before_member_cents - old_rate * before_cents) / old_cents)
+    # Cards share out only the members' sales: what a card stops buying may go on as a guest's.
+    par = "IF(dimension = 'card', 0, old_rate)"
+    contribution = f"""
+        100 * ((after_member_cents - {par} * after_cents) / new_cents
+               - (before_member_cents - {par} * before_cents) / old_cents)
     """
-    weight = "(before_cents / old_cents + after_cents / new_cents) / 2"
-    worst_first = Window.partitionBy("week_start").orderBy("excess", "dimension", "segment")
+    weight = """
+        try_divide(before_cents / old_cents + after_cents / new_cents,
+                   IF(dimension = 'card', old_rate + new_rate, 2))
+    """
+    # Of segments that explain equally much, the one that is simpler to state comes first.
+    worst_first = Window.partitionBy("week_start").orderBy(
+        "excess", F.col("dimension").contains("/"), "dimension", "segment"
+    )
     return (
         segments.join(falls, "week_start")
         .selectExpr("*", f"{contribution} AS contribution")

@@ -15,18 +15,22 @@ from membermix.runtime import staged
 
 PERIOD_DAYS = 30
 
-# A member's mean order is pulled towards that of all members as if by this many more orders.
+# A member's mean order is pulled towards that of all members as if by this many more orders, and
+# counts for at most so many times that mean, as one catering order is no habit.
 PRIOR_ORDERS = 3
+TICKET_LIMIT = 10
 
 _STANDING = ("orders", "recent_orders", "idle_days", "known_days")
+# Counts level off, so that a house card is not predicted far outside the range of real members.
 _FEATURES = (
-    "log(orders)",
-    "log1p(recent_orders)",
+    "log(least(orders, 20))",
+    "1 / orders",
+    "recent_orders / orders",
     "log(idle_days)",
     "least(idle_days, 120) / 30",
     "log(least(known_days, 365))",
     # The orders that a member would have placed at their old pace during their silence.
-    "log1p(idle_days * orders / (known_days - idle_days + 14))",
+    "log1p(idle_days * least(orders, 20) / (known_days - idle_days + 14))",
 )
 
 
@@ -62,7 +66,8 @@ def lifetime_value(sales: DataFrame, as_of: date, periods: int = 12) -> DataFram
         f"""least(try_divide(sum(now.recent_orders) {established},
                              sum(earlier.recent_orders) {established}), 1)""",
     ).first()
-    cents = F.expr("greatest(cents, 0)") + PRIOR_ORDERS * usual_cents
+    habitual = F.least(F.expr("greatest(cents, 0)"), F.col("orders") * TICKET_LIMIT * usual_cents)
+    cents = habitual + PRIOR_ORDERS * usual_cents
     next_sales = F.expr("expected_orders * expected_ticket")
     valued = (
         members.select("*", "now.*")

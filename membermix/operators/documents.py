@@ -17,12 +17,13 @@ from membermix.sources.schemas import (
 )
 
 _LISTS = {"store_daily": COMPACT_STORE_DAY, "overall_daily": COMPACT_OVERALL_DAY}
+_META_AS_TEXT = f"struct<{ddl(as_text(SNAPSHOT_META))}>"
 
 _FROM_TEXT = {
     "string": lambda text: text,
     "date": parse_date,
     "timestamp_ntz": parse_timestamp,
-    "double": lambda text: finite_or(text.try_cast("double")),
+    "double": lambda text: text.try_cast("double"),
     "bigint": lambda text: F.regexp_replace(text, r"\.0+\z", "").try_cast("bigint"),
 }
 
@@ -34,15 +35,14 @@ def parse_documents(archive: DataFrame) -> DataFrame:
     others keep their `payload`. A value that cannot be read as its type becomes null.
     """
     payload = F.col("payload")
-    lists = [f"{name} array<struct<{ddl(schema)}>>" for name, schema in _LISTS.items()]
-    typed = parse_object(payload, ", ".join([f"meta struct<{ddl(SNAPSHOT_META)}>", *lists]))
-    document = F.coalesce(typed, _parse_value_by_value(payload))
-    return archive.select("*", evaluated_once(document).alias("document")).selectExpr(
+    document = F.coalesce(_parse_at_once(payload), _parse_value_by_value(payload))
+    parsed = archive.select("*", evaluated_once(document).alias("document")).selectExpr(
         "export_id",
         "document.store_daily IS NOT NULL AS readable",
         "IF(document.store_daily IS NULL, payload, NULL) AS payload",
         "document.*",
     )
+    return parsed.withColumn("meta", _typed(F.col("meta"), SNAPSHOT_META))
 
 
 def document_rows(documents: DataFrame, name: str = "store_daily", *extra: str) -> DataFrame:
@@ -50,9 +50,11 @@ def document_rows(documents: DataFrame, name: str = "store_daily", *extra: str)
     elements = documents.where("readable").selectExpr(
         "export_id", "meta.exported_at", *extra, f"posexplode({name}) AS (pos, element)"
     )
-    return elements.selectExpr(
+    rows = elements.selectExpr(
         "export_id", "CAST(pos + 1 AS bigint) AS row_pos", "exported_at", *extra, "element.*"
     )
+    doubles = [column for column, kind in _LISTS[name].items() if kind == "double"]
+    return rows.withColumns({column: finite_or(F.col(column)) for column in doubles})
 
 
 def document_store_views(documents: DataFrame) -> DataFrame:
@@ -108,27 +110,37 @@ def merge_history(store_days: DataFrame) -> DataFrame:
     )
 
 
-def _parse_value_by_value(payload: Column) -> Column:
-    """The slower way, for documents in which some value is not of its declared type."""
+def _parse_at_once(payload: Column) -> Column:
+    """The quick way, which gives null unless every value of the lists is of its declared type."""
+    lists = [f"{name} array<struct<{ddl(schema)}>>" for name, schema in _LISTS.items()]
 
-    def typed(texts: Column, schema: Schema) -> Column:
-        values = [_FROM_TEXT[kind](texts[name]).alias(name) for name, kind in schema.items()]
-        return F.when(texts.isNotNull(), F.struct(*values))
+    def unless_years_are_odd(document: Column) -> Column:
+        # Spark's date format also takes the year 0 and signed years of any length.
+        years = [F.year(end(document[name]["d"])) for name in _LISTS for end in (F.array_min, F.array_max)]
+        return F.when((F.least(*years) < 1) | (F.greatest(*years) > 9999), None).otherwise(document)
 
-    def field(name: str, kind: str, text: Column, opener: str) -> Column:
-        return F.when(text.startswith(opener), F.from_json(payload, f"{name} {kind}")[name])
+    return using(parse_object(payload, ", ".join([f"meta {_META_AS_TEXT}", *lists])), unless_years_are_odd)
 
-    def rows(name: str, text: Column) -> Column:
-        schema = _LISTS[name]
-        elements = field(name, "array<string>", text, "[")
-        texts = F.transform(elements, lambda element: F.from_json(element, ddl(as_text(schema))))
-        return F.transform(texts, lambda values: typed(values, schema))
+
+def _parse_value_by_value(payload: Column) -> Column:
+    """The slower way, which reads every value as text and converts those it can."""
 
     def document(outline: Column) -> Column:
-        meta = field("meta", f"struct<{ddl(as_text(SNAPSHOT_META))}>", outline["meta"], "{")
-        return F.struct(
-            using(meta, lambda values: typed(values, SNAPSHOT_META)).alias("meta"),
-            *(rows(name, outline[name]).alias(name) for name in _LISTS),
-        )
+        def field(name: str, kind: str, opener: str) -> Column:
+            value = F.from_json(payload, f"{name} {kind}")[name]
+            return F.when(outline[name].startswith(opener), value)
+
+        def rows(name: str, schema: Schema) -> Column:
+            elements = field(name, "array<string>", "[")
+            texts = F.transform(elements, lambda text: F.from_json(text, ddl(as_text(schema))))
+            return F.transform(texts, lambda values: _typed(values, schema)).alias(name)
+
+        meta = field("meta", _META_AS_TEXT, "{").alias("meta")
+        return F.struct(meta, *(rows(name, schema) for name, schema in _LISTS.items()))
 
     return using(parse_object(payload, ddl(as_text(["meta", *_LISTS]))), document)
+
+
+def _typed(texts: Column, schema: Schema) -> Column:
+    values = [_FROM_TEXT[kind](texts[name]).alias(name) for name, kind in schema.items()]
+    return F.when(texts.isNotNull(), F.struct(*values))

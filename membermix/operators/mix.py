@@ -8,6 +8,7 @@ coarser reports are rolled up from finer ones. A mix always comes from totals, n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from membermix.functions.calendar import month_start
 from membermix.functions.money import from_cents, mix_percent, to_cents
 from membermix.functions.numbers import or_zero
 from membermix.operators.stores import with_store_details
@@ -62,6 +63,11 @@ def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     return totals.groupBy(*keys).agg(*summed_totals())
 
 
+def by_month(daily: DataFrame) -> DataFrame:
+    """Daily rows with each month in one partition, to be worked on in parallel and filed together."""
+    return daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, month_start())
+
+
 def sales_amount(cents: str = "cents") -> Column:
     """The `sales` of a row of totals, with null as 0."""
     return from_cents(or_zero(cents)).alias("sales")
@@ -89,12 +95,16 @@ def store_daily(store_days: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def overall_daily(store_rows: DataFrame) -> DataFrame:
-    """Chain-wide measures per day, from rows of `store_daily`, blank store codes included."""
-    totals = store_rows.select(
-        "biz_date",
+def overall_daily(store_days: DataFrame) -> DataFrame:
+    """Store-day totals as rows of `overall_daily`, blank store codes included."""
+    return roll_up(store_days, "biz_date").select("biz_date", *daily_measures())
+
+
+def stored_totals(store_rows: DataFrame) -> DataFrame:
+    """Rows of `store_daily` as store-day totals, so that any report can run on the warehouse."""
+    return store_rows.select(
+        *schemas.STORE_DAY_KEY,
         to_cents(F.col("total_amount")).alias("cents"),
         to_cents(F.col("member_amount")).alias("member_cents"),
         "order_count",
     )
-    return roll_up(totals, "biz_date").select("biz_date", *daily_measures())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from membermix.dates import DayRange
 from membermix.functions.calendar import calendar_days, day_literal
-from membermix.functions.money import dashboard_mix, exact_sum
+from membermix.functions.money import dashboard_mix, exact_sum, from_cents
 from membermix.functions.numbers import or_zero
 from membermix.functions.stores import store_type_label
 from membermix.operators.live import live_stores
@@ -19,6 +19,8 @@ from membermix.operators.ranking import position
 
 RANGE = ("date_from", "date_to")
 
+_DETAILS = ("st", "sn", "lat", "lon", "addr")
+
 
 def on_days(store_days: DataFrame, days: DayRange, day: str = "d") -> DataFrame:
     """The daily rows of a range, both ends included."""
@@ -33,8 +35,26 @@ def snapshot_store_view(store_days: DataFrame, days: DayRange, first_by: str = "
 
 
 def snapshot_store_views(store_days: DataFrame, ranges: DataFrame) -> DataFrame:
-    """A snapshot store view for every distinct `date_from` and `date_to` in `ranges`."""
-    return roll_up_stores(_in_each_range(store_days, ranges, "d"), *RANGE)
+    """A snapshot store view for every distinct `date_from` and `date_to` in `ranges`.
+
+    `store_days` are those of an export: one row per day and store, in whole cents. Only their
+    numbers are repeated per range; names and positions are fetched afterwards, for the first day.
+    """
+    amounts = store_days.where("sc <> ''").selectExpr(
+        "d", "sc", "bigint(rint(ta * 100)) AS ta", "bigint(rint(ma * 100)) AS ma", "oc"
+    )
+    sums = (
+        _in_each_range(amounts, ranges, "d")
+        .groupBy(*RANGE, "day_count", "sc")
+        .agg(
+            from_cents(or_zero(F.sum("ta")), "double").alias("ta"),
+            from_cents(or_zero(F.sum("ma")), "double").alias("ma"),
+            or_zero(F.sum("oc")).alias("oc"),
+            F.min("d").alias("d"),
+        )
+    )
+    stores = sums.join(store_days.select("d", "sc", *_DETAILS), ["d", "sc"])
+    return _store_view(stores.withColumn("mr", dashboard_mix(F.col("ma"), F.col("ta"))), *RANGE)
 
 
 def live_store_view(live_rows: DataFrame, days: DayRange) -> DataFrame:
@@ -63,7 +83,7 @@ def roll_up_stores(store_days: DataFrame, *keys: str, first_by: str = "d") -> Da
             exact_sum(F.col("ta")).alias("ta"),
             exact_sum(F.col("ma")).alias("ma"),
             or_zero(F.sum("oc")).alias("oc"),
-            F.expr(f"min_by(struct(st, sn, lat, lon, addr), {first_by}) AS earliest"),
+            F.min_by(F.struct(*_DETAILS), first_by).alias("earliest"),
         )
     )
     mix = dashboard_mix(F.col("ma"), F.col("ta"))

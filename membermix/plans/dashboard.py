@@ -12,10 +12,10 @@ from membermix.functions.stores import mix_band
 from membermix.jobs.dashboard import Dashboard
 from membermix.operators import panels, segments, views
 from membermix.operators.compact import compact_store_days
-from membermix.operators.mix import store_daily
+from membermix.operators.mix import by_month, store_daily
 from membermix.plans.period import FIRST_DAY, LAST_DAY, Day
 from membermix.plans.snapshot import published_snapshot
-from membermix.runtime import pinned, scratch_folder
+from membermix.runtime import concurrently, pinned, scratch_folder
 from membermix.sources.source import FileSource, Source
 
 
@@ -24,7 +24,10 @@ def snapshot_rows(source: Source, today: Day, days: DayRange | None = None) -> D
     held = DayRange.through(source.rules.first_day, today)
     if days is not None:
         held = DayRange(max(held.first, days.first), min(held.last, days.last))
-    return pinned(compact_store_days(store_daily(source.store_days(held), source.stores())))
+    store_days, stores = concurrently(
+        source.spark, lambda: pinned(by_month(source.store_days(held))), source.stores
+    )
+    return compact_store_days(store_daily(store_days, stores))
 
 
 def snapshot_view(source: Source, today: Day, days: DayRange) -> DataFrame:
@@ -85,11 +88,10 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY, out: str | None = None
 ) -> DataFrame:
     """Sync, export and store every saved view's panels; return each view's headline figures."""
-    store_days = pinned(published_snapshot(spark, data_dir, (today,), out).store_daily)
-    settings = saved_settings(FileSource(spark, data_dir), today)
-    store_views = views.snapshot_store_views(store_days, segments.needed_ranges(settings))
+    snapshot = published_snapshot(spark, data_dir, (today,), out)
+    saved_views = FileSource(spark, data_dir).table("saved_views")
     dashboard = open_dashboard(spark, out)
-    dashboard.refresh(settings, pinned(store_views))
+    dashboard.refresh_from_snapshot(snapshot, saved_views, today)
     return dashboard.headlines.read()
 
 

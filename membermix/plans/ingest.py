@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from membermix.config import utc_now
 from membermix.jobs.corrections import MergedOrders, repair_daily_tables
 from membermix.jobs.feed import booked_orders, load_feed, message_quarantine, quarantine_feed
-from membermix.operators.mix import overall_daily, store_daily
+from membermix.operators.mix import by_month, overall_daily, store_daily
 from membermix.plans.sync import open_warehouse
-from membermix.runtime import scratch_folder
+from membermix.runtime import pinned, scratch_folder
 from membermix.sources.schemas import STORE_DIRECTORY
 from membermix.sources.source import FileSource
 from membermix.sources.table import no_rows
@@ -51,7 +51,7 @@ def corrected_days_repair(
     source, warehouse = FileSource(spark, data_dir), open_warehouse(spark, out)
     no_details = no_rows(spark, STORE_DIRECTORY)
     if not warehouse.store_daily.revisions():
-        warehouse.upsert_store_days(store_daily(source.store_days(), no_details), utc_now())
-    if not warehouse.overall_daily.revisions():
-        warehouse.upsert_overall_days(overall_daily(warehouse.store_daily.read()), utc_now())
+        booked = pinned(by_month(source.store_days()))
+        warehouse.upsert_overall_days(overall_daily(booked), utc_now())
+        warehouse.upsert_store_days(store_daily(booked, no_details), utc_now())
     return repair_daily_tables(source, warehouse, no_details)

@@ -149,6 +149,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+def casts(schema: Schema) -> list[str]:
+    """Select expressions that give rows exactly this schema."""
+    return [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in schema.items()]
+
+
 def as_text(columns: Iterable[str]) -> Schema:
     """A schema of strings, for reading values that may be malformed."""
     return dict.fromkeys(columns, "string")

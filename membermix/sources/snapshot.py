@@ -1,8 +1,9 @@
-"""The JSON snapshot that feeds the dashboard."""
+"""The JSON snapshot that feeds the dashboard: as three datasets, or as a single document."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from membermix.functions.calendar import TIMESTAMP_FORMAT
 from membermix.runtime import concurrently
@@ -60,3 +61,41 @@ def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
         read("overall_daily", schemas.COMPACT_OVERALL_DAY),
         read("meta", schemas.SNAPSHOT_META),
     )
+
+
+def write_document(snapshot: Snapshot, path: str) -> None:
+    """Write the snapshot to a new folder as one JSON document, for a browser to load at once.
+
+    No task holds the document. It is written a row per line in sorted part files, which give it
+    when joined in name order, as ``cat part-*`` or ``hadoop fs -getmerge`` do.
+    """
+
+    def lines(rows: DataFrame, section: int, *text: Column) -> DataFrame:
+        keys = [name for name in ("d", "sc") if name in rows.columns]
+        return rows.select(F.lit(section).alias("section"), *keys, F.concat(*text).alias("line"))
+
+    def elements(rows: DataFrame, section: int, *keys: str) -> DataFrame:
+        is_first = F.struct(*keys) == rows.agg(F.min(F.struct(*keys))).scalar()
+        return lines(rows, section, F.when(is_first, "").otherwise(","), as_json)
+
+    as_json = F.to_json(F.struct("*"), JSON_OPTIONS)
+    document = lines(snapshot.meta, 0, F.lit('{"meta":'), as_json, F.lit(',"store_daily":['))
+    for part in (
+        elements(snapshot.store_daily, 1, "d", "sc"),
+        elements(snapshot.overall_daily, 3, "d"),
+        snapshot.meta.sparkSession.sql(
+            """VALUES (2, '],"overall_daily":['), (4, ']}') AS joints (section, line)"""
+        ),
+    ):
+        document = document.unionByName(part, allowMissingColumns=True)
+    marking_writer(document.orderBy("section", "d", "sc").select("line")).text(path)
+
+
+def read_document(spark: SparkSession, path: str) -> Snapshot:
+    """Load a snapshot from a file that holds one JSON document. A damaged one fails the read."""
+    lists = {"store_daily": schemas.COMPACT_STORE_DAY, "overall_daily": schemas.COMPACT_OVERALL_DAY}
+    layout = {name: f"array<struct<{schemas.ddl(schema)}>>" for name, schema in lists.items()}
+    layout["meta"] = f"struct<{schemas.ddl(schemas.SNAPSHOT_META)}>"
+    reader = spark.read.schema(schemas.ddl(layout)).options(mode="FAILFAST", **JSON_OPTIONS)
+    document = reader.json(path, multiLine=True)
+    return Snapshot(*(document.select(F.inline(name)) for name in lists), document.select("meta.*"))

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from membermix.config import DEFAULT_RULES, ChainRules
 from membermix.dates import ONE_DAY, DayRange
@@ -15,7 +14,7 @@ from membermix.operators.mix import store_day_totals
 from membermix.operators.orders import in_business_days, sales_of
 from membermix.operators.stores import store_directory
 from membermix.runtime import concurrently
-from membermix.sources.schemas import SOURCE_TABLES, STORE_TABLES, ddl
+from membermix.sources.schemas import SOURCE_TABLES, STORE_TABLES, Schema, casts, ddl
 
 # For each declared type, the other source types that convert to it without changing a value's
 # meaning. Databases often keep flags as small integers and coordinates as decimals.
@@ -71,18 +70,27 @@ class FileSource(Source):
     def __init__(self, spark: SparkSession, folder: str, rules: ChainRules = DEFAULT_RULES):
         super().__init__(spark, rules)
         self.folder = folder
+        self._stored_schemas: dict[str, Schema] = {}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        # The footer is checked first, as a declared schema reads a missing column as nulls.
-        # Parquet keeps zoned times in UTC, so those can be read as zone-less ones.
-        stored = self.spark.read.parquet(self.path(name)).dtypes
-        check_columns(name, [(c, "timestamp_ntz" if t == "timestamp" else t) for c, t in stored])
-        schema = SOURCE_TABLES[name]
-        return self.spark.read.schema(ddl(schema)).parquet(self.path(name)).selectExpr(*schema)
+        if name not in self._stored_schemas:
+            self._stored_schemas[name] = self._checked_schema(name)
+        scan = self.spark.read.schema(ddl(self._stored_schemas[name])).parquet(self.path(name))
+        return scan.selectExpr(*casts(SOURCE_TABLES[name]))
+
+    def _checked_schema(self, name: str) -> Schema:
+        # A declared schema would read a missing column as nulls, so a footer is checked first.
+        # Parquet keeps zoned times in UTC, which lets them be read as zone-less ones.
+        found = {
+            column.lower(): "timestamp_ntz" if kind == "timestamp" else kind
+            for column, kind in self.spark.read.parquet(self.path(name)).dtypes
+        }
+        check_columns(name, found)
+        return {column: found[column] for column in SOURCE_TABLES[name]}
 
 
 class JdbcSource(Source):
@@ -155,12 +163,11 @@ class _PatchedSource(Source):
         return super().orders(days) if "pos_orders" in self._tables else self._base.orders(days)
 
 
-def check_columns(name: str, found: list[tuple[str, str]]) -> None:
-    """Raise SchemaError, naming every fault, unless (column, type) pairs fit a source table."""
-    types = {column.lower(): data_type for column, data_type in found}
+def check_columns(name: str, found: Schema) -> None:
+    """Raise SchemaError, naming every fault, unless `found` fits a source table's declaration."""
     faults = []
     for column, declared in SOURCE_TABLES[name].items():
-        actual = types.get(column)
+        actual = found.get(column)
         if actual is None:
             faults.append(f"column {column} is missing")
         elif actual != declared and not re.fullmatch(_CONVERTIBLE.get(declared, ""), actual):
@@ -171,5 +178,5 @@ def check_columns(name: str, found: list[tuple[str, str]]) -> None:
 
 def conform(name: str, rows: DataFrame) -> DataFrame:
     """Check `rows` against a source table's declaration and give them exactly that schema."""
-    check_columns(name, rows.dtypes)
-    return rows.select(*(F.col(c).cast(t).alias(c) for c, t in SOURCE_TABLES[name].items()))
+    check_columns(name, {column.lower(): kind for column, kind in rows.dtypes})
+    return rows.selectExpr(*casts(SOURCE_TABLES[name]))

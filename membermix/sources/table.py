@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from membermix.sources.revisions import Revision, finished_revisions, marking_writer, new_revision
-from membermix.sources.schemas import Schema, ddl
+from membermix.sources.schemas import Schema, casts, ddl
 
 # An optional boolean column of written rows: true removes the row's key from the table.
 REMOVED = "_removed"
@@ -59,7 +59,7 @@ class Table:
             number = max(stored, default=0) + 1
         if number not in stored:
             self._save(rows, number, whole=False)
-        if self.key and min(len(stored), len(self._in_force())) > MAX_MERGED_REVISIONS:
+        if self.key and len(self._in_force()) > MAX_MERGED_REVISIONS:
             self._save(self.read(), number, whole=True)
         return number
 
@@ -94,9 +94,7 @@ class Table:
     def _save(self, rows: DataFrame, number: int, whole: bool) -> None:
         removed = f"{REMOVED} IS TRUE" if REMOVED in rows.columns else "false"
         stamped = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()),
-            f"{number}L AS _revision",
-            f"{removed} AS {REMOVED}",
+            *casts(self.schema), f"{number}L AS _revision", f"{removed} AS {REMOVED}"
         )
         # Rows in key order let Parquet's statistics skip most of a file for a range of keys.
         ordered = stamped.sortWithinPartitions(*self.key) if self.key else stamped

@@ -35,4 +35,4 @@ class AreaWindows(StreamingJob):
             F.col("window.start").alias("window_start"),
             *("order_count", sales_amount(), sales_mix()),
         )
-        return [self._for_each_batch("windows", windows, self.windows.write)]
+        return [self._on_changed_totals("windows", windows, self.windows.write)]

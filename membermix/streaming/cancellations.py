@@ -66,4 +66,4 @@ class QuickCancellations(StreamingJob):
             .select(*_SALES)
             .unionByName(changes.where(voiding).select(*_VOIDS).dropna(), allowMissingColumns=True)
         )
-        return [self._for_each_batch("matches", events, match)]
+        return [self._on_new_rows("matches", events, match)]

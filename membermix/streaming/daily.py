@@ -37,16 +37,16 @@ class StreamingSync(StreamingJob):
             orders = in_business_days(orders, days, self.rules)
         warehouse = self.warehouse
 
-        def store(changed: DataFrame, _: int) -> None:
+        def store(changed: DataFrame) -> None:
             now = utc_now()
             written = warehouse.upsert_store_days(mix.store_daily(changed, source.stores()), now)
             # A batch holds only the stores that changed, so days are totalled from stored rows.
             touched = warehouse.store_daily.read_revision(written).select("biz_date")
             whole_days = warehouse.store_daily.read().join(touched, "biz_date", "left_semi")
-            warehouse.upsert_overall_days(mix.overall_daily(whole_days), now)
+            warehouse.upsert_overall_days(mix.overall_daily(mix.stored_totals(whole_days)), now)
 
         totals = mix.store_day_totals(sales_of(orders, self.rules))
-        return [self._for_each_batch("store_daily", totals, store)]
+        return [self._on_changed_totals("store_daily", totals, store)]
 
 
 class ClosedDays(StreamingJob):
@@ -84,8 +84,8 @@ class ClosedDays(StreamingJob):
             "*", mix.sales_amount(), mix.sales_mix(), mix.sales_amount("late_cents").alias("late_sales")
         )
         return [
-            self._for_each_batch("days", days, self.days.write),
-            self._for_each_batch("late_orders", sales.where("late"), self.late_orders.write),
+            self._on_changed_totals("days", days, self.days.write),
+            self._on_new_rows("late_orders", sales.where("late"), self.late_orders.write),
         ]
 
 
@@ -110,13 +110,13 @@ class BandDropAlerts(StreamingJob):
     def start(self, orders: DataFrame) -> list[StreamingQuery]:
         """Follow `orders`."""
         totals = mix.store_day_totals(sales_of(orders, self.rules))
-        return [self._for_each_batch("alerts", totals, self._judge)]
+        return [self._on_changed_totals("alerts", totals, self._judge)]
 
-    def _judge(self, changed: DataFrame, number: int) -> None:
-        self.store_days.write(changed, number)
+    def _judge(self, changed: DataFrame) -> None:
+        self.store_days.write(changed)
         key = list(self.alerts.key)
         due = band_drops(self.store_days.read()).selectExpr(*key, "struct(*) AS due")
-        raised = self.alerts.read(before=number).selectExpr(*key, "struct(*) AS raised")
+        raised = self.alerts.read().selectExpr(*key, "struct(*) AS raised")
         news = due.join(raised, key, "full").where("due IS DISTINCT FROM raised")
         figures = [f"due.{name}" for name in self.alerts.schema if name not in key]
-        self.alerts.write(news.selectExpr(*key, *figures, f"due IS NULL AS {REMOVED}"), number)
+        self.alerts.write(news.selectExpr(*key, *figures, f"due IS NULL AS {REMOVED}"))

@@ -68,10 +68,10 @@ class StreamingJob(ABC):
     def _table(self, name: str, schema: Schema, *key: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _for_each_batch(
+    def _on_new_rows(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
-        """Hand new or changed `rows` to `handle`, with the batch's number, which counts from 1."""
+        """Hand each batch of `rows` to `handle`, with its number, which counts from 1."""
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
@@ -79,3 +79,12 @@ class StreamingJob(ABC):
             .trigger(**self._trigger)
             .start()
         )
+
+    def _on_changed_totals(
+        self, name: str, totals: DataFrame, store: Callable[[DataFrame], object]
+    ) -> StreamingQuery:
+        """Hand the rows of a running aggregate that a batch changed to `store`.
+
+        A repeated batch must be stored again, not skipped: reading it is what commits the state.
+        """
+        return self._on_new_rows(name, totals, lambda changed, _: store(changed))

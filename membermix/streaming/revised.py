@@ -91,7 +91,7 @@ class FeedStoreDays(_RevisedStoreDays):
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         """Follow the messages of `feed`."""
-        return [self._for_each_batch("store_days", parse_messages(feed), self._take)]
+        return [self._on_new_rows("store_days", parse_messages(feed), self._take)]
 
     def _take(self, messages: DataFrame, number: int) -> None:
         with cached(messages):
@@ -147,4 +147,4 @@ class CorrectedStoreDays(_RevisedStoreDays):
                 )
                 self._book(entries, number)
 
-        return [self._for_each_batch("store_days", changes, revise)]
+        return [self._on_new_rows("store_days", changes, revise)]

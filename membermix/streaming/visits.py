@@ -51,7 +51,7 @@ class MemberVisits(StreamingJob):
                 self.visits.write(_merged(touched, fragments, gap_text), number)
 
         sales = sales_of(orders, self.rules).where("is_member")
-        return [self._for_each_batch("visits", sales.select(*_VISITOR, "created_at", "cents"), merge)]
+        return [self._on_new_rows("visits", sales.select(*_VISITOR, "created_at", "cents"), merge)]
 
 
 def _fragments(sales: DataFrame, gap: str) -> DataFrame:

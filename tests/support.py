@@ -7,12 +7,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from membermix.operators.orders import sales_of
-from membermix.sources.schemas import SOURCE_TABLES, Schema
+from membermix.plans.common_sql import MONTH_START, SALES
+from membermix.sources.schemas import SOURCE_TABLES, Schema, ddl
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -51,7 +53,7 @@ def arrow_table(schema: Schema, rows: list) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: Schema, rows: list) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def numbered(rows: list[tuple], start: int = 1) -> list[tuple]:
@@ -81,6 +83,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def sales_records(data_dir: str) -> pd.DataFrame:
+    """A folder's sales, selected without Spark, for working out expected values directly."""
+    statement = f"""
+        SELECT order_id, created_at, shop_code, price::DOUBLE AS price, biz_date, is_member,
+               if(is_member, member_id, NULL) AS card, {MONTH_START} AS month_start,
+               hour(created_at + INTERVAL 8 HOUR) AS local_hour
+        FROM {SALES}
+    """
+    return run_sql(statement, data_dir).to_pandas()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Sorted tuples, with dates and times as text and amounts as plain numbers."""
 
@@ -93,14 +106,15 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return [tuple(map(plain, row)) for row in _sorted_rows(table.select(columns or table.schema.names))]
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Require the same columns, types and rows; doubles may differ in their last digits."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Require the same columns, types and rows, up to doubles' last digits; return the row count."""
     found, expected = result.toArrow(), run_sql(statement, data_dir)
     assert found.schema.names == expected.schema.names, expected.schema.names
     assert found.schema.types == expected.schema.types, expected.schema
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_same, row, wanted)), f"{row} instead of {wanted}"
+    return len(found)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
