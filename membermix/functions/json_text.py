@@ -4,7 +4,7 @@
 and NaN, ignores whatever follows the first value, and rewrites numbers when asked for text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,19 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Everything from the previous match up to the next number that stands as a value.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
+# A flat object of strings without escapes, nulls and plain whole numbers, as nearly every message is.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_FIELD = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|null|[1-9][0-9]{{0,30}}+)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:, ?+{_PLAIN_FIELD})*+\}}\z"
+
+
+def fields_as_written(text: Column, names: Iterable[str]) -> Column:
+    """Like `parse_object`, with every field as text: a number such as 1.500 or 1e2 stays as it is."""
+    fields = ", ".join(f"`{name}` string" for name in names)
+    numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    careful = using(numbers_quoted, lambda quoted: parse_object(quoted, fields))
+    return F.when(text.rlike(_PLAIN_OBJECT), F.from_json(text, fields)).otherwise(careful)
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """`text` as a struct of `fields` (DDL), or null unless it is exactly one JSON object.
@@ -50,11 +63,6 @@ def using(value: Column, expression: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), expression), 0)
 
 
-def quote_numbers(text: Column) -> Column:
-    """Put quotes around every number in JSON text, so that 1.500 or 1e2 is read as written."""
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-
-
 def evaluated_once(value: Column) -> Column:
     """`value` as a generated column, for use in a ``select`` of its own.
 

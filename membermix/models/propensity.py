@@ -1,6 +1,7 @@
 """How likely an order is to carry a member card."""
 
 from datetime import date
+from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from membermix.functions.calendar import day_literal, is_weekend
 from membermix.models.glm import fit_logistic
 from membermix.operators.stores import with_store_details
-from membermix.runtime import pinned
+from membermix.runtime import pinned, staged
 
 # An order counts half as much for every this many days of age, as habits and stores change.
 HALF_LIFE_DAYS = 45
@@ -46,16 +47,16 @@ def member_propensity(
         .groupBy("shop_code", *circumstances)
         .agg(*counts)
     )
-    stores = cells.groupBy("shop_code").agg(*counts).toDF("shop_code", "seen", "seen_members")
-    chain_rate = cells.selectExpr("coalesce((sum(members) + 1) / (sum(weight) + 2), 0.5)").first()[0]
-    store_odds = f"""
-        round(log((coalesce(seen_members, 0) + {PRIOR_ORDERS * chain_rate}D)
-                  / (coalesce(seen - seen_members, 0) + {PRIOR_ORDERS * (1 - chain_rate)}D)), 1)
-    """
+    (rate,) = cells.selectExpr("coalesce((sum(members) + 1) / (sum(weight) + 2), 0.5)").first()
+    members = F.sum("members") + PRIOR_ORDERS * rate
+    guests = F.expr("sum(weight - members)") + PRIOR_ORDERS * (1 - rate)
+    store_odds = F.round(F.log(members / guests), 1).alias("store_odds")
+    # Staged, so that the planner knows how few the stores are and does not shuffle scored orders.
+    stores = staged(cells.groupBy("shop_code").agg(store_odds))
 
     def with_store(rows: DataFrame) -> DataFrame:
-        known = with_store_details(with_store_details(rows, stores), shop_config)
-        return known.selectExpr("*", f"{store_odds} AS store_odds", "digital <=> 1 AS is_digital")
+        rated = with_store_details(rows, stores).fillna({"store_odds": round(log(rate / (1 - rate)), 1)})
+        return with_store_details(rated, shop_config).selectExpr("*", "digital <=> 1 AS is_digital")
 
     cases = with_store(cells).groupBy("store_odds", "is_digital", *circumstances).agg(*counts)
     cases = cases.where("weight > 0").withColumn("label", F.expr("least(members / weight, 1)"))

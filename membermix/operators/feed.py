@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from membermix.functions.calendar import parse_timestamp
-from membermix.functions.json_text import evaluated_once, parse_object, quote_numbers
+from membermix.functions.json_text import evaluated_once, fields_as_written
 from membermix.functions.money import MONEY
-from membermix.sources.schemas import POS_ORDERS, as_text, ddl
+from membermix.sources.schemas import POS_ORDERS
 
-_FIELDS = as_text(["order_id", "created_at", "shop_code", "status", "member_id", "price"])
+_FIELDS = ("order_id", "created_at", "shop_code", "status", "member_id", "price")
 _ORDER_ID = r"\A[0-9]{1,18}\z"
 _PRICE = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
@@ -19,7 +19,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     Fields are judged as written, with nothing trimmed or coerced. No payload can fail the job.
     Only rejected messages keep their `payload`.
     """
-    fields = parse_object(quote_numbers(F.col("payload")), ddl(_FIELDS))
+    fields = fields_as_written(F.col("payload"), _FIELDS)
     parsed = feed.select("*", evaluated_once(fields).alias("sent"))
     sent = F.col("sent")
     timed = parsed.withColumn("created_at", parse_timestamp(sent["created_at"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from membermix.config import DEFAULT_RULES, ChainRules
 from membermix.dates import DAY_PATTERN
 from membermix.functions.calendar import calendar_days, parse_date, utc_bound
-from membermix.functions.json_text import evaluated_once, parse_object
+from membermix.functions.json_text import evaluated_once, fields_as_written
 from membermix.functions.text import or_empty
 from membermix.operators.live import live_measures
 from membermix.operators.mix import TOTALS
@@ -16,6 +16,8 @@ from membermix.operators.mix import TOTALS
 # The HTTP status that goes with each outcome of a request's checks.
 HTTP_STATUS = {"no_body": 400, "no_password": 401, "no_dates": 400, "bad_date": 500, "ok": 200}
 
+_FIELDS = ("from", "to", "password")
+
 
 def validate_requests(requests: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     """One row per request: the first check that it fails or, if 'ok', its range and UTC bounds.
@@ -23,9 +25,9 @@ def validate_requests(requests: DataFrame, rules: ChainRules = DEFAULT_RULES) ->
     The password is only checked for presence, and goes no further than this function.
     """
     body = F.col("body")
-    fields = parse_object(body, "`from` string, `to` string, password string")
+    fields = fields_as_written(body, _FIELDS)
     parsed = requests.select("request_id", "body", evaluated_once(fields).alias("asked"))
-    first, last, password = (F.col("asked")[name] for name in ("from", "to", "password"))
+    first, last, password = (F.col("asked")[name] for name in _FIELDS)
     dated = parsed.withColumns(
         {"date_from": parse_date(first, DAY_PATTERN), "date_to": parse_date(last, DAY_PATTERN)}
     )

@@ -1,5 +1,6 @@
 """Stored Parquet tables that take appends, upserts and replacements, each all or nothing."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,9 +12,6 @@ from membermix.sources.schemas import Schema, casts, ddl
 # An optional boolean column of written rows: true removes the row's key from the table.
 REMOVED = "_removed"
 
-# A keyed table is written out whole again once a read would have to merge more writes than this.
-MAX_MERGED_REVISIONS = 48
-
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -26,20 +24,28 @@ class Table:
     """A table kept as one Parquet folder per write. It exists, empty, before its first write.
 
     Without a `key` the writes simply add up. With one, the newest row of each key counts, so an
-    upsert costs only the rows it brings and leaves all other files untouched.
+    upsert costs only the rows it brings and leaves all other files untouched. Once a read would
+    have to merge more than `fold_after` such writes, the table is written out whole again.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     key: tuple[str, ...] = ()
+    fold_after: int = 48
+
+    def read(
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they stood before revision number `before`.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before revision number `before`."""
+        `only` picks rows by their key, as with a semi-join. It runs before each key's versions are
+        compared, so the rest of the table is not shuffled for that.
+        """
         revisions = self._in_force(before)
-        rows = self._scan(revisions)
+        rows = only(self._scan(revisions)) if only else self._scan(revisions)
         if self.key and len(revisions) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_revision"))
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_revision"), REMOVED)
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.where(f"NOT {REMOVED}").selectExpr(*self.schema)
 
@@ -51,15 +57,15 @@ class Table:
     def write(self, rows: DataFrame, number: int | None = None) -> int:
         """Append `rows` or, if the table has a key, upsert them. Returns the revision's number.
 
-        A keyed table takes at most one row per key in a write. If `number` is given and that
-        revision is already stored, nothing happens, so that a retried batch is written once.
+        A write may bring one row per key, which prevails over a removal of that key. If revision
+        `number` is already stored, nothing happens, so that a repeated batch is written once.
         """
         stored = {revision.number for revision in self.revisions()}
         if number is None:
             number = max(stored, default=0) + 1
         if number not in stored:
             self._save(rows, number, whole=False)
-        if self.key and len(self._in_force()) > MAX_MERGED_REVISIONS:
+        if self.key and len(self._in_force()) > self.fold_after:
             self._save(self.read(), number, whole=True)
         return number
 

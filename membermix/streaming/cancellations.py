@@ -55,8 +55,8 @@ class QuickCancellations(StreamingJob):
             new_sales, new_voids = sales.read_revision(number), voids.read_revision(number)
             for_new_voids, for_new_sales = concurrently(
                 self.spark,
-                lambda: matched(new_voids, same_orders(sales.read(), new_voids)),
-                lambda: matched(same_orders(old_voids, new_sales), new_sales),
+                lambda: matched(new_voids, sales.read(only=same_orders(new_voids))),
+                lambda: matched(old_voids.transform(same_orders(new_sales)), new_sales),
             )
             self.matches.write(for_new_voids.unionByName(for_new_sales), number)
 

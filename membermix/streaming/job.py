@@ -11,20 +11,23 @@ from membermix.config import DEFAULT_RULES, ChainRules
 from membermix.sources.schemas import SOURCE_TABLES, Schema, ddl
 from membermix.sources.table import Table
 
+# A table that grows with the orders is rewritten seldom: daily, at one batch a minute.
+_LARGE_TABLE_FOLD_AFTER = 1440
+
 
 def read_stream(spark: SparkSession, table: str, path: str, **options: str) -> DataFrame:
     """Parquet files of a source table, as they appear under `path`, in its declared schema."""
     return spark.readStream.schema(ddl(SOURCE_TABLES[table])).options(**options).parquet(path)
 
 
-def same_orders(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The `rows` whose `order_id` occurs in `batch`.
+def same_orders(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows whose `order_id` occurs in `batch`.
 
-    Ids rise with time, so the batch's least and greatest let the scan skip most older files.
+    Ids rise with time, so the batch's least and greatest let a scan skip most older files.
     """
-    least, greatest = batch.agg(F.min("order_id"), F.max("order_id")).first()
-    nearby = rows.where(F.col("order_id").between(least, greatest))
-    return nearby.join(batch.select("order_id"), "order_id", "left_semi")
+    ids = batch.select("order_id")
+    nearby = F.col("order_id").between(*ids.agg(F.min("order_id"), F.max("order_id")).first())
+    return lambda rows: rows.where(nearby).join(ids, "order_id", "left_semi")
 
 
 class StreamingJob(ABC):
@@ -68,6 +71,9 @@ class StreamingJob(ABC):
     def _table(self, name: str, schema: Schema, *key: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def _large_table(self, name: str, schema: Schema, *key: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, _LARGE_TABLE_FOLD_AFTER)
+
     def _on_new_rows(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:

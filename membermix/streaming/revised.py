@@ -12,7 +12,7 @@ from membermix.operators import mix
 from membermix.operators.changes import latest_changes
 from membermix.operators.feed import first_sendings, parse_messages, rejected_messages
 from membermix.operators.orders import sales_of
-from membermix.runtime import cached, concurrently
+from membermix.runtime import cached, concurrently, spread
 from membermix.sources.schemas import (
     POS_ORDERS,
     QUARANTINED_MESSAGES,
@@ -44,7 +44,7 @@ class _RevisedStoreDays(StreamingJob):
     @property
     def ledger(self) -> Table:
         """Each order's current values, the version that set them and the values before that."""
-        return self._table("ledger", _LEDGER, "order_id")
+        return self._large_table("ledger", _LEDGER, "order_id")
 
     def figures(self) -> DataFrame:
         """The current orders, sales and mix per day and store."""
@@ -91,11 +91,11 @@ class FeedStoreDays(_RevisedStoreDays):
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         """Follow the messages of `feed`."""
-        return [self._on_new_rows("store_days", parse_messages(feed), self._take)]
+        return [self._on_new_rows("store_days", feed, self._take)]
 
-    def _take(self, messages: DataFrame, number: int) -> None:
-        with cached(messages):
-            known = same_orders(self.ledger.read(before=number), messages)
+    def _take(self, batch: DataFrame, number: int) -> None:
+        with cached(parse_messages(spread(batch))) as messages:
+            known = self.ledger.read(before=number, only=same_orders(messages))
             entries = (
                 first_sendings(messages)
                 .join(known, "order_id", "left")
@@ -129,9 +129,10 @@ class CorrectedStoreDays(_RevisedStoreDays):
 
         def revise(batch: DataFrame, number: int) -> None:
             with cached(latest_changes(batch)) as edits:
-                versions = as_booked.union(self.ledger.read(before=number).drop("old"))
+                edited_only = same_orders(edits)
                 current = (
-                    same_orders(versions, edits)
+                    edited_only(as_booked)
+                    .unionByName(self.ledger.read(before=number, only=edited_only).drop("old"))
                     .groupBy("order_id")
                     .agg(F.expr("max(struct(version, new AS old)) AS current"))
                     .select("order_id", "current.*")

@@ -1,19 +1,19 @@
 """Members' orders grouped into store visits.
 
-Spark's session windows give a visit only once a watermark has passed it, and cannot reopen it.
+On a stream, session windows give a visit only once a watermark has passed it, and never reopen it.
 Here visits are stored at once, and each batch merges its orders with the stored visits they touch.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from membermix.functions.money import MONEY
+from membermix.functions.money import MONEY, to_cents
 from membermix.operators.mix import sales_amount
 from membermix.operators.orders import sales_of
-from membermix.runtime import cached
+from membermix.runtime import cached, staged
 from membermix.sources.table import REMOVED, Table
 from membermix.streaming.job import StreamingJob
 
@@ -37,74 +37,71 @@ class MemberVisits(StreamingJob):
     @property
     def visits(self) -> Table:
         """All visits, the latest included. Both ends are in the key so that scans can use them."""
-        return self._table("visits", _VISITS, *_VISITOR, "first_at", "last_at")
+        return self._large_table("visits", _VISITS, *_VISITOR, "first_at", "last_at")
 
     def start(
         self, orders: DataFrame, gap: timedelta = timedelta(minutes=30)
     ) -> list[StreamingQuery]:
         """Follow `orders`. Orders exactly `gap` apart still belong together."""
-        gap_text = f"{int(gap.total_seconds())} seconds"
+        seconds = int(gap.total_seconds())
 
         def merge(batch: DataFrame, number: int) -> None:
-            with cached(_fragments(batch, gap_text)) as fragments:
-                touched = _near(self.visits.read(before=number), fragments, gap_text)
-                self.visits.write(_merged(touched, fragments, gap_text), number)
+            with cached(_fragments(batch, seconds)) as fragments:
+                stored = self.visits.read(number, only=lambda rows: _near(rows, fragments, seconds))
+                touched = staged(stored.withColumn("cents", to_cents(stored.sales)).drop("sales"))
+                merged = _merged(fragments.unionByName(touched), seconds)
+                replaced = touched.withColumn(REMOVED, F.lit(True))
+                self.visits.write(merged.unionByName(replaced, allowMissingColumns=True), number)
 
         sales = sales_of(orders, self.rules).where("is_member")
         return [self._on_new_rows("visits", sales.select(*_VISITOR, "created_at", "cents"), merge)]
 
 
-def _fragments(sales: DataFrame, gap: str) -> DataFrame:
+def _fragments(sales: DataFrame, gap: int) -> DataFrame:
     """Orders in one gap-long slot always share a visit, so even a counter card has few fragments."""
     return (
-        sales.groupBy(*_VISITOR, F.window("created_at", gap)["start"])
+        sales.groupBy(*_VISITOR, F.window("created_at", f"{gap} seconds")["start"].alias("slot"))
         .agg(
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
             F.count("*").alias("order_count"),
             F.sum("cents").alias("cents"),
         )
-        .select(*_VISITOR, "first_at", "last_at", "order_count", sales_amount())
+        .drop("slot")
     )
 
 
-def _near(visits: DataFrame, fragments: DataFrame, gap: str) -> DataFrame:
-    """The visits of the fragments' visitors around the fragments' times."""
-    # One span per year keeps a stray clock from widening the scan to the whole history.
-    spans = fragments.groupBy(F.year("first_at")).agg(F.min("first_at"), F.max("last_at"))
-    overlaps = [
-        f"last_at >= TIMESTAMP_NTZ '{first}' - INTERVAL {gap}"
-        f" AND first_at <= TIMESTAMP_NTZ '{last}' + INTERVAL {gap}"
-        for _, first, last in spans.select(*(spans[i].cast("string") for i in range(3))).collect()
-    ]
-    return visits.where(" OR ".join(overlaps) or "false").join(fragments, _VISITOR, "left_semi")
-
-
-def _merged(stored: DataFrame, fragments: DataFrame, gap: str) -> DataFrame:
-    """The visits that hold a fragment, and removals of the stored visits that they replace."""
-    parts = stored.selectExpr("*", "true AS stored").union(fragments.selectExpr("*", "false"))
-    in_time = Window.partitionBy(*_VISITOR).orderBy("first_at")
-    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens_visit = F.col("first_at") > reached + F.expr(f"INTERVAL {gap}")
-    visits = (
-        parts.withColumn("opens", opens_visit)
-        .withColumn("visit", F.count_if("opens").over(in_time))
-        .groupBy(*_VISITOR, "visit")
+def _near(visits: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
+    """The stored visits that lie within the gap of a fragment."""
+
+    def near(first: str, last: str) -> str:
+        margin = f"INTERVAL {gap} SECONDS"
+        return f"last_at >= {first} - {margin} AND first_at <= {last} + {margin}"
+
+    # The batch's times let the scan skip older files. One span per year keeps a stray clock from
+    # widening that to the whole history.
+    spans = fragments.groupBy(F.year("first_at")).agg(
+        F.min("first_at").cast("string"), F.max("last_at").cast("string")
+    )
+    in_time = [near(f"TIMESTAMP_NTZ '{a}'", f"TIMESTAMP_NTZ '{b}'") for _, a, b in spans.collect()]
+    same_visitor = " AND ".join(f"{name} = new_{name}" for name in _VISITOR)
+    return visits.where(" OR ".join(in_time) or "false").join(
+        fragments.select(*(F.col(name).alias(f"new_{name}") for name in fragments.columns)),
+        F.expr(f"{same_visitor} AND {near('new_first_at', 'new_last_at')}"),
+        "left_semi",
+    )
+
+
+def _merged(parts: DataFrame, gap: int) -> DataFrame:
+    """Join parts of visits into sessions, each part reaching for its own length plus the gap."""
+    length = F.expr("CAST(last_at - first_at AS decimal(18,6))")
+    return (
+        parts.groupBy(*_VISITOR, F.session_window("first_at", F.make_interval(secs=length + gap)))
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("order_count").alias("order_count"),
-            F.sum("sales").alias("sales"),
-            F.expr("collect_list(IF(stored, struct(first_at, last_at), NULL)) AS replaced"),
-            F.expr("every(stored) AS unchanged"),
+            F.sum("cents").alias("cents"),
         )
-        .where("NOT unchanged")
-    )
-    spans = "explode(array_union(array(struct(first_at, last_at)), replaced)) AS span"
-    return visits.selectExpr("*", spans).selectExpr(
-        *_VISITOR,
-        "span.*",
-        "order_count",
-        "sales",
-        f"span <> struct(first_at, last_at) AS {REMOVED}",
+        .select(*_VISITOR, "first_at", "last_at", "order_count", sales_amount())
     )

@@ -140,16 +140,14 @@ def field_as_written(document):
 
 def test_json_objects_are_read_strictly_and_as_written(spark):
     # Made-up documents, most of them damaged on purpose.
-    whole = r'{"x":[1,{"y":-2.5e3}], "s":"1, \"2\"\\","a":1.500,"t":true}'
-    documents = [whole[:i] + whole[i + 1 :] for i in range(len(whole))]
-    documents += [whole[:i] for i in range(len(whole) + 1)]
-    documents += [whole + tail for tail in (" \n", "x", "}", "]", "]}", ",{}", "{}", ',{"_seal":1}]}')]
+    documents = []
+    for whole in (r'{"x":[1,{"y":-2.5e3}], "s":"1, \"2\"\\","a":1.500}', '{"n":null, "a":107,"s": "店"}'):
+        documents += [whole[:i] + whole[i + 1 :] for i in range(len(whole))]
+        documents += [whole[:i] for i in range(len(whole) + 1)]
+        documents += [whole + tail for tail in (" \n", "x", "}", "]", "]}", ",{}", ',{"_seal":1}]}')]
     documents += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "{1:2}", '{"a":"\t"}', "[{}]", "null"]
     documents += ['{"a":1,"a":null}', '{"a":1,"a":-0}', '{"A":1}', '{"a":1E+2}', r'{"a":"😀"}']
     documents += ['{"a":12345678901234.5}', '{"s":"' + '\\"9' * 50_000 + '","a":7}']
 
-    def parse(document):
-        return json_text.parse_object(json_text.quote_numbers(document), "a string")
-
-    found = evaluate(spark, parse, "string", documents)
+    found = evaluate(spark, lambda v: json_text.fields_as_written(v, ["a"]), "string", documents)
     assert dict(zip(documents, found)) == {d: field_as_written(d) for d in documents}

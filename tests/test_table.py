@@ -1,5 +1,6 @@
 """Stored tables and the helpers that jobs run on."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from membermix import runtime
-from membermix.sources import table as table_module
 from membermix.sources.table import REMOVED, Table
 from tests.support import frame, rows_of
 
@@ -36,7 +36,7 @@ def test_upserts_replace_whole_rows_and_can_remove_and_restore_keys(table, rows)
     assert rows_of(table.read()) == [(1, "a"), (2, None), (4, "d")]
     assert rows_of(table.read_revision(second)) == [(2, None), (4, "d")]
     assert rows_of(table.read(before=second)) == [(1, "a"), (2, "b"), (3, "c")]
-    table.write(rows((3, "back")))
+    table.write(rows((3, "back"), (3, None, True)))
     assert (3, "back") in rows_of(table.read())
 
 
@@ -67,8 +67,8 @@ def test_replacing_leaves_earlier_files_for_their_readers(table, rows):
     assert [Path(path).name[:8] for path in table.superseded()] == ["00000001"]
 
 
-def test_many_upserts_are_folded_into_one_revision(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_MERGED_REVISIONS", 2)
+def test_many_upserts_are_folded_into_one_revision(table, rows):
+    table = replace(table, fold_after=2)
     for change in [(1, "a"), (2, "b"), (1, None, True), (2, "c")]:
         table.write(rows(change))
     assert len(table.superseded()) == 3
