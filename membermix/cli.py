@@ -14,7 +14,7 @@ from membermix.dates import DayRange, parse_day
 from membermix.jobs.dashboard import Dashboard
 from membermix.jobs.export import export_snapshot, snapshot_of, sync_and_export
 from membermix.jobs.extract import extract_range
-from membermix.jobs.sync import sync
+from membermix.jobs.sync import catch_up, sync
 from membermix.plans import (
     archive,
     audits,
@@ -33,6 +33,7 @@ from membermix.plans import sync as sync_plans
 from membermix.sources.snapshot import read_snapshot, write_document
 from membermix.sources.source import FileSource, JdbcSource, Source
 from membermix.sources.warehouse import Warehouse
+from membermix.streaming.catalog import STREAMS, run_stream
 
 _PLAN_MODULES = (
     *(sync_plans, snapshot, dashboard, live, archive, ingest, audits),
@@ -70,6 +71,13 @@ def _sync(arguments: argparse.Namespace) -> None:
         sync(source, warehouse, **options)
 
 
+def _catch_up(arguments: argparse.Namespace) -> None:
+    """Sync incrementally, reaching back to the days of orders that arrived late."""
+    source = _source(arguments)
+    warehouse = Warehouse(source.spark, arguments.warehouse)
+    catch_up(source, warehouse, source.rules.day_start(arguments.since), arguments.today)
+
+
 def _export(arguments: argparse.Namespace) -> None:
     """Export the daily tables as the dashboard's JSON snapshot."""
     warehouse = Warehouse(_session(), arguments.warehouse)
@@ -95,6 +103,12 @@ def _extract(arguments: argparse.Namespace) -> None:
     extract_range(_source(arguments), days, arguments.output)
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    """Start or resume a streaming job on table folders that keep gaining files."""
+    source = FileSource(_session(), arguments.tables)
+    run_stream(arguments.job, source, arguments.output, arguments.every)
+
+
 def _plans(_: argparse.Namespace) -> None:
     """List the plans that `run` can run."""
     for name, plan in available_plans().items():
@@ -140,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(action: Callable, reads_source: bool = False) -> Callable:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+        name = action.__name__.lstrip("_").replace("_", "-")
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
         if reads_source:
             source = added.add_mutually_exclusive_group(required=True)
@@ -156,6 +171,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--today", type=_day, help="the current business day, for backfills")
     option("--snapshot", help="folder to export to afterwards")
 
+    option = command(_catch_up, reads_source=True)
+    option("--warehouse", required=True, help="folder of the daily tables")
+    option("--since", type=_day, required=True, help="first day whose arrivals may be missing")
+    option("--today", type=_day, help="the current business day, for backfills")
+
     option = command(_export)
     option("--warehouse", required=True, help="folder of the daily tables")
     option("--snapshot", required=True, help="folder to export to")
@@ -171,6 +191,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--through", dest="date_to", type=_day, required=True, help="last day")
     option("--output", required=True, help="folder for the extracted tables")
 
+    option = command(_stream)
+    option("job", choices=STREAMS)
+    option("--tables", required=True, help="folder of the source tables as Parquet")
+    option("--output", required=True, help="folder of the job's tables and progress")
+    option("--every", help="batch interval, such as '1 minute'; default: catch up and stop")
+
     command(_plans)
 
     option = command(_run)

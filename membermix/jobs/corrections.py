@@ -8,7 +8,8 @@ from membermix.dates import DayRange
 from membermix.operators.changes import apply_changes, compare_store_days, corrected_orders
 from membermix.operators.mix import overall_daily, store_daily, store_day_totals, stored_totals
 from membermix.operators.orders import sales_of
-from membermix.operators.views import on_days
+from membermix.operators.ranges import on_days
+from membermix.operators.skew import salted_join
 from membermix.runtime import pinned
 from membermix.sources import schemas
 from membermix.sources.source import Source
@@ -32,7 +33,8 @@ class MergedOrders:
         self.table.replace(apply_changes(self.table.read() if orders is None else orders, changes))
         # Every order that a change names is now marked, so the untouched majority is not joined.
         edited = self.table.read().where("last_change_id IS NOT NULL")
-        self.unmatched.write(changes.join(edited, "order_id", "left_anti").distinct())
+        strays = salted_join(changes.distinct(), edited, "order_id", "change_id", how="left_anti")
+        self.unmatched.write(strays)
 
     def read(self) -> DataFrame:
         """The orders that remain."""
@@ -51,7 +53,7 @@ def repair_daily_tables(
     fresh = store_daily(store_day_totals(sales_of(orders, source.rules)), stores)
     stored = warehouse.store_daily.read()
     if days is not None:
-        stored = on_days(stored, days, "biz_date")
+        stored = on_days(stored, days)
     compared = pinned(compare_store_days(stored, fresh))
     repairs = compared.where("repair IS NOT NULL")
 

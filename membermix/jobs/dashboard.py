@@ -50,7 +50,9 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.cohorts = Table(spark, f"{folder}/cohorts", COHORTS)
+        self.cohorts = Table(
+            spark, f"{folder}/cohorts", COHORTS, key=("view_id", "lock_key", "store_id")
+        )
         self.headlines = Table(spark, f"{folder}/headlines", HEADLINES)
         self.heat_points = Table(spark, f"{folder}/heat_points", HEAT_POINTS)
         self.markers = Table(spark, f"{folder}/markers", MARKERS)

@@ -116,3 +116,19 @@ def sync(
         source, warehouse, date_from=date_from, date_to=date_to, full=full, today=today
     )
     return run.write()
+
+
+def catch_up(
+    source: Source, warehouse: Warehouse, since: datetime, today: date | str | None = None
+) -> int:
+    """Like an incremental `sync`, but reach back as far as orders that arrived late require.
+
+    `since` is the UTC time up to which arrivals are known to be stored, such as the start of the
+    last full sync or catch-up.
+    """
+    first_day = source.rules.first_day
+    resume_at = warehouse.last_synced_day() or first_day
+    stored_days = source.sales(DayRange.until(first_day, resume_at))
+    arrivals = stored_days.where(F.col("received_at") >= time_literal(since))
+    (earliest,) = arrivals.agg(F.min("biz_date")).first()
+    return sync(source, warehouse, date_from=earliest or resume_at, today=today)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from membermix.dates import DayRange
 from membermix.functions.calendar import day_literal, is_weekend
-from membermix.operators.views import on_days
+from membermix.operators.ranges import on_days
 from membermix.runtime import pinned
 
 # Days of history that a forecast learns from; a day's weight halves with every half-life of age.
@@ -41,7 +41,7 @@ def forecast_stores(store_days: DataFrame, start: date, days: int = 14) -> DataF
     sales = F.expr("greatest(cents, 0) / 100")
     usual = F.median(F.when(sales > 0, sales)).over(Window.partitionBy("shop_code"))
     history = pinned(
-        on_days(store_days, training_days(start), "biz_date").select(
+        on_days(store_days, training_days(start)).select(
             "shop_code",
             "order_count",
             F.datediff(day_literal(start), "biz_date").alias("age"),

@@ -9,6 +9,7 @@ from membermix.functions.geo import on_globe
 from membermix.functions.money import MONEY, to_cents
 from membermix.functions.text import is_blank, loose_code
 from membermix.operators.mix import daily_totals, sales_amount, sales_mix, summed_totals
+from membermix.operators.skew import salted_join
 from membermix.operators.stores import current_locations
 from membermix.runtime import staged
 
@@ -91,22 +92,26 @@ def store_code_audit(
 def repeated_orders(sales: DataFrame) -> DataFrame:
     """The orders that repeat an earlier one in time, store, card and price, with its id.
 
-    Groups of copies are found by aggregation and then joined back, so even a huge group is never
-    sorted by one task, and the orders are not shuffled again while the groups fit a broadcast.
+    Groups of copies are found by aggregation and then joined back, so even a huge group never
+    meets in one task, and the orders are not shuffled again while the groups fit a broadcast.
     """
-    # In a struct, nulls equal each other.
-    keyed = sales.withColumn("content", F.struct("created_at", "shop_code", "member_id", "price"))
+    compared = ("created_at", "shop_code", "member_id", "price")
     groups = staged(
-        sales.groupBy("created_at", "shop_code", "member_id", "price")
+        sales.groupBy(*compared)
         .agg(F.min("order_id").alias("original_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
-    ).selectExpr(
-        "struct(created_at, shop_code, member_id, price) AS content", "original_id", "group_size"
     )
-    return (
-        keyed.join(groups, "content")
-        .where("order_id <> original_id")
-        .select("order_id", "original_id", "biz_date", "shop_code", "price", "group_size")
+    # In a struct, nulls equal each other.
+    content = F.struct(*compared).alias("content")
+    copies = salted_join(
+        sales.select("order_id", "biz_date", content),
+        groups.select(content, "original_id", "group_size"),
+        key="content",
+        row_id="order_id",
+        counts=groups.select(content, "group_size"),
+    )
+    return copies.where("order_id <> original_id").select(
+        "order_id", "original_id", "biz_date", "content.shop_code", "content.price", "group_size"
     )
 
 

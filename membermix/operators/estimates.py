@@ -9,7 +9,7 @@ from membermix.functions.calendar import month_start
 from membermix.functions.money import from_cents
 from membermix.functions.numbers import or_zero
 from membermix.operators.mix import by_day, daily_totals, roll_up
-from membermix.operators.requests import with_range_sums
+from membermix.operators.ranges import numbered_days, with_range_ends
 from membermix.runtime import pinned
 
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -49,42 +49,29 @@ def range_members(ranges: DataFrame, sketches: DataFrame) -> DataFrame:
     Ranges that cover the same stored days are estimated once. Sketches are merged beforehand in
     aligned blocks of 1, 2, 4, ... days, so a range of any length needs at most two of each size.
     """
-    days = sketches.select(
-        "*", F.row_number().over(Window.orderBy("biz_date")).alias("place"), F.lit(1).alias("days")
-    )
-    # Consecutive places are known by their number and their sum.
-    first_place = "IF(days = 0, 0, (2 * place div days - days + 1) div 2)"
+    days = numbered_days(sketches.drop("sketch"), ["member_orders"])
     spans = pinned(
-        with_range_sums(ranges, days, ["member_orders", "days", "place"]).selectExpr(
-            *ranges.columns, "member_orders", f"{first_place} AS lo", f"{first_place} + days AS hi"
+        with_range_ends(ranges, days, ["member_orders"]).selectExpr(
+            *ranges.columns,
+            "member_orders_through - member_orders_before AS member_orders",
+            "place_before + 1 AS start",
+            "place_through + 1 AS stop",
         )
     )
-    sizes = "explode(transform(sequence(0, int(log2({}))), power -> shiftleft(1L, power))) AS size"
     blocks = (
-        days.withColumn("stored_days", sketches.agg(F.count("*")).scalar())
-        .selectExpr("place", "sketch", sizes.format("stored_days + 1"))
+        sketches.join(days.select("biz_date", "place"), "biz_date")
+        .withColumn("stored_days", sketches.agg(F.count("*")).scalar())
+        .select("place", "sketch", _block_sizes("stored_days"))
         .groupBy("size", F.expr("place div size AS block"))
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
-    # Of the blocks that fit in a span, only an odd first or an even last one lacks a parent that does.
-    wanted = (
-        spans.select("lo", "hi")
-        .where("lo < hi")
-        .distinct()
-        .selectExpr("*", sizes.format("hi - lo + 1"))
-        .selectExpr("*", "(lo + size - 1) div size AS head", "hi div size - 1 AS tail")
-        .where("head <= tail")
-        .selectExpr(
-            *("lo", "hi", "size"),
-            "explode(array(IF(head & 1 = 1, head, NULL), IF(tail & 1 = 0, tail, NULL))) AS block",
-        )
-    )
     estimates = (
-        wanted.join(blocks, ["size", "block"])
-        .groupBy("lo", "hi")
+        _covering_blocks(spans.select("start", "stop").where("start < stop").distinct())
+        .join(blocks, ["size", "block"])
+        .groupBy("start", "stop")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
     )
-    return spans.join(estimates, ["lo", "hi"], "left").select(
+    return spans.join(estimates, ["start", "stop"], "left").select(
         *ranges.columns, "member_orders", or_zero("estimate").alias("members_estimate")
     )
 
@@ -146,3 +133,20 @@ def sampled_monthly_mix(sales: DataFrame, sample: DataFrame) -> DataFrame:
         "try_divide(100D * member_cents, cents) AS mix_estimate",
     )
     return months.join(sampled, "month_start", "left").fillna({"sample_size": 0})
+
+
+def _block_sizes(days: str) -> Column:
+    powers = f"sequence(0, int(log2({days} + 1)))"
+    return F.expr(f"explode(transform({powers}, power -> shiftleft(1L, power)))").alias("size")
+
+
+def _covering_blocks(spans: DataFrame) -> DataFrame:
+    """The fewest aligned blocks that make up the places from `start` up to `stop`."""
+    # Of the blocks of one size that fit, only an odd first or an even last lacks a parent that does.
+    ends = "array(IF(head & 1 = 1, head, NULL), IF(tail & 1 = 0, tail, NULL))"
+    return (
+        spans.select("*", _block_sizes("stop - start"))
+        .selectExpr("*", "(start + size - 1) div size AS head", "stop div size - 1 AS tail")
+        .where("head <= tail")
+        .selectExpr("start", "stop", "size", f"explode({ends}) AS block")
+    )

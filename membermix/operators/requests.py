@@ -1,8 +1,6 @@
 """Requests for live figures: checking them, and answering any number of them at once."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from membermix.config import DEFAULT_RULES, ChainRules
@@ -10,8 +8,9 @@ from membermix.dates import DAY_PATTERN
 from membermix.functions.calendar import calendar_days, parse_date, utc_bound
 from membermix.functions.json_text import evaluated_once, fields_as_written
 from membermix.functions.text import or_empty
-from membermix.operators.live import live_measures
+from membermix.operators.live import live_measures, live_stores
 from membermix.operators.mix import TOTALS
+from membermix.operators.ranges import RANGE, range_sums_by, with_range_sums
 
 # The HTTP status that goes with each outcome of a request's checks.
 HTTP_STATUS = {"no_body": 400, "no_password": 401, "no_dates": 400, "bad_date": 500, "ok": 200}
@@ -68,32 +67,7 @@ def answer_ranges(ranges: DataFrame, daily_totals: DataFrame) -> DataFrame:
     return answered.select(*ranges.columns, *live_measures())
 
 
-def with_range_sums(ranges: DataFrame, daily: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add to each range the sums of `measures` from `date_from` through `date_to`; 0 if none.
-
-    `daily` has one row per `biz_date`. A sum is the difference of two running totals, so a range
-    costs two lookups whether it spans a day or decades. The lookup table is bounded by the
-    calendar and does not grow with the orders or the requests.
-    """
-    nameable = daily.where("biz_date BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'")
-    in_order = Window.orderBy("biz_date")
-    until = F.coalesce(F.date_sub(F.lead("biz_date").over(in_order), 1), "biz_date")
-    running = F.struct(*(F.sum(name).over(in_order).alias(name) for name in measures))
-    calendar = nameable.select("biz_date", until.alias("until"), running.alias("sums")).selectExpr(
-        "explode(sequence(unix_date(biz_date), unix_date(until))) AS day", "sums"
-    )
-    last_day = nameable.agg(F.max("biz_date")).scalar()
-    ends = ranges.withColumns(
-        {
-            "day_before": F.unix_date(F.least(F.date_sub("date_from", 1), "date_to", last_day)),
-            "day_through": F.unix_date(F.least("date_to", last_day)),
-        }
-    )
-    return (
-        ends.join(calendar.toDF("day_before", "before"), "day_before", "left")
-        .join(calendar.toDF("day_through", "through"), "day_through", "left")
-        .selectExpr(
-            *ranges.columns,
-            *(f"coalesce(through.{m}, 0) - coalesce(before.{m}, 0) AS {m}" for m in measures),
-        )
-    )
+def answer_ranges_by_store(ranges: DataFrame, store_days: DataFrame, stores: DataFrame) -> DataFrame:
+    """The store rows of the live answer to each distinct range in `ranges`."""
+    totals = range_sums_by(ranges, store_days, "shop_code", list(TOTALS))
+    return live_stores(totals, stores, *RANGE)

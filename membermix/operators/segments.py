@@ -10,7 +10,7 @@ from membermix.dates import DayRange
 from membermix.functions.calendar import day_literal
 from membermix.functions.stores import mix_band, store_number
 from membermix.functions.text import or_empty
-from membermix.operators.views import RANGE
+from membermix.operators.ranges import RANGE
 from membermix.runtime import pinned
 
 

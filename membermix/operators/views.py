@@ -5,31 +5,25 @@ is `dashboard_mix` and its daily averages count days with data; a live view keep
 counts calendar days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from membermix.dates import DayRange
-from membermix.functions.calendar import calendar_days, day_literal
+from membermix.functions.calendar import calendar_days
 from membermix.functions.money import dashboard_mix, exact_sum, from_cents
 from membermix.functions.numbers import or_zero
 from membermix.functions.stores import store_type_label
 from membermix.operators.live import live_stores
 from membermix.operators.mix import roll_up
+from membermix.operators.ranges import RANGE, in_each_range, on_days
 from membermix.operators.ranking import position
 
-RANGE = ("date_from", "date_to")
-
 _DETAILS = ("st", "sn", "lat", "lon", "addr")
 
 
-def on_days(store_days: DataFrame, days: DayRange, day: str = "d") -> DataFrame:
-    """The daily rows of a range, both ends included."""
-    return store_days.where(F.col(day).between(day_literal(days.first), day_literal(days.last)))
-
-
 def snapshot_store_view(store_days: DataFrame, days: DayRange, first_by: str = "d") -> DataFrame:
     """Roll compact store-days up over one range; see `roll_up_stores`."""
-    kept = on_days(store_days, days)
+    kept = on_days(store_days, days, "d")
     observed_days = kept.agg(F.count_distinct("d")).scalar()
     return roll_up_stores(kept.withColumn("day_count", observed_days), first_by=first_by)
 
@@ -44,7 +38,7 @@ def snapshot_store_views(store_days: DataFrame, ranges: DataFrame) -> DataFrame:
         "d", "sc", "bigint(rint(ta * 100)) AS ta", "bigint(rint(ma * 100)) AS ma", "oc"
     )
     sums = (
-        _in_each_range(amounts, ranges, "d")
+        in_each_range(amounts, ranges, "d")
         .groupBy(*RANGE, "day_count", "sc")
         .agg(
             from_cents(or_zero(F.sum("ta")), "double").alias("ta"),
@@ -64,7 +58,7 @@ def live_store_view(live_rows: DataFrame, days: DayRange) -> DataFrame:
 
 def live_store_views(store_days: DataFrame, stores: DataFrame, ranges: DataFrame) -> DataFrame:
     """A live store view for every distinct range in `ranges`, from store-day totals."""
-    totals = roll_up(_in_each_range(store_days, ranges, "biz_date"), *RANGE, "shop_code")
+    totals = roll_up(in_each_range(store_days, ranges), *RANGE, "shop_code")
     day_count = calendar_days(F.col("date_from"), F.col("date_to"))
     rows = live_stores(totals, stores, *RANGE).withColumn("day_count", day_count)
     return _store_view(rows, *RANGE)
@@ -96,24 +90,6 @@ def ranked_by_mix(view: DataFrame) -> DataFrame:
     return view.select("store_id", position([], ["mix", "store_id"]), *others)
 
 
-def _in_each_range(daily: DataFrame, ranges: DataFrame, day: str) -> DataFrame:
-    """Daily rows once per range that holds them, with the range's number of days with rows."""
-    # Ranges meet only the distinct days, by year; the rows then follow by an equi-join on the day.
-    years = (
-        ranges.select(*RANGE)
-        .where("date_from <= date_to")
-        .distinct()
-        .selectExpr("*", "explode(sequence(year(date_from), year(date_to))) AS year")
-    )
-    days = daily.selectExpr(day, f"year({day}) AS year").distinct()
-    range_days = (
-        years.join(days, "year")
-        .where(f"{day} BETWEEN date_from AND date_to")
-        .select(*RANGE, day, F.count("*").over(Window.partitionBy(*RANGE)).alias("day_count"))
-    )
-    return daily.join(range_days, day)
-
-
 def _store_view(stores: DataFrame, *keys: str) -> DataFrame:
     # The dashboard has places for hardware and for a mix per sign-in channel; no table feeds them.
     return stores.withColumn("label", store_type_label(F.col("st"))).selectExpr(

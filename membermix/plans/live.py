@@ -9,7 +9,7 @@ from membermix.functions.text import is_blank
 from membermix.jobs.requests import answer_requests, rejected_requests
 from membermix.operators import live, panels, segments, views
 from membermix.operators.mix import totals_by
-from membermix.operators.requests import validate_requests
+from membermix.operators.requests import accepted_ranges, answer_ranges_by_store, validate_requests
 from membermix.plans.dashboard import open_dashboard, saved_settings
 from membermix.plans.period import FIRST_DAY, LAST_DAY, Day
 from membermix.runtime import pinned, scratch_folder
@@ -81,3 +81,10 @@ def live_request_batch(spark: SparkSession, data_dir: str, *, out: str | None =
     """The chain's sales and mix for every accepted request; refused ones are stored."""
     rejected = rejected_requests(spark, out or scratch_folder(spark, "requests"))
     return answer_requests(FileSource(spark, data_dir), rejected)
+
+
+def live_request_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's sales and mix for every distinct range among the accepted requests."""
+    source = FileSource(spark, data_dir)
+    ranges = accepted_ranges(validate_requests(source.table("range_requests")))
+    return answer_ranges_by_store(ranges, pinned(source.store_days()), source.stores())

@@ -123,3 +123,13 @@ ANSWERED_REQUESTS = f"""
         LEFT JOIN {SALES} ON biz_date BETWEEN date_from AND date_to GROUP BY ALL
     ) USING (date_from, date_to)
 """
+
+_REQUESTED_RANGES = f"""
+    SELECT DISTINCT [date_from, date_to] AS view_id, date_from AS lo, date_to AS hi
+    FROM ({VALIDATED_REQUESTS}) WHERE outcome = 'ok'
+"""
+
+REQUESTED_STORES = f"""
+    SELECT view_id[1] AS date_from, view_id[2] AS date_to, * EXCLUDE (view_id, days)
+    FROM {_live_stores(_REQUESTED_RANGES)}
+"""

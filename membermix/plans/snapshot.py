@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from membermix.config import utc_now
 from membermix.dates import DayRange
-from membermix.jobs.export import export_snapshot, sync_and_export
+from membermix.jobs.export import export_snapshot, snapshot_of, sync_and_export
+from membermix.jobs.sync import sync
 from membermix.operators import views
 from membermix.plans.period import FIRST_QUARTER_END, LAST_DAY, Day
 from membermix.plans.sync import open_warehouse, overall_daily_mix
-from membermix.sources.snapshot import Snapshot, read_snapshot
+from membermix.sources.snapshot import Snapshot, read_document_parts, read_snapshot, write_document
 from membermix.sources.source import FileSource
 
 
@@ -31,6 +32,17 @@ def snapshot_export(
     return published_snapshot(spark, data_dir, (today,), out).store_daily
 
 
+def snapshot_document_export(
+    spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY, out: str | None = None
+) -> DataFrame:
+    """Sync, export the snapshot as one JSON document and return its store-days as written."""
+    warehouse = open_warehouse(spark, out)
+    run_id = sync(FileSource(spark, data_dir), warehouse, today=today)
+    path = f"{warehouse.folder}/document-{run_id}"
+    write_document(snapshot_of(warehouse), path)
+    return read_document_parts(spark, path)
+
+
 def snapshot_export_overall(
     spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY, out: str | None = None
 ) -> DataFrame:

@@ -91,6 +91,12 @@ def write_document(snapshot: Snapshot, path: str) -> None:
     marking_writer(document.orderBy("section", "d", "sc").select("line")).text(path)
 
 
+def read_document_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The store-days in a folder from `write_document`, read in parallel without joining it."""
+    element = F.from_json(F.btrim("value", F.lit(",")), schemas.ddl(schemas.COMPACT_STORE_DAY))
+    return spark.read.text(path).select(F.inline(F.array(element))).where("sc IS NOT NULL")
+
+
 def read_document(spark: SparkSession, path: str) -> Snapshot:
     """Load a snapshot from a file that holds one JSON document. A damaged one fails the read."""
     lists = {"store_daily": schemas.COMPACT_STORE_DAY, "overall_daily": schemas.COMPACT_OVERALL_DAY}

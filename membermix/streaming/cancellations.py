@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from membermix.functions.money import MONEY
 from membermix.operators.orders import sales_of
+from membermix.operators.skew import salted_join
 from membermix.runtime import concurrently
 from membermix.sources.table import Table
-from membermix.streaming.job import StreamingJob, same_orders
+from membermix.streaming.job import StreamingJob, in_id_range
 
 _SALE = {"shop_code": "string", "price": MONEY, "is_member": "boolean"}
 _SALES = {"order_id": "bigint", "created_at": "timestamp_ntz", **_SALE}
@@ -39,7 +40,7 @@ class QuickCancellations(StreamingJob):
         def matched(voided: DataFrame, sold: DataFrame) -> DataFrame:
             limit = f"created_at + INTERVAL {within_minutes} MINUTES"
             return (
-                voided.join(sold, "order_id")
+                salted_join(voided, sold, "order_id", row_id="change_id")
                 .where(f"changed_at BETWEEN created_at AND {limit}")
                 .selectExpr("*", "bigint(changed_at - created_at) AS seconds_after")
             )
@@ -55,8 +56,8 @@ class QuickCancellations(StreamingJob):
             new_sales, new_voids = sales.read_revision(number), voids.read_revision(number)
             for_new_voids, for_new_sales = concurrently(
                 self.spark,
-                lambda: matched(new_voids, sales.read(only=same_orders(new_voids))),
-                lambda: matched(old_voids.transform(same_orders(new_sales)), new_sales),
+                lambda: matched(new_voids, sales.read().where(in_id_range(new_voids))),
+                lambda: matched(old_voids.where(in_id_range(new_sales)), new_sales),
             )
             self.matches.write(for_new_voids.unionByName(for_new_sales), number)
 

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,14 +20,15 @@ def read_stream(spark: SparkSession, table: str, path: str, **options: str) -> D
     return spark.readStream.schema(ddl(SOURCE_TABLES[table])).options(**options).parquet(path)
 
 
-def same_orders(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that keeps the rows whose `order_id` occurs in `batch`.
+def in_id_range(batch: DataFrame) -> Column:
+    """Whether an `order_id` lies within a batch's. Ids rise with time, so scans skip older files."""
+    return F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
 
-    Ids rise with time, so the batch's least and greatest let a scan skip most older files.
-    """
-    ids = batch.select("order_id")
-    nearby = F.col("order_id").between(*ids.agg(F.min("order_id"), F.max("order_id")).first())
-    return lambda rows: rows.where(nearby).join(ids, "order_id", "left_semi")
+
+def same_orders(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows of the orders in `batch`, which lists each once."""
+    nearby = in_id_range(batch)
+    return lambda rows: rows.where(nearby).join(batch.select("order_id"), "order_id", "left_semi")
 
 
 class StreamingJob(ABC):

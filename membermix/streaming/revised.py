@@ -94,11 +94,11 @@ class FeedStoreDays(_RevisedStoreDays):
         return [self._on_new_rows("store_days", feed, self._take)]
 
     def _take(self, batch: DataFrame, number: int) -> None:
-        with cached(parse_messages(spread(batch))) as messages:
-            known = self.ledger.read(before=number, only=same_orders(messages))
+        messages = parse_messages(spread(batch))
+        with cached(messages), cached(first_sendings(messages)) as sent:
+            known = self.ledger.read(before=number, only=same_orders(sent))
             entries = (
-                first_sendings(messages)
-                .join(known, "order_id", "left")
+                sent.join(known, "order_id", "left")
                 .where("version IS NULL OR message_id < version")
                 .selectExpr(
                     "order_id",

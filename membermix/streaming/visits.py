@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from membermix.functions.money import MONEY, to_cents
 from membermix.operators.mix import sales_amount
 from membermix.operators.orders import sales_of
-from membermix.runtime import cached, staged
+from membermix.runtime import cached
 from membermix.sources.table import REMOVED, Table
 from membermix.streaming.job import StreamingJob
 
@@ -48,10 +48,8 @@ class MemberVisits(StreamingJob):
         def merge(batch: DataFrame, number: int) -> None:
             with cached(_fragments(batch, seconds)) as fragments:
                 stored = self.visits.read(number, only=lambda rows: _near(rows, fragments, seconds))
-                touched = staged(stored.withColumn("cents", to_cents(stored.sales)).drop("sales"))
-                merged = _merged(fragments.unionByName(touched), seconds)
-                replaced = touched.withColumn(REMOVED, F.lit(True))
-                self.visits.write(merged.unionByName(replaced, allowMissingColumns=True), number)
+                with cached(stored):
+                    self.visits.write(_revised(stored, fragments, seconds), number)
 
         sales = sales_of(orders, self.rules).where("is_member")
         return [self._on_new_rows("visits", sales.select(*_VISITOR, "created_at", "cents"), merge)]
@@ -92,6 +90,13 @@ def _near(visits: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
     )
 
 
+def _revised(stored: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
+    """Removals of the `stored` visits, and the visits that they form with the fragments."""
+    parts = stored.withColumn("cents", to_cents(F.col("sales"))).drop("sales")
+    merged = _merged(parts.unionByName(fragments), gap)
+    return merged.unionByName(stored.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+
+
 def _merged(parts: DataFrame, gap: int) -> DataFrame:
     """Join parts of visits into sessions, each part reaching for its own length plus the gap."""
     length = F.expr("CAST(last_at - first_at AS decimal(18,6))")

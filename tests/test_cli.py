@@ -1,10 +1,14 @@
 """The command line."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from membermix.cli import main
 from membermix.jobs.dashboard import Dashboard
 from membermix.plans.dashboard_sql import VIEW_HEADLINES
+from membermix.streaming.catalog import STREAMS
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -25,6 +29,16 @@ def test_a_plan_runs_on_an_extract_with_its_own_settings(spark, small_dir, tmp_p
     assert rows_of(spark.read.parquet(result), "ta", "oc") == [(1340, 9)]
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_streaming_job_starts_from_a_folder_of_tables(spark, small_dir, tmp_path, job):
+    for table in Path(small_dir).iterdir():
+        (tmp_path / table.name).mkdir()
+        shutil.copy(table, tmp_path / table.name)
+    main(["stream", job, f"--tables={tmp_path}", f"--output={tmp_path}/job"])
+    assert list(tmp_path.glob("job/progress/*/commits/0"))
+    assert list(tmp_path.glob("job/*/00000001-*/_SUCCESS"))
+
+
 def test_plans_are_listed_with_their_purpose(capsys):
     main(["plans"])
     assert "store_trade_zones: Each store's trade zone" in capsys.readouterr().out

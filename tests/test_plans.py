@@ -37,6 +37,7 @@ STATEMENTS = {
     sync.sync_restart: sync_sql.DAILY_TABLE_BALANCE,
     sync.source_range_extract: sync_sql.EXTRACTED_ORDERS,
     snapshot.snapshot_export: snapshot_sql.COMPACT_STORE_DAYS,
+    snapshot.snapshot_document_export: snapshot_sql.COMPACT_STORE_DAYS,
     snapshot.snapshot_export_overall: snapshot_sql.COMPACT_OVERALL_DAYS,
     snapshot.sync_then_export: snapshot_sql.SNAPSHOT_META,
     snapshot.snapshot_store_view: snapshot_sql.RANKED_RECENT_VIEW,
@@ -56,6 +57,7 @@ STATEMENTS = {
     live.live_dashboard_refresh: live_sql.LIVE_VIEW_HEADLINES,
     live.live_request_validation: live_sql.VALIDATED_REQUESTS,
     live.live_request_batch: live_sql.ANSWERED_REQUESTS,
+    live.live_request_stores: live_sql.REQUESTED_STORES,
     archive.snapshot_document_load: archive_sql.DOCUMENT_ROWS,
     archive.snapshot_archive_merge: archive_sql.MERGED_HISTORY,
     archive.snapshot_document_rollup: archive_sql.DOCUMENT_STORE_VIEWS,

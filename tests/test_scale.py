@@ -6,10 +6,12 @@ from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from membermix.operators.components import with_component
 from membermix.operators.network import member_overlap, store_steps
 from membermix.operators.ranking import value_ranks
+from membermix.operators.skew import salted_join
 from membermix.plans import audits, history, live, reports, sync
 from tests.support import frame, rows_of, sales_frame
 
@@ -101,3 +103,14 @@ def test_components_follow_long_chains(spark, max_local_edges):
     edges = frame(spark, {"a": "string", "b": "string"}, links)
     groups = with_component(nodes, "node", edges, max_local_edges).toPandas().groupby("component")
     assert sorted(sorted(group.node) for _, group in groups) == sorted(chains)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_spreads_hot_keys_without_changing_the_result(spark, many_small_tasks, how):
+    keys = [1] * 200 + [2] * 200 + [None] * 200 + [3, 3, 4]
+    many = frame(spark, {"id": "bigint", "key": "bigint"}, list(enumerate(keys)))
+    one = frame(spark, {"key": "bigint", "name": "string"}, [(1, "a"), (3, "b")]).hint("merge")
+    joined = salted_join(many, one, "key", "id", how, hot_key_rows=50)
+    assert rows_of(joined) == rows_of(many.join(one, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert tasks.groupby(["key", "task"], dropna=False).size().max() < 120

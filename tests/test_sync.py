@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from membermix.jobs.export import export_snapshot, snapshot_of, sync_and_export
-from membermix.jobs.sync import SyncRun, sync
+from membermix.jobs.sync import SyncRun, catch_up, sync
 from membermix.operators.audits import daily_table_balance, name_drift
 from membermix.sources.schemas import MEASURES, POS_ORDERS, SHOP
 from membermix.sources.snapshot import read_document, read_snapshot, write_document
@@ -70,6 +70,16 @@ def test_an_incremental_sync_rereads_only_the_last_day(small, warehouse):
     assert stamps[date(2026, 6, 4)] == second.sync_start
 
 
+def test_a_catch_up_reaches_back_to_the_earliest_late_order(small, warehouse):
+    sync(small, warehouse, **JUNE)
+    late = [(17, "2026-06-02 05:00:00", "TWI010", "20", None, 100, "2026-06-04 09:00:00")]
+    stray_clock = [(18, "2000-01-01", "TWI010", "20", None, 1, "2026-06-04 09:00:00")]
+    source = with_orders(small, SMALL_ORDERS + late + stray_clock)
+    catch_up(source, warehouse, since=datetime(2026, 6, 4, 9), today="2026-06-04")
+    assert store_days(warehouse)[4] == ("2026-06-02", "TWI010", 100, 80, 80, 3)
+    assert runs(warehouse)[-1] == (2, "2026-06-02", "2026-06-05", 4, 2)
+
+
 def test_a_full_sync_starts_at_the_first_day_and_deletes_nothing(small, warehouse):
     sync(small, warehouse, **JUNE)
     cancelled = [order for order in SMALL_ORDERS if order[2] != "TWI003"]
