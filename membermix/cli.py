@@ -36,8 +36,19 @@ from membermix.sources.warehouse import Warehouse
 from membermix.streaming.catalog import STREAMS, run_stream
 
 _PLAN_MODULES = (
-    *(sync_plans, snapshot, dashboard, live, archive, ingest, audits),
-    *(reports, history, geo, members, estimates, models),
+    sync_plans,
+    snapshot,
+    dashboard,
+    live,
+    archive,
+    ingest,
+    audits,
+    reports,
+    history,
+    geo,
+    members,
+    estimates,
+    models,
 )
 
 

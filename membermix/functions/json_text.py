@@ -22,14 +22,14 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Everything from the previous match up to the next number that stands as a value.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
-# A flat object of strings without escapes, nulls and plain whole numbers, as nearly every message is.
+# A flat object of unescaped strings, nulls and plain whole numbers, as nearly every message is.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_FIELD = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|null|[1-9][0-9]{{0,30}}+)"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_FIELD}(?:, ?+{_PLAIN_FIELD})*+\}}\z"
 
 
 def fields_as_written(text: Column, names: Iterable[str]) -> Column:
-    """Like `parse_object`, with every field as text: a number such as 1.500 or 1e2 stays as it is."""
+    """Like `parse_object`, with every field as text: a number such as 1.500 stays as written."""
     fields = ", ".join(f"`{name}` string" for name in names)
     numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
     careful = using(numbers_quoted, lambda quoted: parse_object(quoted, fields))

@@ -30,10 +30,11 @@ class ArchiveTables:
         """Replace `store_daily`, `overall_daily` and `meta` with the content of all documents."""
         with cached(parse_documents(spread(archive))) as documents:
             self.store_daily.replace(document_rows(documents))
+            meta = documents.where("readable").select("export_id", "meta.*")
             concurrently(
                 self.spark,
                 lambda: self.overall_daily.replace(document_rows(documents, "overall_daily")),
-                lambda: self.meta.replace(documents.where("readable").select("export_id", "meta.*")),
+                lambda: self.meta.replace(meta),
                 lambda: self.quarantine.replace(documents.where("NOT readable")),
             )
 

@@ -74,7 +74,9 @@ def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
     gaps = f"transform(array({listed}), centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
     return profiles.selectExpr("*", f"{gaps} AS gaps").selectExpr(
-        "*", "array_position(gaps, array_min(gaps)) - 1 AS cluster", "sqrt(array_min(gaps)) AS distance"
+        "*",
+        "array_position(gaps, array_min(gaps)) - 1 AS cluster",
+        "sqrt(array_min(gaps)) AS distance",
     )
 
 

@@ -20,6 +20,9 @@ DIMENSIONS = {
     "store/hour": ["shop_code", "local_hour"],
 }
 
+# A week with less than this part of the usual orders holds only stray clocks, and is not judged.
+MIN_WEEK_SIZE = 0.1
+
 
 def explain_mix_drops(
     sales: DataFrame, shop_config: DataFrame, shops_area: DataFrame, places: int = 5
@@ -82,20 +85,33 @@ def explain_mix_drops(
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
         .select(
-            *("week_start", "chain_change", "place", "dimension", "segment"),
+            "week_start",
+            "chain_change",
+            "place",
+            "dimension",
+            "segment",
             sales_mix("before_").alias("mix_before"),
             sales_mix("after_").alias("mix_after"),
-            *("contribution", "excess"),
+            "contribution",
+            "excess",
         )
     )
 
 
 def _falling_weeks(cells: DataFrame) -> DataFrame:
-    weeks = roll_up(cells, "week_start").where("cents > 0")
+    usual_orders = F.median("order_count").over(Window.partitionBy())
+    weeks = (
+        roll_up(cells, "week_start")
+        .withColumn("traded", F.col("order_count") >= MIN_WEEK_SIZE * usual_orders)
+        .where("traded AND cents > 0")
+    )
     rate = "member_cents / cents"
     new = weeks.selectExpr("week_start", "cents AS new_cents", f"{rate} AS new_rate")
     old = weeks.selectExpr(
         "date_add(week_start, 7) AS week_start", "cents AS old_cents", f"{rate} AS old_rate"
     )
-    changes = new.join(old, "week_start").selectExpr("*", "100 * (new_rate - old_rate) AS chain_change")
-    return changes.where("chain_change < 0")
+    return (
+        new.join(old, "week_start")
+        .selectExpr("*", "100 * (new_rate - old_rate) AS chain_change")
+        .where("chain_change < 0")
+    )

@@ -80,7 +80,9 @@ def lifetime_value(sales: DataFrame, as_of: date, periods: int = 12) -> DataFram
         "member_id",
         F.col("orders").alias("past_orders"),
         sales_amount().alias("past_sales"),
-        *("last_day", "expected_orders", "expected_ticket"),
+        "last_day",
+        "expected_orders",
+        "expected_ticket",
         next_sales.alias("expected_sales"),
         "future_value",
         newcomers.agg(F.round(F.avg("future_value"), 2)).scalar().alias("signup_value"),
@@ -112,7 +114,7 @@ def _member_histories(sales: DataFrame, as_of: date) -> DataFrame:
             standing(as_of - period).alias("earlier"),
             F.expr(f"date(max(day_key) FILTER (WHERE {before(as_of)})) AS last_day"),
             F.expr(f"sum(cents) FILTER (WHERE {before(as_of)}) AS cents"),
-            F.expr(f"count_if({before(as_of + period)}) - count_if({before(as_of)}) AS next_orders"),
+            F.expr(f"count_if({before(as_of + period)} AND NOT {before(as_of)}) AS next_orders"),
         )
         .where("now.orders > 0")
     )

@@ -55,7 +55,8 @@ def member_propensity(
     stores = staged(cells.groupBy("shop_code").agg(store_odds))
 
     def with_store(rows: DataFrame) -> DataFrame:
-        rated = with_store_details(rows, stores).fillna({"store_odds": round(log(rate / (1 - rate)), 1)})
+        unseen = {"store_odds": round(log(rate / (1 - rate)), 1)}
+        rated = with_store_details(rows, stores).fillna(unseen)
         return with_store_details(rated, shop_config).selectExpr("*", "digital <=> 1 AS is_digital")
 
     cases = with_store(cells).groupBy("store_odds", "is_digital", *circumstances).agg(*counts)

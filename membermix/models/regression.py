@@ -15,7 +15,7 @@ from membermix.operators.stores import current_locations, with_store_details
 def member_share_regression(
     sales: DataFrame, shop_config: DataFrame, shops_area: DataFrame, origin: date
 ) -> DataFrame:
-    """The percentage points that a digital store, delivery, a weekend and each day since `origin` add.
+    """The points that a digital store, delivery, a weekend and each day since `origin` add.
 
     The terms are constant within a store-day, so its counts give the same normal equations as its
     orders. They hold only integers and are solved exactly; without a unique fit, as when no store

@@ -7,6 +7,7 @@ from membermix.config import DEFAULT_RULES, ChainRules
 from membermix.functions.calendar import business_date
 from membermix.functions.geo import on_globe
 from membermix.functions.money import MONEY, to_cents
+from membermix.functions.numbers import or_zero
 from membermix.functions.text import is_blank, loose_code
 from membermix.operators.mix import daily_totals, sales_amount, sales_mix, summed_totals
 from membermix.operators.skew import salted_join
@@ -68,7 +69,9 @@ def store_code_audit(
         shop.selectExpr("shop_code", "true AS in_shop"),
         shop_config.selectExpr("shop_code", "true AS in_config"),
         current_locations(shops_area).select(
-            "shop_code", "area_rows", (on_globe(lat, lon) & (lat != 0) & (lon != 0)).alias("located")
+            "shop_code",
+            "area_rows",
+            (on_globe(lat, lon) & (lat != 0) & (lon != 0)).alias("located"),
         ),
     ):
         mentions = mentions.unionByName(listing, allowMissingColumns=True)
@@ -76,15 +79,20 @@ def store_code_audit(
         mentions.where("shop_code IS NOT NULL")
         .groupBy("shop_code")
         .agg(
-            *(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("order_rows", "cents", "area_rows")),
-            *(F.expr(f"count_if({n}) > 0 AS {n}") for n in ("in_shop", "in_config", "located")),
+            *(or_zero(F.sum(name)).alias(name) for name in ("order_rows", "cents", "area_rows")),
+            *((F.count_if(flag) > 0).alias(flag) for flag in ("in_shop", "in_config", "located")),
         )
     )
     look_alikes = Window.partitionBy(loose_code(F.col("shop_code")))
     least_listed = F.min(F.when(F.col("in_shop"), F.col("shop_code"))).over(look_alikes)
     return codes.select(
-        *("shop_code", "order_rows", sales_amount()),
-        *("in_shop", "in_config", "area_rows", "located"),
+        "shop_code",
+        "order_rows",
+        sales_amount(),
+        "in_shop",
+        "in_config",
+        "area_rows",
+        "located",
         F.when(~F.col("in_shop"), least_listed).alias("likely_code"),
     )
 
@@ -144,7 +152,9 @@ def missed_late_orders(
         )
         .where("missed_orders > 0")
         .select(
-            *("biz_date", "shop_code", "missed_orders"),
+            "biz_date",
+            "shop_code",
+            "missed_orders",
             sales_amount("missed_cents").alias("missed_sales"),
             "max_days_late",
             sales_mix("stored_").alias("stored_mix"),

@@ -54,7 +54,10 @@ def area_type_month_cube(
         .select(
             *flags.values(),
             *(or_empty(name).alias(name) for name in flags),
-            *("store_count", "order_count", sales_amount(), sales_mix()),
+            "store_count",
+            "order_count",
+            sales_amount(),
+            sales_mix(),
         )
     )
 
@@ -67,7 +70,12 @@ def weekday_hour_mix(sales: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy("iso_weekday", "local_hour")
     chain = {f"chain_{name}": F.sum(name).over(same_hour) for name in ("cents", "member_cents")}
     return cells.withColumns(chain).select(
-        *("shop_code", "iso_weekday", "local_hour", "order_count", sales_amount(), sales_mix()),
+        "shop_code",
+        "iso_weekday",
+        "local_hour",
+        "order_count",
+        sales_amount(),
+        sales_mix(),
         sales_mix("chain_").alias("chain_mix"),
     )
 
@@ -79,7 +87,11 @@ def best_and_worst(store_days: DataFrame, shops_area: DataFrame, places: int = 5
     """
     store_months = roll_up(store_days, month_start(), "shop_code").where("cents > 0")
     entrants = with_area(store_months, shops_area).select(
-        *("month_start", "area", "shop_code", sales_amount(), sales_mix()),
+        "month_start",
+        "area",
+        "shop_code",
+        sales_amount(),
+        sales_mix(),
         F.expr("explode(array('best', 'worst')) AS side"),
     )
     table = Window.partitionBy("month_start", "area", "side").orderBy(

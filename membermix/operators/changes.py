@@ -9,7 +9,7 @@ EDITABLE = ("status", "member_id", "price")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each order's change with the greatest `change_id`. It holds all values, so it stands alone."""
+    """Each order's change with the greatest `change_id`, which holds all editable values."""
     change = F.struct("change_id", "deleted", *EDITABLE)
     return (
         changes.where("order_id IS NOT NULL")

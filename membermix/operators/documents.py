@@ -1,4 +1,4 @@
-"""Snapshots in the one-document layout: ``{"meta": {}, "store_daily": [], "overall_daily": []}``."""
+"""Snapshots as single documents: ``{"meta": {}, "store_daily": [], "overall_daily": []}``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,10 +116,12 @@ def _parse_at_once(payload: Column) -> Column:
 
     def unless_years_are_odd(document: Column) -> Column:
         # Spark's date format also takes the year 0 and signed years of any length.
-        years = [F.year(end(document[name]["d"])) for name in _LISTS for end in (F.array_min, F.array_max)]
+        ends = [end(document[name]["d"]) for name in _LISTS for end in (F.array_min, F.array_max)]
+        years = [F.year(day) for day in ends]
         return F.when((F.least(*years) < 1) | (F.greatest(*years) > 9999), None).otherwise(document)
 
-    return using(parse_object(payload, ", ".join([f"meta {_META_AS_TEXT}", *lists])), unless_years_are_odd)
+    fields = ", ".join([f"meta {_META_AS_TEXT}", *lists])
+    return using(parse_object(payload, fields), unless_years_are_odd)
 
 
 def _parse_value_by_value(payload: Column) -> Column:

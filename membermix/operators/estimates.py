@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from membermix.functions.calendar import month_start
@@ -142,7 +142,7 @@ def _block_sizes(days: str) -> Column:
 
 def _covering_blocks(spans: DataFrame) -> DataFrame:
     """The fewest aligned blocks that make up the places from `start` up to `stop`."""
-    # Of the blocks of one size that fit, only an odd first or an even last lacks a parent that does.
+    # Of the blocks of one size that fit, only an odd first or even last lacks a parent that does.
     ends = "array(IF(head & 1 = 1, head, NULL), IF(tail & 1 = 0, tail, NULL))"
     return (
         spans.select("*", _block_sizes("stop - start"))

@@ -27,7 +27,10 @@ def mappable_stores(listed: DataFrame) -> DataFrame:
     """Of stores with totals and details, those that lie on the map, with their `mix`."""
     lat, lon = F.col("lat"), F.col("lon")
     return listed.where(geo.on_globe(lat, lon, geo.MAP_LATITUDE_LIMIT)).select(
-        *("shop_code", "lat", "lon", "order_count"),
+        "shop_code",
+        "lat",
+        "lon",
+        "order_count",
         or_zero("cents").alias("cents"),
         or_zero("member_cents").alias("member_cents"),
         or_zero(sales_mix()).cast(MONEY).alias("mix"),
@@ -51,7 +54,12 @@ def tile_totals(stores: DataFrame, min_zoom: int = 8, max_zoom: int = 13) -> Dat
             *summed_totals(),
         )
         .select(
-            *("zoom", "tile_x", "tile_y", "store_count", "order_count", sales_amount()),
+            "zoom",
+            "tile_x",
+            "tile_y",
+            "store_count",
+            "order_count",
+            sales_amount(),
             F.expr("try_divide(100D * member_cents, cents) AS mix"),
             "heat",
         )
@@ -100,7 +108,11 @@ def neighbour_benchmark(stores: DataFrame, count: int = 5) -> DataFrame:
         stores.join(around, "shop_code", "left")
         .withColumn("neighbour_mix", sales_mix("near_"))
         .select(
-            *("shop_code", "mix", "nearest_code", "farthest_m", "neighbour_mix"),
+            "shop_code",
+            "mix",
+            "nearest_code",
+            "farthest_m",
+            "neighbour_mix",
             F.expr("mix - neighbour_mix").cast(MONEY).alias("mix_gap"),
         )
     )
@@ -130,7 +142,9 @@ def trade_zones(stores: DataFrame, link_metres: int = 2000) -> DataFrame:
         zoned.select("shop_code", "component")
         .join(zones, "component")
         .select(
-            *("shop_code", "zone_code", "zone_stores"),
+            "shop_code",
+            "zone_code",
+            "zone_stores",
             sales_amount().alias("zone_sales"),
             sales_mix().alias("zone_mix"),
         )

@@ -27,8 +27,13 @@ def low_mix_streaks(store_days: DataFrame, min_days: int = 3) -> DataFrame:
         )
         .where(F.col("day_count") >= min_days)
         .select(
-            *("shop_code", "first_day", "last_day", "day_count", "order_count"),
-            *(sales_amount(), sales_mix()),
+            "shop_code",
+            "first_day",
+            "last_day",
+            "day_count",
+            "order_count",
+            sales_amount(),
+            sales_mix(),
         )
     )
 

@@ -66,8 +66,14 @@ def activity_profiles(sales: DataFrame) -> DataFrame:
         )
     )
     return members.select(
-        *("member_id", "first_day", "last_day", "order_count", sales_amount()),
-        *("store_count", "home_store", *_scores(members)),
+        "member_id",
+        "first_day",
+        "last_day",
+        "order_count",
+        sales_amount(),
+        "store_count",
+        "home_store",
+        *_scores(members),
     )
 
 
@@ -86,7 +92,10 @@ def retention_cohorts(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_members"), *summed_totals())
         .withColumn("cohort_size", cohort_size)
         .select(
-            *("cohort_month", "months_since", "cohort_size", "active_members"),
+            "cohort_month",
+            "months_since",
+            "cohort_size",
+            "active_members",
             F.expr("active_members / cohort_size AS retention"),
             sales_amount(),
         )
@@ -138,7 +147,10 @@ def shared_cards(sales: DataFrame, min_orders: int = 4) -> DataFrame:
         *summed_totals(),
     )
     return stores.select(
-        *("shop_code", "suspect_orders", "suspect_cards", sales_mix()),
+        "shop_code",
+        "suspect_orders",
+        "suspect_cards",
+        sales_mix(),
         mix_percent(F.col("clean_cents"), F.col("cents")).alias("clean_mix"),
         "top_card",
     )

@@ -64,7 +64,7 @@ def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def by_month(daily: DataFrame) -> DataFrame:
-    """Daily rows with each month in one partition, to be worked on in parallel and filed together."""
+    """Daily rows partitioned by month, so that months run in parallel and are filed apart."""
     return daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, month_start())
 
 

@@ -75,7 +75,7 @@ def store_steps(sales: DataFrame) -> DataFrame:
 
     `origin` is null for a member's first order. A window per member would put all of a house card's
     orders in one task. Instead the orders are range-partitioned by member and time, which cuts any
-    member into even slices; each task counts the steps in its slice, and only the slices' ends meet.
+    member into even slices; each task counts the steps in its slice, and only the ends meet.
     """
     sequence = ["member_id", "created_at", "order_id"]
 

@@ -42,7 +42,12 @@ def markers(view: DataFrame, *keys: str, scale: float = stores.SALES_PER_PIXEL)
     mix, amount = F.col("mix"), F.col("amt")
     return located(view).select(
         *keys,
-        *("store_id", "lat", "lng", "store_type", "hardware", "address"),
+        "store_id",
+        "lat",
+        "lng",
+        "store_type",
+        "hardware",
+        "address",
         stores.band_color(stores.mix_band(mix)).alias("color"),
         stores.marker_radius(F.col("amt_daily"), amount, scale).alias("radius"),
         stores.bar_width(mix).alias("bar_width"),

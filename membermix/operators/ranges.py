@@ -99,5 +99,5 @@ def range_sums_by(
         .join(so_far.toDF(key, "place_through", "through"), "place_through")
         .where("through.place > place_before")
         .join(so_far.toDF(key, "place_before", "before"), [key, "place_before"], "left")
-        .selectExpr(*RANGE, key, *(f"through.{m} - coalesce(before.{m}, 0) AS {m}" for m in measures))
+        .selectExpr(*RANGE, key, *(f"through.{m} - nvl(before.{m}, 0) AS {m}" for m in measures))
     )

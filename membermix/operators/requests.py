@@ -67,7 +67,9 @@ def answer_ranges(ranges: DataFrame, daily_totals: DataFrame) -> DataFrame:
     return answered.select(*ranges.columns, *live_measures())
 
 
-def answer_ranges_by_store(ranges: DataFrame, store_days: DataFrame, stores: DataFrame) -> DataFrame:
+def answer_ranges_by_store(
+    ranges: DataFrame, store_days: DataFrame, stores: DataFrame
+) -> DataFrame:
     """The store rows of the live answer to each distinct range in `ranges`."""
     totals = range_sums_by(ranges, store_days, "shop_code", list(TOTALS))
     return live_stores(totals, stores, *RANGE)

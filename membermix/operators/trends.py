@@ -38,7 +38,9 @@ def rolling_mix(store_days: DataFrame) -> DataFrame:
     }
     days = store_days.select("*", F.unix_date("biz_date").alias("day_number"), month_start())
     return days.withColumns(sums).select(
-        *("shop_code", "biz_date", sales_mix()),
+        "shop_code",
+        "biz_date",
+        sales_mix(),
         sales_amount("week_cents").alias("sales_8d"),
         sales_mix("week_").alias("mix_8d"),
         sales_mix("four_weeks_").alias("mix_28d"),

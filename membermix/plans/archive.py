@@ -29,8 +29,17 @@ def snapshot_archive_merge(
 def snapshot_document_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's stores as the dashboard would show them over all its days."""
     return document_store_views(parse_documents(spread(_archive(spark, data_dir)))).select(
-        *("export_id", "store_id", "shop_name", "store_type", "address", "lat", "lng"),
-        *("amt", "tc", "mix", "amt_daily"),
+        "export_id",
+        "store_id",
+        "shop_name",
+        "store_type",
+        "address",
+        "lat",
+        "lng",
+        "amt",
+        "tc",
+        "mix",
+        "amt_daily",
     )
 
 

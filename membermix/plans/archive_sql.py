@@ -1,4 +1,4 @@
-"""The results of `membermix.plans.archive` in DuckDB SQL, for documents that name each field once."""
+"""The results of `membermix.plans.archive` in DuckDB SQL, if no document repeats a field."""
 
 from membermix.plans.snapshot_sql import rolled_up
 

@@ -2,7 +2,15 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from membermix.plans.common_sql import LOCATIONS, MIX, SALES, SALES_SUM, blank, mix_where, sales_where
+from membermix.plans.common_sql import (
+    LOCATIONS,
+    MIX,
+    SALES,
+    SALES_SUM,
+    blank,
+    mix_where,
+    sales_where,
+)
 from membermix.plans.live_sql import LIVE_VIEW
 from membermix.plans.snapshot_sql import PERIOD_VIEW
 

@@ -8,7 +8,8 @@ WEEK_START = "date_trunc('week', biz_date)::DATE"
 def exact_mix(member: str, total: str) -> str:
     """A percentage of two decimal amounts in integer arithmetic, as DuckDB divides in doubles."""
     m, t = f"(({member}) * 100)::HUGEINT", f"(({total}) * 100)::HUGEINT"
-    hundredths = f"sign({m}) * sign({t}) * ((abs({m}) * 20000 + abs({t})) // nullif(2 * abs({t}), 0))"
+    size = f"(abs({m}) * 20000 + abs({t})) // nullif(2 * abs({t}), 0)"
+    hundredths = f"sign({m}) * sign({t}) * ({size})"
     return f"(({hundredths})::DECIMAL(30, 0) * 0.01)::DECIMAL(18, 2)"
 
 

@@ -53,7 +53,7 @@ _COHORTS = _passing(store_views(_LOCK_RANGES))
 PASSING_STORES = f"SELECT view_id, store_id, band, store_type, mix, amt FROM {_passing(_SHOWN)}"
 
 TYPE_CHOICES = f"""
-    SELECT view_id, store_type, row_number() OVER (PARTITION BY view_id ORDER BY store_type) AS row_pos
+    SELECT *, row_number() OVER (PARTITION BY view_id ORDER BY store_type) AS row_pos
     FROM (SELECT DISTINCT view_id, store_type FROM {_SHOWN} WHERE store_type <> '')
 """
 

@@ -18,7 +18,7 @@ def approx_store_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_range_members(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Store daily member sketches and estimate each accepted request's distinct members from them."""
+    """Store daily member sketches and estimate each accepted request's members from them."""
     source = FileSource(spark, data_dir)
     sketches = store_member_sketches(source.sales(), out or scratch_folder(spark, "warehouse"))
     ranges = accepted_ranges(validate_requests(source.table("range_requests")))

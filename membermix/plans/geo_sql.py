@@ -4,7 +4,8 @@ from membermix.plans.common_sql import exact_mix
 from membermix.plans.live_sql import LIVE_STORES
 
 _STORES = f"""(
-    SELECT sc, lat, lon, oc, ta::DECIMAL(18, 2) AS ta, ma::DECIMAL(18, 2) AS ma, mr::DECIMAL(18, 2) AS mr
+    SELECT sc, lat, lon, oc,
+           ta::DECIMAL(18, 2) AS ta, ma::DECIMAL(18, 2) AS ma, mr::DECIMAL(18, 2) AS mr
     FROM ({LIVE_STORES}) WHERE lat BETWEEN -85 AND 85 AND lon BETWEEN -180 AND 180
 )"""
 
@@ -19,7 +20,8 @@ TILE_TOTALS = f"""
     SELECT zoom::INTEGER AS zoom,
            least(floor((lon + 180) / 360 * 2 ** zoom), 2 ** zoom - 1)::INTEGER AS tile_x,
            floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * 2 ** zoom)::INTEGER AS tile_y,
-           count(*) AS store_count, sum(oc)::BIGINT AS order_count, sum(ta)::DECIMAL(18, 2) AS sales,
+           count(*) AS store_count, sum(oc)::BIGINT AS order_count,
+           sum(ta)::DECIMAL(18, 2) AS sales,
            100 * sum(ma) / nullif(sum(ta), 0) AS mix, sum(mr) / 100 AS heat
     FROM (SELECT *, unnest(range(8, 14)) AS zoom FROM {_STORES}) GROUP BY ALL
 """

@@ -1,6 +1,13 @@
 """The results of `membermix.plans.history` in DuckDB SQL."""
 
-from membermix.plans.common_sql import MEMBER_SUM, MONTH_START, SALES, SALES_FIGURES, SALES_SUM, mix_where
+from membermix.plans.common_sql import (
+    MEMBER_SUM,
+    MONTH_START,
+    SALES,
+    SALES_FIGURES,
+    SALES_SUM,
+    mix_where,
+)
 
 _VERSIONS = """(
     FROM shop_history WHERE shop_code IS NOT NULL AND valid_from IS NOT NULL
@@ -42,7 +49,8 @@ CONVERSION_UPLIFT = f"""
         FROM conversions c
         LEFT JOIN {SALES} s ON biz_date BETWEEN conversion_day - 28 AND conversion_day + 28
     )
-    SELECT *, ((mix_after - mix_before) - (control_after - control_before))::DECIMAL(18, 2) AS uplift
+    SELECT *,
+           ((mix_after - mix_before) - (control_after - control_before))::DECIMAL(18, 2) AS uplift
     FROM (
         SELECT shop_code, conversion_day,
                {mix_where("own AND shift < 0")} AS mix_before,

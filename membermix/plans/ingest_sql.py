@@ -7,9 +7,11 @@ for messages with plainly written numbers that name each field once.
 from membermix.plans.common_sql import MEASURES, SALES, sales_in
 
 _MESSAGES = r"""(
-    SELECT *, try_cast(payload AS JSON) AS j, try_cast(j ->> 'created_at' AS TIMESTAMP) AS created_at,
+    SELECT *, try_cast(payload AS JSON) AS j,
+           try_cast(j ->> 'created_at' AS TIMESTAMP) AS created_at,
            CASE WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
-                WHEN regexp_full_match(j ->> 'order_id', '[0-9]{1,18}') IS NOT TRUE THEN 'bad_order_id'
+                WHEN regexp_full_match(j ->> 'order_id', '[0-9]{1,18}') IS NOT TRUE
+                     THEN 'bad_order_id'
                 WHEN (strftime(created_at, '%Y-%m-%d %H:%M:%S') = (j ->> 'created_at')) IS NOT TRUE
                      THEN 'bad_time'
                 WHEN NOT regexp_full_match(j ->> 'price', '-?[0-9]{1,16}(\.[0-9]{1,2})?')
@@ -36,7 +38,8 @@ MERGED_ORDERS = """
            if(change_id IS NULL, o.price, c.price) AS price,
            received_at, change_id AS last_change_id
     FROM pos_orders o LEFT JOIN (
-        FROM order_changes QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_id DESC) = 1
+        FROM order_changes
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_id DESC) = 1
     ) c USING (order_id)
     WHERE deleted IS NOT TRUE
 """

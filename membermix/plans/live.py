@@ -62,7 +62,7 @@ def mix_band_legend(
 def live_dashboard_refresh(
     spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY, out: str | None = None
 ) -> DataFrame:
-    """Store every saved view's panels from one pass over the orders; return the headline figures."""
+    """Store every saved view's panels from one pass over the orders; return the headlines."""
     source = FileSource(spark, data_dir)
     settings = saved_settings(source, today)
     ranges = segments.needed_ranges(settings)

@@ -22,7 +22,8 @@ ACTIVITY_PROFILES = f"""
            {_score("sales")} AS spend_score
     FROM (
         SELECT member_id, min(biz_date) AS first_day, max(biz_date) AS last_day,
-               count(*) AS order_count, {SALES_SUM} AS sales, count(DISTINCT shop_code) AS store_count,
+               count(*) AS order_count, {SALES_SUM} AS sales,
+               count(DISTINCT shop_code) AS store_count,
                first(shop_code ORDER BY at_store DESC, shop_code) AS home_store
         FROM orders GROUP BY ALL
     )
@@ -32,7 +33,9 @@ RETENTION_COHORTS = f"""
     WITH orders AS (
         SELECT *, min({MONTH_START}) OVER (PARTITION BY member_id) AS cohort_month
         FROM {SALES} WHERE is_member
-    ), sizes AS (SELECT cohort_month, count(DISTINCT member_id) AS cohort_size FROM orders GROUP BY ALL)
+    ), sizes AS (
+        SELECT cohort_month, count(DISTINCT member_id) AS cohort_size FROM orders GROUP BY ALL
+    )
     SELECT cohort_month, date_diff('month', cohort_month, biz_date)::INTEGER AS months_since,
            cohort_size, count(DISTINCT member_id) AS active_members,
            active_members / cohort_size AS retention, {SALES_SUM} AS sales
@@ -54,10 +57,12 @@ SALES_BY_BUYER = f"""
 
 SHARED_CARDS = f"""
     WITH marked AS (
-        SELECT *, is_member AND count(*) OVER (PARTITION BY shop_code, member_id, biz_date) >= 4 AS suspect
+        SELECT *, is_member AND count(*) OVER (PARTITION BY shop_code, member_id, biz_date) >= 4
+                      AS suspect
         FROM {SALES}
     ), counted AS (
-        SELECT *, count(*) FILTER (suspect) OVER (PARTITION BY shop_code, member_id) AS uses FROM marked
+        SELECT *, count(*) FILTER (suspect) OVER (PARTITION BY shop_code, member_id) AS uses
+        FROM marked
     )
     SELECT shop_code, count(*) FILTER (suspect) AS suspect_orders,
            count(DISTINCT member_id) FILTER (suspect) AS suspect_cards, {MIX} AS mix,

@@ -58,7 +58,8 @@ def cohort_weekly_trend(
 ) -> DataFrame:
     """Cohorts of stores by their mix band in the lock period, followed week by week after it."""
     lock = DayRange.through(lock_from, lock_to)
-    return trends.cohort_trend(FileSource(spark, data_dir).store_days(DayRange.since(lock.first)), lock)
+    store_days = FileSource(spark, data_dir).store_days(DayRange.since(lock.first))
+    return trends.cohort_trend(store_days, lock)
 
 
 def mix_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

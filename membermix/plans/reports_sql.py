@@ -31,7 +31,8 @@ DAILY_RANKING = f"""
 """
 
 AREA_TYPE_MONTH_CUBE = f"""
-    SELECT grouping(a) = 1 AS all_areas, grouping(t) = 1 AS all_types, grouping(m) = 1 AS all_months,
+    SELECT grouping(a) = 1 AS all_areas, grouping(t) = 1 AS all_types,
+           grouping(m) = 1 AS all_months,
            coalesce(a, '') AS area, coalesce(t, '') AS store_type, coalesce(m, '') AS biz_month,
            count(DISTINCT shop_code) AS store_count, {SALES_FIGURES}
     FROM (
@@ -65,7 +66,8 @@ BEST_AND_WORST = f"""
             PARTITION BY month_start, area ORDER BY mix, sales DESC, shop_code
         ) FROM stores
     )
-    SELECT month_start, area, side, n::INTEGER AS place, shop_code, sales, mix FROM placed WHERE n <= 5
+    SELECT month_start, area, side, n::INTEGER AS place, shop_code, sales, mix
+    FROM placed WHERE n <= 5
 """
 
 ROLLING_MIX = f"""
@@ -74,7 +76,8 @@ ROLLING_MIX = f"""
            {mix_where("age <= 27")} AS mix_28d, {mix_where("age < dayofmonth(day)")} AS mix_month
     FROM (
         SELECT shop_code, day, day - biz_date AS age, price, is_member
-        FROM (SELECT DISTINCT shop_code, biz_date AS day FROM {SALES}) JOIN {SALES} USING (shop_code)
+        FROM (SELECT DISTINCT shop_code, biz_date AS day FROM {SALES})
+        JOIN {SALES} USING (shop_code)
         WHERE age BETWEEN 0 AND 30
     ) GROUP BY ALL
 """
@@ -85,10 +88,12 @@ WEEKLY_CHANGE = f"""
         FROM {SALES} GROUP BY ALL
     ), changes AS (
         SELECT w.*, p.mix AS previous_mix, (w.mix - p.mix)::DECIMAL(18, 2) AS mix_change
-        FROM weeks w LEFT JOIN weeks p ON p.shop_code = w.shop_code AND p.week_start = w.week_start - 7
+        FROM weeks w
+        LEFT JOIN weeks p ON p.shop_code = w.shop_code AND p.week_start = w.week_start - 7
     )
     SELECT *, if(mix_change IS NULL, NULL, 1 + (
-        SELECT count(*) FROM changes o WHERE o.week_start = c.week_start AND o.mix_change < c.mix_change
+        SELECT count(*) FROM changes o
+        WHERE o.week_start = c.week_start AND o.mix_change < c.mix_change
     )) AS fall_rank
     FROM changes c
 """
@@ -123,7 +128,8 @@ MIX_CHANGE_EFFECTS = f"""
     )
     SELECT month_start, shop_code,
            (coalesce(e.w, 0) + coalesce(l.w, 0)) / 2 * coalesce(l.r - e.r, 0) AS rate_effect,
-           coalesce((e.r + l.r) / 2, e.r, l.r) * (coalesce(l.w, 0) - coalesce(e.w, 0)) AS share_effect
+           coalesce((e.r + l.r) / 2, e.r, l.r) * (coalesce(l.w, 0) - coalesce(e.w, 0))
+               AS share_effect
     FROM earlier e FULL JOIN later l USING (month_start, shop_code)
     WHERE month_start IN (SELECT month_start FROM earlier INTERSECT SELECT month_start FROM later)
 """

@@ -15,7 +15,9 @@ STORE_DAILY = f"""
            total_amount, member_amount, member_ratio, order_count,
            area, addr1, addr2, addr3, phone, openingtime AS opening_time, lon, lat,
            isenable AS is_enable, isdelivery AS is_delivery, sms_addr
-    FROM (SELECT biz_date, shop_code, {MEASURES} FROM {SALES} WHERE biz_date {PERIOD} GROUP BY ALL) d
+    FROM (
+        SELECT biz_date, shop_code, {MEASURES} FROM {SALES} WHERE biz_date {PERIOD} GROUP BY ALL
+    ) d
     LEFT JOIN shop ON shop.shop_code = d.shop_code
     LEFT JOIN shop_config ON shop_config.shop_code = d.shop_code
     LEFT JOIN {LOCATIONS} ON shopcode = d.shop_code

@@ -33,6 +33,8 @@ class AreaWindows(StreamingJob):
         windows = totals_by(placed, "area", F.window("created_at", length, slide)).select(
             "area",
             F.col("window.start").alias("window_start"),
-            *("order_count", sales_amount(), sales_mix()),
+            "order_count",
+            sales_amount(),
+            sales_mix(),
         )
         return [self._on_changed_totals("windows", windows, self.windows.write)]

@@ -7,7 +7,7 @@ from membermix.sources.source import FileSource
 from membermix.streaming.area_windows import AreaWindows
 from membermix.streaming.cancellations import QuickCancellations
 from membermix.streaming.daily import BandDropAlerts, ClosedDays, StreamingSync
-from membermix.streaming.job import StreamingJob, read_stream
+from membermix.streaming.job import read_stream
 from membermix.streaming.revised import CorrectedStoreDays, FeedStoreDays
 from membermix.streaming.visits import MemberVisits
 
@@ -29,9 +29,7 @@ STREAMS = {
 }
 
 
-def run_stream(name: str, source: FileSource, folder: str, every: str | None = None) -> StreamingJob:
-    """Run the named job in `folder` until it stops. Its streamed tables must be folders of files."""
-    kind, inputs = STREAMS[name]
-    job = kind(source.spark, folder, source.rules, every)
-    job.run(*inputs(source))
-    return job
+def run_stream(name: str, source: FileSource, folder: str, every: str | None = None) -> None:
+    """Run the named job in `folder` until it stops. Its streamed tables must be folders."""
+    job, inputs = STREAMS[name]
+    job(source.spark, folder, source.rules, every).run(*inputs(source))

@@ -1,4 +1,4 @@
-"""Daily figures from a stream of orders. The state is one row of totals per day, or day and store."""
+"""Daily figures from a stream of orders. The state is a row of totals per day, or store-day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class StreamingSync(StreamingJob):
     def start(
         self, orders: DataFrame, source: Source, days: DayRange | None = None
     ) -> list[StreamingQuery]:
-        """Follow `orders`, or only those of `days`; each batch takes store details from `source`."""
+        """Follow `orders`, or those of `days`. Each batch takes store details from `source`."""
         if days is not None:
             orders = in_business_days(orders, days, self.rules)
         warehouse = self.warehouse
@@ -81,7 +81,10 @@ class ClosedDays(StreamingJob):
             F.expr("sum(cents) FILTER (WHERE late) AS late_cents"),
         ]
         days = mix.by_day(sales, [], totals).select(
-            "*", mix.sales_amount(), mix.sales_mix(), mix.sales_amount("late_cents").alias("late_sales")
+            "*",
+            mix.sales_amount(),
+            mix.sales_mix(),
+            mix.sales_amount("late_cents").alias("late_sales"),
         )
         return [
             self._on_changed_totals("days", days, self.days.write),

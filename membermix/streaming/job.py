@@ -21,7 +21,7 @@ def read_stream(spark: SparkSession, table: str, path: str, **options: str) -> D
 
 
 def in_id_range(batch: DataFrame) -> Column:
-    """Whether an `order_id` lies within a batch's. Ids rise with time, so scans skip older files."""
+    """Whether an `order_id` lies within a batch's. Ids rise with time, so scans skip old files."""
     return F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
 
 

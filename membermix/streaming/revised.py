@@ -139,7 +139,8 @@ class CorrectedStoreDays(_RevisedStoreDays):
                 )
                 # A deleted order loses its status but keeps its time and store for a later edit.
                 edited = """
-                    struct(old.created_at, old.shop_code, IF(deleted, NULL, status), member_id, price)
+                    struct(old.created_at, old.shop_code,
+                           IF(deleted, NULL, status) AS status, member_id, price)
                 """
                 entries = (
                     current.join(edits, "order_id")

@@ -56,7 +56,7 @@ class MemberVisits(StreamingJob):
 
 
 def _fragments(sales: DataFrame, gap: int) -> DataFrame:
-    """Orders in one gap-long slot always share a visit, so even a counter card has few fragments."""
+    """Orders in one gap-long slot share a visit, so even a counter card has few fragments."""
     return (
         sales.groupBy(*_VISITOR, F.window("created_at", f"{gap} seconds")["start"].alias("slot"))
         .agg(

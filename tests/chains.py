@@ -43,7 +43,7 @@ SMALL_CHAIN = {
 }
 
 _BUSY_STORES = ["TWI001", "TWI002", "TWI042"]
-_ODD_STORES = ["", " ", "\t", "　", " ", "twi001", "TWI001 ", "TWI００２", "A9\n", "TWI000"]
+_ODD_STORES = ["", " ", "\t", "\u3000", "\xa0", "twi001", "TWI001 ", "TWI００２", "A9\n", "TWI000"]
 _QUIET_STORES = ["MALL2", "Z02", "FAIR", "ｚ", "😀1", "X" + "9" * 25, "TWI100", "TWI101", "TWI102"]
 _CARDS = [None, None, None, "", "  ", "\t", "null", "m1", "M1 ", "😀", "ｚ", "HOUSE", "HOUSE"]
 _POSITIONS = [
@@ -77,7 +77,8 @@ def awkward_chain(seed: int = 7, orders: int = 4000) -> dict[str, list]:
     def moment():
         stray = pick([date(1969, 12, 31), date(2026, 3, 8), date(2036, 2, 29)])
         midnight = datetime.combine(stray if chance.random() < 0.02 else day(), datetime.min.time())
-        return midnight + timedelta(minutes=30 * chance.randrange(48), microseconds=pick([0, 0, 1, -1]))
+        nudge = timedelta(microseconds=pick([0, 0, 1, -1]))
+        return midnight + timedelta(minutes=30 * chance.randrange(48)) + nudge
 
     def store():
         return pick(pick([_BUSY_STORES, _BUSY_STORES, _QUIET_STORES, _QUIET_STORES + _ODD_STORES]))
@@ -120,18 +121,30 @@ def awkward_chain(seed: int = 7, orders: int = 4000) -> dict[str, list]:
         return *sometimes_null(moment()), damaged(fields)
 
     def request():
-        ends = [day(), day(), day(), day(), "2026-1-5", "1960-01-01", "2999-12-31", "2026-13-01", ""]
+        ends = [day() for _ in range(4)]
+        ends += ["2026-1-5", "1960-01-01", "2999-12-31", "2026-13-01", ""]
         fields = {"from": pick(ends), "to": pick(ends), "password": pick(["***"] * 9 + [""])}
         return moment(), damaged(fields)
 
     def document():
         def row():
-            amounts = pick([0.1, 0.2, 800.0, -5.5]), pick([0.1, 57.0, 0.0]), 7.13, chance.randrange(9)
-            when, code = pick(["2025-10-01", "2025-10-02", "2025-10-03"]), pick(["A", "B", " ", ""])
-            cells = when, code, pick("012"), pick(["甲", ""]), *amounts, 25.05, 121.56, pick(["街", ""])
-            return dict(zip("d sc st sn ta ma mr oc lat lon addr".split(), sometimes_null(*cells)))
-
-        rows = [row() for _ in range(pick([0, 3, 30]))] + pick([[], [], [{"d": "soon", "ta": "x"}, 5]])
+            fields = {
+                "d": pick(["2025-10-01", "2025-10-02", "2025-10-03"]),
+                "sc": pick(["A", "B", " ", ""]),
+                "st": pick("012"),
+                "sn": pick(["甲", ""]),
+                "ta": pick([0.1, 0.2, 800.0, -5.5]),
+                "ma": pick([0.1, 57.0, 0.0]),
+                "mr": 7.13,
+                "oc": chance.randrange(9),
+                "lat": 25.05,
+                "lon": 121.56,
+                "addr": pick(["街", ""]),
+            }
+            return dict(zip(fields, sometimes_null(*fields.values())))
+
+        rows = [row() for _ in range(pick([0, 3, 30]))]
+        rows += pick([[], [], [{"d": "soon", "ta": "x"}, 5]])
         meta = {
             "min_date": "2025-10-01",
             "max_date": "2025-10-03",

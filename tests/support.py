@@ -103,11 +103,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
         return float(value) if isinstance(value, Decimal) else value
 
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return [tuple(map(plain, row)) for row in _sorted_rows(table.select(columns or table.schema.names))]
+    chosen = table.select(columns or table.schema.names)
+    return [tuple(map(plain, row)) for row in _sorted_rows(chosen)]
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
-    """Require the same columns, types and rows, up to doubles' last digits; return the row count."""
+    """Require equal columns, types and rows, up to doubles' last digits; return the row count."""
     found, expected = result.toArrow(), run_sql(statement, data_dir)
     assert found.schema.names == expected.schema.names, expected.schema.names
     assert found.schema.types == expected.schema.types, expected.schema

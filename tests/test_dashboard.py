@@ -107,7 +107,8 @@ def test_panels(view):
     assert rows_of(panels.headline(view.where("false"))) == [(0, 0, 0, 0)]
     assert rows_of(panels.type_choices(view)) == [("2", 1), ("一般店", 2), ("數位店", 3)]
     assert ids(panels.heat_points(view)) == ["TWI001", "TWI002", "TWI003"]
-    assert rows_of(panels.markers(view, scale=20), "color", "radius", "mix_text", "amount_text") == [
+    markers = panels.markers(view, scale=20)
+    assert rows_of(markers, "color", "radius", "mix_text", "amount_text") == [
         ("#aaee00", 500 / 3 / 20, "60.0%", "NT$ 500"),
         ("#ffffff", 6, "0.0%", "NT$ -30"),
         ("#ffffff", 800 / 3 / 20, "7.1%", "NT$ 800"),

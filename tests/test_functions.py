@@ -23,7 +23,8 @@ few_examples = settings(max_examples=10, deadline=None, database=None, derandomi
 
 
 def evaluate(spark, expression, kind, values):
-    return frame(spark, {"v": kind}, [(v,) for v in values]).select(expression(F.col("v"))).toArrow()[0].to_pylist()
+    rows = frame(spark, {"v": kind}, [(value,) for value in values])
+    return rows.select(expression(F.col("v"))).toArrow()[0].to_pylist()
 
 
 def exact_percent(member, total):
@@ -68,7 +69,7 @@ def test_amount_text(spark):
 
 
 def test_only_spaces_do_not_make_a_member(spark):
-    cards = [None, "", "  ", "\t", "　", "null", " M1 "]
+    cards = [None, "", "  ", "\t", "\u3000", "null", " M1 "]
     assert evaluate(spark, text.is_member, "string", cards) == [False] * 3 + [True] * 4
 
 
@@ -95,7 +96,8 @@ def test_bands_and_marker_sizes_are_held_to_their_limits(spark):
 
 def test_times_must_be_real_and_exactly_written(spark):
     texts = ["2026-03-08 02:30:00", "2026-02-29 00:00:00", "2026-01-01 24:00:00"]
-    texts += ["2026-01-01 23:59:60", "2026-1-1 00:00:00", "2026-01-01T00:00:00", "0000-01-01 00:00:00"]
+    texts += ["2026-01-01 23:59:60", "2026-1-1 00:00:00"]
+    texts += ["2026-01-01T00:00:00", "0000-01-01 00:00:00"]
     found = evaluate(spark, calendar.parse_timestamp, "string", texts)
     assert found == [datetime(2026, 3, 8, 2, 30)] + [None] * 6
 
@@ -104,7 +106,8 @@ def test_times_must_be_real_and_exactly_written(spark):
 def test_business_days_at_any_offset(spark, offset):
     rules = ChainRules(utc_offset_hours=offset, sale_status="paid", excluded_stores=())
     starts = [datetime(1969, 12, 30), datetime(2026, 3, 7)]
-    times = [s + timedelta(hours=h, microseconds=u) for s in starts for h in range(72) for u in (-1, 0)]
+    steps = [timedelta(hours=hours, microseconds=off) for hours in range(72) for off in (-1, 0)]
+    times = [start + step for start in starts for step in steps]
     orders = frame(spark, POS_ORDERS, numbered([(at, "TWI000", "paid") for at in times]))
     local = [at + timedelta(hours=offset) for at in times]
 
@@ -114,7 +117,9 @@ def test_business_days_at_any_offset(spark, offset):
     assert rows_of(sales_of(one_day, rules), "biz_date") == [("2026-03-08",)] * 48
 
 
-@pytest.mark.parametrize("value", [None, "", "2026/01/01", "2026-02-30", "20260101", "2026-01-01\n"])
+@pytest.mark.parametrize(
+    "value", [None, "", "2026/01/01", "2026-02-30", "20260101", "2026-01-01\n"]
+)
 def test_missing_and_malformed_days_are_refused(value):
     with pytest.raises(ValueError, match="date_to"):
         DayRange.through("2026-01-01", value)
@@ -141,11 +146,14 @@ def field_as_written(document):
 def test_json_objects_are_read_strictly_and_as_written(spark):
     # Made-up documents, most of them damaged on purpose.
     documents = []
-    for whole in (r'{"x":[1,{"y":-2.5e3}], "s":"1, \"2\"\\","a":1.500}', '{"n":null, "a":107,"s": "店"}'):
+    nested = r'{"x":[1,{"y":-2.5e3}], "s":"1, \"2\"\\","a":1.500}'
+    for whole in (nested, '{"n":null, "a":107,"s": "店"}'):
         documents += [whole[:i] + whole[i + 1 :] for i in range(len(whole))]
         documents += [whole[:i] for i in range(len(whole) + 1)]
-        documents += [whole + tail for tail in (" \n", "x", "}", "]", "]}", ",{}", ',{"_seal":1}]}')]
-    documents += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "{1:2}", '{"a":"\t"}', "[{}]", "null"]
+        tails = (" \n", "x", "}", "]", "]}", ",{}", "{}", ',{"_seal":1}]}')
+        documents += [whole + tail for tail in tails]
+    documents += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "{1:2}", '{"a":"\t"}']
+    documents += ["[{}]", "null"]
     documents += ['{"a":1,"a":null}', '{"a":1,"a":-0}', '{"A":1}', '{"a":1E+2}', r'{"a":"😀"}']
     documents += ['{"a":12345678901234.5}', '{"s":"' + '\\"9' * 50_000 + '","a":7}']
 

@@ -45,11 +45,13 @@ def test_messages_get_the_first_reason_that_applies(spark):
     }
     parsed = parse_messages(feed_of(spark, reasons)).orderBy("message_id").collect()
     assert [row.reason for row in parsed] == list(reasons.values())
-    assert (str(parsed[0].price), parsed[0].status, parsed[1].order_id) == ("1234567890123456.78", "20", 7)
+    assert (str(parsed[0].price), parsed[0].status) == ("1234567890123456.78", "20")
+    assert parsed[1].order_id == 7
 
 
 def test_a_feed_inserts_each_new_order_once(spark, small, tmp_path):
-    orders, quarantine = booked_orders(spark, str(tmp_path)), message_quarantine(spark, str(tmp_path))
+    orders = booked_orders(spark, str(tmp_path))
+    quarantine = message_quarantine(spark, str(tmp_path))
     orders.write(small.orders())
     feed = feed_of(spark, [message(99, '"x"'), message(99, 7), message('"099"', 8), message(1)])
 
@@ -65,7 +67,8 @@ def test_change_logs_merge_in_any_order_and_can_restore_an_order(spark, small, t
         return frame(spark, schemas.ORDER_CHANGES, list(changes))
 
     merged = MergedOrders(spark, str(tmp_path))
-    first = log((5, 1, None, True), (6, 2, None, None, "20", None, 1), (7, 404), (7, 404), (8, None))
+    strays = [(7, 404), (7, 404), (8, None)]
+    first = log((5, 1, None, True), (6, 2, None, None, "20", None, 1), *strays)
     merged.merge(first, small.orders())
     assert merged.read().count() == 15
     merged.merge(log((9, 1, None, False, "10", "M9", None), (3, 2, None, True)))
@@ -83,7 +86,8 @@ def test_a_repair_writes_only_what_differs(spark, small, warehouse):
     days = DayRange.through("2026-06-01", "2026-06-04")
     sync(small, warehouse, date_from=days.first, date_to=days.end)
     untouched = rows_of(warehouse.overall_daily.read())[1]
-    changes = [(1, 14, None, True), (2, 15, None, False, "90"), (3, 11, None, False, "20", "M", 743)]
+    changes = [(1, 14, None, True), (2, 15, None, False, "90")]
+    changes += [(3, 11, None, False, "20", "M", 743)]
     source = small.with_tables(order_changes=frame(spark, schemas.ORDER_CHANGES, changes))
 
     repairs = repair_daily_tables(source, warehouse, source.stores().replace("中店", "新店"), days)
@@ -127,7 +131,8 @@ def test_requests_are_answered_or_recorded_without_their_password(spark, small,
 
 
 def test_unreadable_values_become_null_without_losing_their_row(spark):
-    rows = '[{"d":"2025-1-1","sc":7,"ta":"x","ma":"2.5","oc":3.0},null,5,{"d":"2025-01-02","oc":1,"oc":2}]'
+    rows = """[{"d":"2025-1-1","sc":7,"ta":"x","ma":"2.5","oc":3.0}, null, 5,
+               {"d":"2025-01-02","oc":1,"oc":2}]"""
     documents = parse_documents(archive_of(spark, [f'{{"meta":[],"store_daily":{rows}}}']))
     assert rows_of(document_rows(documents), "row_pos", "d", "sc", "ta", "ma", "oc") == [
         (1, None, "7", None, 2.5, 3),
@@ -138,7 +143,8 @@ def test_unreadable_values_become_null_without_losing_their_row(spark):
 
 
 def test_a_lone_malformed_value_is_not_read_leniently(spark):
-    values = ['"d":"2025-1-1"', '"d":"2025-01-01 x"', '"d":20000', '"d":"20000"', '"d":"0000-01-01"']
+    values = ['"d":"2025-1-1"', '"d":"2025-01-01 x"', '"d":"0000-01-01"']
+    values += ['"d":20000', '"d":"20000"']
     values += ['"d":"+12025-01-01"', '"ta":"NaN"', '"ta":1e999', '"oc":1.5', '"ta":""', '"ta":true']
     times = ["1700000000", '"2025-01-01T00:00:00"', '"2025-01-01 24:00:00"', '"2025-01-01"']
     payloads = [f'{{"store_daily":[{{{value}}}]}}' for value in values]
@@ -165,7 +171,8 @@ def test_document_verdicts(spark):
 
 
 def test_an_archive_is_split_into_tables_and_a_quarantine(spark, tmp_path):
-    whole = '{"meta":{"day_count":1},"store_daily":[{"sc":"A"}],"overall_daily":[{"oc":4},{"oc":5}]}'
+    whole = """{"meta":{"day_count":1}, "store_daily":[{"sc":"A"}],
+                "overall_daily":[{"oc":4},{"oc":5}]}"""
     tables = ArchiveTables(spark, str(tmp_path))
     tables.load(archive_of(spark, [whole, whole[:-9], None]))
     assert rows_of(tables.store_daily.read(), "export_id", "sc") == [(1, "A")]

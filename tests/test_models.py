@@ -82,7 +82,8 @@ def test_adjusted_shares_are_the_least_squares_fit(spark, data_dir):
 @pytest.mark.parametrize("max_local_cells", [0, 100])
 def test_day_effects_are_centred_within_each_connected_group(spark, max_local_cells):
     # A and B are alike, but only A trades on the campaign day. C shares no day with them.
-    orders = [("2026-06-01", "A", None, 1), ("2026-06-01", "B", None, 1), ("2026-06-02", "A", "M", 1)]
+    orders = [("2026-06-01", "A", None, 1), ("2026-06-01", "B", None, 1)]
+    orders += [("2026-06-02", "A", "M", 1)]
     orders += [("2026-06-03", "C", "M", 1), ("2026-06-04", "C", None, 1)]
     found = by_store(adjusted_member_share(sales_frame(spark, orders), max_local_cells))
     assert list(found.raw_share) == [50, 0, 50]
@@ -127,7 +128,8 @@ def test_clusters_are_a_good_fixed_point(spark, sample_dir, seed_profiles):
     gaps = np.linalg.norm(profiles[:, None] - pooled / pooled.sum(axis=1, keepdims=True), axis=2)
     assert list(found.cluster_id.drop_duplicates()) == [0, 1, 2, 3]
     assert list(found.order_count) == list(weights)
-    np.testing.assert_allclose(found.distance, gaps[np.arange(len(gaps)), found.cluster_id], atol=1e-9)
+    own_gaps = gaps[np.arange(len(gaps)), found.cluster_id]
+    np.testing.assert_allclose(found.distance, own_gaps, atol=1e-9)
     np.testing.assert_allclose(found.distance, gaps.min(axis=1), atol=1e-9)
     single = np.linalg.norm(profiles - pooled.sum(axis=0) / pooled.sum(), axis=1)
     assert weights @ found.distance**2 <= 0.5 * weights @ single**2
@@ -162,7 +164,8 @@ def test_forecasts_beat_the_chain_average(spark, large_dir):
 
 def test_propensity_beats_the_overall_member_share(spark, large_dir):
     sales = sales_records(large_dir).set_index("order_id").sort_index()
-    found = models.member_order_propensity(spark, large_dir).toPandas().set_index("order_id").sort_index()
+    found = models.member_order_propensity(spark, large_dir).toPandas()
+    found = found.set_index("order_id").sort_index()
     assert found.is_member.equals(sales[sales.biz_date >= START].is_member)
     assert found.probability.between(0, 1, inclusive="neither").all()
 
@@ -176,7 +179,8 @@ def test_propensity_beats_the_overall_member_share(spark, large_dir):
 def test_propensity_ignores_the_scored_card_and_needs_no_history(spark, small):
     scored = sales_frame(spark, [("2026-06-01", "NEW", card, None) for card in ("M", None)])
     for history in ([], [("2026-05-01", "A", "M", 5)] * 3):
-        found = member_propensity(sales_frame(spark, history), scored, small.table("shop_config"), START)
+        training = sales_frame(spark, history)
+        found = member_propensity(training, scored, small.table("shop_config"), START)
         ((probability,),) = set(rows_of(found, "probability"))
         assert 0 < probability < 1
 
@@ -222,7 +226,8 @@ def test_expected_spend_beats_repeating_last_month(spark, large_dir):
     assert (found.expected_sales - actual).abs().sum() < (last_month - actual).abs().sum()
     assert found.future_value.between(found.expected_sales, 12 * found.expected_sales).all()
     joined = sales.groupby("card").biz_date.min()[found.index] >= START - timedelta(30)
-    assert found.signup_value.unique() == pytest.approx([found.future_value[joined].mean()], abs=0.01)
+    (signup_value,) = found.signup_value.unique()
+    assert signup_value == pytest.approx(found.future_value[joined].mean(), abs=0.01)
 
 
 @pytest.mark.parametrize(
@@ -240,7 +245,8 @@ def test_a_planted_fall_is_traced_to_its_segment(spark, small, lost, culprit):
             for hour in range(6):
                 store, card = f"S{number}", f"C{(number + hour) % 6}"
                 shown = None if day == 8 and lost(store, hour, card) else card
-                orders += [(datetime(2026, 6, day, hour), store, held, 10) for held in (shown, None)]
+                at = datetime(2026, 6, day, hour)
+                orders += [(at, store, shown, 10), (at, store, None, 10)]
     found = explain_mix_drops(
         sales_frame(spark, orders), small.table("shop_config"), small.table("shops_area")
     )

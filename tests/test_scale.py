@@ -36,7 +36,7 @@ def skewed_orders():
     chance = random.Random(1)
     times = [datetime(2026, 6, 1) + timedelta(hours=hours) for hours in range(4)]
     cards = ["HOUSE"] * 150 + [f"M{number}" for number in range(150)]
-    return [(chance.choice(times), chance.choice("ABCDEFG"), chance.choice(cards), 1) for _ in range(900)]
+    return [(*map(chance.choice, (times, "ABCDEFG", cards)), 1) for _ in range(900)]
 
 
 def physical_plan(result, capsys):

@@ -34,7 +34,13 @@ def open_database(spark, url, **options):
 
 @pytest.mark.parametrize(
     "days",
-    [JUNE, None, DayRange.before(JUNE.last), DayRange.since(JUNE.last), DayRange(JUNE.last, JUNE.first)],
+    [
+        JUNE,
+        None,
+        DayRange.before(JUNE.last),
+        DayRange.since(JUNE.last),
+        DayRange(JUNE.last, JUNE.first),
+    ],
 )
 def test_a_database_gives_the_same_orders_as_files(spark, small, database_url, days):
     database = open_database(spark, database_url, slice_hours=1000)

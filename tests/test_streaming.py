@@ -78,7 +78,8 @@ def test_a_late_order_updates_its_store_and_the_whole_day(feeder, small):
 
 def test_orders_after_a_days_close_are_set_aside_once(feeder):
     job, deliver = feeder(ClosedDays, ["pos_orders"])
-    deliver([(1, "2026-06-01", "A", "20", "M", 7, "2026-06-02 16:00:00")], crash_after="late_orders")
+    at_the_close = (1, "2026-06-01", "A", "20", "M", 7, "2026-06-02 16:00:00")
+    deliver([at_the_close], crash_after="late_orders")
     assert rows_of(job.days.read()) == [("2026-06-01", 0, 0, None, 1, 7)]
     deliver(
         [
@@ -124,7 +125,10 @@ def test_changes_remove_restore_and_create_store_days(spark, feeder):
     deliver([(5, 1, None, True, "20"), (6, 2, None, None, "20", "M", 25)], crash_after="ledger")
     assert rows_of(job.figures()) == [("2026-06-01", "B", 1, 25, 100)]
     deliver([(7, 1, None, False, "20", None, None), (4, 2, None, True), (5, 1, None, True, "20")])
-    assert rows_of(job.figures()) == [("2026-06-01", "A", 1, 0, None), ("2026-06-01", "B", 1, 25, 100)]
+    assert rows_of(job.figures()) == [
+        ("2026-06-01", "A", 1, 0, None),
+        ("2026-06-01", "B", 1, 25, 100),
+    ]
 
 
 def test_each_order_lies_in_four_windows_of_its_area(feeder, small):
@@ -161,7 +165,8 @@ def test_a_cancellation_is_matched_once_whichever_side_comes_first(feeder):
     def order(order_id):
         return order_id, "2026-06-01 10:00:00", "A", "20", None, 5
 
-    early, timely = (1, 2, "2026-06-01 10:00:59.9", False, None), (2, 1, "2026-06-01 11:00:00", True)
+    early = (1, 2, "2026-06-01 10:00:59.9", False, None)
+    timely = (2, 1, "2026-06-01 11:00:00", True)
     no_match = [(3, 1, "2026-06-01 11:00:01", True), (4, 1, "2026-06-01 10:05:00", None, "20")]
     job, deliver = feeder(QuickCancellations, ["pos_orders", "order_changes"])
     deliver([order(1)], [early])

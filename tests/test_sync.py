@@ -151,7 +151,7 @@ def test_stored_days_keep_the_name_of_their_last_sync(spark, small, warehouse):
     assert rows_of(drifted) == [("TWI001", "2026-06-01", "北店", "0", "新店", "0", True)]
 
 
-def test_the_export_is_compact_ordered_json_and_replaces_the_last(spark, small, warehouse, tmp_path):
+def test_an_export_is_ordered_json_and_replaces_the_last(spark, small, warehouse, tmp_path):
     folder = str(tmp_path / "snapshot")
     with pytest.raises(FileNotFoundError, match="no complete snapshot"):
         read_snapshot(spark, folder)
