@@ -14,6 +14,7 @@ from membermix.dates import DayRange, parse_day
 from membermix.jobs.dashboard import Dashboard
 from membermix.jobs.export import export_snapshot, snapshot_of, sync_and_export
 from membermix.jobs.extract import extract_range
+from membermix.jobs.requests import answer_query
 from membermix.jobs.sync import catch_up, sync
 from membermix.plans import (
     archive,
@@ -30,7 +31,7 @@ from membermix.plans import (
     snapshot,
 )
 from membermix.plans import sync as sync_plans
-from membermix.sources.snapshot import read_snapshot, write_document
+from membermix.sources.snapshot import JSON_OPTIONS, read_snapshot, write_document
 from membermix.sources.source import FileSource, JdbcSource, Source
 from membermix.sources.warehouse import Warehouse
 from membermix.streaming.catalog import STREAMS, run_stream
@@ -108,6 +109,13 @@ def _dashboard(arguments: argparse.Namespace) -> None:
     )
 
 
+def _live(arguments: argparse.Namespace) -> None:
+    """Write a range's figures per store and chain-wide as JSON, straight from the source."""
+    answer = answer_query(_source(arguments), DayRange(arguments.date_from, arguments.date_to))
+    for name, rows in answer._asdict().items():
+        rows.write.options(**JSON_OPTIONS).json(f"{arguments.output}/{name}")
+
+
 def _extract(arguments: argparse.Namespace) -> None:
     """Copy a range of orders and the store tables into a folder."""
     days = DayRange(arguments.date_from, arguments.date_to)
@@ -197,10 +205,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="folder of the cohorts and panels")
     option("--today", type=_day, help="the day on which open-ended views end")
 
-    option = command(_extract, reads_source=True)
-    option("--from", dest="date_from", type=_day, required=True, help="first day")
-    option("--through", dest="date_to", type=_day, required=True, help="last day")
-    option("--output", required=True, help="folder for the extracted tables")
+    for action in (_live, _extract):
+        option = command(action, reads_source=True)
+        option("--from", dest="date_from", type=_day, required=True, help="first day")
+        option("--through", dest="date_to", type=_day, required=True, help="last day")
+        option("--output", required=True, help="new folder for the results")
 
     option = command(_stream)
     option("job", choices=STREAMS)

@@ -1,8 +1,12 @@
-"""Answer a log of live-query requests in one pass over the orders."""
+"""Answer one live query, or a whole log of them, in a single pass over the orders."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from membermix.operators.mix import daily_totals
+from membermix.dates import DayRange
+from membermix.operators.live import live_overall, live_stores
+from membermix.operators.mix import daily_totals, roll_up, totals_by
 from membermix.operators.requests import accepted_ranges, answer_ranges, validate_requests
 from membermix.runtime import concurrently, pinned, staged
 from membermix.sources.source import Source
@@ -11,6 +15,20 @@ from membermix.sources.table import Table
 REJECTED_REQUESTS = {"request_id": "bigint", "outcome": "string", "http_status": "int"}
 
 
+class LiveAnswer(NamedTuple):
+    """A range's figures per store, lowest mix first, and for the whole chain."""
+
+    stores: DataFrame
+    overall: DataFrame
+
+
+def answer_query(source: Source, days: DayRange) -> LiveAnswer:
+    """Answer one query. Both parts come from the same reading of the source."""
+    totals = pinned(totals_by(source.sales(days), "shop_code"))
+    stores = live_stores(totals, source.stores()).orderBy("mr", "sc")
+    return LiveAnswer(stores, live_overall(roll_up(totals), days))
+
+
 def rejected_requests(spark: SparkSession, folder: str) -> Table:
     """The refused requests with their outcome. Bodies hold passwords and are not kept."""
     return Table(spark, f"{folder}/rejected_requests", REJECTED_REQUESTS, key=("request_id",))

@@ -8,7 +8,7 @@ from membermix.functions.calendar import day_literal
 from membermix.functions.money import from_cents
 from membermix.functions.numbers import is_finite, or_zero
 from membermix.functions.text import is_blank, or_empty
-from membermix.operators.mix import sales_mix, totals_by
+from membermix.operators.mix import sales_mix
 from membermix.operators.stores import with_store_details
 
 
@@ -46,9 +46,9 @@ def live_stores(store_totals: DataFrame, stores: DataFrame, *keys: str) -> DataF
     )
 
 
-def live_overall(sales: DataFrame, days: DayRange) -> DataFrame:
-    """Exactly one row: the range asked for and its totals, blank store codes included."""
-    return totals_by(sales).select(
+def live_overall(grand_total: DataFrame, days: DayRange) -> DataFrame:
+    """The one row of totals over all stores, blank codes included, with the range asked for."""
+    return grand_total.select(
         day_literal(days.first).alias("date_from"),
         day_literal(days.last).alias("date_to"),
         *live_measures(),

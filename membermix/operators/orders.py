@@ -1,5 +1,6 @@
-"""Which orders count, and the columns that every report derives from them."""
+"""Selecting orders, and the columns that every report derives from those that count."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,17 @@ def sales_of(orders: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def in_id_range(batch: DataFrame) -> Column:
+    """Whether an `order_id` lies within a batch's. Ids rise with time, so scans skip old files."""
+    return F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
+
+
+def same_orders(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows of the orders in `batch`, which lists each once."""
+    nearby = in_id_range(batch)
+    return lambda rows: rows.where(nearby).join(batch.select("order_id"), "order_id", "left_semi")
+
+
 def _day_key(rules: ChainRules) -> Column:
     # A tumbling window is integer arithmetic, several times cheaper per order than calendar
     # arithmetic. A business day ends on its own UTC date in the east and starts on it elsewhere.

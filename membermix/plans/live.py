@@ -30,7 +30,7 @@ def live_overall_query(
 ) -> DataFrame:
     """The chain's sales and mix over a range: always one row."""
     days = DayRange.through(date_from, date_to)
-    return live.live_overall(FileSource(spark, data_dir).sales(days), days)
+    return live.live_overall(totals_by(FileSource(spark, data_dir).sales(days)), days)
 
 
 def live_store_view(

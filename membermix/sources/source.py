@@ -25,6 +25,10 @@ _CONVERTIBLE = {
     "decimal(18,2)": r"tinyint|smallint|int|bigint|decimal\(\d+,[012]\)",
 }
 
+# A database is asked only for slices of time. Text is compared in Spark, because a database's
+# collation may ignore case and padding, and so take '20 ' for the status '20'.
+_EXACT_READING = {"pushDownPredicate": "false", "preferTimestampNTZ": "true"}
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or holds it in an unusable type."""
@@ -99,7 +103,8 @@ class JdbcSource(Source):
     Args:
         url: the JDBC address.
         options: connection properties such as user, password and timeouts.
-        table_names: the database's name for any table that it calls differently.
+        table_names: for any table that the database names or lays out differently, its name there
+            or a subquery such as ``(SELECT id AS row_id, ... FROM sites) t``.
         slice_hours: a range of orders is fetched in parallel, this many hours per task.
     """
 
@@ -116,7 +121,7 @@ class JdbcSource(Source):
         if slice_hours <= 0:
             raise ValueError("slice_hours must be positive")
         self._url = url
-        self._options = {"fetchsize": "10000", **(options or {}), "preferTimestampNTZ": "true"}
+        self._options = {"fetchsize": "10000", **(options or {}), **_EXACT_READING}
         self._table_names = dict(table_names or {})
         self._slice = timedelta(hours=slice_hours)
 

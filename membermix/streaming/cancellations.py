@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from membermix.functions.money import MONEY
-from membermix.operators.orders import sales_of
+from membermix.operators.orders import in_id_range, sales_of
 from membermix.operators.skew import salted_join
 from membermix.runtime import concurrently
 from membermix.sources.table import Table
-from membermix.streaming.job import StreamingJob, in_id_range
+from membermix.streaming.job import StreamingJob
 
 _SALE = {"shop_code": "string", "price": MONEY, "is_member": "boolean"}
 _SALES = {"order_id": "bigint", "created_at": "timestamp_ntz", **_SALE}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from membermix.operators import mix
 from membermix.operators.changes import latest_changes
 from membermix.operators.feed import first_sendings, parse_messages, rejected_messages
-from membermix.operators.orders import sales_of
+from membermix.operators.orders import sales_of, same_orders
 from membermix.runtime import cached, concurrently, spread
 from membermix.sources.schemas import (
     POS_ORDERS,
@@ -21,7 +21,7 @@ from membermix.sources.schemas import (
     ddl,
 )
 from membermix.sources.table import REMOVED, Table
-from membermix.streaming.job import StreamingJob, same_orders
+from membermix.streaming.job import StreamingJob
 
 _VALUES = {
     name: POS_ORDERS[name] for name in ("created_at", "shop_code", "status", "member_id", "price")

@@ -1,5 +1,6 @@
 """Reading and extracting source tables, from files and from a database."""
 
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -7,10 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from membermix import ChainRules, DayRange
+from membermix.cli import main
 from membermix.jobs.extract import extract_range
 from membermix.sources.schemas import POS_ORDERS, STORE_TABLES
 from membermix.sources.source import FileSource, JdbcSource, SchemaError
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, frame, rows_of
 
 JUNE = DayRange.through("2026-06-01", "2026-06-04")
 
@@ -55,6 +57,23 @@ def test_a_range_is_extracted_from_a_database_in_parallel(spark, small, database
     assert rows_of(extract.stores()) == rows_of(small.stores())
 
 
+def test_a_live_query_reads_the_database_named_in_a_settings_file(spark, database_url, tmp_path):
+    settings = tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": database_url, "table_names": {"pos_orders": "sales"}}))
+    days = ["--from=2026-06-01", "--through=2026-06-04"]
+    main(["live", f"--database={settings}", *days, f"--output={tmp_path}"])
+    assert rows_of(spark.read.json(f"{tmp_path}/overall"), "mr", "oc") == [(99.86, 11)]
+    assert ("中店", 7.13) in rows_of(spark.read.json(f"{tmp_path}/stores"), "sn", "mr")
+
+
+def test_text_is_compared_exactly_whatever_the_database_would_do(spark, database_url):
+    orders = [(1, "2026-06-01", "A", "20 "), (2, "2026-06-01", "TWI000 ", "20")]
+    rows = frame(spark, POS_ORDERS, orders).toDF(*map(str.upper, POS_ORDERS))
+    padded_types = "STATUS VARCHAR(8), SHOP_CODE VARCHAR(8)"
+    rows.write.option("createTableColumnTypes", padded_types).jdbc(database_url, "pos_orders")
+    assert rows_of(JdbcSource(spark, database_url).sales(JUNE), "order_id") == [(2,)]
+
+
 def test_an_extract_does_not_overwrite(small, tmp_path):
     extract_range(small, JUNE, str(tmp_path))
     with pytest.raises(AnalysisException, match="already exists"):

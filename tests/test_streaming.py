@@ -173,3 +173,19 @@ def test_a_cancellation_is_matched_once_whichever_side_comes_first(feeder):
     deliver([order(2)], [early, timely, timely, *no_match], crash_after="voids")
     deliver([], [timely])
     assert rows_of(job.matches.read()) == [(1, 2, "A", 5, False, 59), (2, 1, "A", 5, False, 3600)]
+
+
+def test_a_running_job_takes_files_as_they_appear(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = MemberVisits(spark, str(tmp_path / "job"), every="100 milliseconds")
+    (query,) = job.start(read_stream(spark, "pos_orders", str(inbox)))
+    try:
+        for order_id in (1, 2):
+            order = arrow_table(POS_ORDERS, [(order_id, "2026-06-01", "A", "20", "M", 5)])
+            pq.write_table(order, inbox / ".arriving")
+            (inbox / ".arriving").rename(inbox / f"{order_id}.parquet")
+            query.processAllAvailable()
+            assert rows_of(job.visits.read(), "order_count") == [(order_id,)]
+    finally:
+        query.stop()
