@@ -31,6 +31,7 @@ from membermix.plans import (
     snapshot,
 )
 from membermix.plans import sync as sync_plans
+from membermix.runtime import SESSION_SETTINGS
 from membermix.sources.snapshot import JSON_OPTIONS, read_snapshot, write_document
 from membermix.sources.source import FileSource, JdbcSource, Source
 from membermix.sources.warehouse import Warehouse
@@ -144,7 +145,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("membermix").getOrCreate()
+    return SparkSession.builder.appName("membermix").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _source(arguments: argparse.Namespace) -> Source:

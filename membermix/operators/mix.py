@@ -8,7 +8,6 @@ coarser reports are rolled up from finer ones. A mix always comes from totals, n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from membermix.functions.calendar import month_start
 from membermix.functions.money import from_cents, mix_percent, to_cents
 from membermix.functions.numbers import or_zero
 from membermix.operators.stores import with_store_details
@@ -65,7 +64,7 @@ def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
 
 def by_month(daily: DataFrame) -> DataFrame:
     """Daily rows partitioned by month, so that months run in parallel and are filed apart."""
-    return daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, month_start())
+    return daily.repartitionById(12, F.month("biz_date") - 1)
 
 
 def sales_amount(cents: str = "cents") -> Column:

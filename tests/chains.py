@@ -1,4 +1,4 @@
-"""Two chains for the tests. All stores, cards, passwords and damaged texts are made up."""
+"""Three chains for the tests. All stores, cards, passwords and damaged texts are made up."""
 
 import json
 import random
@@ -187,3 +187,31 @@ def awkward_chain(seed: int = 7, orders: int = 4000) -> dict[str, list]:
         "saved_views": numbered([view() for _ in range(40)]),
         "snapshot_archive": numbered([document() for _ in range(60)]),
     }
+
+
+def habitual_chain(seed: int = 3) -> dict[str, list]:
+    """Orders with habits that a model can learn, and a share of awkward ones among them.
+
+    Stores differ in size, weekend trade and number of guests. Members keep their own pace until
+    they leave.
+    """
+    chance = random.Random(seed)
+    orders = []
+
+    def order(day: int, store: int, card: str | None) -> None:
+        at = datetime(2026, 1, 1, chance.randrange(12)) + timedelta(days=day)
+        orders.append((at, f"S{store}", "20", card, chance.randrange(80, 300), at))
+
+    for day in range(181):
+        weekend = (date(2026, 1, 1) + timedelta(days=day)).weekday() >= 5
+        for store in range(6):
+            for _ in range(store**2 * (2 if weekend else 1)):
+                order(day, store, None)
+    for member in range(1500):
+        joined, pace = chance.randrange(-60, 170), chance.uniform(0.02, 0.3)
+        left = min(joined + int(chance.expovariate(1 / 90)), 181)
+        for day in range(max(joined, 0), left):
+            if chance.random() < pace:
+                order(day, member % 6, f"H{member}")
+    awkward = [row[1:] for row in awkward_chain(orders=300)["pos_orders"]]
+    return {"pos_orders": numbered(orders + awkward), "shop_config": [("S0", 1), ("S1", None)]}

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from membermix.runtime import SESSION_SETTINGS
 from membermix.sources.source import FileSource
 from membermix.sources.warehouse import Warehouse
 from tests.chains import SMALL_CHAIN, awkward_chain
@@ -14,7 +15,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

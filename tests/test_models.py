@@ -12,12 +12,15 @@ from membermix.models.adjusted_share import adjusted_member_share
 from membermix.models.dayparts import daypart_clusters
 from membermix.models.explanations import explain_mix_drops
 from membermix.models.flow_rank import flow_rank
+from membermix.models.forecast import forecast_stores
 from membermix.models.member_outlook import lapse_risk
 from membermix.models.propensity import member_propensity
+from membermix.operators.mix import store_day_totals
 from membermix.plans import models
 from membermix.plans.common_sql import LOCATIONS, PERIOD, SALES
 from membermix.sources.source import FileSource
-from tests.support import rows_of, run_sql, sales_frame, sales_records, sample_tables
+from tests.chains import habitual_chain
+from tests.support import rows_of, run_sql, sales_frame, sales_records, sample_tables, write_source
 
 START = date(2026, 6, 1)
 
@@ -32,8 +35,10 @@ def data_dir(request, sample_dir, awkward_dir):
     return sample_dir if request.param == "sample" else awkward_dir
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def large_dir(request):
+@pytest.fixture(scope="module", params=["habitual", "sf0.01", "sf0.1"])
+def large_dir(request, tmp_path_factory):
+    if request.param == "habitual":
+        return write_source(tmp_path_factory.mktemp("habitual"), **habitual_chain())
     return sample_tables(request.param)
 
 
@@ -116,14 +121,14 @@ def test_regression_without_a_unique_fit_has_no_coefficients(spark, small_dir):
     assert rows_of(fit, "coefficient", "order_count") == [(None, 13)] * 5
 
 
-@pytest.mark.parametrize("seed_profiles", [5000, 10])
-def test_clusters_are_a_good_fixed_point(spark, sample_dir, seed_profiles):
-    sales = sales_records(sample_dir)
+def checked_cluster_cost(spark, data_dir, seed_profiles):
+    """Require a k-means fixed point; return its cost as a part of that of a single cluster."""
+    sales = sales_records(data_dir)
     counts = pd.crosstab(sales.shop_code, sales.local_hour)
     weights = counts.sum(axis=1).to_numpy()
     profiles = counts.to_numpy() / weights[:, None]
 
-    found = by_store(daypart_clusters(FileSource(spark, sample_dir).sales(), 4, seed_profiles))
+    found = by_store(daypart_clusters(FileSource(spark, data_dir).sales(), 4, seed_profiles))
     pooled = counts.groupby(found.cluster_id).sum().to_numpy()
     gaps = np.linalg.norm(profiles[:, None] - pooled / pooled.sum(axis=1, keepdims=True), axis=2)
     assert list(found.cluster_id.drop_duplicates()) == [0, 1, 2, 3]
@@ -132,7 +137,16 @@ def test_clusters_are_a_good_fixed_point(spark, sample_dir, seed_profiles):
     np.testing.assert_allclose(found.distance, own_gaps, atol=1e-9)
     np.testing.assert_allclose(found.distance, gaps.min(axis=1), atol=1e-9)
     single = np.linalg.norm(profiles - pooled.sum(axis=0) / pooled.sum(), axis=1)
-    assert weights @ found.distance**2 <= 0.5 * weights @ single**2
+    return (weights @ found.distance**2) / (weights @ single**2)
+
+
+@pytest.mark.parametrize("seed_profiles", [5000, 10])
+def test_clusters_are_a_good_fixed_point(spark, sample_dir, seed_profiles):
+    assert checked_cluster_cost(spark, sample_dir, seed_profiles) <= 0.5
+
+
+def test_clusters_settle_even_where_stores_have_no_pattern(spark, awkward_dir):
+    assert checked_cluster_cost(spark, awkward_dir, seed_profiles=5) < 1
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
@@ -162,6 +176,19 @@ def test_forecasts_beat_the_chain_average(spark, large_dir):
     assert (errors(found.sales_forecast, found.mix_forecast) <= 0.9 * baseline).all()
 
 
+def test_a_steady_store_is_forecast_exactly_from_earlier_days_alone(spark):
+    days = [START - timedelta(age) for age in range(1, 22)]
+    orders = [(day, "A", card, price) for day in days for card, price in (("M", 30), (None, 70))]
+    orders += [(START, "A", "M", 10**6), (START - timedelta(29), "CLOSED", "M", None)]
+    orders += [(days[0], "REFUNDS", "M", -5), (days[1], "REFUNDS", None, None)]
+    found = forecast_stores(store_day_totals(sales_frame(spark, orders)), START).toPandas()
+    assert len(found) == 28
+    assert set(found.drop(columns="biz_date").round(9).itertuples(index=False)) == {
+        ("A", 100, 30),
+        ("REFUNDS", 0, 30),
+    }
+
+
 def test_propensity_beats_the_overall_member_share(spark, large_dir):
     sales = sales_records(large_dir).set_index("order_id").sort_index()
     found = models.member_order_propensity(spark, large_dir).toPandas()

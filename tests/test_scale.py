@@ -12,8 +12,8 @@ from membermix.operators.components import with_component
 from membermix.operators.network import member_overlap, store_steps
 from membermix.operators.ranking import value_ranks
 from membermix.operators.skew import salted_join
-from membermix.plans import audits, history, live, reports, sync
-from tests.support import frame, rows_of, sales_frame
+from membermix.plans import audits, geo, geo_sql, history, live, reports, sync
+from tests.support import assert_matches_sql, frame, rows_of, sales_frame, write_source
 
 
 @pytest.fixture
@@ -114,3 +114,22 @@ def test_a_salted_join_spreads_hot_keys_without_changing_the_result(spark, many_
     assert rows_of(joined) == rows_of(many.join(one, "key", how))
     tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert tasks.groupby(["key", "task"], dropna=False).size().max() < 120
+
+
+@pytest.mark.parametrize("scattered", [0, 1, 3, 120])
+def test_grid_searches_equal_comparing_all_pairs(spark, tmp_path, scattered):
+    chance = random.Random(scattered)
+    sites = [(121.5, 25.0)] * (1 + scattered // 3)
+    for centre, spread in [((121.5, 25.0), 0.1), ((121.5, 25.0), 0.00003), ((179.95, 84.9), 0.1)]:
+        sites += [[x + chance.uniform(-spread, spread) for x in centre] for _ in range(scattered)]
+    sites += [(chance.uniform(-180, 180), chance.uniform(-85, 85)) for _ in range(scattered)]
+    entries = [
+        {"row_id": n, "shopcode": f"S{n}", "lon": (lon + 180) % 360 - 180, "lat": lat}
+        for n, (lon, lat) in enumerate(sites)
+    ]
+    orders = [(n, "2026-06-01", f"S{n}", "20", "M" * (n % 2), n) for n in range(len(sites))]
+    data_dir = write_source(tmp_path, shops_area=entries, pos_orders=orders)
+
+    neighbours = geo.nearest_store_benchmark(spark, data_dir)
+    assert assert_matches_sql(neighbours, geo_sql.NEIGHBOUR_BENCHMARK, data_dir) == len(sites)
+    assert_matches_sql(geo.store_trade_zones(spark, data_dir), geo_sql.TRADE_ZONES, data_dir)
