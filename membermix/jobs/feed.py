@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from membermix.operators.feed import first_sendings, parse_messages, rejected_messages
-from membermix.operators.orders import in_id_range
+from membermix.operators.orders import same_orders
 from membermix.runtime import cached, concurrently, spread
 from membermix.sources.schemas import POS_ORDERS, QUARANTINED_MESSAGES
 from membermix.sources.table import Table
@@ -30,7 +30,7 @@ def load_feed(feed: DataFrame, orders: Table, quarantine: Table) -> DataFrame:
     Booked orders never change, so loading the same messages again inserts nothing.
     """
     with cached(parse_messages(spread(feed))) as messages:
-        booked = orders.read().where(in_id_range(messages))
+        booked = orders.read(only=same_orders(messages))
         new_orders = first_sendings(messages).join(booked, "order_id", "left_anti")
         inserted, _ = concurrently(
             orders.spark,

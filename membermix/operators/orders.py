@@ -12,6 +12,11 @@ from membermix.functions.calendar import local_hour, time_literal
 from membermix.functions.money import to_cents
 from membermix.functions.text import is_member
 
+Transformation = Callable[[DataFrame], DataFrame]
+
+# The most order ids that are broadcast: 8 MB of values, and some tens of megabytes as a hash table.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def in_business_days(
     orders: DataFrame, days: DayRange, rules: ChainRules = DEFAULT_RULES
@@ -58,15 +63,17 @@ def sales_of(orders: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def in_id_range(batch: DataFrame) -> Column:
-    """Whether an `order_id` lies within a batch's. Ids rise with time, so scans skip old files."""
-    return F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
+def same_orders(batch: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> Transformation:
+    """A transformation that keeps, of a large table, the rows whose `order_id` is in `batch`.
 
-
-def same_orders(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that keeps the rows of the orders in `batch`, which lists each once."""
-    nearby = in_id_range(batch)
-    return lambda rows: rows.where(nearby).join(batch.select("order_id"), "order_id", "left_semi")
+    Ids rise with time, so the batch's least and greatest let the scan skip older files. A batch of
+    up to `max_broadcast` rows has its ids broadcast, and the table is not shuffled at all.
+    """
+    least, greatest, size = batch.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
+    ids = batch.select("order_id")
+    wanted = F.broadcast(ids) if size <= max_broadcast else ids.distinct()
+    nearby = F.col("order_id").between(least, greatest)
+    return lambda rows: rows.where(nearby).join(wanted, "order_id", "left_semi")
 
 
 def _day_key(rules: ChainRules) -> Column:

@@ -4,11 +4,14 @@ Without a watermark, a stream-stream join would hold every order in the state st
 Both streams are appended to stored tables instead, and each batch joins only what is new.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from membermix.functions.money import MONEY
-from membermix.operators.orders import in_id_range, sales_of
+from membermix.operators.orders import sales_of, same_orders
 from membermix.operators.skew import salted_join
 from membermix.runtime import concurrently
 from membermix.sources.table import Table
@@ -35,36 +38,32 @@ class QuickCancellations(StreamingJob):
         self, orders: DataFrame, changes: DataFrame, within_minutes: int = 60
     ) -> list[StreamingQuery]:
         """Follow both streams."""
-        sales, voids = self._table("sales", _SALES), self._table("voids", _VOIDS)
-
-        def matched(voided: DataFrame, sold: DataFrame) -> DataFrame:
-            limit = f"created_at + INTERVAL {within_minutes} MINUTES"
-            return (
-                salted_join(voided, sold, "order_id", row_id="change_id")
-                .where(f"changed_at BETWEEN created_at AND {limit}")
-                .selectExpr("*", "bigint(changed_at - created_at) AS seconds_after")
-            )
-
-        def match(events: DataFrame, number: int) -> None:
-            old_voids = voids.read(before=number)
-            delivered = events.where("change_id IS NOT NULL").select(*_VOIDS).distinct()
-            concurrently(
-                self.spark,
-                lambda: sales.write(events.where("change_id IS NULL"), number),
-                lambda: voids.write(delivered.join(old_voids, "change_id", "left_anti"), number),
-            )
-            new_sales, new_voids = sales.read_revision(number), voids.read_revision(number)
-            for_new_voids, for_new_sales = concurrently(
-                self.spark,
-                lambda: matched(new_voids, sales.read().where(in_id_range(new_voids))),
-                lambda: matched(old_voids.where(in_id_range(new_sales)), new_sales),
-            )
-            self.matches.write(for_new_voids.unionByName(for_new_sales), number)
-
         voiding = changes.deleted | ~changes.status.eqNullSafe(self.rules.sale_status)
         events = (
             sales_of(orders, self.rules)
             .select(*_SALES)
             .unionByName(changes.where(voiding).select(*_VOIDS).dropna(), allowMissingColumns=True)
         )
-        return [self._on_new_rows("matches", events, match)]
+        return [self._on_new_rows("matches", events, partial(self._match, within_minutes))]
+
+    def _match(self, within_minutes: int, events: DataFrame, number: int) -> None:
+        sales, voids = self._table("sales", _SALES), self._table("voids", _VOIDS)
+        old_voids = voids.read(before=number)
+        delivered = events.where("change_id IS NOT NULL").select(*_VOIDS).distinct()
+        concurrently(
+            self.spark,
+            lambda: sales.write(events.where("change_id IS NULL"), number),
+            lambda: voids.write(delivered.join(old_voids, "change_id", "left_anti"), number),
+        )
+        new_sales, new_voids = sales.read_revision(number), voids.read_revision(number)
+        # Ids rise with time, so few older changes can be waiting for one of the new orders.
+        first_new_id = new_sales.agg(F.min("order_id")).first()[0]
+        waiting = old_voids.where(F.col("order_id") >= first_new_id)
+        named = sales.read(only=same_orders(new_voids))
+        pairs = salted_join(new_voids, named, "order_id", "change_id").unionByName(
+            salted_join(waiting, new_sales, "order_id", "change_id")
+        )
+        limit = f"created_at + INTERVAL {within_minutes} MINUTES"
+        quick = pairs.where(f"changed_at BETWEEN created_at AND {limit}")
+        seconds_after = F.expr("bigint(changed_at - created_at)")
+        self.matches.write(quick.withColumn("seconds_after", seconds_after), number)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from membermix.operators.components import with_component
 from membermix.operators.network import member_overlap, store_steps
+from membermix.operators.orders import same_orders
 from membermix.operators.ranking import value_ranks
 from membermix.operators.skew import salted_join
 from membermix.plans import audits, geo, geo_sql, history, live, reports, sync
@@ -133,3 +134,13 @@ def test_grid_searches_equal_comparing_all_pairs(spark, tmp_path, scattered):
     neighbours = geo.nearest_store_benchmark(spark, data_dir)
     assert assert_matches_sql(neighbours, geo_sql.NEIGHBOUR_BENCHMARK, data_dir) == len(sites)
     assert_matches_sql(geo.store_trade_zones(spark, data_dir), geo_sql.TRADE_ZONES, data_dir)
+
+
+def test_order_ids_are_broadcast_only_within_their_limit(spark, capsys):
+    table = spark.range(10).toDF("order_id")
+    batch = frame(spark, {"order_id": "bigint"}, [(3,), (3,), (None,), (7,)])
+    for limit, hinted in ((4, True), (3, False)):
+        keep = same_orders(batch, max_broadcast=limit)
+        keep(table).explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+        assert rows_of(keep(table)) == [(3,), (7,)]
