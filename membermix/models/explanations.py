@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from membermix.functions.calendar import week_start
 from membermix.operators.mix import roll_up, sales_mix, totals_by
 from membermix.operators.stores import with_area, with_store_type
-from membermix.runtime import pinned
+from membermix.runtime import pinned, staged
 
 # The ways to cut the orders, besides by card, and the columns that name a segment of each.
 DIMENSIONS = {
@@ -23,6 +23,8 @@ DIMENSIONS = {
 # A week with less than this part of the usual orders holds only stray clocks, and is not judged.
 MIN_WEEK_SIZE = 0.1
 
+_AMOUNTS = ("cents", "member_cents")
+
 
 def explain_mix_drops(
     sales: DataFrame, shop_config: DataFrame, shops_area: DataFrame, places: int = 5
@@ -35,34 +37,10 @@ def explain_mix_drops(
     of different dimensions overlap; they are alternative readings of one fall.
     """
     cells = pinned(totals_by(sales, week_start(), "shop_code", "local_hour"))
-    falls = pinned(_falling_weeks(cells))
-    cuts = ", ".join(
-        f"'{name}', concat_ws('/', {', '.join(columns)})" for name, columns in DIMENSIONS.items()
-    )
-    amounts = ("week_start", "cents", "member_cents")
-    by_place = with_store_type(with_area(cells, shops_area), shop_config).selectExpr(
-        *amounts, f"stack({len(DIMENSIONS)}, {cuts}) AS (dimension, segment)"
-    )
-    by_card = sales.where("is_member").select(
-        week_start(), *amounts[1:], F.lit("card").alias("dimension"), "member_id"
-    )
-    # A week's orders count as `after` in its own fall, and as `before` in the next week's.
-    roles = falls.selectExpr(
-        "week_start AS fall_week",
-        "stack(2, week_start, true, date_sub(week_start, 7), false) AS (week_start, later)",
-    )
-    segments = (
-        by_place.union(by_card)
-        .join(roles, "week_start")
-        .groupBy(F.col("fall_week").alias("week_start"), "dimension", "segment")
-        .agg(
-            *(
-                F.expr(f"coalesce(sum({name}) FILTER (WHERE {role}), 0) AS {side}_{name}")
-                for side, role in {"before": "NOT later", "after": "later"}.items()
-                for name in amounts[1:]
-            )
-        )
-    )
+    # Staged, so that the planner knows how few the weeks are and does not shuffle orders by week.
+    falls = staged(_falling_weeks(cells))
+    placed = with_store_type(with_area(cells, shops_area), shop_config)
+    segments = _before_and_after(_by_segment(placed, sales), falls)
     # Cards share out only the members' sales: what a card stops buying may go on as a guest's.
     par = "IF(dimension = 'card', 0, old_rate)"
     contribution = f"""
@@ -98,6 +76,38 @@ def explain_mix_drops(
     )
 
 
+def _by_segment(cells: DataFrame, sales: DataFrame) -> DataFrame:
+    """Weekly amounts, once for each `dimension`, with the `segment` that they belong to in it."""
+    cuts = ", ".join(
+        f"'{name}', concat_ws('/', {', '.join(columns)})" for name, columns in DIMENSIONS.items()
+    )
+    by_place = cells.selectExpr(
+        "week_start", *_AMOUNTS, f"stack({len(DIMENSIONS)}, {cuts}) AS (dimension, segment)"
+    )
+    by_card = sales.where("is_member").select(
+        week_start(), *_AMOUNTS, F.lit("card").alias("dimension"), F.col("card").alias("segment")
+    )
+    return by_place.unionByName(by_card)
+
+
+def _before_and_after(amounts: DataFrame, falls: DataFrame) -> DataFrame:
+    """Each segment's amounts in the week of a fall and in the week before it."""
+    roles = falls.selectExpr(
+        "week_start AS fall_week",
+        "stack(2, week_start, 'after', date_sub(week_start, 7), 'before') AS (week_start, side)",
+    )
+    sums = [
+        F.expr(f"coalesce(sum({name}) FILTER (WHERE side = '{side}'), 0) AS {side}_{name}")
+        for side in ("before", "after")
+        for name in _AMOUNTS
+    ]
+    return (
+        amounts.join(roles, "week_start")
+        .groupBy(F.col("fall_week").alias("week_start"), "dimension", "segment")
+        .agg(*sums)
+    )
+
+
 def _falling_weeks(cells: DataFrame) -> DataFrame:
     usual_orders = F.median("order_count").over(Window.partitionBy())
     weeks = (

@@ -1,7 +1,13 @@
-"""Generalised linear models, fitted by MLlib on weighted cells and applied as plain expressions."""
+"""Generalised linear models, fitted by MLlib on weighted cells and applied as plain expressions.
+
+A cell stands for `weight` cases with equal features and the mean outcome `label`. Features are SQL
+expressions, which must also be valid on the rows that a prediction is applied to.
+"""
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,30 +16,39 @@ from pyspark.sql import functions as F
 from membermix.functions.numbers import clamp
 from membermix.runtime import pinned
 
+_FIT_OPTIONS = {"weightCol": "weight", "regParam": 1e-3, "tol": 1e-4}
+
 # Keeps predictions finite, and probabilities strictly between 0 and 1.
 _PREDICTOR_LIMIT = 12.0
 
 
 def fit_logistic(cells: DataFrame, features: Sequence[str]) -> Column:
-    """Fit the share `label` of each cell's `weight` cases and return the predicted probability."""
-    return 1 / (1 + F.exp(-_linear_predictor(cells, features, "binomial")))
+    """Fit the cells' shares of successes and return the predicted probability."""
+    # This estimator's line search converges even if one cell outweighs all others, where the
+    # reweighted least squares of the general one can run away. It takes outcomes of 0 and 1.
+    outcomes = _training_cases(cells, features).selectExpr(
+        "features", "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+    )
+    return 1 / (1 + F.exp(-_fitted(LogisticRegression(**_FIT_OPTIONS), outcomes, features)))
 
 
 def fit_poisson(cells: DataFrame, features: Sequence[str]) -> Column:
-    """Fit the mean `label` of each cell's `weight` cases and return the predicted mean."""
-    return F.exp(_linear_predictor(cells, features, "poisson"))
+    """Fit the cells' means, which cannot be negative, and return the predicted mean."""
+    estimator = GeneralizedLinearRegression(family="poisson", **_FIT_OPTIONS)
+    return F.exp(_fitted(estimator, _training_cases(cells, features), features))
 
 
-def _linear_predictor(cells: DataFrame, features: Sequence[str], family: str) -> Column:
+def _training_cases(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     terms = ", ".join(f"double({feature})" for feature in features)
+    cases = cells.selectExpr(f"array({terms}) AS terms", "double(label)", "double(weight)")
     # One faint neutral case keeps the fit defined without any history or with only one outcome.
     prior = cells.sparkSession.sql(f"SELECT array_repeat(0D, {len(features)}), 0.5D, 0.01D")
-    cases = cells.selectExpr(f"array({terms}) AS terms", "double(label)", "double(weight)")
-    training = pinned(cases.union(prior)).withColumn("features", array_to_vector("terms"))
-    model = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=1e-3, tol=1e-4
-    ).fit(training)
+    return pinned(cases.union(prior)).withColumn("features", array_to_vector("terms"))
+
+
+def _fitted(estimator: Estimator, cases: DataFrame, features: Sequence[str]) -> Column:
+    model = estimator.fit(cases)
     # Rounding hides the last digits, which vary with the order in which tasks finish.
-    slopes = [f"{slope:.8f}D * ({name})" for slope, name in zip(model.coefficients, features)]
-    predictor = F.expr(" + ".join([f"{model.intercept:.8f}D", *slopes]))
+    slopes = [f"{slope:.6f}D * ({name})" for slope, name in zip(model.coefficients, features)]
+    predictor = F.expr(" + ".join([f"{model.intercept:.6f}D", *slopes]))
     return clamp(predictor, -_PREDICTOR_LIMIT, _PREDICTOR_LIMIT)

@@ -106,7 +106,8 @@ def heavy_members(sales: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(member_id, {tracked}) AS sketch"),
             F.expr("count(*) AS orders"),
         )
-        .groupBy(F.lit(True).alias("any_orders"))
+        # Unlike a global aggregate, a constant key gives no row when there are no member orders.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
             F.expr("sum(orders) AS total_orders"),

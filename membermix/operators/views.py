@@ -21,11 +21,11 @@ from membermix.operators.ranking import position
 _DETAILS = ("st", "sn", "lat", "lon", "addr")
 
 
-def snapshot_store_view(store_days: DataFrame, days: DayRange, first_by: str = "d") -> DataFrame:
+def snapshot_store_view(store_days: DataFrame, days: DayRange) -> DataFrame:
     """Roll compact store-days up over one range; see `roll_up_stores`."""
     kept = on_days(store_days, days, "d")
     observed_days = kept.agg(F.count_distinct("d")).scalar()
-    return roll_up_stores(kept.withColumn("day_count", observed_days), first_by=first_by)
+    return roll_up_stores(kept.withColumn("day_count", observed_days))
 
 
 def snapshot_store_views(store_days: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -212,6 +212,17 @@ def test_propensity_ignores_the_scored_card_and_needs_no_history(spark, small):
         assert 0 < probability < 1
 
 
+def test_propensity_survives_a_third_of_the_orders_being_copies(spark, sample_dir):
+    source = FileSource(spark, sample_dir)
+    original = sales_frame(spark, [("2026-03-03 04:00:00", "TWI042", "HOUSE", 100)])
+    copies = original.withColumn("copy", F.expr("explode(sequence(1, 20000))")).drop("copy")
+    training = source.sales(DayRange.before(START)).unionByName(copies)
+    scored = source.sales(DayRange.since(START))
+    found = member_propensity(training, scored, source.table("shop_config"), START).toPandas()
+    likelihood = np.where(found.is_member, found.probability, 1 - found.probability)
+    assert -np.log(likelihood).mean() < np.log(2)
+
+
 def test_lapse_risk_ranks_members_and_is_calibrated(spark, large_dir):
     sales = sales_records(large_dir)
     found = models.member_lapse_prediction(spark, large_dir).toPandas().set_index("member_id")
