@@ -126,7 +126,7 @@ def _extract(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Start or resume a streaming job on table folders that keep gaining files."""
     source = FileSource(_session(), arguments.tables)
-    run_stream(arguments.job, source, arguments.output, arguments.every)
+    run_stream(arguments.job, source, arguments.output, arguments.every, arguments.batch_files)
 
 
 def _plans(_: argparse.Namespace) -> None:
@@ -217,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--tables", required=True, help="folder of the source tables as Parquet")
     option("--output", required=True, help="folder of the job's tables and progress")
     option("--every", help="batch interval, such as '1 minute'; default: catch up and stop")
+    option("--batch-files", type=int, help="the most files per batch; default: all that are new")
 
     command(_plans)
 

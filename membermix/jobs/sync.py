@@ -66,6 +66,15 @@ class SyncRun:
         return run_id
 
 
+def pinned_store_days(source: Source, days: DayRange) -> list[DataFrame]:
+    """The store-day totals of `days` and the store directory, each read from the source once."""
+    return concurrently(
+        source.spark,
+        lambda: pinned(by_month(source.store_days(days))),
+        lambda: pinned(source.stores()),
+    )
+
+
 def prepare_sync(
     source: Source,
     warehouse: Warehouse,
@@ -83,12 +92,7 @@ def prepare_sync(
         resume_at = None if full else warehouse.last_synced_day()
         date_from = resume_at or source.rules.first_day
     days = DayRange.until(date_from, date_to)
-    store_days, stores = concurrently(
-        source.spark,
-        lambda: pinned(by_month(source.store_days(days))),
-        lambda: pinned(source.stores()),
-    )
-    return SyncRun(warehouse, days, started_at, store_days, stores)
+    return SyncRun(warehouse, days, started_at, *pinned_store_days(source, days))
 
 
 def sync(

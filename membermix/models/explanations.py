@@ -20,7 +20,7 @@ DIMENSIONS = {
     "store/hour": ["shop_code", "local_hour"],
 }
 
-# A week with less than this part of the usual orders holds only stray clocks, and is not judged.
+# A week with less than this part of the usual orders holds only stray clocks, and is left out.
 MIN_WEEK_SIZE = 0.1
 
 _AMOUNTS = ("cents", "member_cents")

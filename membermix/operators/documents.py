@@ -67,7 +67,7 @@ def document_store_views(documents: DataFrame) -> DataFrame:
 def check_documents(documents: DataFrame) -> DataFrame:
     """One row per export: whether its `meta` describes its rows, and how many of those are flawed.
 
-    A row is keyed if it has a day and a store. Each document is judged in place, without a shuffle.
+    A row is keyed if it has a day and a store. Documents are checked in place, without a shuffle.
     """
     keyed = documents.selectExpr(
         "*", "filter(store_daily, r -> r.d IS NOT NULL AND r.sc <> '') AS keyed"

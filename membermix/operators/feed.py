@@ -16,21 +16,21 @@ _PRICE = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Each message with its order's columns and the `reason` to reject it, null if it is valid.
 
-    Fields are judged as written, with nothing trimmed or coerced. No payload can fail the job.
+    Fields are checked as written, with nothing trimmed or coerced. No payload can fail the job.
     Only rejected messages keep their `payload`.
     """
     fields = fields_as_written(F.col("payload"), _FIELDS)
     parsed = feed.select("*", evaluated_once(fields).alias("sent"))
     sent = F.col("sent")
     timed = parsed.withColumn("created_at", parse_timestamp(sent["created_at"]))
-    judged = timed.withColumn(
+    checked = timed.withColumn(
         "reason",
         F.when(sent.isNull(), "bad_json")
         .when(sent["order_id"].isNull() | ~sent["order_id"].rlike(_ORDER_ID), "bad_order_id")
         .when(F.col("created_at").isNull(), "bad_time")
         .when(~sent["price"].rlike(_PRICE), "bad_price"),
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         "message_id",
         "reason",
         "IF(reason IS NULL, NULL, payload) AS payload",

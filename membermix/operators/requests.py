@@ -31,7 +31,7 @@ def validate_requests(requests: DataFrame, rules: ChainRules = DEFAULT_RULES) ->
         {"date_from": parse_date(first, DAY_PATTERN), "date_to": parse_date(last, DAY_PATTERN)}
     )
     date_from, date_to = F.col("date_from"), F.col("date_to")
-    judged = dated.withColumn(
+    checked = dated.withColumn(
         "outcome",
         F.when(F.col("asked").isNull() | body.rlike(r"\A\s*\{\s*\}"), "no_body")
         .when(or_empty(password) == "", "no_password")
@@ -48,7 +48,7 @@ def validate_requests(requests: DataFrame, rules: ChainRules = DEFAULT_RULES) ->
         "utc_to": utc_bound(F.date_add(date_to, 1), rules),
         "day_count": calendar_days(date_from, date_to),
     }
-    return judged.select(
+    return checked.select(
         "request_id",
         "outcome",
         status.alias("http_status"),

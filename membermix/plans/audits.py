@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from membermix.dates import DayRange
-from membermix.operators import audits
-from membermix.plans.dashboard import snapshot_view
-from membermix.plans.live import live_store_view
+from membermix.jobs.sync import pinned_store_days
+from membermix.operators import audits, views
+from membermix.operators.compact import compact_store_days
+from membermix.operators.live import live_stores
+from membermix.operators.mix import roll_up, store_daily
 from membermix.plans.period import FIRST_DAY, LAST_DAY, Day
 from membermix.sources.schemas import STORE_TABLES
 from membermix.sources.source import FileSource
@@ -36,8 +38,10 @@ def snapshot_live_reconciliation(
     spark: SparkSession, data_dir: str, *, date_from: Day = FIRST_DAY, date_to: Day = LAST_DAY
 ) -> DataFrame:
     """The snapshot's and the live view of each store over one range, and why they disagree."""
-    days = DayRange.through(date_from, date_to)
+    source, days = FileSource(spark, data_dir), DayRange.through(date_from, date_to)
+    store_days, stores = pinned_store_days(source, days)
+    exported = compact_store_days(store_daily(store_days, stores))
+    answered = live_stores(roll_up(store_days, "shop_code"), stores)
     return audits.reconcile_views(
-        snapshot_view(FileSource(spark, data_dir), days.last, days),
-        live_store_view(spark, data_dir, date_from=date_from, date_to=date_to),
+        views.snapshot_store_view(exported, days), views.live_store_view(answered, days)
     )

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from membermix.dates import DayRange
 from membermix.functions.stores import mix_band
 from membermix.jobs.dashboard import Dashboard
+from membermix.jobs.sync import pinned_store_days
 from membermix.operators import panels, segments, views
 from membermix.operators.compact import compact_store_days
-from membermix.operators.mix import by_month, store_daily
+from membermix.operators.mix import store_daily
 from membermix.plans.period import FIRST_DAY, LAST_DAY, Day
 from membermix.plans.snapshot import published_snapshot
-from membermix.runtime import concurrently, pinned, scratch_folder
+from membermix.runtime import pinned, scratch_folder
 from membermix.sources.source import FileSource, Source
 
 
@@ -24,10 +25,7 @@ def snapshot_rows(source: Source, today: Day, days: DayRange | None = None) -> D
     held = DayRange.through(source.rules.first_day, today)
     if days is not None:
         held = DayRange(max(held.first, days.first), min(held.last, days.last))
-    store_days, stores = concurrently(
-        source.spark, lambda: pinned(by_month(source.store_days(held))), source.stores
-    )
-    return compact_store_days(store_daily(store_days, stores))
+    return compact_store_days(store_daily(*pinned_store_days(source, held)))
 
 
 def snapshot_view(source: Source, today: Day, days: DayRange) -> DataFrame:

@@ -96,7 +96,7 @@ VALIDATED_REQUESTS = f"""
     WITH fields AS (
         SELECT request_id, try_cast(body AS JSON) AS j, j ->> 'from' AS f, j ->> 'to' AS t
         FROM range_requests
-    ), judged AS (
+    ), checked AS (
         SELECT request_id, {_requested_day("f")} AS lo, {_requested_day("t")} AS hi,
                CASE WHEN coalesce(len(json_keys(j)), 0) = 0 THEN 'no_body'
                     WHEN coalesce(j ->> 'password', '') = '' THEN 'no_password'
@@ -110,7 +110,7 @@ VALIDATED_REQUESTS = f"""
            if(outcome = 'ok', lo, NULL) AS date_from, if(outcome = 'ok', hi, NULL) AS date_to,
            date_from - INTERVAL 8 HOUR AS utc_from, date_to + INTERVAL 16 HOUR AS utc_to,
            if(outcome = 'ok', greatest(1, hi - lo + 1), NULL)::INTEGER AS day_count
-    FROM judged
+    FROM checked
 """
 
 ANSWERED_REQUESTS = f"""

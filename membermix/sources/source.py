@@ -14,7 +14,7 @@ from membermix.operators.mix import store_day_totals
 from membermix.operators.orders import in_business_days, sales_of
 from membermix.operators.stores import store_directory
 from membermix.runtime import concurrently
-from membermix.sources.schemas import SOURCE_TABLES, STORE_TABLES, Schema, casts, ddl
+from membermix.sources.schemas import SOURCE_TABLES, STORE_TABLES, Schema, ddl
 
 # For each declared type, the other source types that convert to it without changing a value's
 # meaning. Databases often keep flags as small integers and coordinates as decimals.
@@ -82,19 +82,17 @@ class FileSource(Source):
 
     def table(self, name: str) -> DataFrame:
         if name not in self._stored_schemas:
-            self._stored_schemas[name] = self._checked_schema(name)
+            self._stored_schemas[name] = self._stored_schema(name)
         scan = self.spark.read.schema(ddl(self._stored_schemas[name])).parquet(self.path(name))
-        return scan.selectExpr(*casts(SOURCE_TABLES[name]))
+        return conform(name, scan)
 
-    def _checked_schema(self, name: str) -> Schema:
-        # A declared schema would read a missing column as nulls, so a footer is checked first.
-        # Parquet keeps zoned times in UTC, which lets them be read as zone-less ones.
-        found = {
-            column.lower(): "timestamp_ntz" if kind == "timestamp" else kind
+    def _stored_schema(self, name: str) -> Schema:
+        # Reading with the declared schema alone would turn a missing column into nulls. Parquet
+        # keeps zoned times in UTC, which lets them be read as zone-less ones.
+        return {
+            column: "timestamp_ntz" if kind == "timestamp" else kind
             for column, kind in self.spark.read.parquet(self.path(name)).dtypes
         }
-        check_columns(name, found)
-        return {column: found[column] for column in SOURCE_TABLES[name]}
 
 
 class JdbcSource(Source):
@@ -168,20 +166,20 @@ class _PatchedSource(Source):
         return super().orders(days) if "pos_orders" in self._tables else self._base.orders(days)
 
 
-def check_columns(name: str, found: Schema) -> None:
-    """Raise SchemaError, naming every fault, unless `found` fits a source table's declaration."""
-    faults = []
+def conform(name: str, rows: DataFrame) -> DataFrame:
+    """Give `rows` exactly a source table's declared schema, whatever the case of their names.
+
+    Raises SchemaError, naming every fault, if they do not fit it.
+    """
+    found = {column.lower(): (column, kind) for column, kind in rows.dtypes}
+    columns, faults = [], []
     for column, declared in SOURCE_TABLES[name].items():
-        actual = found.get(column)
+        stored_as, actual = found.get(column, (None, None))
         if actual is None:
             faults.append(f"column {column} is missing")
         elif actual != declared and not re.fullmatch(_CONVERTIBLE.get(declared, ""), actual):
             faults.append(f"column {column} is {actual}, not {declared}")
+        columns.append(f"CAST(`{stored_as}` AS {declared}) AS {column}")
     if faults:
         raise SchemaError(f"table {name}: {'; '.join(faults)}")
-
-
-def conform(name: str, rows: DataFrame) -> DataFrame:
-    """Check `rows` against a source table's declaration and give them exactly that schema."""
-    check_columns(name, {column.lower(): kind for column, kind in rows.dtypes})
-    return rows.selectExpr(*casts(SOURCE_TABLES[name]))
+    return rows.selectExpr(*columns)

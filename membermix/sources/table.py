@@ -66,7 +66,7 @@ class Table:
         if number not in stored:
             self._save(rows, number, whole=False)
         if self.key and len(self._in_force()) > self.fold_after:
-            self._save(self.read(), number, whole=True)
+            self._save(self.read(), max(stored | {number}), whole=True)
         return number
 
     def replace(self, rows: DataFrame) -> None:
@@ -82,9 +82,13 @@ class Table:
         return max((revision.number for revision in self.revisions()), default=0) + 1
 
     def superseded(self) -> list[str]:
-        """Folders that the current rows no longer need, for a retention policy to expire."""
-        needed = self._in_force()
-        return [revision.path for revision in self.revisions() if revision < needed[0]]
+        """Folders for a retention policy to expire.
+
+        Neither the current rows nor a repeat of the latest write, which reads what came before it,
+        can need them.
+        """
+        needed = self._in_force(before=self.next_number() - 1)
+        return [revision.path for revision in self.revisions() if needed and revision < needed[0]]
 
     def _in_force(self, before: int | None = None) -> list[Revision]:
         revisions = [r for r in self.revisions() if before is None or r.number < before]

@@ -1,35 +1,50 @@
 """The streaming jobs by name, wired to a folder of source tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
 
 from membermix.dates import DayRange
-from membermix.sources.source import FileSource
+from membermix.sources.source import FileSource, Source
 from membermix.streaming.area_windows import AreaWindows
 from membermix.streaming.cancellations import QuickCancellations
 from membermix.streaming.daily import BandDropAlerts, ClosedDays, StreamingSync
-from membermix.streaming.job import read_stream
+from membermix.streaming.job import StreamingJob, read_stream
 from membermix.streaming.revised import CorrectedStoreDays, FeedStoreDays
 from membermix.streaming.visits import MemberVisits
 
 
-def _arriving(source: FileSource, table: str = "pos_orders") -> DataFrame:
-    return read_stream(source.spark, table, source.path(table))
+class Wiring(NamedTuple):
+    """A job, the tables that it reads as streams, and the further arguments of its `start`."""
+
+    job: type[StreamingJob]
+    streamed: tuple[str, ...] = ("pos_orders",)
+    static: Callable[[Source], list] = lambda source: []
 
 
-# Each job, and how the arguments of its `start` come from the source.
 STREAMS = {
-    "sync": (StreamingSync, lambda s: [_arriving(s), s, DayRange.since(s.rules.first_day)]),
-    "closed-days": (ClosedDays, lambda s: [_arriving(s)]),
-    "band-drop-alerts": (BandDropAlerts, lambda s: [_arriving(s)]),
-    "area-windows": (AreaWindows, lambda s: [_arriving(s), s.table("shops_area")]),
-    "member-visits": (MemberVisits, lambda s: [_arriving(s)]),
-    "feed-days": (FeedStoreDays, lambda s: [_arriving(s, "order_feed")]),
-    "corrected-days": (CorrectedStoreDays, lambda s: [_arriving(s, "order_changes"), s.orders()]),
-    "cancellations": (QuickCancellations, lambda s: [_arriving(s), _arriving(s, "order_changes")]),
+    "sync": Wiring(StreamingSync, static=lambda s: [s, DayRange.since(s.rules.first_day)]),
+    "closed-days": Wiring(ClosedDays),
+    "band-drop-alerts": Wiring(BandDropAlerts),
+    "area-windows": Wiring(AreaWindows, static=lambda s: [s.table("shops_area")]),
+    "member-visits": Wiring(MemberVisits),
+    "feed-days": Wiring(FeedStoreDays, ("order_feed",)),
+    "corrected-days": Wiring(CorrectedStoreDays, ("order_changes",), lambda s: [s.orders()]),
+    "cancellations": Wiring(QuickCancellations, ("pos_orders", "order_changes")),
 }
 
 
-def run_stream(name: str, source: FileSource, folder: str, every: str | None = None) -> None:
-    """Run the named job in `folder` until it stops. Its streamed tables must be folders."""
-    job, inputs = STREAMS[name]
-    job(source.spark, folder, source.rules, every).run(*inputs(source))
+def run_stream(
+    name: str,
+    source: FileSource,
+    folder: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+) -> None:
+    """Run the named job in `folder` until it stops. Its streamed tables must be folders of files.
+
+    With `batch_files`, a backlog is worked off in batches of at most that many files per table.
+    """
+    wiring = STREAMS[name]
+    options = {"maxFilesPerTrigger": str(batch_files)} if batch_files else {}
+    streams = [read_stream(source.spark, t, source.path(t), **options) for t in wiring.streamed]
+    wiring.job(source.spark, folder, source.rules, every).run(*streams, *wiring.static(source))

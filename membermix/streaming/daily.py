@@ -52,7 +52,7 @@ class StreamingSync(StreamingJob):
 class ClosedDays(StreamingJob):
     """Publishes chain-wide days that stop changing a grace period after they end.
 
-    Lateness is judged by an order's own `received_at`, so a replay gives the same figures.
+    Lateness is decided by an order's own `received_at`, so a replay gives the same figures.
     """
 
     @property
@@ -100,7 +100,7 @@ class BandDropAlerts(StreamingJob):
 
     @property
     def store_days(self) -> Table:
-        """The totals so far, from which alerts are judged."""
+        """The totals so far, from which alerts are derived."""
         return self._table("store_days", {**STORE_DAY_KEY, **mix.TOTALS}, *STORE_DAY_KEY)
 
     @property
@@ -113,9 +113,9 @@ class BandDropAlerts(StreamingJob):
     def start(self, orders: DataFrame) -> list[StreamingQuery]:
         """Follow `orders`."""
         totals = mix.store_day_totals(sales_of(orders, self.rules))
-        return [self._on_changed_totals("alerts", totals, self._judge)]
+        return [self._on_changed_totals("alerts", totals, self._revise)]
 
-    def _judge(self, changed: DataFrame) -> None:
+    def _revise(self, changed: DataFrame) -> None:
         self.store_days.write(changed)
         key = list(self.alerts.key)
         due = band_drops(self.store_days.read()).selectExpr(*key, "struct(*) AS due")

@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from membermix.plans import (
@@ -109,12 +111,27 @@ MAIN_FLOWS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, awkward_dir):
+    """All comparisons, started side by side because small Spark jobs mostly wait."""
+
+    def compare(plan, data_dir):
+        return assert_matches_sql(plan(spark, data_dir), STATEMENTS[plan], data_dir)
+
+    pool = ThreadPoolExecutor(4)
+    sample_dir = sample_tables("sf0.01")
+    yield {
+        "awkward": {plan: pool.submit(compare, plan, awkward_dir) for plan in STATEMENTS},
+        "sample": {plan: pool.submit(compare, plan, sample_dir) for plan in MAIN_FLOWS},
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_matches_sql_on_awkward_rows(spark, awkward_dir, plan):
-    assert assert_matches_sql(plan(spark, awkward_dir), STATEMENTS[plan], awkward_dir) > 0
+def test_matches_sql_on_awkward_rows(comparisons, plan):
+    assert comparisons["awkward"][plan].result() > 0
 
 
 @pytest.mark.parametrize("plan", MAIN_FLOWS)
-def test_matches_sql_on_sample_tables(spark, plan):
-    data_dir = sample_tables("sf0.01")
-    assert assert_matches_sql(plan(spark, data_dir), STATEMENTS[plan], data_dir) > 0
+def test_matches_sql_on_sample_tables(comparisons, plan):
+    assert comparisons["sample"][plan].result() > 0

@@ -64,6 +64,8 @@ def test_replacing_leaves_earlier_files_for_their_readers(table, rows):
     table.replace(rows((2, "b")))
     assert rows_of(table.read()) == [(2, "b")]
     assert rows_of(opened_earlier) == [(1, "a")]
+    assert table.superseded() == []
+    table.replace(rows((3, "c")))
     assert [Path(path).name[:8] for path in table.superseded()] == ["00000001"]
 
 
@@ -77,6 +79,14 @@ def test_many_upserts_are_folded_into_one_revision(table, rows):
     assert rows_of(table.read(before=3)) == [(1, "a"), (2, "b")]
 
 
+def test_repeating_an_old_write_folds_at_the_latest_number(table, rows):
+    for number in range(3):
+        table.write(rows((number, "a")), number)
+    replace(table, fold_after=2).write(rows((0, "a")), 0)
+    assert rows_of(table.read(before=2), "id") == [(0,), (1,)]
+    assert rows_of(table.read(), "id") == [(0,), (1,), (2,)]
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     first, second = (runtime.scratch_folder(spark, "work") for _ in range(2))
     assert first != second
