@@ -79,37 +79,33 @@ def store_steps(sales: DataFrame) -> DataFrame:
     """
     sequence = ["member_id", "created_at", "order_id"]
 
-    def count_slice(batches: Batches) -> Batches:
-        first = last = steps = None
-        for batch in batches:
-            orders = batch if last is None else pa.concat_batches([last, batch])
-            first = orders[:1] if first is None else first
-            last = orders[len(orders) - 1 :]
-            earlier, later = orders[: len(orders) - 1], orders[1:]
+    def count_slices(batches: Batches) -> Batches:
+        for block in batched(batches, _BATCHES_PER_BLOCK):
+            orders = pa.Table.from_batches(block)
+            last = len(orders) - 1
+            earlier, later = orders[:last], orders[1:]
             same_member = pc.equal(earlier["member_id"], later["member_id"])
             origin = pc.if_else(same_member, earlier["shop_code"], None)
-            found = pa.table(
-                [origin, later["shop_code"], np.ones(len(later), np.int64)],
-                ["origin", "shop_code", "orders"],
+            steps = (
+                pa.table({"origin": origin, "shop_code": later["shop_code"]})
+                .group_by(["origin", "shop_code"], use_threads=False)
+                .aggregate([([], "count_all")])
+                .rename_columns({"count_all": "orders"})
             )
-            pooled = found if steps is None else pa.concat_tables([steps, found])
-            counted = pooled.group_by(["origin", "shop_code"], use_threads=False)
-            steps = counted.aggregate([("orders", "sum")]).rename_columns({"orders_sum": "orders"})
-        if steps is not None:
-            ends = pa.Table.from_batches([first, last]).append_column("opens", [[True, False]])
-            summary = pa.concat_tables([steps, ends], promote_options="default")
-            yield from summary.to_batches()
+            ends = orders.take([0, last]).append_column("opens", [[True, False]])
+            yield from pa.concat_tables([steps, ends], promote_options="default").to_batches()
 
     slices = pinned(
         sales.where("is_member")
         .select(*sequence, "shop_code")
         .orderBy(*sequence)
         .mapInArrow(
-            count_slice,
+            count_slices,
             """origin string, shop_code string, orders long,
                member_id string, created_at timestamp_ntz, order_id long, opens boolean""",
         )
     )
+    # A slice's opening order follows the closing order of the slice before, if it is the same card.
     in_sequence = Window.partitionBy("member_id").orderBy(*sequence[1:], F.desc("opens"))
     across = (
         slices.where("opens IS NOT NULL")
