@@ -1,58 +1,41 @@
-"""Connected components of a graph whose nodes are named by strings."""
+"""Connected components of a graph whose nodes are of any type that Spark can sort."""
 
-from itertools import count
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from membermix.runtime import pinned
-
-# A graph with no more edges than this is finished in memory instead of by further Spark jobs.
-MAX_LOCAL_EDGES = 100_000
+from membermix.runtime import staged
 
 
-def with_component(
-    rows: DataFrame, node: str, edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES
-) -> DataFrame:
-    """Add a `component` that two rows share exactly if `edges` (`a`, `b`) connect their `node`.
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add as `component` the smallest node that `edges` (`a`, `b`) connect to each row's `node`."""
+    labelled = rows.join(component_roots(edges).toDF(node, "component"), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
-    Each pass merges every node into the one of itself and its neighbours that a hash picks. That
-    shrinks even a long chain by a constant factor, so the passes are logarithmic in number.
-    """
-    labelled = rows.withColumn("component", F.col(node))
-    for step in count():
-        edges = pinned(edges.where("a <> b").select("a", "b").distinct())
-        remaining = edges.take(max_local_edges + 1)
-        if len(remaining) <= max_local_edges:
-            roots = _roots(remaining)
-            columns = [pa.array(names, pa.string()) for names in (roots.keys(), roots.values())]
-            leaders = rows.sparkSession.createDataFrame(pa.table(columns, ["old", "new"]))
-            return _renamed(labelled, "component", leaders)
-        leaders = pinned(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
-            .groupBy("old")
-            .agg(F.expr(f"min_by(new, xxhash64(new, {step})) AS new"))
-        )
-        labelled = pinned(_renamed(labelled, "component", leaders))
-        edges = _renamed(_renamed(edges, "a", leaders), "b", leaders)
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each `node` that is connected to a smaller one, with the smallest such as its `parent`.
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = rows.join(leaders.toDF(column, "leader"), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    In each pass a node takes its smallest neighbour as its parent. Its link to that parent moves on
+    to the grandparent, and its other links are handed to the parents of both ends, until only stars
+    are left. That halves a chain with every pass, and never adds links.
 
+    Both sides of each join are stored first. The planner then knows their size, and adaptive
+    execution can split the links of a parent that holds much of the graph.
+    """
+    links = _distinct_links(edges, F.col("a"), F.col("b"), F.lit(True))
+    while not links.where("moved").isEmpty():
+        smallest = staged(links.groupBy("node").agg(F.min("parent").alias("smallest")))
+        ends = links.join(smallest, "node").join(smallest.toDF("parent", "above"), "parent", "left")
+        leads_up = F.col("parent") == F.col("smallest")
+        links = _distinct_links(
+            ends,
+            F.when(leads_up, F.col("node")).otherwise(F.col("smallest")),
+            F.coalesce("above", "parent"),
+            ~leads_up | F.col("above").isNotNull(),
+        )
+    return links.select("node", "parent")
 
-def _roots(edges: list[Row]) -> dict[str, str]:
-    """Union-find: one representative for each node of the same component."""
-    parent: dict[str, str] = {}
-
-    def root(name: str) -> str:
-        while parent.setdefault(name, name) != name:
-            parent[name] = parent[parent[name]]
-            name = parent[name]
-        return name
 
-    for a, b in edges:
-        parent[root(a)] = root(b)
-    return {name: root(name) for name in parent}
+def _distinct_links(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
+    ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")
+    return staged(rows.where(a != b).groupBy(*ends).agg(F.bool_or(moved).alias("moved")))

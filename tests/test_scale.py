@@ -96,13 +96,12 @@ def test_ranks_are_exact_over_signs_and_magnitudes(spark, many_small_tasks):
     ]
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 20, 1000])
-def test_components_follow_long_chains(spark, max_local_edges):
+def test_components_follow_long_chains(spark):
     chains = [[f"{letter}{step:02}" for step in range(40)] for letter in "ab"] + [["alone"]]
     nodes = frame(spark, {"node": "string"}, [(node,) for chain in chains for node in chain])
     links = [link for chain in chains for link in zip(chain, chain[1:])]
     edges = frame(spark, {"a": "string", "b": "string"}, links)
-    groups = with_component(nodes, "node", edges, max_local_edges).toPandas().groupby("component")
+    groups = with_component(nodes, "node", edges).toPandas().groupby("component")
     assert sorted(sorted(group.node) for _, group in groups) == sorted(chains)
 
 
