@@ -1,7 +1,7 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
-One dictionary is built from good text and one from bad. A text's margin is the difference of its
-two compressed sizes over their sum, and a logistic curve turns the margin into a probability.
+One dictionary is built from good text and one from bad. The difference of a text's two compressed
+sizes is normalised by its length, and a logistic curve turns it into a probability.
 """
 
 from dataclasses import dataclass, replace
@@ -14,37 +14,48 @@ from pyspark.sql import functions as F
 
 from membermix.llm.arrays import sigmoid, utf8_texts
 from membermix.llm.corpus import hash_sample, sampled_texts, stored
+from membermix.llm.expressions import text_or_empty
+
+# Texts are compressed in independent segments of this size. Otherwise a long or repetitive text
+# would soon be its own dictionary, and come out alike under both.
+SEGMENT_BYTES = 256
+
+# A text of this length is scored half by its own evidence and half by the share of good texts.
+PRIOR_BYTES = 512
 
-SEGMENT_BYTES = 2048
 _LEVEL = 3
+_SMALLEST_TRAINED_DICTIONARY = 1024
+
+# Gaussian priors that keep the curve finite when the classes are separable.
+_CURVE_PRECISION = np.array([1e-5, 1e-2, 1e-1])
 
 
 @dataclass(frozen=True)
 class CompressionModel:
     good_dictionary: bytes
     bad_dictionary: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: tuple[float, ...] = (0.0, 0.0, 0.0)
 
-    def margin(self, text: Column) -> Column:
-        """From -1 to 1; positive where the good dictionary compresses the whole text better."""
+    def evidence(self, text: Column) -> list[Column]:
+        """The curve's terms: the normalised size difference, the text's weight, and a constant."""
 
         @F.arrow_udf("double")
-        def size_margin(texts: pa.Array) -> pa.Array:
+        def saved_by_good(texts: pa.Array) -> pa.Array:
             encoded = utf8_texts(texts)
-            good = _compressed_sizes(encoded, self.good_dictionary)
             bad = _compressed_sizes(encoded, self.bad_dictionary)
-            return pa.array((bad - good) / (bad + good))
+            return pa.array(bad - _compressed_sizes(encoded, self.good_dictionary))
 
-        return size_margin(text)
+        size = F.octet_length(text).cast("double")
+        return [saved_by_good(text) / (size + PRIOR_BYTES), size / (size + PRIOR_BYTES), F.lit(1.0)]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Every row of `docs` with `score`, the probability that its `text` is good.
+        """Every row of `docs` with `score`, the probability that its whole `text` is good.
 
-        A null text is empty, and has a margin of zero. Equal texts score alike, whatever their id.
-        Other columns pass through; one named `score` is replaced.
+        A null text is empty, and scores by the curve's constant alone. Equal texts score alike,
+        whatever their id. Other columns pass through; one named `score` is replaced.
         """
-        log_odds = self.slope * self.margin(F.col("text")) + self.intercept
+        terms = zip(self.curve, self.evidence(text_or_empty()))
+        log_odds = sum(weight * term for weight, term in terms)
         return docs.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
@@ -52,14 +63,14 @@ def fit_compression_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_segments: int = 3_000,
-    dictionary_bytes: int = 65_536,
+    max_segments: int = 16_000,
+    dictionary_bytes: int = 16_384,
 ) -> CompressionModel:
     """Learn from `labels` (`doc_id`, and `label` 1 for good or 0 for bad) of texts in `docs`.
 
     At most `max_documents` labelled documents are used. Half of their distinct texts are cut into
-    segments of `SEGMENT_BYTES`, of which at most `max_segments` a class build its dictionary. The
-    other half, which the dictionaries have not seen, calibrates the score.
+    segments, of which at most `max_segments` a class build its dictionary. The other half, which
+    the dictionaries have not seen, calibrates the score.
 
     Null labels, null ids and labels without a document are ignored, and of an id's labels the
     lowest holds. Without any label, every score is a half.
@@ -67,53 +78,56 @@ def fit_compression_model(
     known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     sample = stored(sampled_texts(docs, known, max_documents).select("label", "text").distinct())
     calibrates = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    segments = _segments(sample.where(~calibrates))
-
-    def dictionary(label: int) -> bytes:
-        chosen = hash_sample(segments.where(F.col("label") == label), max_segments, "segment")
-        return _dictionary([bytes(row.segment) for row in chosen.collect()], dictionary_bytes)
-
-    model = CompressionModel(dictionary(1), dictionary(0))
-    margins = sample.where(calibrates).select(model.margin(F.col("text")), "label").collect()
-    slope, intercept = _logistic_curve(*np.array(sorted(margins), float).reshape(-1, 2).T)
-    return replace(model, slope=slope, intercept=intercept)
-
-
-def _segments(sample: DataFrame) -> DataFrame:
-    encoded = sample.where("text <> ''").select("label", F.col("text").cast("binary"))
+    good, bad = (
+        _segments(sample.where(~calibrates & (F.col("label") == label)), max_segments)
+        for label in (1, 0)
+    )
+    size = min(dictionary_bytes, *(sum(map(len, segments)) // 4 for segments in (good, bad)))
+    model = CompressionModel(_dictionary(good, size), _dictionary(bad, size))
+    measured = sample.where(calibrates).select("label", *model.evidence(F.col("text"))).collect()
+    table = np.array(sorted(measured), float).reshape(-1, 1 + len(model.curve))
+    return replace(model, curve=tuple(_logistic_curve(table[:, 1:], table[:, 0]).tolist()))
+
+
+def _segments(sample: DataFrame, limit: int) -> list[bytes]:
+    encoded = sample.where("text <> ''").select(F.col("text").cast("binary"))
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(SEGMENT_BYTES))
     cut = F.transform(starts, lambda start: F.substring("text", start, SEGMENT_BYTES))
-    return encoded.select("label", F.explode(cut).alias("segment"))
+    chosen = hash_sample(encoded.select(F.explode(cut).alias("segment")), limit, "segment")
+    return [bytes(row.segment) for row in chosen.collect()]
 
 
 def _dictionary(segments: list[bytes], size: int) -> bytes:
-    """Segments that fit into a dictionary are one as they stand; more are distilled into one."""
-    if sum(map(len, segments)) <= size:
-        return b"".join(segments)
+    """Too little text to distil a dictionary from serves as one as it stands."""
+    if size < _SMALLEST_TRAINED_DICTIONARY:
+        return b"".join(segments)[: 4 * _SMALLEST_TRAINED_DICTIONARY]
     return zstandard.train_dictionary(size, segments, k=200, d=6, level=_LEVEL).as_bytes()
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
     known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=known, write_dict_id=False)
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+    compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=known, write_dict_id=False).compress
+
+    def size(text: bytes) -> int:
+        starts = range(0, len(text), SEGMENT_BYTES)
+        return sum(len(compress(text[start : start + SEGMENT_BYTES])) for start in starts)
+
+    return np.array([size(text) for text in texts], float)
 
 
-def _logistic_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: targets just short of 0 and 1 keep the slope finite on separable classes."""
-    n_good, n_bad = labels.sum(), (1 - labels).sum()
-    targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    design = np.column_stack([margins, np.ones_like(margins)])
+def _logistic_curve(terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton steps, halved where they overshoot."""
 
     def loss(curve: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, design @ curve) - targets * (design @ curve))
+        odds = terms @ curve
+        return np.sum(np.logaddexp(0, odds) - labels * odds) + _CURVE_PRECISION @ curve**2 / 2
 
-    curve, gain = np.zeros(2), np.inf
+    curve, gain = np.zeros(terms.shape[1]), np.inf
     while gain > 1e-9:
-        fitted = sigmoid(design @ curve)
-        curvature = design.T * (fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - fitted))
+        fitted = sigmoid(terms @ curve)
+        curvature = terms.T * (fitted * (1 - fitted)) @ terms + np.diag(_CURVE_PRECISION)
+        step = np.linalg.solve(curvature, terms.T @ (labels - fitted) - _CURVE_PRECISION * curve)
         while (gain := loss(curve) - loss(curve + step)) < 0:
             step /= 2
         curve += step
-    return float(curve[0]), float(curve[1])
+    return curve

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from membermix.llm.compression_quality import fit_compression_model
 from membermix.llm.corpus import read_table, tokenizer_file
+from membermix.llm.embedding_dedup import embedding_classes
 from membermix.llm.expressions import text_or_empty
+from membermix.llm.jaccard_join import jaccard_classes
 from membermix.llm.line_dedup import drop_repeated_lines
 from membermix.llm.packing import pack_documents
 from membermix.llm.quality_rules import BASE_RULES, judge_quality
+from membermix.llm.sentence_pieces import decode_pieces, encode_pieces
+from membermix.llm.substring_dedup import drop_repeated_passages
 from membermix.llm.toxicity import ToxicityModel, fit_toxicity_model
 from membermix.llm.url_filter import UrlRule, filter_urls, url_path
 from membermix.runtime import spread
@@ -28,10 +32,35 @@ URL_RULES = (
 # A classifier predicts its label from this score on.
 SCORE_THRESHOLD = 0.3
 
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the long passages that earlier ones hold, and what it lost."""
+    spans = F.col("removed_spans")
+    n_words = F.aggregate(spans["n_words"], F.lit(0).cast("long"), lambda total, n: total + n)
+    return drop_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.size(spans) > 0).alias("has_repeats"),
+        F.size(spans).cast("long").alias("n_removed_spans"),
+        n_words.alias("n_removed_words"),
+        "text",
+    )
+
+
+def sentence_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to exactly its text."""
+    path, digest = tokenizer_file(PIECE_MODEL, tokenizer_dir), F.sha2(text_or_empty(), 256)
+    encoded = encode_pieces(_texts(spark, data_dir).withColumn("original", digest), path)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    same = (digest == F.col("original")).alias("round_trip")
+    return decode_pieces(encoded, path).select("doc_id", n_tokens, "ids", same)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses to earlier ones, and a digest of what stays."""
     cleaned = drop_repeated_lines(_texts(spark, data_dir))
@@ -67,6 +96,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a similarity of 0.85 or more, on four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_classes(docs, shingle_words=4, threshold=0.85)
+
+
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learned without a held-out fifth of them."""
     docs, held_out = _texts(spark, data_dir), _in_fold(0, of=5)

@@ -21,14 +21,14 @@ from membermix.llm.arrays import flattened, sigmoid
 from membermix.llm.corpus import sampled_texts, stored
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
-_WIDE_PUNCTUATION = " ¡«»¿–—‘’“”„…"
+_WIDE_PUNCTUATION = "\N{NO-BREAK SPACE}¡«»¿–—‘’“”„…"
 
 # A word is a feature if toxic texts hold it this many standard deviations more often than others.
 _MIN_EVIDENCE = 3.0
 
-_STEPS = 600
+_STEPS = 500
 _LEARNING_RATE = 0.1
-_PENALTY = 0.1
+_WEIGHT_DECAY = 0.003
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,8 @@ def fit_toxicity_model(
         return sampled_texts(docs, ids, size).select("toxic", "text")
 
     texts = drawn(confirmed, max_confirmed, True).union(drawn(docs, max_unlabelled, False))
-    columns = ["toxic", F.xxhash64("text").alias("text_hash"), distinct_words("text").alias("words")]
-    sample = stored(texts.distinct().select(columns))
+    derived = {"text_hash": F.xxhash64("text"), "words": distinct_words("text")}
+    sample = stored(texts.distinct().withColumns(derived).drop("text"))
     sizes = dict(sample.groupBy("toxic").count().collect())
     if not prior or True not in sizes:
         return ToxicityModel({}, -np.inf)
@@ -95,24 +95,25 @@ def fit_toxicity_model(
 def minimise_risk(
     toxic: np.ndarray, rows: np.ndarray, features: np.ndarray, n_features: int, prior: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative positive-unlabelled logistic risk, by Adam.
+    """Weights and bias that minimise the non-negative positive-unlabelled risk, by Adam.
 
-    Text `rows[i]` holds feature `features[i]`, and `toxic` marks the confirmed texts. Whenever the
-    estimated risk on clean text is negative, the step raises it instead. Weights are sparse and
+    Text `rows[i]` holds feature `features[i]`, and `toxic` marks the confirmed texts. A missed
+    toxic text has the logistic loss. A false alarm has the bounded sigmoid loss, since that risk is
+    a difference of two estimates; whenever it is negative, the step raises it instead. Weights are
     not negative, so that padding a text with harmless words cannot lower its score.
     """
     as_toxic = prior * toxic / toxic.sum()
     as_clean = ~toxic / (~toxic).sum() - as_toxic
-    holders = np.bincount(features, as_clean[rows] ** 2, n_features)
-    penalty = np.append(_PENALTY * np.sqrt(holders), 0)
+    noise = np.sqrt(np.bincount(features, as_clean[rows] ** 2, n_features))
+    decay = np.append(_WEIGHT_DECAY * noise, 0)
     model = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     momentum, scale = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, _STEPS + 1):
-        odds = np.bincount(rows, model[features], len(toxic)) + model[-1]
-        clean_slope = as_clean * sigmoid(odds)
-        overfitted = as_clean @ np.logaddexp(0, odds) < 0
-        slope = -clean_slope if overfitted else clean_slope - as_toxic * sigmoid(-odds)
-        gradient = np.append(np.bincount(features, slope[rows], n_features), slope.sum()) + penalty
+        score = sigmoid(np.bincount(rows, model[features], len(toxic)) + model[-1])
+        clean_slope = as_clean * score * (1 - score)
+        slope = -clean_slope if as_clean @ score < 0 else clean_slope - as_toxic * (1 - score)
+        gradient = np.append(np.bincount(features, slope[rows], n_features), slope.sum())
+        gradient += decay * model
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.999 * scale + 0.001 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.999**step)) + 1e-8)
