@@ -1,47 +1,36 @@
-"""Peer groups of stores that trade at the same times of day: k-means weighted by orders."""
+"""Peer groups of stores that trade at the same times of day: k-means weighted by orders.
 
-from collections.abc import Callable
+Several attempts run side by side in the same Spark jobs. Their centres, an array of attempts by
+clusters by hours, are all that leaves the cluster.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from membermix.models.fixed_point import ConvergenceError
 from membermix.runtime import pinned
 
 HOURS = range(24)
 
-# Starting centres are sought among this many of the busiest profiles, in this many attempts.
-SEED_PROFILES = 5_000
+# This many k-means++ starts take a few steps each, and the best of them goes on until it settles.
 _ATTEMPTS = 12
+_TRIAL_STEPS = 3
 
-_MAX_STEPS = 300
 
-# One k-means step. From centres, it gives each cluster's orders per hour and the profile that lies
-# farthest from its centre.
-Step = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
-
-def daypart_clusters(
-    sales: DataFrame, clusters: int = 4, seed_profiles: int = SEED_PROFILES
-) -> DataFrame:
+def daypart_clusters(sales: DataFrame, clusters: int = 4, max_steps: int = 300) -> DataFrame:
     """Each store's `cluster_id` and the `distance` of its hourly profile from that cluster's.
 
-    A profile is the fractions of orders in each local hour. Good starting centres are found in
-    memory; Spark then refines them over all stores until none changes its cluster. Clusters are
-    numbered from 0 by their least store code.
+    A profile is the fractions of orders in each local hour. Clusters are numbered from 0 by their
+    least store code. Raises ConvergenceError if stores still change cluster after `max_steps`.
     """
     profiles = pinned(_hourly_profiles(sales))
-    busiest = (
-        profiles.groupBy("profile")
-        .agg(F.sum("order_count").alias("orders"))
-        .orderBy(F.desc("orders"), "profile")
-        .take(max(seed_profiles, clusters))
-    )
-    if not busiest:
+    if profiles.isEmpty():
         return profiles.selectExpr("shop_code", "order_count", "0 AS cluster_id", "0D AS distance")
-    points, weights = map(np.array, zip(*busiest))
-    seeds = _best_start(points, weights, min(clusters, len(points)))
-    assigned = _assigned(profiles, _converge(lambda centres: _spark_step(profiles, centres), seeds))
+    centres = _seeds(profiles, clusters)
+    for _ in range(_TRIAL_STEPS):
+        centres, costs = _step(profiles, centres)
+    assigned = _assigned(profiles, _settled(profiles, centres[[costs.argmin()]], max_steps))
     by_least_code = (
         assigned.groupBy("cluster")
         .agg(F.min("shop_code").alias("least"))
@@ -70,60 +59,61 @@ def _hourly_profiles(sales: DataFrame) -> DataFrame:
 
 
 def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in row)})" for row in centres.tolist())
+    """Each profile once per `attempt`, with its nearest `cluster`; null while there is none."""
+    listed = F.from_json(F.lit(str(centres.tolist())), "array<array<array<double>>>")
     squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
-    gaps = f"transform(array({listed}), centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
-    return profiles.selectExpr("*", f"{gaps} AS gaps").selectExpr(
-        "*",
-        "array_position(gaps, array_min(gaps)) - 1 AS cluster",
-        "sqrt(array_min(gaps)) AS distance",
+    gaps = f"transform(centres, centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
+    return (
+        profiles.select("*", F.posexplode(listed).alias("attempt", "centres"))
+        .selectExpr("*", f"{gaps} AS gaps")
+        .selectExpr(
+            "*",
+            "array_position(gaps, array_min(gaps)) - 1 AS cluster",
+            "sqrt(array_min(gaps)) AS distance",
+        )
     )
 
 
-def _spark_step(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(profiles: DataFrame, clusters: int) -> np.ndarray:
+    """Draw each next centre with odds of orders times squared distance, while any profile is left.
+
+    The profile whose exponential clock rings first, at a rate of its odds, is such a draw.
+    """
+    centres = np.empty((_ATTEMPTS, 0, len(HOURS)))
+    for number in range(clusters):
+        uniform = f"(pmod(xxhash64(shop_code, attempt, {number}), {2**52}) + 1) / {2**52}"
+        clock = f"-ln({uniform}) / order_count / coalesce(distance * distance, 1)"
+        remaining = _assigned(profiles, centres).where("distance IS DISTINCT FROM 0")
+        drawn = remaining.groupBy("attempt").agg(F.expr(f"min_by(profile, {clock})")).collect()
+        if not drawn:
+            break
+        centres = np.append(centres, [[profile] for _, profile in sorted(drawn)], axis=1)
+    return centres
+
+
+def _step(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each attempt's next centres and present cost. An empty cluster restarts at the worst fit."""
     found = (
         _assigned(profiles, centres)
-        .groupBy("cluster")
+        .groupBy("attempt", "cluster")
         .agg(
             F.expr(f"array({', '.join(f'sum(orders[{hour}])' for hour in HOURS)}) AS orders"),
+            F.expr("sum(order_count * distance * distance) AS cost"),
             F.expr("max(struct(distance, profile)) AS farthest"),
         )
         .collect()
     )
-    orders = np.zeros_like(centres)
-    orders[[row.cluster for row in found]] = [row.orders for row in found]
-    return orders, np.array(max(row.farthest for row in found).profile)
+    orders, costs = np.zeros_like(centres), np.zeros(centres.shape[:2])
+    for row in sorted(found, key=lambda row: row.farthest):
+        orders[row.attempt] = row.farthest.profile
+    for row in found:
+        orders[row.attempt, row.cluster], costs[row.attempt, row.cluster] = row.orders, row.cost
+    return orders / orders.sum(axis=2, keepdims=True), costs.sum(axis=1)
 
 
-def _converge(step: Step, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration. A cluster that runs empty starts again at the worst-fitting profile."""
-    for _ in range(_MAX_STEPS):
-        orders, farthest = step(centres)
-        orders[orders.sum(axis=1) == 0] = farthest
-        centres, previous = orders / orders.sum(axis=1, keepdims=True), centres
+def _settled(profiles: DataFrame, centres: np.ndarray, max_steps: int) -> np.ndarray:
+    for _ in range(max_steps):
+        previous, (centres, _) = centres, _step(profiles, centres)
         if np.allclose(centres, previous, rtol=0, atol=1e-12):
-            break
-    return centres
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs over distinct, weighted profiles."""
-    chance = np.random.default_rng(0)
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def step(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        squares = gaps(centres)
-        membership = np.eye(clusters)[squares.argmin(axis=1)] * weights[:, None]
-        return membership.T @ points, points[squares.min(axis=1).argmax()]
-
-    def attempt() -> np.ndarray:
-        chosen: list[int] = []
-        while len(chosen) < clusters:
-            odds = weights * gaps(points[chosen]).min(axis=1) if chosen else weights
-            chosen.append(chance.choice(len(points), p=odds / odds.sum()))
-        return _converge(step, points[chosen])
-
-    attempts = [attempt() for _ in range(_ATTEMPTS)]
-    return min(attempts, key=lambda centres: weights @ gaps(centres).min(axis=1))
+            return centres
+    raise ConvergenceError(f"the clusters have not settled after {max_steps} steps")

@@ -1,12 +1,12 @@
-"""Why the chain's mix fell: a search over segments of the orders."""
+"""Why the chain's mix fell: a greedy search over segments of the orders."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from membermix.functions.calendar import week_start
-from membermix.operators.mix import roll_up, sales_mix, totals_by
+from membermix.operators.mix import daily_totals, sales_mix, summed_totals
 from membermix.operators.stores import with_area, with_store_type
-from membermix.runtime import pinned, staged
+from membermix.runtime import staged
 
 # The ways to cut the orders, besides by card, and the columns that name a segment of each.
 DIMENSIONS = {
@@ -20,108 +20,157 @@ DIMENSIONS = {
     "store/hour": ["shop_code", "local_hour"],
 }
 
-# A week with less than this part of the usual orders holds only stray clocks, and is left out.
-MIN_WEEK_SIZE = 0.1
+_PLACE = ("shop_code", "area", "store_type", "local_hour")
+_AMOUNTS = ("before_cents", "before_member_cents", "after_cents", "after_member_cents")
 
-_AMOUNTS = ("cents", "member_cents")
+# A change of fewer points than this is rounding noise.
+_NO_CHANGE = 1e-9
 
 
 def explain_mix_drops(
     sales: DataFrame, shop_config: DataFrame, shops_area: DataFrame, places: int = 5
 ) -> DataFrame:
-    """For each week whose chain mix is below the week before's, the segments most to blame.
+    """For each week whose chain mix is below the week before's, up to `places` separate causes.
 
-    A segment's `contribution`, in points, covers both its own mix and its weight changing; those of
-    one dimension add up to `chain_change`. Segments are ranked by `excess`: what they contributed
-    beyond their share of sales, so that a segment does not lead merely for being large. Segments
-    of different dimensions overlap; they are alternative readings of one fall.
+    A segment's `contribution`, in points, covers both its own mix and its weight changing. The
+    first `place` goes to the one with the worst `excess`: what it contributed beyond its share of
+    sales, so that a segment does not lead merely for being large. Its sales are then set aside (a
+    card's count as a guest's), and the next place explains the fall that remains, if any does. So
+    no place restates an earlier one.
+
+    `share_before` and `share_after` are percentages of the chain's sales; a card has no mix. Every
+    week with positive sales takes part. `partial_week` warns that it or the week before has a day
+    without orders, and both weeks' order counts are given.
     """
-    cells = pinned(totals_by(sales, week_start(), "shop_code", "local_hour"))
     # Staged, so that the planner knows how few the weeks are and does not shuffle orders by week.
-    falls = staged(_falling_weeks(cells))
-    placed = with_store_type(with_area(cells, shops_area), shop_config)
-    segments = _before_and_after(_by_segment(placed, sales), falls)
-    # Cards share out only the members' sales: what a card stops buying may go on as a guest's.
-    par = "IF(dimension = 'card', 0, old_rate)"
-    contribution = f"""
-        100 * ((after_member_cents - {par} * after_cents) / new_cents
-               - (before_member_cents - {par} * before_cents) / old_cents)
-    """
-    weight = """
-        try_divide(before_cents / old_cents + after_cents / new_cents,
-                   IF(dimension = 'card', old_rate + new_rate, 2))
-    """
-    # Of segments that explain equally much, the one that is simpler to state comes first.
-    worst_first = Window.partitionBy("week_start").orderBy(
-        "excess", F.col("dimension").contains("/"), "dimension", "segment"
+    falls = staged(_falling_weeks(sales))
+    cells = staged(with_store_type(with_area(_cells(sales, falls), shops_area), shop_config))
+    found = staged(_worst_segments(cells, falls, 1))
+    for place in range(2, places + 1):
+        rest = _unexplained(cells, found, place)
+        found = found.union(staged(_worst_segments(rest, falls, place)))
+
+    def mix(side: str) -> Column:
+        return F.when(F.col("dimension") != "card", sales_mix(f"{side}_")).alias(f"mix_{side}")
+
+    return found.join(falls, "week_start").select(
+        "week_start",
+        "chain_change",
+        "order_count",
+        "previous_order_count",
+        "partial_week",
+        "place",
+        "dimension",
+        "segment",
+        mix("before"),
+        mix("after"),
+        F.expr("100 * (before_cents / old_cents) AS share_before"),
+        F.expr("100 * (after_cents / new_cents) AS share_after"),
+        "contribution",
+        "excess",
     )
+
+
+def _falling_weeks(sales: DataFrame) -> DataFrame:
+    weeks = daily_totals(sales).groupBy(week_start()).agg(*summed_totals(), F.expr("count(*) days"))
+    weeks = staged(weeks.where("cents > 0")).selectExpr("week_start", "struct(*) AS week")
+    earlier = weeks.selectExpr("date_add(week_start, 7) AS week_start", "week AS old")
     return (
-        segments.join(falls, "week_start")
-        .selectExpr("*", f"{contribution} AS contribution")
-        .selectExpr("*", f"contribution - chain_change * {weight} AS excess")
-        .where("contribution < 0 AND excess < 0")
-        .withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") <= places)
-        .select(
+        weeks.join(earlier, "week_start")
+        .selectExpr(
             "week_start",
-            "chain_change",
-            "place",
-            "dimension",
-            "segment",
-            sales_mix("before_").alias("mix_before"),
-            sales_mix("after_").alias("mix_after"),
-            "contribution",
-            "excess",
+            "100 * (week.member_cents / week.cents - old.member_cents / old.cents) AS chain_change",
+            "week.order_count",
+            "old.order_count AS previous_order_count",
+            "least(week.days, old.days) < 7 AS partial_week",
+            "week.cents AS new_cents",
+            "old.cents AS old_cents",
         )
+        .where("chain_change < 0")
     )
 
 
-def _by_segment(cells: DataFrame, sales: DataFrame) -> DataFrame:
-    """Weekly amounts, once for each `dimension`, with the `segment` that they belong to in it."""
-    cuts = ", ".join(
-        f"'{name}', concat_ws('/', {', '.join(columns)})" for name, columns in DIMENSIONS.items()
-    )
-    by_place = cells.selectExpr(
-        "week_start", *_AMOUNTS, f"stack({len(DIMENSIONS)}, {cuts}) AS (dimension, segment)"
-    )
-    by_card = sales.where("is_member").select(
-        week_start(), *_AMOUNTS, F.lit("card").alias("dimension"), F.col("card").alias("segment")
-    )
-    return by_place.unionByName(by_card)
-
-
-def _before_and_after(amounts: DataFrame, falls: DataFrame) -> DataFrame:
-    """Each segment's amounts in the week of a fall and in the week before it."""
+def _cells(sales: DataFrame, falls: DataFrame) -> DataFrame:
+    """The amounts per store, hour and card in the week of each fall and in the week before it."""
     roles = falls.selectExpr(
         "week_start AS fall_week",
         "stack(2, week_start, 'after', date_sub(week_start, 7), 'before') AS (week_start, side)",
     )
     sums = [
         F.expr(f"coalesce(sum({name}) FILTER (WHERE side = '{side}'), 0) AS {side}_{name}")
-        for side in ("before", "after")
-        for name in _AMOUNTS
+        for side, name in (amount.split("_", 1) for amount in _AMOUNTS)
     ]
     return (
-        amounts.join(roles, "week_start")
-        .groupBy(F.col("fall_week").alias("week_start"), "dimension", "segment")
+        sales.select("*", week_start())
+        .join(roles, "week_start")
+        .groupBy(F.col("fall_week").alias("week_start"), "shop_code", "local_hour", "card")
         .agg(*sums)
     )
 
 
-def _falling_weeks(cells: DataFrame) -> DataFrame:
-    usual_orders = F.median("order_count").over(Window.partitionBy())
-    weeks = (
-        roll_up(cells, "week_start")
-        .withColumn("traded", F.col("order_count") >= MIN_WEEK_SIZE * usual_orders)
-        .where("traded AND cents > 0")
+def _segment(dimension: str, *columns: str) -> str:
+    return f"struct('{dimension}' AS dimension, concat_ws('/', {', '.join(columns)}) AS segment)"
+
+
+def _segments_of_place() -> str:
+    return f"array({', '.join(_segment(name, *columns) for name, columns in DIMENSIONS.items())})"
+
+
+def _unexplained(cells: DataFrame, found: DataFrame, place: int) -> DataFrame:
+    """The cells of the weeks that have filled all earlier places, without those causes."""
+    seen = F.expr("collect_list(struct(dimension, segment)) AS seen")
+    causes = found.groupBy("week_start").agg(seen)
+    is_card = F.expr(f"array_contains(seen, {_segment('card', 'card')})")
+    as_guest = {name: F.when(is_card, 0).otherwise(F.col(name)) for name in _AMOUNTS[1::2]}
+    return (
+        cells.join(causes.where(F.size("seen") == place - 1), "week_start")
+        .where(f"NOT arrays_overlap(seen, {_segments_of_place()})")
+        .withColumns(as_guest)
     )
-    rate = "member_cents / cents"
-    new = weeks.selectExpr("week_start", "cents AS new_cents", f"{rate} AS new_rate")
-    old = weeks.selectExpr(
-        "date_add(week_start, 7) AS week_start", "cents AS old_cents", f"{rate} AS old_rate"
+
+
+def _worst_segments(cells: DataFrame, falls: DataFrame, place: int) -> DataFrame:
+    """Each week's segment with the worst excess, if the mix of its `cells` fell."""
+    sums = [F.sum(name).alias(name) for name in _AMOUNTS]
+    by_place = staged(cells.groupBy("week_start", *_PLACE).agg(*sums))
+    by_card = cells.where("card IS NOT NULL").selectExpr("week_start", *_AMOUNTS, "'card'", "card")
+    segments = (
+        by_place.selectExpr("week_start", *_AMOUNTS, f"inline({_segments_of_place()})")
+        .union(by_card)
+        .groupBy("week_start", "dimension", "segment")
+        .agg(*sums)
     )
+    weeks = (
+        by_place.groupBy("week_start")
+        .agg(*sums)
+        .join(falls, "week_start")
+        .selectExpr(
+            "week_start",
+            "new_cents",
+            "struct(*) AS rest",
+            "try_divide(before_member_cents, before_cents) AS old_rate",
+            "try_divide(after_cents, before_cents) AS growth",
+            "100 * (after_member_cents - old_rate * after_cents) / new_cents AS change",
+        )
+        .where(f"change < -{_NO_CHANGE}")
+    )
+    # Cards share out only the members' sales: what a card stops buying may go on as a guest's.
+    par = "IF(dimension = 'card', 0, old_rate)"
+    contribution = f"""
+        100 * (after_member_cents - {par} * after_cents
+               - (before_member_cents - {par} * before_cents) * growth) / new_cents
+    """
+    shares = [f"coalesce(try_divide({name}, rest.{name}), 0)" for name in _AMOUNTS]
+    weight = f"IF(dimension = 'card', {' + '.join(shares[1::2])}, {' + '.join(shares[::2])}) / 2"
+    # Of segments that explain equally much, the one that is simpler to state comes first.
+    worst_first = "struct(round(excess, 9), contains(dimension, '/'), dimension, segment)"
+    described = f"struct(dimension, segment, {', '.join(_AMOUNTS)}, contribution, excess)"
     return (
-        new.join(old, "week_start")
-        .selectExpr("*", "100 * (new_rate - old_rate) AS chain_change")
-        .where("chain_change < 0")
+        segments.join(weeks, "week_start")
+        .selectExpr("*", f"{contribution} AS contribution")
+        .selectExpr("*", f"contribution - change * {weight} AS excess")
+        .where(f"contribution < -{_NO_CHANGE}")
+        .groupBy("week_start")
+        .agg(F.expr(f"min_by({described}, {worst_first}) AS worst"))
+        .select("week_start", F.lit(place).alias("place"), "worst.*")
     )

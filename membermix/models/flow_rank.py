@@ -1,47 +1,38 @@
 """Which stores draw members from others: weighted PageRank over members' moves."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from membermix.models.matrix import MAX_LOCAL_CELLS, SparseMatrix
+from membermix.models.fixed_point import solve
 from membermix.operators.network import store_steps
-from membermix.runtime import pinned
+from membermix.runtime import staged
 
-_TOLERANCE = 1e-13
+_TOLERANCE = 2e-11
 
 
-def flow_rank(
-    sales: DataFrame, damping: float = 0.85, max_local_cells: int = MAX_LOCAL_CELLS
-) -> DataFrame:
+def flow_rank(sales: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each store that members use, with its moves in and out and its `score`; scores add up to 1.
 
     A move is two successive orders of one member at different stores. The score is the share of
     time spent at the store by a walker who follows a random move with probability `damping`, and
     otherwise, or where no move leads out, jumps to any store.
     """
-    steps = pinned(store_steps(sales))
+    steps = staged(store_steps(sales))
     moves = "IF(origin <> target, orders, 0)"
-    stores = (
+    stores = staged(
         steps.selectExpr(f"stack(2, target, {moves}, 0L, origin, 0L, {moves}) AS (shop_code, i, o)")
         .where("shop_code IS NOT NULL")
         .groupBy("shop_code")
         .agg(F.sum("i").alias("moves_in"), F.sum("o").alias("moves_out"))
     )
-    nodes = stores.toArrow()
-    codes = nodes["shop_code"]
-    links = SparseMatrix(steps.where("origin <> target"), codes, codes, max_local_cells)
-    score = _stationary_shares(links, nodes["moves_out"].to_numpy(), damping)
-    return sales.sparkSession.createDataFrame(nodes.append_column("score", [score]))
-
-
-def _stationary_shares(links: SparseMatrix, moves_out: np.ndarray, damping: float) -> np.ndarray:
-    anywhere = np.ones(len(moves_out)) / max(len(moves_out), 1)
-    score = anywhere
-    # Every step shrinks the error by at least the damping factor, which bounds their number.
-    for _ in range(int(np.log(_TOLERANCE) / np.log(damping)) + 1):
-        followed = damping * links.transposed_times(score / np.maximum(moves_out, 1))
-        score, previous = followed + (1 - followed.sum()) * anywhere, score
-        if np.abs(score - previous).sum() < _TOLERANCE:
-            break
-    return score
+    chances = (
+        steps.where("origin <> target")
+        .join(stores, F.expr("origin = shop_code"))
+        .selectExpr("origin AS source", "target AS node", "orders / moves_out AS share")
+        .withColumn("weight", damping * F.col("share"))
+    )
+    # Jumps land on all stores alike, so scores are in proportion to the visits between two jumps.
+    starts = stores.selectExpr("shop_code AS node", "1 AS constant", "1 AS value")
+    visits = solve(starts, chances, _TOLERANCE).toDF("shop_code", "visits")
+    score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
+    return stores.join(visits, "shop_code").select(*stores.columns, score.alias("score"))

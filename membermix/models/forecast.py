@@ -1,6 +1,6 @@
 """Short-term forecasts of each store's daily sales and mix."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from membermix.functions.calendar import day_literal, is_weekend
 from membermix.operators.ranges import on_days
 from membermix.runtime import pinned
 
-# Days of history that a forecast learns from; a day's weight halves with every half-life of age.
-HISTORY_DAYS = 112
+# A forecast learns from all earlier days; a day's weight halves with every half-life of age.
 HALF_LIFE_DAYS = 14
 
 # A store is forecast if it had orders within this many days.
@@ -27,11 +26,6 @@ PRIOR_DAYS = 2
 PRIOR_ORDERS = 5
 
 
-def training_days(start: date) -> DayRange:
-    """The days on which a forecast from `start` is based."""
-    return DayRange.until(start - timedelta(days=HISTORY_DAYS), start)
-
-
 def forecast_stores(store_days: DataFrame, start: date, days: int = 14) -> DataFrame:
     """`sales_forecast` and `mix_forecast` of every active store for `days` days from `start`.
 
@@ -41,7 +35,7 @@ def forecast_stores(store_days: DataFrame, start: date, days: int = 14) -> DataF
     sales = F.expr("greatest(cents, 0) / 100")
     usual = F.median(F.when(sales > 0, sales)).over(Window.partitionBy("shop_code"))
     history = pinned(
-        on_days(store_days, training_days(start)).select(
+        on_days(store_days, DayRange.before(start)).select(
             "shop_code",
             "order_count",
             F.datediff(day_literal(start), "biz_date").alias("age"),
@@ -57,7 +51,7 @@ def forecast_stores(store_days: DataFrame, start: date, days: int = 14) -> DataF
         history.groupBy("shop_code")
         .agg(
             F.expr("min(age) AS idle_days"),
-            F.expr("sequence(1, max(age)) AS ages"),
+            F.expr("max(age) AS known_days"),
             F.expr("sum(weight * order_count) AS orders"),
             F.expr("sum(weight * sales) AS sales"),
             F.expr("sum(IF(weekend, weight * sales, 0)) AS weekend_sales"),
@@ -67,9 +61,10 @@ def forecast_stores(store_days: DataFrame, start: date, days: int = 14) -> DataF
         .where(F.col("idle_days") <= ACTIVE_DAYS)
     )
     weekend = is_weekend("biz_date")
-    like_ages = F.filter("ages", lambda age: is_weekend(day_literal(start) - age) == weekend)
+    last_week = F.sequence(F.lit(1), F.lit(7))
+    like_ages = F.filter(last_week, lambda age: is_weekend(day_literal(start) - age) == weekend)
     like_sales = F.when(weekend, F.col("weekend_sales")).otherwise(F.col("weekday_sales"))
-    level = F.col("sales") / _total_weight(F.col("ages"))
+    level = F.col("sales") / _total_weight(last_week)
     trust = F.col("orders") / (F.col("orders") + PRIOR_ORDERS)
     share = chain_share + F.coalesce(trust * (F.col("share") - chain_share), F.lit(0))
     ahead = stores.selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
@@ -88,4 +83,10 @@ def _weight(age: Column) -> Column:
 
 
 def _total_weight(ages: Column) -> Column:
-    return F.aggregate(ages, F.lit(0.0), lambda total, age: total + _weight(age))
+    """The weight of some days of the last week, and of their weekdays as far as `known_days`."""
+
+    def with_earlier_weeks(age: Column) -> Column:
+        weeks = F.floor((F.col("known_days") - age) / 7) + 1
+        return _weight(age) * (1 - _weight(7 * weeks)) / (1 - _weight(F.lit(7)))
+
+    return F.aggregate(ages, F.lit(0.0), lambda total, age: total + with_earlier_weeks(age))

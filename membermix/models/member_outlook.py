@@ -1,7 +1,7 @@
 """What each member will do next: lapse, or keep spending and how much.
 
-Both models learn by stepping back one period: from what was known of members then, and what they
-did in the period since. They are then applied to what is known now.
+The models learn by stepping back a period or two: from what was known of members then, and what
+they have done since. They are then applied to what is known now.
 """
 
 from datetime import date, timedelta
@@ -32,6 +32,7 @@ _FEATURES = (
     # The orders that a member would have placed at their old pace during their silence.
     "log1p(idle_days * least(orders, 20) / (known_days - idle_days + 14))",
 )
+_SURVIVAL_FEATURES = ("1 / orders", "log(idle_days)")
 
 
 def lapse_risk(sales: DataFrame, as_of: date) -> DataFrame:
@@ -53,27 +54,24 @@ def lapse_risk(sales: DataFrame, as_of: date) -> DataFrame:
 def lifetime_value(sales: DataFrame, as_of: date, periods: int = 12) -> DataFrame:
     """Each member's expected orders and sales in the next period and `future_value` over `periods`.
 
-    Later periods shrink at the rate at which established members' orders last did. `signup_value`,
-    the same in every row, is the mean future value of those who joined in the last period: what
-    one more sign-up can be expected to spend as a member.
+    `survival` is the part of a member's custom that lasts from one period to the next, as it did
+    for members of like standing. `signup_value`, the same in every row, is the mean future value of
+    those who joined in the last period: what one more sign-up can be expected to spend as a member.
     """
     members = _member_histories(sales, as_of)
     # Fitting orders relative to past orders lets a house card weigh no more than any other member.
     growth = fit_poisson(_cases(members, "now.recent_orders / earlier.orders"), _FEATURES)
-    established = f"FILTER (WHERE earlier.known_days > {PERIOD_DAYS})"
-    usual_cents, retention = members.selectExpr(
-        "greatest(sum(cents) / sum(now.orders), 0)",
-        f"""least(try_divide(sum(now.recent_orders) {established},
-                             sum(earlier.recent_orders) {established}), 1)""",
-    ).first()
+    (usual_cents,) = members.selectExpr("greatest(sum(cents) / sum(now.orders), 0)").first()
     habitual = F.least(F.expr("greatest(cents, 0)"), F.col("orders") * TICKET_LIMIT * usual_cents)
     cents = habitual + PRIOR_ORDERS * usual_cents
     next_sales = F.expr("expected_orders * expected_ticket")
+    lasting_periods = sum(F.pow("survival", period) for period in range(periods))
     valued = (
         members.select("*", "now.*")
         .withColumn("expected_orders", F.col("orders") * growth)
         .withColumn("expected_ticket", cents / (F.col("orders") + PRIOR_ORDERS) / 100)
-        .withColumn("future_value", next_sales * sum(retention**i for i in range(periods)))
+        .withColumn("survival", _survival(members))
+        .withColumn("future_value", next_sales * lasting_periods)
     )
     newcomers = valued.where(F.col("known_days") <= PERIOD_DAYS)
     return valued.select(
@@ -84,13 +82,27 @@ def lifetime_value(sales: DataFrame, as_of: date, periods: int = 12) -> DataFram
         "expected_orders",
         "expected_ticket",
         next_sales.alias("expected_sales"),
+        "survival",
         "future_value",
         newcomers.agg(F.round(F.avg("future_value"), 2)).scalar().alias("signup_value"),
     )
 
 
+def _survival(members: DataFrame) -> Column:
+    """The odds that an order of the next two periods falls in the second, at most even."""
+    since = "(now.orders - earliest.orders)"
+    cases = (
+        members.where(f"earliest.orders > 0 AND {since} > 0")
+        .selectExpr("earliest.*", f"now.recent_orders / {since} AS late", f"least({since}, 20) AS n")
+        .groupBy(*_STANDING)
+        .agg(F.expr("sum(n * late) / sum(n) AS label"), F.expr("sum(n) AS weight"))
+    )
+    late = fit_logistic(cases, _SURVIVAL_FEATURES)
+    return F.least(late / (1 - late), F.lit(1.0))
+
+
 def _member_histories(sales: DataFrame, as_of: date) -> DataFrame:
-    """One row per member known before `as_of`, with their standing `now` and a period `earlier`."""
+    """One row per member known before `as_of`, with their standing now and two periods back."""
     period = timedelta(days=PERIOD_DAYS)
 
     def before(day: date) -> str:
@@ -112,6 +124,7 @@ def _member_histories(sales: DataFrame, as_of: date) -> DataFrame:
         .agg(
             standing(as_of).alias("now"),
             standing(as_of - period).alias("earlier"),
+            standing(as_of - 2 * period).alias("earliest"),
             F.expr(f"date(max(day_key) FILTER (WHERE {before(as_of)})) AS last_day"),
             F.expr(f"sum(cents) FILTER (WHERE {before(as_of)}) AS cents"),
             F.expr(f"count_if({before(as_of + period)} AND NOT {before(as_of)}) AS next_orders"),

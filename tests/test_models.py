@@ -1,6 +1,7 @@
 """Models against direct solutions, and predictions against days that they have not seen."""
 
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -11,9 +12,10 @@ from membermix import DayRange
 from membermix.models.adjusted_share import adjusted_member_share
 from membermix.models.dayparts import daypart_clusters
 from membermix.models.explanations import explain_mix_drops
+from membermix.models.fixed_point import ConvergenceError, solve
 from membermix.models.flow_rank import flow_rank
 from membermix.models.forecast import forecast_stores
-from membermix.models.member_outlook import lapse_risk
+from membermix.models.member_outlook import lapse_risk, lifetime_value
 from membermix.models.propensity import member_propensity
 from membermix.operators.mix import store_day_totals
 from membermix.plans import models
@@ -31,8 +33,8 @@ def sample_dir():
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def data_dir(request, sample_dir, awkward_dir):
-    return sample_dir if request.param == "sample" else awkward_dir
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="module", params=["habitual", "sf0.01", "sf0.1"])
@@ -84,23 +86,31 @@ def test_adjusted_shares_are_the_least_squares_fit(spark, data_dir):
     np.testing.assert_allclose(found.adjusted_share, raw - counts @ effects / per_store, atol=1e-7)
 
 
-@pytest.mark.parametrize("max_local_cells", [0, 100])
-def test_day_effects_are_centred_within_each_connected_group(spark, max_local_cells):
+def test_day_effects_are_centred_within_each_connected_group(spark):
     # A and B are alike, but only A trades on the campaign day. C shares no day with them.
     orders = [("2026-06-01", "A", None, 1), ("2026-06-01", "B", None, 1)]
     orders += [("2026-06-02", "A", "M", 1)]
     orders += [("2026-06-03", "C", "M", 1), ("2026-06-04", "C", None, 1)]
-    found = by_store(adjusted_member_share(sales_frame(spark, orders), max_local_cells))
+    found = by_store(adjusted_member_share(sales_frame(spark, orders)))
     assert list(found.raw_share) == [50, 0, 50]
     np.testing.assert_allclose(found.adjusted_share, [100 / 3, 100 / 3, 50])
 
 
-def test_flow_rank_is_the_same_when_the_moves_stay_on_the_cluster(spark):
+def test_a_walker_jumps_from_stores_without_moves_out(spark):
     orders = [("2026-06-01", "A", "M", 1), ("2026-06-02", "B", "M", 1), ("2026-06-01", "C", "N", 1)]
-    found = by_store(flow_rank(sales_frame(spark, orders), damping=0.1, max_local_cells=0))
+    found = by_store(flow_rank(sales_frame(spark, orders), damping=0.1))
     np.testing.assert_allclose(found.score, np.array([1, 1.1, 1]) / 3.1)
 
 
+def test_fits_that_do_not_settle_raise(spark, small):
+    unknowns = spark.sql("SELECT 'x' AS node, 1 AS constant, 0 AS value")
+    endless = spark.sql("SELECT 'x' AS source, 'x' AS node, 1D AS weight")
+    with pytest.raises(ConvergenceError):
+        solve(unknowns, endless, tolerance=1e-9, max_cycles=2)
+    with pytest.raises(ConvergenceError):
+        daypart_clusters(small.sales(), max_steps=0)
+
+
 def test_regression_equals_least_squares_over_the_orders(spark, data_dir):
     design = f"""
         SELECT 1 AS intercept, digital IS NOT DISTINCT FROM 1 AS digital,
@@ -121,14 +131,14 @@ def test_regression_without_a_unique_fit_has_no_coefficients(spark, small_dir):
     assert rows_of(fit, "coefficient", "order_count") == [(None, 13)] * 5
 
 
-def checked_cluster_cost(spark, data_dir, seed_profiles):
+def checked_cluster_cost(spark, data_dir):
     """Require a k-means fixed point; return its cost as a part of that of a single cluster."""
     sales = sales_records(data_dir)
     counts = pd.crosstab(sales.shop_code, sales.local_hour)
     weights = counts.sum(axis=1).to_numpy()
     profiles = counts.to_numpy() / weights[:, None]
 
-    found = by_store(daypart_clusters(FileSource(spark, data_dir).sales(), 4, seed_profiles))
+    found = by_store(daypart_clusters(FileSource(spark, data_dir).sales()))
     pooled = counts.groupby(found.cluster_id).sum().to_numpy()
     gaps = np.linalg.norm(profiles[:, None] - pooled / pooled.sum(axis=1, keepdims=True), axis=2)
     assert list(found.cluster_id.drop_duplicates()) == [0, 1, 2, 3]
@@ -140,13 +150,12 @@ def checked_cluster_cost(spark, data_dir, seed_profiles):
     return (weights @ found.distance**2) / (weights @ single**2)
 
 
-@pytest.mark.parametrize("seed_profiles", [5000, 10])
-def test_clusters_are_a_good_fixed_point(spark, sample_dir, seed_profiles):
-    assert checked_cluster_cost(spark, sample_dir, seed_profiles) <= 0.5
+def test_clusters_are_a_good_fixed_point(spark, sample_dir):
+    assert checked_cluster_cost(spark, sample_dir) <= 0.5
 
 
 def test_clusters_settle_even_where_stores_have_no_pattern(spark, awkward_dir):
-    assert checked_cluster_cost(spark, awkward_dir, seed_profiles=5) < 1
+    assert checked_cluster_cost(spark, awkward_dir) < 1
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
@@ -189,6 +198,13 @@ def test_a_steady_store_is_forecast_exactly_from_earlier_days_alone(spark):
     }
 
 
+def test_a_forecast_learns_from_days_of_any_age(spark):
+    orders = [(START - timedelta(1), "A", None, 10), (START - timedelta(200), "A", "M", 10)]
+    found = forecast_stores(store_day_totals(sales_frame(spark, orders)), START).toPandas()
+    faded = 0.5 ** (199 / 14)
+    np.testing.assert_allclose(found.mix_forecast, 100 * faded / (1 + faded))
+
+
 def test_propensity_beats_the_overall_member_share(spark, large_dir):
     sales = sales_records(large_dir).set_index("order_id").sort_index()
     found = models.member_order_propensity(spark, large_dir).toPandas()
@@ -268,6 +284,49 @@ def test_expected_spend_beats_repeating_last_month(spark, large_dir):
     assert signup_value == pytest.approx(found.future_value[joined].mean(), abs=0.01)
 
 
+@pytest.mark.parametrize("periods", [2, 3])
+def test_future_value_beats_naive_guesses_over_held_out_months(spark, large_dir, periods):
+    start = date(2026, 6, 30) - timedelta(30 * periods)
+    known = FileSource(spark, large_dir).sales(DayRange.before(start))
+    found = lifetime_value(known, start, periods).toPandas().set_index("member_id")
+    sales = sales_records(large_dir)
+
+    def spend(first_day, days):
+        spent = between(sales, first_day, days).groupby("card").price.sum()
+        return spent.reindex(found.index, fill_value=0)
+
+    actual = spend(start, 30 * periods)
+    for months in (1, 3):
+        naive = spend(start - timedelta(30 * months), 30 * months) * periods / months
+        assert (found.future_value - actual).abs().sum() < (naive - actual).abs().sum()
+    orders = between(sales, start, 30 * periods).card.isin(found.index).sum()
+    assert (found.future_value / found.expected_ticket).sum() == pytest.approx(orders, rel=0.25)
+
+
+def test_regulars_outlast_members_who_drift_away(spark):
+    orders = []
+    for number in range(60):
+        ages = {f"regular{number}": range(1 + number % 5, 120, 5)}
+        ages[f"drifter{number}"] = [70, 40] + [10] * (number % 4 == 0)
+        ages[f"newcomer{number}"] = [10]
+        orders += [(START - timedelta(age), "A", card, 10) for card in ages for age in ages[card]]
+    found = lifetime_value(sales_frame(spark, orders), START).toPandas().set_index("member_id")
+    assert found.survival["regular0"] == pytest.approx(1, abs=0.05)
+    assert found.survival["newcomer0"] == pytest.approx(0.25, abs=0.05)
+
+
+def explained_fall(small, lost, days=(1, 8, 15)):
+    """Explain three weeks of six stores, in the second of which `lost` orders show no card."""
+    orders = []
+    for day, number, hour in product(days, range(6), range(6)):
+        store, card = f"S{number}", f"C{(number + hour) % 6}"
+        shown = None if 8 <= day < 15 and lost(store, hour, card) else card
+        at = datetime(2026, 6, day, hour)
+        orders += [(at, store, shown, 10), (at, store, None, 10)]
+    stores = small.table("shop_config"), small.table("shops_area")
+    return explain_mix_drops(sales_frame(small.spark, orders), *stores, 3).sort("place").collect()
+
+
 @pytest.mark.parametrize(
     ("lost", "culprit"),
     [
@@ -276,19 +335,25 @@ def test_expected_spend_beats_repeating_last_month(spark, large_dir):
         (lambda store, hour, card: card == "C1", ("card", "C1")),
     ],
 )
-def test_a_planted_fall_is_traced_to_its_segment(spark, small, lost, culprit):
-    orders = []
-    for day in (1, 8, 15):
-        for number in range(6):
-            for hour in range(6):
-                store, card = f"S{number}", f"C{(number + hour) % 6}"
-                shown = None if day == 8 and lost(store, hour, card) else card
-                at = datetime(2026, 6, day, hour)
-                orders += [(at, store, shown, 10), (at, store, None, 10)]
-    found = explain_mix_drops(
-        sales_frame(spark, orders), small.table("shop_config"), small.table("shops_area")
-    )
-    (best,) = found.where(F.col("place") == 1).collect()
+def test_a_planted_fall_is_traced_to_its_segment_alone(small, lost, culprit):
+    (best,) = explained_fall(small, lost)
     assert (best.week_start, best.dimension, best.segment) == (date(2026, 6, 8), *culprit)
     assert best.chain_change == pytest.approx(-50 / 6)
     assert best.contribution == pytest.approx(best.chain_change)
+    assert best.partial_week and (best.order_count, best.previous_order_count) == (72, 72)
+
+
+def test_two_causes_take_the_first_two_places(small):
+    card, store = explained_fall(small, lambda s, _, c: s == "S3" or c == "C1", range(1, 22))
+    assert (card.place, card.segment, card.mix_before, card.share_after) == (1, "C1", None, 0)
+    assert (store.place, store.segment, store.mix_after) == (2, "S3", 0)
+    assert card.share_before == pytest.approx(100 / 12)
+    assert store.contribution + card.contribution == pytest.approx(store.chain_change)
+    assert not store.partial_week
+
+
+def test_a_fall_in_a_nearly_empty_week_is_reported_and_flagged(spark, small):
+    orders = [(datetime(2026, 6, day), "A", "M", 10) for day in range(1, 8)] * 10
+    sales = sales_frame(spark, [*orders, (datetime(2026, 6, 9), "A", None, 10)])
+    found = explain_mix_drops(sales, small.table("shop_config"), small.table("shops_area"), 1)
+    assert rows_of(found, "chain_change", "order_count", "partial_week") == [(-100, 1, True)]
