@@ -18,9 +18,11 @@ _STRICT = {
 }
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Everything from the previous match up to the next number that stands as a value.
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({NUMBER})(?=\s*+[,\]}}])'
+# Likewise up to the next string that is a value and not a name.
+_NEXT_STRING = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
 # A flat object of unescaped strings, nulls and plain whole numbers, as nearly every message is.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
@@ -36,6 +38,22 @@ def fields_as_written(text: Column, names: Iterable[str]) -> Column:
     return F.when(text.rlike(_PLAIN_OBJECT), F.from_json(text, fields)).otherwise(careful)
 
 
+def without_strings(text: Column) -> Column:
+    """JSON with every string value emptied, so that none can pass for a list, object or number."""
+    return F.regexp_replace(text, _NEXT_STRING, '$1""')
+
+
+def is_unset(text: Column, name: str, written: Column) -> Column:
+    """Whether a field is missing, null, false, zero, or an empty string, list or object.
+
+    `written` is that field of `fields_as_written`. Only if it looks false or empty is `text` read
+    again, to tell 0 from "0".
+    """
+    blank = written.isin("false", "[]", "{}") | (written.try_cast("double") == 0)
+    no_string = F.from_json(without_strings(text), f"`{name}` string")[name] != ""
+    return F.when(blank, no_string).otherwise(written.isNull() | (written == ""))
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """`text` as a struct of `fields` (DDL), or null unless it is exactly one JSON object.
 

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from membermix.functions.calendar import parse_date, parse_timestamp
-from membermix.functions.json_text import evaluated_once, parse_object, using
+from membermix.functions.json_text import (
+    NUMBER,
+    evaluated_once,
+    parse_object,
+    using,
+    without_strings,
+)
 from membermix.functions.numbers import finite_or
 from membermix.operators.views import roll_up_stores
 from membermix.sources.schemas import (
@@ -19,12 +25,22 @@ from membermix.sources.schemas import (
 _LISTS = {"store_daily": COMPACT_STORE_DAY, "overall_daily": COMPACT_OVERALL_DAY}
 _META_AS_TEXT = f"struct<{ddl(as_text(SNAPSHOT_META))}>"
 
+
+def _number(text: Column, kind: str) -> Column:
+    return F.when(text.rlike(rf"\A{NUMBER}\z"), text.try_cast(kind))
+
+
+def _whole_number(text: Column) -> Column:
+    exact = _number(text, "decimal(38,19)")
+    return using(exact, lambda value: F.when(value == F.floor(value), value.try_cast("bigint")))
+
+
 _FROM_TEXT = {
     "string": lambda text: text,
     "date": parse_date,
     "timestamp_ntz": parse_timestamp,
-    "double": lambda text: text.try_cast("double"),
-    "bigint": lambda text: F.regexp_replace(text, r"\.0+\z", "").try_cast("bigint"),
+    "double": lambda text: _number(text, "double"),
+    "bigint": _whole_number,
 }
 
 
@@ -97,16 +113,25 @@ def merge_history(store_days: DataFrame) -> DataFrame:
     An export without a time is the oldest; ties go to the greater `export_id`, then the later row.
     `versions` counts the rows that competed.
     """
-    values = [name for name in COMPACT_STORE_DAY if name not in ("d", "sc")]
+    return _latest(store_days.where("sc <> ''"), COMPACT_STORE_DAY, "d", "sc")
+
+
+def merge_overall_history(overall_days: DataFrame) -> DataFrame:
+    """Like `merge_history`, for the exports' chain-wide rows."""
+    return _latest(overall_days, COMPACT_OVERALL_DAY, "d")
+
+
+def _latest(rows: DataFrame, schema: Schema, *key: str) -> DataFrame:
+    values = [name for name in schema if name not in key]
     recency = F.struct("exported_at", "export_id", "row_pos")
     return (
-        store_days.where("d IS NOT NULL AND sc <> ''")
-        .groupBy("d", "sc")
+        rows.where("d IS NOT NULL")
+        .groupBy(*key)
         .agg(
             F.max_by(F.struct(*values, "export_id"), recency).alias("winner"),
             F.count("*").alias("versions"),
         )
-        .select("d", "sc", "winner.*", "versions")
+        .select(*key, "winner.*", "versions")
     )
 
 
@@ -125,22 +150,28 @@ def _parse_at_once(payload: Column) -> Column:
 
 
 def _parse_value_by_value(payload: Column) -> Column:
-    """The slower way, which reads every value as text and converts those it can."""
+    """The slower way, which reads every value as text and converts those it can.
+
+    As text, a list looks like a string that spells one. The document's `shape`, in which strings
+    are empty, tells them apart.
+    """
+    fields = ddl(as_text(["meta", *_LISTS]))
 
-    def document(outline: Column) -> Column:
-        def field(name: str, kind: str, opener: str) -> Column:
-            value = F.from_json(payload, f"{name} {kind}")[name]
-            return F.when(outline[name].startswith(opener), value)
+    def opened(text: Column, shape: Column, opener: str, kind: str) -> Column:
+        return F.when(shape.startswith(opener), F.from_json(text, kind))
 
-        def rows(name: str, schema: Schema) -> Column:
-            elements = field(name, "array<string>", "[")
-            texts = F.transform(elements, lambda text: F.from_json(text, ddl(as_text(schema))))
-            return F.transform(texts, lambda values: _typed(values, schema)).alias(name)
+    def rows(text: Column, shape: Column, schema: Schema) -> Column:
+        elements = (opened(part, shape, "[", "array<string>") for part in (text, shape))
+        texts = F.zip_with(*elements, lambda a, b: opened(a, b, "{", ddl(as_text(schema))))
+        return F.transform(texts, lambda values: _typed(values, schema))
 
-        meta = field("meta", _META_AS_TEXT, "{").alias("meta")
-        return F.struct(meta, *(rows(name, schema) for name, schema in _LISTS.items()))
+    def document(texts: Column, shapes: Column) -> Column:
+        meta = opened(texts["meta"], shapes["meta"], "{", _META_AS_TEXT).alias("meta")
+        lists = (rows(texts[name], shapes[name], _LISTS[name]).alias(name) for name in _LISTS)
+        return F.struct(meta, *lists)
 
-    return using(parse_object(payload, ddl(as_text(["meta", *_LISTS]))), document)
+    outlines = parse_object(payload, fields), F.from_json(without_strings(payload), fields)
+    return F.zip_with(*map(F.array, outlines), document)[0]
 
 
 def _typed(texts: Column, schema: Schema) -> Column:

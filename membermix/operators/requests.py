@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from membermix.config import DEFAULT_RULES, ChainRules
 from membermix.dates import DAY_PATTERN
 from membermix.functions.calendar import calendar_days, parse_date, utc_bound
-from membermix.functions.json_text import evaluated_once, fields_as_written
-from membermix.functions.text import or_empty
+from membermix.functions.json_text import evaluated_once, fields_as_written, is_unset
 from membermix.operators.live import live_measures, live_stores
 from membermix.operators.mix import TOTALS
 from membermix.operators.ranges import RANGE, range_sums_by, with_range_sums
@@ -26,7 +25,8 @@ def validate_requests(requests: DataFrame, rules: ChainRules = DEFAULT_RULES) ->
     body = F.col("body")
     fields = fields_as_written(body, _FIELDS)
     parsed = requests.select("request_id", "body", evaluated_once(fields).alias("asked"))
-    first, last, password = (F.col("asked")[name] for name in _FIELDS)
+    first, last = F.col("asked")["from"], F.col("asked")["to"]
+    no_from, no_to, no_password = (is_unset(body, name, F.col("asked")[name]) for name in _FIELDS)
     dated = parsed.withColumns(
         {"date_from": parse_date(first, DAY_PATTERN), "date_to": parse_date(last, DAY_PATTERN)}
     )
@@ -34,8 +34,8 @@ def validate_requests(requests: DataFrame, rules: ChainRules = DEFAULT_RULES) ->
     checked = dated.withColumn(
         "outcome",
         F.when(F.col("asked").isNull() | body.rlike(r"\A\s*\{\s*\}"), "no_body")
-        .when(or_empty(password) == "", "no_password")
-        .when((or_empty(first) == "") | (or_empty(last) == ""), "no_dates")
+        .when(no_password, "no_password")
+        .when(no_from | no_to, "no_dates")
         .when(date_from.isNull() | date_to.isNull(), "bad_date")
         .otherwise("ok"),
     )
