@@ -11,10 +11,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from membermix.dates import DayRange, parse_day
+from membermix.jobs.corrections import repair_daily_tables
 from membermix.jobs.dashboard import Dashboard
 from membermix.jobs.export import export_snapshot, snapshot_of, sync_and_export
 from membermix.jobs.extract import extract_range
-from membermix.jobs.requests import answer_query
+from membermix.jobs.requests import answer_query, deliver_answer
+from membermix.jobs.restore import backfill_store_details, restore_and_sync
 from membermix.jobs.sync import catch_up, sync
 from membermix.plans import (
     archive,
@@ -32,7 +34,7 @@ from membermix.plans import (
 )
 from membermix.plans import sync as sync_plans
 from membermix.runtime import SESSION_SETTINGS
-from membermix.sources.snapshot import JSON_OPTIONS, read_snapshot, write_document
+from membermix.sources.snapshot import read_snapshot, superseded_exports, write_document
 from membermix.sources.source import FileSource, JdbcSource, Source
 from membermix.sources.warehouse import Warehouse
 from membermix.streaming.catalog import STREAMS, run_stream
@@ -85,12 +87,39 @@ def _sync(arguments: argparse.Namespace) -> None:
 
 
 def _catch_up(arguments: argparse.Namespace) -> None:
-    """Sync incrementally, reaching back to the days of orders that arrived late."""
+    """Sync incrementally, rereading also the days of orders that arrived late."""
     source = _source(arguments)
     warehouse = Warehouse(source.spark, arguments.warehouse)
     catch_up(source, warehouse, source.rules.day_start(arguments.since), arguments.today)
 
 
+def _repair(arguments: argparse.Namespace) -> None:
+    """Recompute the stored store-days whose orders the change log has edited."""
+    source = _source(arguments)
+    repair_daily_tables(source, Warehouse(source.spark, arguments.warehouse), source.stores())
+
+
+def _backfill(arguments: argparse.Namespace) -> None:
+    """Restate the stored days with the name and type that each store had at the time."""
+    source = _source(arguments)
+    warehouse = Warehouse(source.spark, arguments.warehouse)
+    backfill_store_details(warehouse, source.table("shop_history"), source.rules)
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    """Rebuild an empty warehouse from archived snapshots, then sync from where they end."""
+    source = _source(arguments)
+    restore_and_sync(source, Warehouse(source.spark, arguments.warehouse), arguments.today)
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders of old table revisions and exports that may be expired."""
+    warehouse = Warehouse(_session(), arguments.warehouse)
+    exports = superseded_exports(_session(), arguments.snapshot) if arguments.snapshot else []
+    for path in warehouse.store_daily.superseded() + warehouse.overall_daily.superseded() + exports:
+        print(path)
+
+
 def _export(arguments: argparse.Namespace) -> None:
     """Export the daily tables as the dashboard's JSON snapshot."""
     warehouse = Warehouse(_session(), arguments.warehouse)
@@ -111,10 +140,9 @@ def _dashboard(arguments: argparse.Namespace) -> None:
 
 
 def _live(arguments: argparse.Namespace) -> None:
-    """Write a range's figures per store and chain-wide as JSON, straight from the source."""
+    """Write a range's figures per store and chain-wide as one JSON answer, from the source."""
     answer = answer_query(_source(arguments), DayRange(arguments.date_from, arguments.date_to))
-    for name, rows in answer._asdict().items():
-        rows.write.options(**JSON_OPTIONS).json(f"{arguments.output}/{name}")
+    deliver_answer(answer, arguments.output)
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -196,6 +224,18 @@ def _parser() -> argparse.ArgumentParser:
     option("--since", type=_day, required=True, help="first day whose arrivals may be missing")
     option("--today", type=_day, help="the current business day, for backfills")
 
+    for action in (_repair, _backfill):
+        option = command(action, reads_source=True)
+        option("--warehouse", required=True, help="folder of the daily tables")
+
+    option = command(_restore, reads_source=True)
+    option("--warehouse", required=True, help="new folder for the daily tables")
+    option("--today", type=_day, help="the current business day, for backfills")
+
+    option = command(_superseded)
+    option("--warehouse", required=True, help="folder of the daily tables")
+    option("--snapshot", help="folder of the exports")
+
     option = command(_export)
     option("--warehouse", required=True, help="folder of the daily tables")
     option("--snapshot", required=True, help="folder to export to")

@@ -1,6 +1,7 @@
 """Business-day ranges as callers state them."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
@@ -68,6 +69,18 @@ class DayRange:
         today = parse_day(today, "today")
         return cls.through(first or today - timedelta(days=DEFAULT_LOOKBACK_DAYS), last or today)
 
+    @classmethod
+    def runs(cls, days: Iterable[date]) -> list[Self]:
+        """The fewest ranges that hold exactly `days`, in order."""
+        held = {day.toordinal(): day for day in days}
+        firsts = sorted(day for number, day in held.items() if number - 1 not in held)
+        lasts = sorted(day for number, day in held.items() if number + 1 not in held)
+        return list(map(cls, firsts, lasts))
+
+    def with_day_before(self) -> Self:
+        """The range extended by a day at its start, unless that is open."""
+        return self if self.first == date.min else type(self)(self.first - ONE_DAY, self.last)
+
     @property
     def end(self) -> date:
         """The first day after the range."""
@@ -77,3 +90,11 @@ class DayRange:
     def day_count(self) -> int:
         """Calendar days in the range, at least 1 so that it can divide."""
         return max(1, (self.last - self.first).days + 1)
+
+
+# One range, or several that do not overlap.
+Days = DayRange | list[DayRange]
+
+
+def ranges_of(days: Days) -> list[DayRange]:
+    return [days] if isinstance(days, DayRange) else days

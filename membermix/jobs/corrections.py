@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membermix.config import utc_now
-from membermix.dates import DayRange
+from membermix.dates import Days
+from membermix.functions.calendar import business_date
 from membermix.operators.changes import apply_changes, compare_store_days, corrected_orders
 from membermix.operators.mix import overall_daily, store_daily, store_day_totals, stored_totals
-from membermix.operators.orders import sales_of
-from membermix.operators.ranges import on_days
+from membermix.operators.orders import sales_of, same_orders
+from membermix.operators.ranges import days_in, on_days
 from membermix.operators.skew import salted_join
-from membermix.runtime import pinned
+from membermix.runtime import staged
 from membermix.sources import schemas
 from membermix.sources.source import Source
 from membermix.sources.table import REMOVED, Table
@@ -42,25 +43,33 @@ class MergedOrders:
 
 
 def repair_daily_tables(
-    source: Source, warehouse: Warehouse, stores: DataFrame, days: DayRange | None = None
+    source: Source, warehouse: Warehouse, stores: DataFrame, days: Days | None = None
 ) -> DataFrame:
-    """Make the stored days equal the source's corrected orders and return the rows that changed.
+    """Recompute the store-days of changed orders, store those that differ and return them.
 
-    Unlike a sync this also removes store-days that have no sale left, and it writes only what
-    differs. `stores` gives the details of inserted rows; `days` limits the repair to a range.
+    Unlike a sync this also removes store-days that have no sale left. No other store-day is read
+    from the orders or written. `stores` gives the details of inserted rows. The repair keeps to
+    `days`, by default those that the warehouse covers, and leaves newer ones to the next sync.
     """
-    orders = corrected_orders(source.orders(days), source.table("order_changes"))
+    changes, key = source.table("order_changes"), list(schemas.STORE_DAY_KEY)
+    if days is None:
+        days = warehouse.covered_days(source.rules.today())
+    edited = same_orders(changes)(source.orders(days))
+    day = business_date(F.col("created_at"), source.rules)
+    affected = staged(edited.select(day.alias("biz_date"), "shop_code").dropna().distinct())
+    touched_days = days_in(affected)
+
+    booked = source.orders(touched_days).withColumn("biz_date", day)
+    orders = corrected_orders(booked.join(affected, key, "left_semi").drop("biz_date"), changes)
     fresh = store_daily(store_day_totals(sales_of(orders, source.rules)), stores)
-    stored = warehouse.store_daily.read()
-    if days is not None:
-        stored = on_days(stored, days)
-    compared = pinned(compare_store_days(stored, fresh))
-    repairs = compared.where("repair IS NOT NULL")
+    stored = warehouse.store_daily.read(only=lambda rows: on_days(rows, touched_days))
+    compared = compare_store_days(stored.join(affected, key, "left_semi"), fresh)
+    repairs = staged(compared.where("repair IS NOT NULL"))
 
     # The store-days go last: until they are written, a rerun finds the same differences.
-    now = utc_now()
-    emptied = F.col("order_count").isNull()
-    affected = stored_totals(compared).join(repairs.select("biz_date"), "biz_date", "left_semi")
-    warehouse.upsert_overall_days(overall_daily(affected).withColumn(REMOVED, emptied), now)
+    now, emptied = utc_now(), F.col("order_count").isNull()
+    beside = stored.join(repairs, "biz_date", "left_semi").join(repairs, key, "left_anti")
+    whole_days = overall_daily(stored_totals(beside).union(stored_totals(repairs)))
+    warehouse.upsert_overall_days(whole_days.withColumn(REMOVED, emptied), now)
     warehouse.upsert_store_days(repairs.withColumn(REMOVED, emptied), now)
-    return repairs.select(*schemas.STORE_DAY_KEY, "repair", *schemas.MEASURES, "old_order_count")
+    return repairs.select(*key, "repair", *schemas.MEASURES, "old_order_count")

@@ -7,6 +7,7 @@ from typing import Any
 from membermix.config import utc_now
 from membermix.jobs.sync import sync
 from membermix.operators.compact import compact_overall_days, compact_store_days, snapshot_meta
+from membermix.runtime import cached
 from membermix.sources.snapshot import Snapshot, write_snapshot
 from membermix.sources.source import Source
 from membermix.sources.warehouse import Warehouse
@@ -23,7 +24,9 @@ def snapshot_of(warehouse: Warehouse, exported_at: datetime | None = None) -> Sn
 
 def export_snapshot(warehouse: Warehouse, folder: str, exported_at: datetime | None = None) -> str:
     """Make the stored daily tables the current export in `folder` and return its path."""
-    path = write_snapshot(snapshot_of(warehouse, exported_at), folder)
+    snapshot = snapshot_of(warehouse, exported_at)
+    with cached(snapshot.store_daily):
+        path = write_snapshot(snapshot, folder)
     _log.info("exported the snapshot to %s", path)
     return path
 

@@ -1,32 +1,41 @@
 """Answer one live query, or a whole log of them, in a single pass over the orders."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from membermix.dates import DayRange
-from membermix.operators.live import live_overall, live_stores
-from membermix.operators.mix import daily_totals, roll_up, totals_by
+from membermix.operators.live import live_answer
+from membermix.operators.mix import daily_totals, totals_by
+from membermix.operators.ranges import span_of
 from membermix.operators.requests import accepted_ranges, answer_ranges, validate_requests
 from membermix.runtime import concurrently, pinned, staged
+from membermix.sources.snapshot import JSON_OPTIONS
 from membermix.sources.source import Source
 from membermix.sources.table import Table
 
 REJECTED_REQUESTS = {"request_id": "bigint", "outcome": "string", "http_status": "int"}
 
 
-class LiveAnswer(NamedTuple):
-    """A range's figures per store, lowest mix first, and for the whole chain."""
-
-    stores: DataFrame
-    overall: DataFrame
+def answer_query(source: Source, days: DayRange) -> DataFrame:
+    """The rows of one query's `live_answer`. All come from the same reading of the source."""
+    totals, stores = concurrently(
+        source.spark,
+        lambda: pinned(totals_by(source.sales(days), "shop_code")),
+        lambda: pinned(source.stores()),
+    )
+    return live_answer(totals, stores, days)
 
 
-def answer_query(source: Source, days: DayRange) -> LiveAnswer:
-    """Answer one query. Both parts come from the same reading of the source."""
-    totals = pinned(totals_by(source.sales(days), "shop_code"))
-    stores = live_stores(totals, source.stores()).orderBy("mr", "sc")
-    return LiveAnswer(stores, live_overall(roll_up(totals), days))
+def deliver_answer(answer: DataFrame, path: str) -> None:
+    """Write a live answer, which has a row per store, to a new folder as one JSON document."""
+    store = F.struct("sc", "st", "sn", "ta", "ma", "mr", "oc", "addr", "lon", "lat").alias("store")
+    listed = F.collect_list(F.when(F.col("section") == "store", F.struct("row_pos", store)))
+    document = F.struct(
+        F.sort_array(listed)["store"].alias("stores"),
+        F.min_by(F.struct("ta", "ma", "mr", "oc"), "row_pos").alias("overall"),
+        F.struct(F.min("date_from").alias("from"), F.min("date_to").alias("to")).alias("query"),
+    )
+    answer.agg(F.to_json(document, JSON_OPTIONS)).write.text(path)
 
 
 def rejected_requests(spark: SparkSession, folder: str) -> Table:
@@ -36,10 +45,11 @@ def rejected_requests(spark: SparkSession, folder: str) -> Table:
 
 def answer_requests(source: Source, rejected: Table) -> DataFrame:
     """Record the source's refused requests and return the chain's figures for all others."""
-    validated, days = concurrently(
+    validated = staged(validate_requests(source.table("range_requests"), source.rules))
+    ranges = accepted_ranges(validated)
+    days, _ = concurrently(
         source.spark,
-        lambda: staged(validate_requests(source.table("range_requests"), source.rules)),
-        lambda: pinned(daily_totals(source.sales())),
+        lambda: pinned(daily_totals(source.sales(span_of(ranges)))),
+        lambda: rejected.write(validated.where("outcome <> 'ok'")),
     )
-    rejected.write(validated.where("outcome <> 'ok'"))
-    return answer_ranges(accepted_ranges(validated), days)
+    return answer_ranges(ranges, days)

@@ -3,14 +3,17 @@
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from membermix.config import utc_now
-from membermix.dates import ONE_DAY, DayRange, parse_day
+from membermix.dates import ONE_DAY, DayRange, Days, parse_day
 from membermix.functions.calendar import day_literal, time_literal
-from membermix.operators.mix import by_month, overall_daily, store_daily
+from membermix.operators.mix import by_day_ranges, overall_daily, store_daily
+from membermix.operators.orders import sales_of
+from membermix.operators.ranges import days_in
 from membermix.runtime import concurrently, pinned
 from membermix.sources.source import Source
 from membermix.sources.warehouse import Warehouse
@@ -18,6 +21,14 @@ from membermix.sources.warehouse import Warehouse
 _log = logging.getLogger(__name__)
 
 
+class SyncResult(NamedTuple):
+    """A finished run's id in `sync_log`, and the rows that it stored in each daily table."""
+
+    id: int
+    store_rows: int
+    overall_rows: int
+
+
 @dataclass(frozen=True)
 class SyncRun:
     """One range of recomputed store-days, ready to be stored.
@@ -39,38 +50,38 @@ class SyncRun:
         """Upsert the range's store-days, which moves the next incremental sync's start."""
         self.warehouse.upsert_store_days(store_daily(self.store_days, self.stores), self.started_at)
 
-    def write_log(self) -> int:
-        """Record the run in `sync_log`, also if it found nothing, and return its id."""
-        run_id = self.warehouse.sync_log.next_number()
-        entry = self.store_days.agg(
-            F.lit(run_id).alias("id"),
+    def write_log(self, result: SyncResult) -> None:
+        """Record the run in `sync_log`, also if it found nothing."""
+        entry = self.store_days.sparkSession.range(1, numPartitions=1).select(
             time_literal(self.started_at).alias("sync_start"),
             time_literal(utc_now()).alias("sync_end"),
             day_literal(self.days.first).alias("date_from"),
             day_literal(self.days.end).alias("date_to"),
-            F.count("*").alias("store_rows"),
-            F.count_distinct("biz_date").alias("overall_rows"),
+            *(F.lit(value).alias(name) for name, value in result._asdict().items()),
         )
-        return self.warehouse.sync_log.write(entry, run_id)
+        self.warehouse.sync_log.write(entry, result.id)
 
-    def write(self) -> int:
-        """Store everything and return the run's id.
+    def write(self) -> SyncResult:
+        """Store everything.
 
         `store_daily` tells the next run where to start, so it is written after `overall_daily`:
         wherever a run stops, running again completes both tables.
         """
-        self.write_overall_days()
+        counted = self.store_days.agg(F.count("*"), F.size(F.collect_set("biz_date")))
+        counts, _ = concurrently(counted.sparkSession, counted.first, self.write_overall_days)
         self.write_store_days()
-        run_id = self.write_log()
-        _log.info("sync %d stored %s through %s", run_id, self.days.first, self.days.last)
-        return run_id
+        result = SyncResult(self.warehouse.sync_log.next_number(), *counts)
+        self.write_log(result)
+        report = "sync %d stored %d store rows and %d overall rows of %s through %s"
+        _log.info(report, *result, self.days.first, self.days.last)
+        return result
 
 
-def pinned_store_days(source: Source, days: DayRange) -> list[DataFrame]:
+def pinned_store_days(source: Source, days: Days) -> list[DataFrame]:
     """The store-day totals of `days` and the store directory, each read from the source once."""
     return concurrently(
         source.spark,
-        lambda: pinned(by_month(source.store_days(days))),
+        lambda: pinned(by_day_ranges(source.store_days(days))),
         lambda: pinned(source.stores()),
     )
 
@@ -86,10 +97,11 @@ def prepare_sync(
 ) -> SyncRun:
     """Choose the days as `sync` does and recompute them, without changing the warehouse."""
     started_at = utc_now()
+    today = parse_day(today or source.rules.today(), "today")
     if date_to is None:
-        date_to = parse_day(today or source.rules.today(), "today") + ONE_DAY
+        date_to = today + ONE_DAY
     if date_from is None:
-        resume_at = None if full else warehouse.last_synced_day()
+        resume_at = None if full else warehouse.last_synced_day(today)
         date_from = resume_at or source.rules.first_day
     days = DayRange.until(date_from, date_to)
     return SyncRun(warehouse, days, started_at, *pinned_store_days(source, days))
@@ -103,15 +115,15 @@ def sync(
     date_to: date | str | None = None,
     full: bool = False,
     today: date | str | None = None,
-) -> int:
-    """Recompute a range of days, upsert both daily tables, log the run and return its id.
+) -> SyncResult:
+    """Recompute a range of days, upsert both daily tables, log the run and return its counts.
 
     Rows are replaced by key and never deleted, so a sync is safe to repeat. An incremental sync
     reads the last stored day again, as it may have been unfinished, but no earlier one.
 
     Args:
-        date_from: the first day. By default the last stored day, or the chain's first day if
-            nothing is stored or `full` is set.
+        date_from: the first day. By default the last stored day up to `today`, or the chain's
+            first day if there is none or `full` is set.
         date_to: the day before which to stop. By default the day after `today`.
         full: start from the chain's first day whatever is stored.
         today: the current business day, for backfills.
@@ -124,15 +136,16 @@ def sync(
 
 def catch_up(
     source: Source, warehouse: Warehouse, since: datetime, today: date | str | None = None
-) -> int:
-    """Like an incremental `sync`, but reach back as far as orders that arrived late require.
+) -> SyncResult:
+    """An incremental `sync` that also rereads the earlier days, and only those, with late orders.
 
     `since` is the UTC time up to which arrivals are known to be stored, such as the start of the
-    last full sync or catch-up.
+    last full sync or catch-up. The run is logged from the first day that it rereads.
     """
-    first_day = source.rules.first_day
-    resume_at = warehouse.last_synced_day() or first_day
-    stored_days = source.sales(DayRange.until(first_day, resume_at))
-    arrivals = stored_days.where(F.col("received_at") >= time_literal(since))
-    (earliest,) = arrivals.agg(F.min("biz_date")).first()
-    return sync(source, warehouse, date_from=earliest or resume_at, today=today)
+    started_at, first_day = utc_now(), source.rules.first_day
+    today = parse_day(today or source.rules.today(), "today")
+    new_days = DayRange(warehouse.last_synced_day(today) or first_day, today)
+    arrivals = source.orders(DayRange.until(first_day, new_days.first), since)
+    days = [*days_in(sales_of(arrivals, source.rules)), new_days]
+    span = DayRange(days[0].first, today)
+    return SyncRun(warehouse, span, started_at, *pinned_store_days(source, days)).write()

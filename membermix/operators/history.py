@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from membermix.config import DEFAULT_RULES, ChainRules
-from membermix.functions.calendar import business_date, month_start
+from membermix.functions.calendar import business_date, month_start, utc_bound
 from membermix.functions.money import MONEY, mix_percent
 from membermix.functions.numbers import or_zero
 from membermix.operators.mix import (
@@ -48,6 +48,18 @@ def with_period(sales: DataFrame, periods: DataFrame) -> DataFrame:
     return sales.join(periods.selectExpr("struct(*) AS period"), F.expr(holds), "left")
 
 
+def restated_store_days(
+    store_days: DataFrame, periods: DataFrame, rules: ChainRules = DEFAULT_RULES
+) -> DataFrame:
+    """The stored rows whose name or type is not that of their day's last instant, put right."""
+    day_end = utc_bound(F.date_add("biz_date", 1), rules)
+    timed = store_days.withColumn("created_at", day_end - F.expr("INTERVAL 1 MICROSECOND"))
+    name, kind = F.col("period.shop_name"), F.col("period.digital").cast("string")
+    same = name.eqNullSafe(F.col("shop_name")) & kind.eqNullSafe(F.col("store_type"))
+    outdated = with_period(timed, periods).where(F.col("period").isNotNull() & ~same)
+    return outdated.withColumns({"shop_name": name, "store_type": kind}).select(store_days.columns)
+
+
 def period_sales(sales: DataFrame, periods: DataFrame) -> DataFrame:
     """Each period with its orders, sales and member sales, which are 0 if it had none."""
     totals = totals_by(with_period(sales, periods), "shop_code", "period.valid_from")

@@ -1,6 +1,6 @@
 """Figures for a date range straight from raw orders, for when the snapshot is too old."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from membermix.dates import DayRange
@@ -8,7 +8,7 @@ from membermix.functions.calendar import day_literal
 from membermix.functions.money import from_cents
 from membermix.functions.numbers import is_finite, or_zero
 from membermix.functions.text import is_blank, or_empty
-from membermix.operators.mix import sales_mix
+from membermix.operators.mix import roll_up, sales_mix
 from membermix.operators.stores import with_store_details
 
 
@@ -53,3 +53,18 @@ def live_overall(grand_total: DataFrame, days: DayRange) -> DataFrame:
         day_literal(days.last).alias("date_to"),
         *live_measures(),
     )
+
+
+def live_answer(store_totals: DataFrame, stores: DataFrame, days: DayRange) -> DataFrame:
+    """The chain's total as `row_pos` 0 and then the stores, lowest mix first, with the range.
+
+    Stores without sales have no mix, and come before all others.
+    """
+    ends = {"date_from": day_literal(days.first), "date_to": day_literal(days.last)}
+    in_order = F.row_number().over(Window.orderBy(F.col("ta") != 0, "mr", "sc")).cast("long")
+    listed = live_stores(store_totals, stores)
+    placed = listed.withColumns({"section": F.lit("store"), "row_pos": in_order, **ends})
+    chain = live_overall(roll_up(store_totals), days)
+    chain = chain.selectExpr("'overall' AS section", "0L AS row_pos", "*")
+    both = chain.unionByName(placed, allowMissingColumns=True)
+    return both.select("section", "row_pos", *ends, *listed.columns)

@@ -107,8 +107,10 @@ def sales_by_buyer(sales: DataFrame, lapse_days: int = 60) -> DataFrame:
 
     A member is won back on a day that follows more than `lapse_days` without an order anywhere.
     """
+    # Guests have no card and no history, so their store-days are kept apart and not sorted as one.
+    guest_day = F.when(F.col("card").isNull(), F.xxhash64("shop_code", "biz_date"))
     earlier_days = (
-        Window.partitionBy("card")
+        Window.partitionBy("card", guest_day)
         .orderBy(F.unix_date("biz_date"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )

@@ -62,9 +62,9 @@ def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     return totals.groupBy(*keys).agg(*summed_totals())
 
 
-def by_month(daily: DataFrame) -> DataFrame:
-    """Daily rows partitioned by month, so that months run in parallel and are filed apart."""
-    return daily.repartitionById(12, F.month("biz_date") - 1)
+def by_day_ranges(daily: DataFrame) -> DataFrame:
+    """Store-days in ranges of days, so that each file that is written holds few of them."""
+    return daily.repartitionByRange("biz_date", "shop_code")
 
 
 def sales_amount(cents: str = "cents") -> Column:

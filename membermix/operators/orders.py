@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from membermix.config import DEFAULT_RULES, ChainRules
-from membermix.dates import DayRange
+from membermix.dates import DayRange, Days, ranges_of
 from membermix.functions.calendar import local_hour, time_literal
+from membermix.functions.logic import any_of
 from membermix.functions.money import to_cents
 from membermix.functions.text import is_member
 
@@ -18,15 +19,18 @@ Transformation = Callable[[DataFrame], DataFrame]
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def in_business_days(
-    orders: DataFrame, days: DayRange, rules: ChainRules = DEFAULT_RULES
-) -> DataFrame:
+def in_business_days(orders: DataFrame, days: Days, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     """The orders placed on `days`. The bounds are shifted, not the column, so scans can prune."""
-    if days.first > date.min:
-        orders = orders.where(F.col("created_at") >= time_literal(rules.day_start(days.first)))
-    if days.last < date.max:
-        orders = orders.where(F.col("created_at") < time_literal(rules.day_start(days.end)))
-    return orders
+
+    def within(run: DayRange) -> Column:
+        placed, inside = F.col("created_at"), F.lit(True)
+        if run.first > date.min:
+            inside &= placed >= time_literal(rules.day_start(run.first))
+        if run.last < date.max:
+            inside &= placed < time_literal(rules.day_start(run.end))
+        return inside
+
+    return orders.where(any_of([within(run) for run in ranges_of(days)]))
 
 
 def is_sale(rules: ChainRules = DEFAULT_RULES) -> Column:

@@ -6,19 +6,35 @@ ranges, and the windows over them are small.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from membermix.dates import DayRange
+from membermix.dates import DayRange, Days, ranges_of
 from membermix.functions.calendar import day_literal
+from membermix.functions.logic import any_of
+from membermix.runtime import pinned
 
 RANGE = ("date_from", "date_to")
 
 
-def on_days(daily: DataFrame, days: DayRange, day: str = "biz_date") -> DataFrame:
-    """The daily rows of one range."""
-    return daily.where(F.col(day).between(day_literal(days.first), day_literal(days.last)))
+def on_days(daily: DataFrame, days: Days, day: str = "biz_date") -> DataFrame:
+    """The daily rows of `days`."""
+    ends = [(day_literal(run.first), day_literal(run.last)) for run in ranges_of(days)]
+    return daily.where(any_of([F.col(day).between(first, last) for first, last in ends]))
+
+
+def days_in(daily: DataFrame) -> list[DayRange]:
+    """The business days that have a row, for pruning later scans. The calendar bounds them."""
+    nameable = on_days(daily.select("biz_date").distinct(), DayRange(date.min, date.max))
+    return DayRange.runs(row.biz_date for row in nameable.collect())
+
+
+def span_of(ranges: DataFrame) -> Days:
+    """One range that holds all of `ranges`, or none if they hold no day."""
+    ends = ranges.where("date_from <= date_to").agg(F.min("date_from"), F.max("date_to")).first()
+    return DayRange(*ends) if ends[0] else []
 
 
 def in_each_range(daily: DataFrame, ranges: DataFrame, day: str = "biz_date") -> DataFrame:
@@ -85,7 +101,7 @@ def range_sums_by(
     Every key's running totals are laid out over all later days. A range's last day then brings in
     the keys, so the work is in proportion to the result and not to the ranges' lengths.
     """
-    days = numbered_days(daily.select("biz_date").distinct())
+    days = pinned(numbered_days(daily.select("biz_date").distinct()))
     timeline = Window.partitionBy(key).orderBy("place")
     running = [F.coalesce(F.sum(name).over(timeline), F.lit(0)).alias(name) for name in measures]
     until = F.coalesce(F.lead("place").over(timeline) - 1, days.agg(F.max("place")).scalar())

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from membermix.jobs.archive import ArchiveTables
+from membermix.jobs.restore import restore_and_sync
 from membermix.operators.documents import check_documents, document_store_views, parse_documents
+from membermix.plans.period import LAST_DAY, Day
+from membermix.plans.sync import open_warehouse
 from membermix.runtime import scratch_folder, spread
+from membermix.sources.schemas import MEASURES, STORE_DAY_KEY, STORE_IDENTITY
 from membermix.sources.source import FileSource
 
 
@@ -26,6 +30,19 @@ def snapshot_archive_merge(
     return tables.history.read()
 
 
+def warehouse_restore(
+    spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY, out: str | None = None
+) -> DataFrame:
+    """Rebuild an empty warehouse from the archive, then sync from the day on which that ends.
+
+    Returns all stored store-days; those that the sync did not write are `restored`.
+    """
+    source, warehouse = FileSource(spark, data_dir), open_warehouse(spark, out)
+    restore_and_sync(source, warehouse, today)
+    shown = *STORE_DAY_KEY, *STORE_IDENTITY, *MEASURES, "addr1", "lon", "lat"
+    return warehouse.store_daily.read().selectExpr(*shown, "synced_at IS NULL AS restored")
+
+
 def snapshot_document_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's stores as the dashboard would show them over all its days."""
     return document_store_views(parse_documents(spread(_archive(spark, data_dir)))).select(

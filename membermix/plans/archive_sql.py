@@ -1,6 +1,7 @@
 """The results of `membermix.plans.archive` in DuckDB SQL, if no document repeats a field."""
 
 from membermix.plans.snapshot_sql import rolled_up
+from membermix.plans.sync_sql import store_daily
 
 _DOCUMENTS = """(
     SELECT export_id, try_cast(payload AS JSON) AS j, j -> 'meta' AS meta,
@@ -67,3 +68,21 @@ MERGED_HISTORY = f"""
         PARTITION BY d, sc ORDER BY exported_at DESC NULLS LAST, export_id DESC, row_pos DESC
     )
 """
+
+_RESUMED_DAYS = """
+    BETWEEN (SELECT coalesce(max(d), '2026-01-01') FROM archived WHERE d <= '2026-06-30')
+    AND '2026-06-30'
+"""
+
+RESTORED_STORE_DAILY = f"""
+    WITH archived AS ({MERGED_HISTORY})
+    FROM (
+        SELECT biz_date, shop_code, store_type, shop_name, total_amount, member_amount,
+               member_ratio, order_count, addr1, lon, lat, false AS restored
+        FROM ({store_daily(_RESUMED_DAYS)})
+        UNION ALL
+        SELECT d, sc, st, sn, ta::VARCHAR::DECIMAL(18, 2), ma::VARCHAR::DECIMAL(18, 2),
+               mr::VARCHAR::DECIMAL(18, 2), oc, addr, lon, lat, true
+        FROM archived
+    ) QUALIFY restored = min(restored) OVER (PARTITION BY biz_date, shop_code)
+"""

@@ -1,7 +1,7 @@
 """The dashboard's filters, cohorts, figures and map, on the snapshot's data.
 
 `dashboard_refresh` goes through the exported files. The other plans work out the same compact rows
-directly from the source, as they have no need to store them.
+directly from the source, unless they are given the folder of an existing export as `snapshot`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +17,27 @@ from membermix.operators.mix import store_daily
 from membermix.plans.period import FIRST_DAY, LAST_DAY, Day
 from membermix.plans.snapshot import published_snapshot
 from membermix.runtime import pinned, scratch_folder
+from membermix.sources.snapshot import read_snapshot
 from membermix.sources.source import FileSource, Source
 
 
-def snapshot_rows(source: Source, today: Day, days: DayRange | None = None) -> DataFrame:
-    """The store-days that a snapshot exported on `today` would hold, or only those of `days`."""
+def snapshot_rows(
+    source: Source, today: Day, days: DayRange | None = None, snapshot: str | None = None
+) -> DataFrame:
+    """The store-days of the export in `snapshot`, or those of `days` in one made on `today`."""
+    if snapshot:
+        return read_snapshot(source.spark, snapshot).store_daily
     held = DayRange.through(source.rules.first_day, today)
     if days is not None:
         held = DayRange(max(held.first, days.first), min(held.last, days.last))
     return compact_store_days(store_daily(*pinned_store_days(source, held)))
 
 
-def snapshot_view(source: Source, today: Day, days: DayRange) -> DataFrame:
-    """The store view of `days` in a snapshot exported on `today`."""
-    return views.snapshot_store_view(snapshot_rows(source, today, days), days)
+def snapshot_view(
+    source: Source, today: Day, days: DayRange, snapshot: str | None = None
+) -> DataFrame:
+    """The store view of `days`; see `snapshot_rows`."""
+    return views.snapshot_store_view(snapshot_rows(source, today, days, snapshot), days)
 
 
 def saved_settings(source: Source, today: Day) -> DataFrame:
@@ -44,22 +51,26 @@ def open_dashboard(spark: SparkSession, out: str | None) -> Dashboard:
 
 
 def dashboard_segment_filter(
-    spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY
+    spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY, snapshot: str | None = None
 ) -> DataFrame:
     """For each saved view, the stores of its range that pass its four filters."""
     source = FileSource(spark, data_dir)
     settings = saved_settings(source, today)
-    store_views = views.snapshot_store_views(snapshot_rows(source, today), settings)
+    store_days = snapshot_rows(source, today, snapshot=snapshot)
+    store_views = views.snapshot_store_views(store_days, settings)
     return segments.passing_stores(settings, store_views).select(
         "view_id", "store_id", mix_band(F.col("mix")).alias("band"), "store_type", "mix", "amt"
     )
 
 
-def store_type_facet(spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY) -> DataFrame:
+def store_type_facet(
+    spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY, snapshot: str | None = None
+) -> DataFrame:
     """For each saved view, the store types that its range offers to filter on."""
     source = FileSource(spark, data_dir)
     settings = saved_settings(source, today)
-    store_views = views.snapshot_store_views(snapshot_rows(source, today), settings)
+    store_days = snapshot_rows(source, today, snapshot=snapshot)
+    store_views = views.snapshot_store_views(store_days, settings)
     return panels.type_choices(segments.stores_in_range(settings, store_views), "view_id")
 
 
@@ -100,19 +111,25 @@ def dashboard_headline(
     date_from: Day = FIRST_DAY,
     date_to: Day = LAST_DAY,
     segment: segments.Segment = segments.Segment(),
+    snapshot: str | None = None,
 ) -> DataFrame:
     """One row: the store count and the weighted, highest and lowest mix of a range and segment."""
     days = DayRange.through(date_from, date_to)
-    view = snapshot_view(FileSource(spark, data_dir), days.last, days)
+    view = snapshot_view(FileSource(spark, data_dir), days.last, days, snapshot)
     return panels.headline(segments.filter_stores(view, segment))
 
 
 def map_heat_points(
-    spark: SparkSession, data_dir: str, *, date_from: Day = FIRST_DAY, date_to: Day = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date_from: Day = FIRST_DAY,
+    date_to: Day = LAST_DAY,
+    snapshot: str | None = None,
 ) -> DataFrame:
     """The heat map of a range: one point per located store, weighted by its mix."""
     days = DayRange.through(date_from, date_to)
-    return panels.heat_points(snapshot_view(FileSource(spark, data_dir), days.last, days))
+    return panels.heat_points(snapshot_view(FileSource(spark, data_dir), days.last, days, snapshot))
 
 
 def map_marker_features(
@@ -122,10 +139,11 @@ def map_marker_features(
     date_from: Day | None = None,
     date_to: Day | None = None,
     today: Day = LAST_DAY,
+    snapshot: str | None = None,
 ) -> DataFrame:
     """The map's store markers with their tooltips; by default for the last eight days."""
     days = DayRange.recent(today, date_from, date_to)
-    return panels.markers(snapshot_view(FileSource(spark, data_dir), today, days))
+    return panels.markers(snapshot_view(FileSource(spark, data_dir), today, days, snapshot))
 
 
 def _frozen_cohorts(

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from membermix.jobs.restore import backfill_store_details
+from membermix.jobs.sync import sync
 from membermix.operators import history
+from membermix.plans.period import LAST_DAY, Day
+from membermix.plans.sync import open_warehouse
+from membermix.sources.schemas import MEASURES, STORE_DAY_KEY, STORE_IDENTITY
 from membermix.sources.source import FileSource, Source
 
 
@@ -24,5 +29,21 @@ def digital_conversion_uplift(spark: SparkSession, data_dir: str, *, days: int =
     return history.conversion_uplift(source.store_days(), _periods(source), days=days)
 
 
+def store_details_backfill(
+    spark: SparkSession, data_dir: str, *, today: Day = LAST_DAY, out: str | None = None
+) -> DataFrame:
+    """Restate stored days with the name and type of their time; return all, marking those changed.
+
+    An empty warehouse is first synced in full, which stamps today's details on all its history.
+    """
+    source, warehouse = FileSource(spark, data_dir), open_warehouse(spark, out)
+    if not warehouse.store_daily.revisions():
+        sync(source, warehouse, full=True, today=today)
+    changed = backfill_store_details(warehouse, source.table("shop_history"), source.rules)
+    marks = changed.selectExpr(*STORE_DAY_KEY, "true AS restated")
+    stored = warehouse.store_daily.read().select(*STORE_DAY_KEY, *STORE_IDENTITY, *MEASURES)
+    return stored.join(marks, list(STORE_DAY_KEY), "left").fillna(False, "restated")
+
+
 def _periods(source: Source) -> DataFrame:
     return history.store_periods(source.table("shop_history"))

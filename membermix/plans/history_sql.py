@@ -8,6 +8,7 @@ from membermix.plans.common_sql import (
     SALES_SUM,
     mix_where,
 )
+from membermix.plans.sync_sql import STORE_DAILY
 
 _VERSIONS = """(
     FROM shop_history WHERE shop_code IS NOT NULL AND valid_from IS NOT NULL
@@ -60,3 +61,16 @@ CONVERSION_UPLIFT = f"""
         FROM around GROUP BY ALL
     )
 """
+
+RESTATED_STORE_DAILY = f"""
+    WITH dated AS (
+        SELECT d.*, if(version_id IS NULL, store_type, digital::VARCHAR) AS type_then,
+               if(version_id IS NULL, d.shop_name, v.shop_name) AS name_then
+        FROM ({STORE_DAILY}) d ASOF LEFT JOIN {_VERSIONS} v
+          ON v.shop_code = d.shop_code AND biz_date + INTERVAL 16 HOUR > valid_from
+    )
+    SELECT biz_date, shop_code, type_then AS store_type, name_then AS shop_name,
+           total_amount, member_amount, member_ratio, order_count,
+           [type_then, name_then] IS DISTINCT FROM [dated.store_type, dated.shop_name] AS restated
+    FROM dated
+"""

@@ -1,11 +1,14 @@
 """Bringing new and corrected orders into stored tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from membermix.config import utc_now
+from membermix.dates import DayRange
 from membermix.jobs.corrections import MergedOrders, repair_daily_tables
 from membermix.jobs.feed import booked_orders, load_feed, message_quarantine, quarantine_feed
-from membermix.operators.mix import by_month, overall_daily, store_daily
+from membermix.operators.mix import by_day_ranges, overall_daily, store_daily
 from membermix.plans.sync import open_warehouse
 from membermix.runtime import pinned, scratch_folder
 from membermix.sources.schemas import STORE_DIRECTORY
@@ -46,12 +49,13 @@ def corrected_days_repair(
 ) -> DataFrame:
     """Repair stored daily figures after order changes and return the store-days that changed.
 
-    An empty warehouse is first filled with all days as they were booked, without store details.
+    An existing warehouse is repaired within the days that it covers. An empty one is first filled
+    with all days as they were booked, without store details, so no store table is needed.
     """
     source, warehouse = FileSource(spark, data_dir), open_warehouse(spark, out)
-    no_details = no_rows(spark, STORE_DIRECTORY)
-    if not warehouse.store_daily.revisions():
-        booked = pinned(by_month(source.store_days()))
-        warehouse.upsert_overall_days(overall_daily(booked), utc_now())
-        warehouse.upsert_store_days(store_daily(booked, no_details), utc_now())
-    return repair_daily_tables(source, warehouse, no_details)
+    if warehouse.store_daily.revisions():
+        return repair_daily_tables(source, warehouse, source.stores())
+    booked, no_details = pinned(by_day_ranges(source.store_days())), no_rows(spark, STORE_DIRECTORY)
+    warehouse.upsert_overall_days(overall_daily(booked), utc_now())
+    warehouse.upsert_store_days(store_daily(booked, no_details), utc_now())
+    return repair_daily_tables(source, warehouse, no_details, DayRange(date.min, date.max))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from membermix.dates import DayRange
 from membermix.functions.calendar import day_literal
 from membermix.functions.text import is_blank
-from membermix.jobs.requests import answer_requests, rejected_requests
+from membermix.jobs.requests import answer_query, answer_requests, deliver_answer, rejected_requests
 from membermix.operators import live, panels, segments, views
 from membermix.operators.mix import totals_by
+from membermix.operators.ranges import span_of
 from membermix.operators.requests import accepted_ranges, answer_ranges_by_store, validate_requests
 from membermix.plans.dashboard import open_dashboard, saved_settings
 from membermix.plans.period import FIRST_DAY, LAST_DAY, Day
-from membermix.runtime import pinned, scratch_folder
+from membermix.runtime import pinned, scratch_folder, staged
 from membermix.sources.source import FileSource
 
 
@@ -33,6 +34,20 @@ def live_overall_query(
     return live.live_overall(totals_by(FileSource(spark, data_dir).sales(days)), days)
 
 
+def live_answer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date_from: Day = FIRST_DAY,
+    date_to: Day = LAST_DAY,
+    out: str | None = None,
+) -> DataFrame:
+    """A range's stores in order of mix and the chain's total, also written as one JSON answer."""
+    answer = answer_query(FileSource(spark, data_dir), DayRange.through(date_from, date_to))
+    deliver_answer(answer, out or scratch_folder(spark, "answer"))
+    return answer.orderBy("row_pos")
+
+
 def live_store_view(
     spark: SparkSession, data_dir: str, *, date_from: Day = FIRST_DAY, date_to: Day = LAST_DAY
 ) -> DataFrame:
@@ -66,7 +81,8 @@ def live_dashboard_refresh(
     source = FileSource(spark, data_dir)
     settings = saved_settings(source, today)
     ranges = segments.needed_ranges(settings)
-    store_views = views.live_store_views(pinned(source.store_days()), source.stores(), ranges)
+    store_days = pinned(source.store_days(span_of(ranges)))
+    store_views = views.live_store_views(store_days, source.stores(), ranges)
     dashboard = open_dashboard(spark, out)
     dashboard.refresh(settings, pinned(store_views))
     return dashboard.headlines.read()
@@ -86,5 +102,6 @@ def live_request_batch(spark: SparkSession, data_dir: str, *, out: str | None =
 def live_request_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales and mix for every distinct range among the accepted requests."""
     source = FileSource(spark, data_dir)
-    ranges = accepted_ranges(validate_requests(source.table("range_requests")))
-    return answer_ranges_by_store(ranges, pinned(source.store_days()), source.stores())
+    ranges = staged(accepted_ranges(validate_requests(source.table("range_requests"))))
+    store_days = pinned(source.store_days(span_of(ranges)))
+    return answer_ranges_by_store(ranges, store_days, source.stores())

@@ -64,6 +64,13 @@ LIVE_OVERALL = f"""
     FROM {SALES} WHERE biz_date {PERIOD}
 """
 
+LIVE_ANSWER = f"""
+    SELECT 'store' AS section, row_number() OVER (ORDER BY ta <> 0, mr, sc) AS row_pos,
+           DATE '2026-01-01' AS date_from, DATE '2026-06-30' AS date_to, *
+    FROM ({LIVE_STORES})
+    UNION ALL BY NAME SELECT 'overall' AS section, 0 AS row_pos, * FROM ({LIVE_OVERALL})
+"""
+
 LIVE_VIEW = f"SELECT * EXCLUDE (view_id) FROM {_live_views(_WHOLE_PERIOD)}"
 
 LIVE_VIEW_HEADLINES = view_headlines(_live_views)
@@ -92,6 +99,12 @@ def _requested_day(text: str) -> str:
     return f"if({written_right} AND {text} NOT LIKE '0000%', try_cast({text} AS DATE), NULL)"
 
 
+def _unset(field: str) -> str:
+    value = f"coalesce((j -> '{field}')::VARCHAR, 'null')"
+    empty = """('null', 'false', '""', '[]', '{}')"""
+    return f"({value} IN {empty} OR try_cast({value} AS DOUBLE) = 0)"
+
+
 VALIDATED_REQUESTS = f"""
     WITH fields AS (
         SELECT request_id, try_cast(body AS JSON) AS j, j ->> 'from' AS f, j ->> 'to' AS t
@@ -99,8 +112,8 @@ VALIDATED_REQUESTS = f"""
     ), checked AS (
         SELECT request_id, {_requested_day("f")} AS lo, {_requested_day("t")} AS hi,
                CASE WHEN coalesce(len(json_keys(j)), 0) = 0 THEN 'no_body'
-                    WHEN coalesce(j ->> 'password', '') = '' THEN 'no_password'
-                    WHEN coalesce(f, '') = '' OR coalesce(t, '') = '' THEN 'no_dates'
+                    WHEN {_unset("password")} THEN 'no_password'
+                    WHEN {_unset("from")} OR {_unset("to")} THEN 'no_dates'
                     WHEN lo IS NULL OR hi IS NULL THEN 'bad_date' ELSE 'ok' END AS outcome
         FROM fields
     )

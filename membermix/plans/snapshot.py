@@ -37,8 +37,8 @@ def snapshot_document_export(
 ) -> DataFrame:
     """Sync, export the snapshot as one JSON document and return its store-days as written."""
     warehouse = open_warehouse(spark, out)
-    run_id = sync(FileSource(spark, data_dir), warehouse, today=today)
-    path = f"{warehouse.folder}/document-{run_id}"
+    run = sync(FileSource(spark, data_dir), warehouse, today=today)
+    path = f"{warehouse.folder}/document-{run.id}"
     write_document(snapshot_of(warehouse), path)
     return read_document_parts(spark, path)
 

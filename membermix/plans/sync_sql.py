@@ -10,18 +10,24 @@ from membermix.plans.common_sql import (
     SALES_SUM,
 )
 
-STORE_DAILY = f"""
-    SELECT biz_date, d.shop_code, digital::VARCHAR AS store_type, shop_name,
-           total_amount, member_amount, member_ratio, order_count,
-           area, addr1, addr2, addr3, phone, openingtime AS opening_time, lon, lat,
-           isenable AS is_enable, isdelivery AS is_delivery, sms_addr
-    FROM (
-        SELECT biz_date, shop_code, {MEASURES} FROM {SALES} WHERE biz_date {PERIOD} GROUP BY ALL
-    ) d
-    LEFT JOIN shop ON shop.shop_code = d.shop_code
-    LEFT JOIN shop_config ON shop_config.shop_code = d.shop_code
-    LEFT JOIN {LOCATIONS} ON shopcode = d.shop_code
-"""
+
+def store_daily(days: str) -> str:
+    """The store-days whose `biz_date` meets the condition `days`."""
+    return f"""
+        SELECT biz_date, d.shop_code, digital::VARCHAR AS store_type, shop_name,
+               total_amount, member_amount, member_ratio, order_count,
+               area, addr1, addr2, addr3, phone, openingtime AS opening_time, lon, lat,
+               isenable AS is_enable, isdelivery AS is_delivery, sms_addr
+        FROM (
+            SELECT biz_date, shop_code, {MEASURES} FROM {SALES} WHERE biz_date {days} GROUP BY ALL
+        ) d
+        LEFT JOIN shop ON shop.shop_code = d.shop_code
+        LEFT JOIN shop_config ON shop_config.shop_code = d.shop_code
+        LEFT JOIN {LOCATIONS} ON shopcode = d.shop_code
+    """
+
+
+STORE_DAILY = store_daily(PERIOD)
 
 OVERALL_DAILY = f"SELECT biz_date, {MEASURES} FROM {SALES} WHERE biz_date {PERIOD} GROUP BY ALL"
 

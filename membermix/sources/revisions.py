@@ -7,6 +7,7 @@ Nothing is ever deleted. Each location takes one writer at a time.
 
 import re
 import uuid
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,11 +33,9 @@ def finished_revisions(spark: SparkSession, root: str, marker: str = "_SUCCESS")
 
     A missing `root` has none. Any other trouble with the file system is raised.
     """
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/{marker}")
-    file_system = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     revisions = []
-    for status in file_system.globStatus(pattern) or []:
-        path = status.getPath().toString().removesuffix(f"/{marker}")
+    for marked in matching_paths(spark, f"{root}/*/{marker}"):
+        path = marked.removesuffix(f"/{marker}")
         if name := _FOLDER_NAME.fullmatch(path.rpartition("/")[2]):
             revisions.append(Revision(int(name[1]), name[2] == "whole", path))
     return sorted(revisions)
@@ -45,3 +44,35 @@ def finished_revisions(spark: SparkSession, root: str, marker: str = "_SUCCESS")
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves ``_SUCCESS`` even on clusters that turn it off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, on any file system that Spark can read."""
+    path, file_system = _located(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
+def read_text(spark: SparkSession, name: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    path, file_system = _located(spark, name)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, name: str, text: str) -> None:
+    """Give a small file its content all at once, so that no reader sees a part of it."""
+    path, file_system = _located(spark, name)
+    draft, hadoop = path.suffix(f".{uuid.uuid4().hex}"), spark._jvm.org.apache.hadoop.fs
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, path, options)
+
+
+def _located(spark: SparkSession, name: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

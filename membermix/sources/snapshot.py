@@ -1,5 +1,6 @@
 """The JSON snapshot that feeds the dashboard: as three datasets, or as a single document."""
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,13 +9,22 @@ from pyspark.sql import functions as F
 from membermix.functions.calendar import TIMESTAMP_FORMAT
 from membermix.runtime import concurrently
 from membermix.sources import schemas
-from membermix.sources.revisions import finished_revisions, marking_writer, new_revision
+from membermix.sources.revisions import (
+    finished_revisions,
+    marking_writer,
+    matching_paths,
+    new_revision,
+    publish_text,
+)
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": TIMESTAMP_FORMAT}
 
 # `meta` is written last, so an export is complete once it has this file.
 _COMPLETE = "meta/_SUCCESS"
 
+# The one fixed name in a folder of exports. It lists the current export's files, in row order.
+POINTER = "current.json"
+
 
 class Snapshot(NamedTuple):
     """Compact store-days, compact chain-wide days and the one row that describes them."""
@@ -28,7 +38,7 @@ def write_snapshot(snapshot: Snapshot, folder: str) -> str:
     """Publish three ordered JSON Lines datasets as the export in `folder`; return their path.
 
     The new export takes the previous one's place whole and at once: until its last file is
-    written, `read_snapshot` still finds the old one.
+    written, `read_snapshot` and the folder's `POINTER` still lead to the old one.
     """
     spark = snapshot.meta.sparkSession
     earlier = finished_revisions(spark, folder, _COMPLETE)
@@ -43,9 +53,19 @@ def write_snapshot(snapshot: Snapshot, folder: str) -> str:
         lambda: write(snapshot.overall_daily.orderBy("d"), "overall_daily"),
     )
     write(snapshot.meta, "meta")
+    parts = sorted(part.split("/")[-3:] for part in matching_paths(spark, f"{path}/*/part-*"))
+    files = {name: ["/".join(p) for p in parts if p[1] == name] for name in Snapshot._fields}
+    publish_text(spark, f"{folder}/{POINTER}", json.dumps(files))
     return path
 
 
+def superseded_exports(spark: SparkSession, folder: str, keep: int = 2) -> list[str]:
+    """The exports in `folder` that a retention policy may expire: all but the last `keep`."""
+    if keep < 1:
+        raise ValueError("the current export must be kept")
+    return [export.path for export in finished_revisions(spark, folder, _COMPLETE)[:-keep]]
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     """Load the current export in `folder`. Raises FileNotFoundError if there is none."""
     exports = finished_revisions(spark, folder, _COMPLETE)

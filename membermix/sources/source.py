@@ -3,13 +3,15 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from membermix.config import DEFAULT_RULES, ChainRules
-from membermix.dates import ONE_DAY, DayRange
+from membermix.dates import ONE_DAY, DayRange, Days, ranges_of
+from membermix.functions.calendar import time_literal
 from membermix.operators.mix import store_day_totals
 from membermix.operators.orders import in_business_days, sales_of
 from membermix.operators.stores import store_directory
@@ -29,6 +31,16 @@ _CONVERTIBLE = {
 # collation may ignore case and padding, and so take '20 ' for the status '20'.
 _EXACT_READING = {"pushDownPredicate": "false", "preferTimestampNTZ": "true"}
 
+# For each kind of database, its JDBC properties for the time to connect and the time to wait for
+# data, with the number of their units in a second.
+_TIMEOUT_PROPERTIES = {
+    "mysql": {"connectTimeout": 1000, "socketTimeout": 1000},
+    "mariadb": {"connectTimeout": 1000, "socketTimeout": 1000},
+    "postgresql": {"connectTimeout": 1, "socketTimeout": 1},
+    "sqlserver": {"loginTimeout": 1, "socketTimeout": 1000},
+    "oracle": {"oracle.net.CONNECT_TIMEOUT": 1000, "oracle.jdbc.ReadTimeout": 1000},
+}
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or holds it in an unusable type."""
@@ -45,16 +57,18 @@ class Source(ABC):
     def table(self, name: str) -> DataFrame:
         """One whole source table. Raises SchemaError if it does not fit its declaration."""
 
-    def orders(self, days: DayRange | None = None) -> DataFrame:
-        """The orders of some business days, or all orders, whatever their status or store."""
+    def orders(self, days: Days | None = None, since: datetime | None = None) -> DataFrame:
+        """Orders of any status and store: all, or those of `days` that were received `since`."""
         orders = self.table("pos_orders")
+        if since is not None:
+            orders = orders.where(F.col("received_at") >= time_literal(since))
         return orders if days is None else in_business_days(orders, days, self.rules)
 
-    def sales(self, days: DayRange | None = None) -> DataFrame:
+    def sales(self, days: Days | None = None) -> DataFrame:
         """The orders that count as sales; see `sales_of`."""
         return sales_of(self.orders(days), self.rules)
 
-    def store_days(self, days: DayRange | None = None) -> DataFrame:
+    def store_days(self, days: Days | None = None) -> DataFrame:
         """The sales' totals per business day and store."""
         return store_day_totals(self.sales(days))
 
@@ -100,10 +114,11 @@ class JdbcSource(Source):
 
     Args:
         url: the JDBC address.
-        options: connection properties such as user, password and timeouts.
+        options: connection properties such as user and password. They override the timeouts.
         table_names: for any table that the database names or lays out differently, its name there
             or a subquery such as ``(SELECT id AS row_id, ... FROM sites) t``.
         slice_hours: a range of orders is fetched in parallel, this many hours per task.
+        connect_seconds, read_seconds: how long to wait for a connection, and for a query's rows.
     """
 
     def __init__(
@@ -114,23 +129,29 @@ class JdbcSource(Source):
         table_names: Mapping[str, str] | None = None,
         slice_hours: float = 24,
         rules: ChainRules = DEFAULT_RULES,
+        connect_seconds: int = 15,
+        read_seconds: int = 120,
     ):
         super().__init__(spark, rules)
         if slice_hours <= 0:
             raise ValueError("slice_hours must be positive")
         self._url = url
-        self._options = {"fetchsize": "10000", **(options or {}), **_EXACT_READING}
+        timeouts = timeout_options(url, connect_seconds, read_seconds)
+        self._options = {"fetchsize": "10000", **timeouts, **(options or {}), **_EXACT_READING}
         self._table_names = dict(table_names or {})
         self._slice = timedelta(hours=slice_hours)
 
     def table(self, name: str) -> DataFrame:
         return self.orders() if name == "pos_orders" else self._read(name)
 
-    def orders(self, days: DayRange | None = None) -> DataFrame:
+    def orders(self, days: Days | None = None, since: datetime | None = None) -> DataFrame:
         if days is None:
-            everything = [*self._slices(DayRange(date.min, date.max)), "created_at IS NULL"]
-            return self._read("pos_orders", everything)
-        return self._read("pos_orders", self._slices(days) or ["1 = 0"])
+            slices = [*self._slices(DayRange(date.min, date.max)), "created_at IS NULL"]
+        else:
+            slices = [condition for run in ranges_of(days) for condition in self._slices(run)]
+        if since is not None:
+            slices = [f"{condition} AND received_at >= {{ts '{since}'}}" for condition in slices]
+        return self._read("pos_orders", slices or ["1 = 0"])
 
     def _slices(self, days: DayRange) -> list[str]:
         """Conditions that cover `days` without overlap. An open end is one more slice."""
@@ -162,8 +183,17 @@ class _PatchedSource(Source):
     def table(self, name: str) -> DataFrame:
         return self._tables[name] if name in self._tables else self._base.table(name)
 
-    def orders(self, days: DayRange | None = None) -> DataFrame:
-        return super().orders(days) if "pos_orders" in self._tables else self._base.orders(days)
+    def orders(self, days: Days | None = None, since: datetime | None = None) -> DataFrame:
+        holder = super() if "pos_orders" in self._tables else self._base
+        return holder.orders(days, since)
+
+
+def timeout_options(url: str, connect_seconds: int, read_seconds: int) -> dict[str, str]:
+    """JDBC options with these limits. Any database gets a query timeout, known ones all three."""
+    units = _TIMEOUT_PROPERTIES.get(url.removeprefix("jdbc:").partition(":")[0], {})
+    limits = zip(units.items(), (connect_seconds, read_seconds))
+    known = {name: str(unit * seconds) for (name, unit), seconds in limits}
+    return {"queryTimeout": str(read_seconds), **known}
 
 
 def conform(name: str, rows: DataFrame) -> DataFrame:

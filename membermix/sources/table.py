@@ -19,6 +19,26 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
+def stamped(rows: DataFrame, schema: Schema, number: int) -> DataFrame:
+    """`rows` as revision `number` stores them."""
+    removed = f"{REMOVED} IS TRUE" if REMOVED in rows.columns else "false"
+    return rows.selectExpr(*casts(schema), f"{number}L AS _revision", f"{removed} AS {REMOVED}")
+
+
+def scan_versions(spark: SparkSession, schema: Schema, folders: list[str]) -> DataFrame:
+    """All `stamped` rows in `folders`."""
+    stored = {**schema, "_revision": "bigint", REMOVED: "boolean"}
+    return spark.read.schema(ddl(stored)).parquet(*folders) if folders else no_rows(spark, stored)
+
+
+def newest_rows(versions: DataFrame, schema: Schema, key: tuple[str, ...] = ()) -> DataFrame:
+    """Of `stamped` rows, each key's newest unless that removes it. Without a key, all rows."""
+    if key:
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_revision"), REMOVED)
+        versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+    return versions.where(f"NOT {REMOVED}").selectExpr(*schema)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table kept as one Parquet folder per write. It exists, empty, before its first write.
@@ -44,15 +64,16 @@ class Table:
         """
         revisions = self._in_force(before)
         rows = only(self._scan(revisions)) if only else self._scan(revisions)
-        if self.key and len(revisions) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_revision"), REMOVED)
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(f"NOT {REMOVED}").selectExpr(*self.schema)
+        return newest_rows(rows, self.schema, self.key if len(revisions) > 1 else ())
 
     def read_revision(self, number: int) -> DataFrame:
         """The rows that one write brought, without those it removed."""
         written = [revision for revision in self.revisions() if revision.number == number][:1]
-        return self._scan(written).where(f"NOT {REMOVED}").selectExpr(*self.schema)
+        return newest_rows(self._scan(written), self.schema)
+
+    def versions(self) -> DataFrame:
+        """All rows that a read compares, outdated ones and removals included, without a shuffle."""
+        return self._scan(self._in_force())
 
     def write(self, rows: DataFrame, number: int | None = None) -> int:
         """Append `rows` or, if the table has a key, upsert them. Returns the revision's number.
@@ -96,16 +117,10 @@ class Table:
         return revisions[start:]
 
     def _scan(self, revisions: list[Revision]) -> DataFrame:
-        schema = {**self.schema, "_revision": "bigint", REMOVED: "boolean"}
-        if not revisions:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*(r.path for r in revisions))
+        return scan_versions(self.spark, self.schema, [revision.path for revision in revisions])
 
     def _save(self, rows: DataFrame, number: int, whole: bool) -> None:
-        removed = f"{REMOVED} IS TRUE" if REMOVED in rows.columns else "false"
-        stamped = rows.selectExpr(
-            *casts(self.schema), f"{number}L AS _revision", f"{removed} AS {REMOVED}"
-        )
+        rows = stamped(rows, self.schema, number)
         # Rows in key order let Parquet's statistics skip most of a file for a range of keys.
-        ordered = stamped.sortWithinPartitions(*self.key) if self.key else stamped
+        ordered = rows.sortWithinPartitions(*self.key) if self.key else rows
         marking_writer(ordered).parquet(new_revision(self.path, number, whole))

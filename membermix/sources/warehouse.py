@@ -1,14 +1,19 @@
 """The tables that a sync keeps."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from membermix.functions.calendar import time_literal
+from membermix.dates import ONE_DAY, DayRange
+from membermix.functions.calendar import day_literal, time_literal
 from membermix.functions.numbers import or_zero
+from membermix.operators.ranges import days_in
 from membermix.sources import schemas
-from membermix.sources.table import Table
+from membermix.sources.table import REMOVED, Table
+
+_log = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -24,18 +29,41 @@ class Warehouse:
         )
         self.sync_log = Table(spark, f"{folder}/sync_log", schemas.SYNC_LOG)
 
-    def last_synced_day(self) -> date | None:
-        """The latest stored business day; None only if `store_daily` is missing or empty."""
+    def last_synced_day(self, today: date = date.max) -> date | None:
+        """The latest stored business day up to `today`; None only if there is none.
+
+        Later days come from terminals with wrong clocks. They stay stored, but a sync that resumed
+        there would never read another order.
+        """
         if not self.store_daily.revisions():
             return None
-        return self.store_daily.read().agg(F.max("biz_date")).first()[0]
+        past_day = F.when(F.col("biz_date") <= day_literal(today), F.col("biz_date"))
+        ends = F.max("biz_date"), F.max(past_day), F.max(F.when(F.col(REMOVED), past_day))
+        latest, last_written, last_removed = self.store_daily.versions().agg(*ends).first()
+        if latest != last_written:
+            _log.warning("store_daily has days after %s, the last on %s", today, latest)
+        # Only a removal on the last day makes it necessary to compare the rows' versions.
+        if last_removed == last_written:
+            return self.store_daily.read().agg(F.max(past_day)).first()[0]
+        return last_written
+
+    def covered_days(self, today: date) -> list[DayRange]:
+        """All days from the first stored one through `last_synced_day`, and later stored ones."""
+        stored, last = days_in(self.store_daily.versions()), self.last_synced_day(today)
+        if last is None:
+            return stored
+        later = [DayRange(max(run.first, last + ONE_DAY), run.last) for run in stored]
+        return [DayRange(stored[0].first, last), *(run for run in later if run.first <= run.last)]
 
-    def upsert_store_days(self, rows: DataFrame, synced_at: datetime) -> int:
+    def upsert_store_days(self, rows: DataFrame, synced_at: datetime | None) -> int:
         """Insert or replace rows by day and store. Null measures stay null."""
-        return self.store_daily.write(rows.withColumn("synced_at", time_literal(synced_at)))
+        return self.store_daily.write(_synced(rows, synced_at))
 
-    def upsert_overall_days(self, rows: DataFrame, synced_at: datetime) -> int:
+    def upsert_overall_days(self, rows: DataFrame, synced_at: datetime | None) -> int:
         """Insert or replace chain-wide rows by day. Null measures are stored as 0."""
         measures = {name: or_zero(name) for name in schemas.MEASURES}
-        stamped = rows.withColumns({**measures, "synced_at": time_literal(synced_at)})
-        return self.overall_daily.write(stamped)
+        return self.overall_daily.write(_synced(rows.withColumns(measures), synced_at))
+
+
+def _synced(rows: DataFrame, synced_at: datetime | None) -> DataFrame:
+    return rows.withColumn("synced_at", time_literal(synced_at) if synced_at else F.lit(None))

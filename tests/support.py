@@ -36,6 +36,8 @@ _FROM_TEXT = {
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample source tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -75,6 +77,15 @@ def write_source(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def write_streamable_source(folder: Path, **tables: list) -> str:
+    """Like `write_source`, with each table as a folder that can gain files."""
+    for name, schema in SOURCE_TABLES.items():
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        rows = arrow_table(schema, tables.get(name, []))
+        pq.write_table(rows, folder / f"{name}.parquet" / "first.parquet")
+    return str(folder)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """A DuckDB statement's result over the source tables in a folder."""
     with duckdb.connect() as database:

@@ -1,15 +1,14 @@
 """The command line."""
 
-import shutil
-from pathlib import Path
-
 import pytest
 
 from membermix.cli import main
 from membermix.jobs.dashboard import Dashboard
-from membermix.plans.dashboard_sql import VIEW_HEADLINES
+from membermix.plans.dashboard import dashboard_segment_filter
+from membermix.plans.dashboard_sql import PASSING_STORES, VIEW_HEADLINES
 from membermix.streaming.catalog import STREAMS
-from tests.support import assert_matches_sql, rows_of
+from tests.chains import SMALL_CHAIN
+from tests.support import assert_matches_sql, rows_of, write_streamable_source
 
 
 def test_the_daily_routine_from_source_to_dashboard(spark, awkward_dir, tmp_path):
@@ -18,6 +17,20 @@ def test_the_daily_routine_from_source_to_dashboard(spark, awkward_dir, tmp_path
     main(["dashboard", *shared, f"--output={tmp_path}/dashboard"])
     headlines = Dashboard(spark, f"{tmp_path}/dashboard").headlines.read()
     assert_matches_sql(headlines, VIEW_HEADLINES, awkward_dir)
+    passing = dashboard_segment_filter(spark, awkward_dir, snapshot=f"{tmp_path}/snapshot")
+    assert not any("pos_orders" in file for file in passing.inputFiles())
+    assert_matches_sql(passing, PASSING_STORES, awkward_dir)
+
+
+def test_a_warehouse_is_restored_repaired_and_restated(warehouse, awkward_dir, capsys):
+    shared = [f"--tables={awkward_dir}", f"--warehouse={warehouse.folder}"]
+    main(["restore", *shared, "--today=2026-06-30"])
+    main(["repair", *shared])
+    main(["backfill", *shared])
+    written = [warehouse.store_daily.read_revision(number).count() for number in (1, 2, 3, 4)]
+    assert all(written)
+    main(["superseded", shared[1]])
+    assert capsys.readouterr().out == ""
 
 
 def test_a_plan_runs_on_an_extract_with_its_own_settings(spark, small_dir, tmp_path):
@@ -30,10 +43,8 @@ def test_a_plan_runs_on_an_extract_with_its_own_settings(spark, small_dir, tmp_p
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_every_streaming_job_starts_from_a_folder_of_tables(spark, small_dir, tmp_path, job):
-    for table in Path(small_dir).iterdir():
-        (tmp_path / table.name).mkdir()
-        shutil.copy(table, tmp_path / table.name)
+def test_every_streaming_job_starts_from_a_folder_of_tables(spark, tmp_path, job):
+    write_streamable_source(tmp_path, **SMALL_CHAIN)
     main(["stream", job, f"--tables={tmp_path}", f"--output={tmp_path}/job"])
     assert list(tmp_path.glob("job/progress/*/commits/0"))
     assert list(tmp_path.glob("job/*/00000001-*/_SUCCESS"))

@@ -147,3 +147,8 @@ def test_stored_cohorts_ignore_later_data_until_their_view_is_edited(spark, stor
     ]
     for layer in (dashboard.heat_points, dashboard.markers):
         assert ids(layer.read().where("view_id = 4")) == ["TWI001", "TWI002"]
+
+
+def test_the_hardware_filter_matches_a_callers_own_labels(view):
+    labelled = view.withColumn("hardware", F.when(F.col("store_id") == "TWI002", "T2"))
+    assert ids(segments.filter_stores(labelled, Segment(hardware="T2"))) == ["TWI002"]

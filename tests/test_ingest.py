@@ -10,8 +10,12 @@ from membermix.jobs.requests import answer_requests, rejected_requests
 from membermix.jobs.sync import sync
 from membermix.operators.documents import check_documents, document_rows, parse_documents
 from membermix.operators.feed import parse_messages
+from membermix.operators.requests import validate_requests
+from membermix.plans.ingest import corrected_days_repair
 from membermix.sources import schemas
-from tests.support import frame, numbered, rows_of
+from membermix.sources.source import FileSource
+from tests.chains import SMALL_CHAIN, SMALL_ORDERS
+from tests.support import frame, numbered, rows_of, write_source
 
 
 def message(order_id="1", price='"5"', created_at='"2026-06-01 00:00:00"'):
@@ -103,6 +107,42 @@ def test_a_repair_writes_only_what_differs(spark, small, warehouse):
     assert repair_daily_tables(source, warehouse, source.stores(), days).isEmpty()
 
 
+def test_a_repair_recomputes_only_the_store_days_of_changed_orders(spark, small, warehouse):
+    sync(small, warehouse, today="2026-06-04")
+    # Had the repair added up any other order again, it would have found a difference.
+    repriced = small.orders().selectExpr("* EXCEPT (price)", "7 AS price")
+    change = frame(spark, schemas.ORDER_CHANGES, [(1, 11, None, False, "20", "M", 3)])
+    source = small.with_tables(pos_orders=repriced, order_changes=change)
+    repairs = repair_daily_tables(source, warehouse, source.stores())
+    assert rows_of(repairs) == [("2026-06-01", "TWI002", "update", 10, 10, 100, 2, 2)]
+    chain = rows_of(warehouse.overall_daily.read(), "biz_date", "total_amount")
+    assert ("2026-06-01", 350) in chain
+
+
+def test_a_repair_of_a_synced_warehouse_keeps_to_its_days(spark, warehouse, tmp_path):
+    orders = [*SMALL_ORDERS, (17, "2026-06-03", "TWI002", "10", None, 5)]
+    changes = [(1, 17, None, False, "20", None, 5), (2, 16, None, False, "20", None, 1)]
+    changes += [(3, 14, None, True), (4, 15, None, True)]
+    tables = {**SMALL_CHAIN, "pos_orders": orders, "order_changes": changes}
+    data_dir = write_source(tmp_path / "tables", **tables)
+    sync(FileSource(spark, data_dir), warehouse, today="2026-06-04")
+    corrected_days_repair(spark, data_dir, out=warehouse.folder)
+    last = rows_of(warehouse.store_daily.read(), "biz_date", "shop_name", "lon")[-1]
+    assert last == ("2026-06-03", "中店", 120.68)
+    assert str(warehouse.last_synced_day()) == "2026-06-03"
+
+
+def test_false_zero_and_empty_fields_count_as_unset(spark):
+    unset = ["null", "false", "0", "-0.0", "0e5", '""', "[]", "[ ]", "{ }", '"x","password":0']
+    given = ['"0"', '"false"', '"[]"', '"{}"', '" "', "true", "1", "[0]", '0,"password":"0"']
+    bodies = [f'{{"from":"2026-6-1","to":"2026-6-1","password":{v}}}' for v in unset + given]
+    bodies += [f'{{"password":"x","from":"2026-6-1","to":{v}}}' for v in ("0", "[]", '"0"', "1")]
+    requests = frame(spark, schemas.RANGE_REQUESTS, numbered([(None, body) for body in bodies]))
+    expected = ["no_password"] * len(unset) + ["ok"] * len(given)
+    expected += ["no_dates", "no_dates", "bad_date", "bad_date"]
+    assert [row[1] for row in rows_of(validate_requests(requests))] == expected
+
+
 def test_requests_are_answered_or_recorded_without_their_password(spark, small, tmp_path):
     def body(first, last, password="made-up"):
         return json.dumps({"from": first, "to": last, "password": password})
@@ -154,6 +194,19 @@ def test_a_lone_malformed_value_is_not_read_leniently(spark):
     assert found == numbered([(None,) * 4] * len(payloads))
 
 
+def test_numbers_need_json_syntax_and_only_objects_have_fields(spark):
+    odd = r"""{"ta":"12d","ma":"7f","mr":"0x1p4","oc":10000000.0,"sn":"a\": \"b"},
+              "{\"sc\":\"A\",\"ta\":1}", [{"sc":"A"}], {"ta":1e2,"ma":"-0.5","mr":" 1","oc":2e1}"""
+    payloads = [f'{{"store_daily":[{odd}]}}', '{"store_daily":[{"sc":"A"}],"store_daily":"[x"}']
+    rows = document_rows(parse_documents(archive_of(spark, payloads)))
+    assert rows_of(rows, "export_id", "row_pos", "sc", "sn", "ta", "ma", "mr", "oc") == [
+        (1, 1, None, 'a": "b', None, None, None, 10_000_000),
+        (1, 2, None, None, None, None, None, None),
+        (1, 3, None, None, None, None, None, None),
+        (1, 4, None, None, 100, -0.5, None, 20),
+    ]
+
+
 def test_document_verdicts(spark):
     empty_meta = '"meta":{"store_count":0,"day_count":0}'
     verdicts = {
@@ -163,6 +216,8 @@ def test_document_verdicts(spark):
         '{"meta":"{}","store_daily":[]}': "no_meta",
         '{"store_daily":[],"store_daily":5}': "unreadable",
         '{"store_daily":"[]"}': "unreadable",
+        '{"store_daily":[{"sc":"A"}],"store_daily":"[x"}': "unreadable",
+        '{"meta":{},"meta":"{}","store_daily":[]}': "no_meta",
         '{"store_daily":{}}': "unreadable",
         '{"store_daily":[{}],"overall_daily":[': "unreadable",
     }

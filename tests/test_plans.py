@@ -28,7 +28,7 @@ from membermix.plans import (
     sync,
     sync_sql,
 )
-from tests.support import assert_matches_sql, sample_tables
+from tests.support import assert_matches_sql, run_sql, sample_tables
 
 STATEMENTS = {
     sync.store_daily_mix: sync_sql.STORE_DAILY,
@@ -53,6 +53,7 @@ STATEMENTS = {
     dashboard.map_marker_features: dashboard_sql.MARKERS,
     live.live_store_query: live_sql.LIVE_STORES,
     live.live_overall_query: live_sql.LIVE_OVERALL,
+    live.live_answer: live_sql.LIVE_ANSWER,
     live.live_store_view: live_sql.LIVE_VIEW,
     live.store_list: live_sql.STORE_LIST,
     live.mix_band_legend: live_sql.BAND_LEGEND,
@@ -62,6 +63,7 @@ STATEMENTS = {
     live.live_request_stores: live_sql.REQUESTED_STORES,
     archive.snapshot_document_load: archive_sql.DOCUMENT_ROWS,
     archive.snapshot_archive_merge: archive_sql.MERGED_HISTORY,
+    archive.warehouse_restore: archive_sql.RESTORED_STORE_DAILY,
     archive.snapshot_document_rollup: archive_sql.DOCUMENT_STORE_VIEWS,
     archive.snapshot_document_check: archive_sql.DOCUMENT_VERDICTS,
     ingest.order_feed_quarantine: ingest_sql.REJECTED_MESSAGES,
@@ -88,6 +90,7 @@ STATEMENTS = {
     history.store_history_periods: history_sql.PERIOD_SALES,
     history.mix_by_type_as_of: history_sql.MONTHLY_MIX_BY_TYPE,
     history.digital_conversion_uplift: history_sql.CONVERSION_UPLIFT,
+    history.store_details_backfill: history_sql.RESTATED_STORE_DAILY,
     geo.map_tile_mix: geo_sql.TILE_TOTALS,
     geo.nearest_store_benchmark: geo_sql.NEIGHBOUR_BENCHMARK,
     geo.store_trade_zones: geo_sql.TRADE_ZONES,
@@ -111,27 +114,46 @@ MAIN_FLOWS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def comparisons(spark, awkward_dir):
-    """All comparisons, started side by side because small Spark jobs mostly wait."""
+def started_comparisons(spark, plans, data_dir):
+    """The comparisons of `plans`, started side by side because small Spark jobs mostly wait."""
 
-    def compare(plan, data_dir):
+    def compare(plan):
         return assert_matches_sql(plan(spark, data_dir), STATEMENTS[plan], data_dir)
 
     pool = ThreadPoolExecutor(4)
-    sample_dir = sample_tables("sf0.01")
-    yield {
-        "awkward": {plan: pool.submit(compare, plan, awkward_dir) for plan in STATEMENTS},
-        "sample": {plan: pool.submit(compare, plan, sample_dir) for plan in MAIN_FLOWS},
-    }
+    yield {plan: pool.submit(compare, plan) for plan in plans}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, awkward_dir):
+    yield from started_comparisons(spark, STATEMENTS, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark):
+    yield from started_comparisons(spark, MAIN_FLOWS, sample_tables("sf0.01"))
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_matches_sql_on_awkward_rows(comparisons, plan):
-    assert comparisons["awkward"][plan].result() > 0
+def test_matches_sql_on_awkward_rows(on_awkward_rows, plan):
+    assert on_awkward_rows[plan].result() > 0
 
 
 @pytest.mark.parametrize("plan", MAIN_FLOWS)
-def test_matches_sql_on_sample_tables(comparisons, plan):
-    assert comparisons["sample"][plan].result() > 0
+def test_matches_sql_on_sample_tables(on_sample_tables, plan):
+    assert on_sample_tables[plan].result() > 0
+
+
+@pytest.mark.parametrize(
+    ("plan", "order"),
+    [
+        (sync.store_daily_mix, ["biz_date", "member_ratio", "shop_code"]),
+        (sync.overall_daily_mix, ["biz_date"]),
+        (live.live_answer, ["row_pos", "sc"]),
+    ],
+)
+def test_rows_come_in_the_promised_order(spark, awkward_dir, plan, order):
+    in_order = f"SELECT {', '.join(order)} FROM ({STATEMENTS[plan]}) ORDER BY ALL NULLS FIRST"
+    found = plan(spark, awkward_dir).toArrow().select(order)
+    assert found.to_pylist() == run_sql(in_order, awkward_dir).to_pylist()

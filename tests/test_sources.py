@@ -1,7 +1,7 @@
 """Reading and extracting source tables, from files and from a database."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +11,7 @@ from membermix import ChainRules, DayRange
 from membermix.cli import main
 from membermix.jobs.extract import extract_range
 from membermix.sources.schemas import POS_ORDERS, STORE_TABLES
-from membermix.sources.source import FileSource, JdbcSource, SchemaError
+from membermix.sources.source import FileSource, JdbcSource, SchemaError, timeout_options
 from tests.support import arrow_table, frame, rows_of
 
 JUNE = DayRange.through("2026-06-01", "2026-06-04")
@@ -61,9 +61,33 @@ def test_a_live_query_reads_the_database_named_in_a_settings_file(spark, databas
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database_url, "table_names": {"pos_orders": "sales"}}))
     days = ["--from=2026-06-01", "--through=2026-06-04"]
-    main(["live", f"--database={settings}", *days, f"--output={tmp_path}"])
-    assert rows_of(spark.read.json(f"{tmp_path}/overall"), "mr", "oc") == [(99.86, 11)]
-    assert ("中店", 7.13) in rows_of(spark.read.json(f"{tmp_path}/stores"), "sn", "mr")
+    main(["live", f"--database={settings}", *days, f"--output={tmp_path}/answer"])
+    (answer,) = (json.loads(part.read_bytes()) for part in tmp_path.glob("answer/part-*"))
+    assert answer["query"] == {"from": "2026-06-01", "to": "2026-06-04"}
+    assert answer["overall"] == {"ta": 601310, "ma": 600447, "mr": 99.86, "oc": 11}
+    listed = [(store["sn"], store["mr"], store["lon"]) for store in answer["stores"]]
+    assert listed[:3] == [("東店", 0, None), ("中店", 7.13, 120.68), ("北店", 60, 121.565)]
+
+
+def test_the_database_itself_picks_the_late_arrivals(spark, database_url, capsys):
+    orders = [(n, "2026-06-01", "A", "20", None, 1, f"2026-06-0{n} 12:00:00") for n in (1, 2, 3)]
+    rows = frame(spark, POS_ORDERS, orders).toDF(*map(str.upper, POS_ORDERS))
+    rows.write.jdbc(database_url, "late")
+    database = JdbcSource(spark, database_url, table_names={"pos_orders": "late"})
+    arrivals = database.orders([JUNE], since=datetime(2026, 6, 2, 12))
+    assert rows_of(arrivals, "order_id") == [(2,), (3,)]
+    arrivals.explain()
+    assert "Filter (" not in capsys.readouterr().out
+
+
+def test_timeouts_are_given_in_each_databases_own_units():
+    assert timeout_options("jdbc:mysql://made-up/chain", 15, 120) == {
+        "queryTimeout": "120",
+        "connectTimeout": "15000",
+        "socketTimeout": "120000",
+    }
+    assert timeout_options("jdbc:postgresql://made-up/chain", 1, 2)["socketTimeout"] == "2"
+    assert timeout_options("jdbc:derby:memory:chain", 1, 2) == {"queryTimeout": "2"}
 
 
 def test_text_is_compared_exactly_whatever_the_database_would_do(spark, database_url):

@@ -10,12 +10,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from membermix.jobs.export import export_snapshot, snapshot_of, sync_and_export
-from membermix.jobs.sync import SyncRun, catch_up, sync
+from membermix.jobs.sync import SyncResult, SyncRun, catch_up, sync
 from membermix.operators.audits import daily_table_balance, name_drift
+from membermix.plans.ingest import corrected_days_repair
 from membermix.sources.schemas import MEASURES, POS_ORDERS, SHOP
-from membermix.sources.snapshot import read_document, read_snapshot, write_document
-from tests.chains import SMALL_ORDERS
-from tests.support import frame, rows_of
+from membermix.sources.snapshot import (
+    POINTER,
+    read_document,
+    read_snapshot,
+    superseded_exports,
+    write_document,
+)
+from membermix.sources.source import FileSource
+from membermix.streaming.catalog import run_stream
+from tests.chains import SMALL_CHAIN, SMALL_ORDERS
+from tests.support import frame, rows_of, write_streamable_source
 
 JUNE = {"date_from": "2026-06-01", "date_to": "2026-06-05"}
 STORE_DAYS = [
@@ -52,7 +61,7 @@ def with_orders(source, orders):
 
 def test_an_incremental_sync_rereads_only_the_last_day(small, warehouse):
     assert warehouse.last_synced_day() is None
-    sync(small, warehouse, **JUNE)
+    assert sync(small, warehouse, **JUNE) == SyncResult(id=1, store_rows=7, overall_rows=3)
     assert (store_days(warehouse), overall_days(warehouse)) == (STORE_DAYS, OVERALL_DAYS)
 
     late = [(17, "2026-06-01 05:00:00", "TWI002", "20", None, 1)]
@@ -80,6 +89,38 @@ def test_a_catch_up_reaches_back_to_the_earliest_late_order(small, warehouse):
     assert runs(warehouse)[-1] == (2, "2026-06-02", "2026-06-05", 4, 2)
 
 
+def test_a_catch_up_leaves_the_days_between_alone(small, warehouse):
+    january = [(17, "2026-01-05", "TWI001", "20", "M", 5), (18, "2026-01-06", "TWI001", "20")]
+    sync(with_orders(small, SMALL_ORDERS + january), warehouse, today="2026-06-04")
+    before = set(rows_of(warehouse.store_daily.read()))
+    late = [(19, "2026-01-05", "TWI001", "20", None, 15, "2026-06-04 09:00:00")]
+    source = with_orders(small, SMALL_ORDERS + january + late)
+    assert catch_up(source, warehouse, datetime(2026, 6, 4), "2026-06-04") == (2, 3, 2)
+    rewritten = set(rows_of(warehouse.store_daily.read())) - before
+    assert {row[0] for row in rewritten} == {"2026-01-05", "2026-06-04"}
+    assert store_days(warehouse)[0] == ("2026-01-05", "TWI001", 20, 5, 25, 2)
+
+
+@pytest.mark.parametrize(
+    "fill",
+    [
+        lambda source, folder: run_stream("sync", source, folder),
+        lambda source, folder: corrected_days_repair(source.spark, source.folder, out=folder),
+    ],
+    ids=["stream", "repair"],
+)
+def test_a_stored_future_day_does_not_stall_later_syncs(spark, warehouse, tmp_path, caplog, fill):
+    orders = [*SMALL_ORDERS, (17, "2036-01-01", "TWI001", "20", None, 1)]
+    tables = {**SMALL_CHAIN, "pos_orders": orders}
+    source = FileSource(spark, write_streamable_source(tmp_path / "tables", **tables))
+    fill(source, warehouse.folder)
+
+    arrived = with_orders(source, [*orders, (18, "2026-06-06", "TWI002", "20", "M", 9)])
+    assert sync(arrived, warehouse, today="2026-06-06") == (1, 2, 2)
+    assert [row[0] for row in store_days(warehouse)[-2:]] == ["2026-06-06", "2036-01-01"]
+    assert "days after 2026-06-06, the last on 2036-01-01" in caplog.text
+
+
 def test_a_full_sync_starts_at_the_first_day_and_deletes_nothing(small, warehouse):
     sync(small, warehouse, **JUNE)
     cancelled = [order for order in SMALL_ORDERS if order[2] != "TWI003"]
@@ -98,7 +139,7 @@ def test_null_measures_stay_null_per_store_and_become_zero_chain_wide(small, war
 
 @pytest.mark.parametrize("step", ["write_overall_days", "write_store_days", "write_log"])
 def test_a_sync_stopped_at_any_write_is_completed_by_the_next(small, warehouse, monkeypatch, step):
-    def stop(_):
+    def stop(*_):
         raise InterruptedError
 
     sync(small, warehouse, date_from="2026-06-01", date_to="2026-06-02")
@@ -107,7 +148,7 @@ def test_a_sync_stopped_at_any_write_is_completed_by_the_next(small, warehouse,
         sync(small, warehouse, today="2026-06-04")
     assert store_days(warehouse)[:3] == STORE_DAYS[:3]
 
-    assert sync(small, warehouse, today="2026-06-04") == 2
+    assert sync(small, warehouse, today="2026-06-04").id == 2
     assert (store_days(warehouse), overall_days(warehouse)) == (STORE_DAYS, OVERALL_DAYS)
 
 
@@ -180,6 +221,13 @@ def test_an_export_is_ordered_json_and_replaces_the_last(spark, small, warehouse
     ]
     assert read_snapshot(spark, folder).store_daily.agg(F.count("*")).first()[0] == 6
 
+    current = json.loads(Path(folder, POINTER).read_text())
+    for name, files in current.items():
+        fetched = "".join(Path(folder, file).read_text("utf-8") for file in files)
+        assert fetched.splitlines() == lines(name)
+    assert superseded_exports(spark, folder) == []
+    assert [Path(old).name[:8] for old in superseded_exports(spark, folder, 1)] == ["00000001"]
+
 
 @pytest.mark.parametrize("date_to", ["2026-06-01", "2026-06-05"])
 def test_the_single_document_makes_an_exact_round_trip(spark, small, warehouse, tmp_path, date_to):
