@@ -1,7 +1,8 @@
 """Sales that are voided soon after they were rung up.
 
 Without a watermark, a stream-stream join would hold every order in the state store for good.
-Both streams are appended to stored tables instead, and each batch joins only what is new.
+Both streams are kept in stored tables instead, by blocks of order ids, and each batch joins what is
+new with the other side's rows in the same blocks.
 """
 
 from functools import partial
@@ -13,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from membermix.functions.money import MONEY
 from membermix.operators.orders import sales_of, same_orders
 from membermix.operators.skew import salted_join
-from membermix.runtime import concurrently
-from membermix.sources.table import Table
+from membermix.runtime import cached, concurrently
+from membermix.sources.blocked_table import BlockedTable, blocks_in
 from membermix.streaming.job import StreamingJob
 
 _SALE = {"shop_code": "string", "price": MONEY, "is_member": "boolean"}
@@ -30,9 +31,9 @@ class QuickCancellations(StreamingJob):
     """
 
     @property
-    def matches(self) -> Table:
-        """One row per such change, written once however often it is delivered."""
-        return self._table("matches", _MATCHES)
+    def matches(self) -> BlockedTable:
+        """One row per such change, held once however often it is delivered."""
+        return self._large_table("matches", _MATCHES, "change_id")
 
     def start(
         self, orders: DataFrame, changes: DataFrame, within_minutes: int = 60
@@ -47,23 +48,27 @@ class QuickCancellations(StreamingJob):
         return [self._on_new_rows("matches", events, partial(self._match, within_minutes))]
 
     def _match(self, within_minutes: int, events: DataFrame, number: int) -> None:
-        sales, voids = self._table("sales", _SALES), self._table("voids", _VOIDS)
-        old_voids = voids.read(before=number)
-        delivered = events.where("change_id IS NOT NULL").select(*_VOIDS).distinct()
-        concurrently(
-            self.spark,
-            lambda: sales.write(events.where("change_id IS NULL"), number),
-            lambda: voids.write(delivered.join(old_voids, "change_id", "left_anti"), number),
-        )
-        new_sales, new_voids = sales.read_revision(number), voids.read_revision(number)
-        # Ids rise with time, so few older changes can be waiting for one of the new orders.
-        first_new_id = new_sales.agg(F.min("order_id")).first()[0]
-        waiting = old_voids.where(F.col("order_id") >= first_new_id)
-        named = sales.read(only=same_orders(new_voids))
-        pairs = salted_join(new_voids, named, "order_id", "change_id").unionByName(
-            salted_join(waiting, new_sales, "order_id", "change_id")
-        )
-        limit = f"created_at + INTERVAL {within_minutes} MINUTES"
-        quick = pairs.where(f"changed_at BETWEEN created_at AND {limit}")
-        seconds_after = F.expr("bigint(changed_at - created_at)")
-        self.matches.write(quick.withColumn("seconds_after", seconds_after), number)
+        sales = self._large_table("sales", _SALES, "order_id")
+        voids = self._large_table("voids", _VOIDS, "order_id", "change_id")
+
+        def earlier(table: BlockedTable, batch: DataFrame) -> DataFrame:
+            return table.read(blocks_in(batch, table.blocks), number - 1, only=same_orders(batch))
+
+        def match() -> None:
+            named = earlier(sales, new_voids).union(new_sales)
+            waiting = earlier(voids, new_sales).union(new_voids).distinct()
+            pairs = salted_join(waiting, named, "order_id", "change_id")
+            limit = f"created_at + INTERVAL {within_minutes} MINUTES"
+            quick = pairs.where(f"changed_at BETWEEN created_at AND {limit}")
+            seconds_after = F.expr("bigint(changed_at - created_at)")
+            self.matches.write(quick.withColumn("seconds_after", seconds_after), number)
+
+        with cached(events):
+            new_sales = events.where("change_id IS NULL").select(*_SALES)
+            new_voids = events.where("change_id IS NOT NULL").select(*_VOIDS).distinct()
+            concurrently(
+                self.spark,
+                match,
+                lambda: sales.write(new_sales, number),
+                lambda: voids.write(new_voids, number),
+            )

@@ -11,6 +11,8 @@ from membermix.functions.money import MONEY
 from membermix.operators import mix
 from membermix.operators.incidents import band_drops
 from membermix.operators.orders import in_business_days, sales_of
+from membermix.operators.ranges import days_in, on_days
+from membermix.sources.blocked_table import BlockedTable
 from membermix.sources.schemas import POS_ORDERS, SALES_FIGURES, STORE_DAY_KEY
 from membermix.sources.source import Source
 from membermix.sources.table import REMOVED, Table
@@ -41,8 +43,8 @@ class StreamingSync(StreamingJob):
             now = utc_now()
             written = warehouse.upsert_store_days(mix.store_daily(changed, source.stores()), now)
             # A batch holds only the stores that changed, so days are totalled from stored rows.
-            touched = warehouse.store_daily.read_revision(written).select("biz_date")
-            whole_days = warehouse.store_daily.read().join(touched, "biz_date", "left_semi")
+            touched = days_in(warehouse.store_daily.read_revision(written))
+            whole_days = warehouse.store_daily.read(only=lambda rows: on_days(rows, touched))
             warehouse.upsert_overall_days(mix.overall_daily(mix.stored_totals(whole_days)), now)
 
         totals = mix.store_day_totals(sales_of(orders, self.rules))
@@ -62,9 +64,9 @@ class ClosedDays(StreamingJob):
         return self._table("days", {"biz_date": "date", **SALES_FIGURES, **late}, "biz_date")
 
     @property
-    def late_orders(self) -> Table:
+    def late_orders(self) -> BlockedTable:
         """Every order that came after its day had closed, once."""
-        return self._table("late_orders", {"biz_date": "date", **POS_ORDERS})
+        return self._large_table("late_orders", {"biz_date": "date", **POS_ORDERS}, "order_id")
 
     def start(self, orders: DataFrame, grace_hours: int = 24) -> list[StreamingQuery]:
         """Follow `orders`, closing each day `grace_hours` after its end."""
@@ -116,10 +118,13 @@ class BandDropAlerts(StreamingJob):
         return [self._on_changed_totals("alerts", totals, self._revise)]
 
     def _revise(self, changed: DataFrame) -> None:
-        self.store_days.write(changed)
+        written = self.store_days.read_revision(self.store_days.write(changed))
+        at_stake = days_in(written.selectExpr("stack(2, biz_date, biz_date + 1) AS biz_date"))
+        compared = [run.with_day_before() for run in at_stake]
+        drops = on_days(band_drops(on_days(self.store_days.read(), compared)), at_stake)
         key = list(self.alerts.key)
-        due = band_drops(self.store_days.read()).selectExpr(*key, "struct(*) AS due")
-        raised = self.alerts.read().selectExpr(*key, "struct(*) AS raised")
+        due = drops.selectExpr(*key, "struct(*) AS due")
+        raised = on_days(self.alerts.read(), at_stake).selectExpr(*key, "struct(*) AS raised")
         news = due.join(raised, key, "full").where("due IS DISTINCT FROM raised")
         figures = [f"due.{name}" for name in self.alerts.schema if name not in key]
         self.alerts.write(news.selectExpr(*key, *figures, f"due IS NULL AS {REMOVED}"))

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from membermix.config import DEFAULT_RULES, ChainRules
+from membermix.sources.blocked_table import BlockedTable, IdBlocks
 from membermix.sources.schemas import SOURCE_TABLES, Schema, ddl
 from membermix.sources.table import Table
 
-# A table that grows with the orders is rewritten seldom: daily, at one batch a minute.
-_LARGE_TABLE_FOLD_AFTER = 1440
-
 
 def read_stream(spark: SparkSession, table: str, path: str, **options: str) -> DataFrame:
     """Parquet files of a source table, as they appear under `path`, in its declared schema."""
@@ -29,6 +27,7 @@ class StreamingJob(ABC):
     Args:
         every: the interval between batches, such as '1 minute'. Without one, the job works off
             the input that is there and stops.
+        id_blocks: how tables with a row per order or message are cut up. It cannot change later.
     """
 
     def __init__(
@@ -37,10 +36,12 @@ class StreamingJob(ABC):
         folder: str,
         rules: ChainRules = DEFAULT_RULES,
         every: str | None = None,
+        id_blocks: IdBlocks = IdBlocks(),
     ):
         self.spark = spark
         self.folder = folder
         self.rules = rules
+        self.id_blocks = id_blocks
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     @abstractmethod
@@ -60,8 +61,10 @@ class StreamingJob(ABC):
     def _table(self, name: str, schema: Schema, *key: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _large_table(self, name: str, schema: Schema, *key: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, _LARGE_TABLE_FOLD_AFTER)
+    def _large_table(self, name: str, schema: Schema, *key: str) -> BlockedTable:
+        """A table that grows with the orders, in blocks of the id that leads its key."""
+        blocks = self.id_blocks.of(key[0])
+        return BlockedTable(self.spark, f"{self.folder}/{name}", schema, key, blocks)
 
     def _on_new_rows(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]

@@ -2,6 +2,7 @@
 
 Each job keeps a ledger of the orders it has seen. A batch's ledger entries hold an order's values
 before and after it, and the store-days then move by the difference, without rereading any day.
+A batch reads and writes only the ledger's blocks that hold its orders.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from membermix.operators.changes import latest_changes
 from membermix.operators.feed import first_sendings, parse_messages, rejected_messages
 from membermix.operators.orders import sales_of, same_orders
 from membermix.runtime import cached, concurrently, spread
+from membermix.sources.blocked_table import BlockedTable, blocks_in
 from membermix.sources.schemas import (
     POS_ORDERS,
     QUARANTINED_MESSAGES,
@@ -42,7 +44,7 @@ class _RevisedStoreDays(StreamingJob):
         return self._table("store_days", schema, *STORE_DAY_KEY)
 
     @property
-    def ledger(self) -> Table:
+    def ledger(self) -> BlockedTable:
         """Each order's current values, the version that set them and the values before that."""
         return self._large_table("ledger", _LEDGER, "order_id")
 
@@ -50,6 +52,11 @@ class _RevisedStoreDays(StreamingJob):
         """The current orders, sales and mix per day and store."""
         return self.store_days.read().select(*STORE_DAY_KEY, *SALES_FIGURES)
 
+    def _known(self, batch: DataFrame, number: int) -> DataFrame:
+        """The ledger's entries from before a batch, for the orders that it names."""
+        blocks = blocks_in(batch, self.ledger.blocks)
+        return self.ledger.read(blocks, number - 1, only=same_orders(batch))
+
     def _book(self, entries: DataFrame, number: int) -> None:
         self.ledger.write(entries, number)
         signed = (
@@ -70,11 +77,8 @@ class _RevisedStoreDays(StreamingJob):
             .groupBy(*STORE_DAY_KEY)
             .agg(*mix.summed_totals(), F.max("moved").alias("moved"))
         )
-        self._store(totals.where("moved"), number)
-
-    def _store(self, totals: DataFrame, number: int) -> None:
         emptied = (F.col("order_count") == 0).alias(REMOVED)
-        figures = totals.select("*", mix.sales_amount(), mix.sales_mix(), emptied)
+        figures = totals.where("moved").select("*", mix.sales_amount(), mix.sales_mix(), emptied)
         self.store_days.write(figures, number)
 
 
@@ -85,9 +89,9 @@ class FeedStoreDays(_RevisedStoreDays):
     """
 
     @property
-    def quarantine(self) -> Table:
+    def quarantine(self) -> BlockedTable:
         """Rejected messages, each once, with their reason."""
-        return self._table("quarantine", QUARANTINED_MESSAGES, "message_id")
+        return self._large_table("quarantine", QUARANTINED_MESSAGES, "message_id")
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         """Follow the messages of `feed`."""
@@ -96,9 +100,8 @@ class FeedStoreDays(_RevisedStoreDays):
     def _take(self, batch: DataFrame, number: int) -> None:
         messages = parse_messages(spread(batch))
         with cached(messages), cached(first_sendings(messages)) as sent:
-            known = self.ledger.read(before=number, only=same_orders(sent))
             entries = (
-                sent.join(known, "order_id", "left")
+                sent.join(self._known(sent, number), "order_id", "left")
                 .where("version IS NULL OR message_id < version")
                 .selectExpr(
                     "order_id",
@@ -121,32 +124,22 @@ class CorrectedStoreDays(_RevisedStoreDays):
     """
 
     def start(self, changes: DataFrame, orders: DataFrame) -> list[StreamingQuery]:
-        """Store the days of the booked `orders`, the first time only, then follow `changes`."""
-        self._store(mix.store_day_totals(sales_of(orders, self.rules)), 0)
-        as_booked = orders.selectExpr(
-            "order_id", "bigint(NULL) AS version", f"struct({', '.join(_VALUES)}) AS new"
-        )
-
-        def revise(batch: DataFrame, number: int) -> None:
-            with cached(latest_changes(batch)) as edits:
-                edited_only = same_orders(edits)
-                current = (
-                    edited_only(as_booked)
-                    .unionByName(self.ledger.read(before=number, only=edited_only).drop("old"))
-                    .groupBy("order_id")
-                    .agg(F.expr("max(struct(version, new AS old)) AS current"))
-                    .select("order_id", "current.*")
-                )
-                # A deleted order loses its status but keeps its time and store for a later edit.
-                edited = """
-                    struct(old.created_at, old.shop_code,
-                           IF(deleted, NULL, status) AS status, member_id, price)
-                """
-                entries = (
-                    current.join(edits, "order_id")
-                    .where("version IS NULL OR change_id > version")
-                    .selectExpr("order_id", "change_id AS version", "old", f"{edited} AS new")
-                )
-                self._book(entries, number)
-
-        return [self._on_new_rows("store_days", changes, revise)]
+        """Store the booked `orders` and their days, the first time only, then follow `changes`."""
+        as_booked = f"struct({', '.join(_VALUES)}) AS new"
+        if not self.store_days.revisions():
+            self._book(orders.selectExpr("order_id", "NULL version", "NULL old", as_booked), 0)
+        return [self._on_new_rows("store_days", changes, self._revise)]
+
+    def _revise(self, batch: DataFrame, number: int) -> None:
+        # A deleted order loses its status but keeps its time and store for a later edit.
+        edited = """
+            struct(new.created_at, new.shop_code, IF(deleted, NULL, status) AS status,
+                   member_id, price)
+        """
+        with cached(latest_changes(batch)) as edits:
+            entries = (
+                edits.join(self._known(edits, number), "order_id")
+                .where("version IS NULL OR change_id > version")
+                .selectExpr("order_id", "change_id AS version", "new AS old", f"{edited} AS new")
+            )
+            self._book(entries, number)

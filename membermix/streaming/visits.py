@@ -5,16 +5,19 @@ Here visits are stored at once, and each batch merges its orders with the stored
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from membermix.functions.logic import any_of
 from membermix.functions.money import MONEY, to_cents
 from membermix.operators.mix import sales_amount
 from membermix.operators.orders import sales_of
 from membermix.runtime import cached
-from membermix.sources.table import REMOVED, Table
+from membermix.sources.blocked_table import BlockedTable, blocks_in
+from membermix.sources.table import REMOVED
 from membermix.streaming.job import StreamingJob
 
 _VISITOR = ["member_id", "shop_code"]
@@ -35,9 +38,10 @@ class MemberVisits(StreamingJob):
     """
 
     @property
-    def visits(self) -> Table:
-        """All visits, the latest included. Both ends are in the key so that scans can use them."""
-        return self._large_table("visits", _VISITS, *_VISITOR, "first_at", "last_at")
+    def visits(self) -> BlockedTable:
+        """All visits, the latest included. Each is filed under every week that it reaches into."""
+        key = ("first_at", "last_at", *_VISITOR)
+        return BlockedTable(self.spark, f"{self.folder}/visits", _VISITS, key, _weeks(0))
 
     def start(
         self, orders: DataFrame, gap: timedelta = timedelta(minutes=30)
@@ -47,14 +51,24 @@ class MemberVisits(StreamingJob):
 
         def merge(batch: DataFrame, number: int) -> None:
             with cached(_fragments(batch, seconds)) as fragments:
-                stored = self.visits.read(number, only=lambda rows: _near(rows, fragments, seconds))
-                with cached(stored):
+                weeks = blocks_in(fragments, _weeks(seconds))
+                nearby = partial(_near, fragments=fragments, gap=seconds)
+                with cached(self.visits.read(weeks, number - 1, nearby)) as stored:
                     self.visits.write(_revised(stored, fragments, seconds), number)
 
         sales = sales_of(orders, self.rules).where("is_member")
         return [self._on_new_rows("visits", sales.select(*_VISITOR, "created_at", "cents"), merge)]
 
 
+def _weeks(margin: int) -> str:
+    """The numbers of the weeks from `margin` seconds before a visit until as long after it."""
+
+    def week(moment: str, shift: int) -> str:
+        return f"unix_date(date({moment} + INTERVAL {shift} SECONDS)) DIV 7"
+
+    return f"sequence({week('first_at', -margin)}, {week('last_at', margin)})"
+
+
 def _fragments(sales: DataFrame, gap: int) -> DataFrame:
     """Orders in one gap-long slot share a visit, so even a counter card has few fragments."""
     return (
@@ -71,23 +85,20 @@ def _fragments(sales: DataFrame, gap: int) -> DataFrame:
 
 def _near(visits: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
     """The stored visits that lie within the gap of a fragment."""
-
-    def near(first: str, last: str) -> str:
-        margin = f"INTERVAL {gap} SECONDS"
-        return f"last_at >= {first} - {margin} AND first_at <= {last} + {margin}"
-
-    # The batch's times let the scan skip older files. One span per year keeps a stray clock from
-    # widening that to the whole history.
-    spans = fragments.groupBy(F.year("first_at")).agg(
-        F.min("first_at").cast("string"), F.max("last_at").cast("string")
-    )
-    in_time = [near(f"TIMESTAMP_NTZ '{a}'", f"TIMESTAMP_NTZ '{b}'") for _, a, b in spans.collect()]
+    margin = f"INTERVAL {gap} SECONDS"
+    in_time = f"last_at >= new_first_at - {margin} AND first_at <= new_last_at + {margin}"
     same_visitor = " AND ".join(f"{name} = new_{name}" for name in _VISITOR)
-    return visits.where(" OR ".join(in_time) or "false").join(
-        fragments.select(*(F.col(name).alias(f"new_{name}") for name in fragments.columns)),
-        F.expr(f"{same_visitor} AND {near('new_first_at', 'new_last_at')}"),
-        "left_semi",
+    renamed = fragments.select(*(F.col(name).alias(f"new_{name}") for name in fragments.columns))
+    # Within the weeks that are read, the batch's times let the scan skip most rows.
+    spans = fragments.groupBy(F.expr(_weeks(0))).agg(
+        F.expr(f"string(min(first_at) - {margin})"), F.expr(f"string(max(last_at) + {margin})")
     )
+    in_span = [
+        F.expr(f"last_at >= TIMESTAMP_NTZ '{start}' AND first_at <= TIMESTAMP_NTZ '{end}'")
+        for _, start, end in spans.collect()
+    ]
+    meets = F.expr(f"{same_visitor} AND {in_time}")
+    return visits.where(any_of(in_span)).join(renamed, meets, "left_semi")
 
 
 def _revised(stored: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:

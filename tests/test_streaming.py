@@ -1,11 +1,14 @@
 """Streaming jobs, fed batch by batch. Every delivery is worked off by a fresh start of the job."""
 
+from datetime import datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from membermix.sources import blocked_table
+from membermix.sources.blocked_table import BlockedTable, IdBlocks
 from membermix.sources.schemas import MEASURES, POS_ORDERS, SOURCE_TABLES
 from membermix.sources.table import Table
 from membermix.streaming.area_windows import AreaWindows
@@ -27,22 +30,24 @@ def feeder(spark, tmp_path, monkeypatch):
     files = count()
 
     def make(kind, streams, *static):
-        job = kind(spark, str(tmp_path / "job"))
+        job = kind(spark, str(tmp_path / "job"), id_blocks=IdBlocks(width=10))
 
         def run():
             job.run(*(read_stream(spark, name, str(tmp_path / name)) for name in streams), *static)
 
         def crash(table_name):
-            write = Table.write
+            def dying(write):
+                def write_and_die(table, *arguments):
+                    number = write(table, *arguments)
+                    if table.path.endswith(f"/{table_name}"):
+                        raise InterruptedError
+                    return number
 
-            def write_and_die(table, *arguments):
-                number = write(table, *arguments)
-                if table.path.endswith(f"/{table_name}"):
-                    raise InterruptedError
-                return number
+                return write_and_die
 
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Table, "write", write_and_die)
+                for table_kind in (Table, BlockedTable):
+                    patch.setattr(table_kind, "write", dying(table_kind.write))
                 run()
 
         def deliver(*batches, crash_after=None):
@@ -175,6 +180,58 @@ def test_a_cancellation_is_matched_once_whichever_side_comes_first(feeder):
     assert rows_of(job.matches.read()) == [(1, 2, "A", 5, False, 59), (2, 1, "A", 5, False, 3600)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "streams"),
+    [
+        (CorrectedStoreDays, ["order_changes"]),
+        (FeedStoreDays, ["order_feed"]),
+        (MemberVisits, ["pos_orders"]),
+        (QuickCancellations, ["pos_orders", "order_changes"]),
+    ],
+)
+def test_the_files_that_a_batch_reads_do_not_grow(spark, feeder, monkeypatch, kind, streams):
+    def order(week, minute=0):
+        at = datetime(2026, 1, 5) + timedelta(weeks=week, minutes=minute)
+        return 10 * week + minute, at, "A", "20", "M", 5
+
+    def message(message_id, week):
+        # A made-up message for that week's order.
+        fields = f'"order_id":{10 * week},"created_at":"{order(week)[1]}","status":"20"'
+        return message_id, None, f'{{{fields},"shop_code":"A"}}'
+
+    def batch(week):
+        """Something new, and something about the week before."""
+        return {
+            "pos_orders": [order(week), order(week - 1, 1)],
+            "order_changes": [(10 * week, 10 * (week - 1), order(week - 1, 5)[1], True)],
+            "order_feed": [message(10 * week, week), message(10 * week + 1, week - 1)],
+        }
+
+    scan, files = blocked_table.scan_versions, []
+
+    def counting_scan(*arguments):
+        files[-1] += scan(*arguments).inputFiles()
+        return scan(*arguments)
+
+    monkeypatch.setattr(blocked_table, "scan_versions", counting_scan)
+    booked = [frame(spark, POS_ORDERS, list(map(order, range(8))))] * (kind is CorrectedStoreDays)
+    _, deliver = feeder(kind, streams, *booked)
+    for week in range(1, 8):
+        files.append([])
+        deliver(*(batch(week)[name] for name in streams))
+    assert len(files[2]) > 0 and {len(read) for read in files[2:]} == {len(files[2])}
+
+
+def test_a_visit_that_spans_weeks_is_extended_from_either_end(feeder):
+    start = datetime(2026, 6, 3, 23, 45)
+    times = [start + timedelta(minutes=minutes) for minutes in (0, 30, 60, -30)]
+    orders = numbered([(at, "A", "20", "M", 1) for at in times])
+    job, deliver = feeder(MemberVisits, ["pos_orders"])
+    for batch in (orders[:2], orders[2:3], orders[3:]):
+        deliver(batch)
+    assert rows_of(job.visits.read()) == [("M", "A", str(times[3]), str(times[2]), 4, 4)]
+
+
 def test_a_running_job_takes_files_as_they_appear(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from membermix import runtime
+from membermix.sources.blocked_table import BlockedTable, IdBlocks
 from membermix.sources.table import REMOVED, Table
 from tests.support import frame, rows_of
 
@@ -87,6 +88,22 @@ def test_repeating_an_old_write_folds_at_the_latest_number(table, rows):
     assert rows_of(table.read(), "id") == [(0,), (1,), (2,)]
 
 
+def test_a_crowded_block_is_folded_without_touching_the_others(spark, tmp_path, rows):
+    blocks = IdBlocks(width=10).of("id")
+    table = BlockedTable(spark, str(tmp_path), SCHEMA, ("id",), blocks, fold_after=2)
+    assert table.read().isEmpty()
+    table.write(rows((1, "a"), (2, "b"), (11, "quiet")), 1)
+    quiet_files = table.read([1]).inputFiles()
+    for number, change in enumerate([(3, "c"), (1, None, True), (2, "B"), (4, "d")], 2):
+        table.write(rows(change), number)
+        table.write(rows((5, "repeated")), number)
+        assert len(table.read([0]).inputFiles()) <= 2
+    assert table.read([1]).inputFiles() == quiet_files
+    assert rows_of(table.read()) == [(2, "B"), (3, "c"), (4, "d"), (11, "quiet")]
+    assert rows_of(table.read([0, 7], through=2)) == [(1, "a"), (2, "b"), (3, "c")]
+    assert rows_of(table.read_revision(5)) == [(4, "d")]
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     first, second = (runtime.scratch_folder(spark, "work") for _ in range(2))
     assert first != second
