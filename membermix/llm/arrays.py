@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SLICE_BYTES = 2 << 20
-_CACHED_WORDS = 400_000
-_CACHED_WORD_LENGTH = 64
 
 
 def utf8_texts(texts: pa.Array) -> list[bytes]:
@@ -49,22 +47,3 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
-
-
-class WordCache(dict):
-    """Remembers the token ids of a bounded number of words, as most of a corpus is few words."""
-
-    def __init__(self, encode: Callable[[Hashable], list[int]]):
-        self._encode = encode
-
-    def __missing__(self, word: str | bytes) -> bytes:
-        ids = np.array(self._encode(word), "<u4").tobytes()
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_LENGTH:
-            self[word] = ids
-        return ids
-
-    def ids_of(self, words: Iterable[str | bytes]) -> bytes:
-        """The ids of all words, as little-endian 32-bit integers."""
-        return b"".join(map(self.__getitem__, words))

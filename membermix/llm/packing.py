@@ -9,26 +9,22 @@ padding does not grow with the number of partitions and no task sees all leftove
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import batched, count
 from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from membermix.llm.arrays import WordCache, text_slices, utf8_texts
 from membermix.llm.corpus import stored
+from membermix.llm.token_ids import ID_BYTES, loaded_encoder
 from membermix.runtime import spread
 
-ID_BYTES = 4
-
 # One task merges the leftovers of this many others.
 _FAN_IN = 32
 
@@ -146,10 +142,10 @@ def pack_documents(
     ending = end_id.to_bytes(ID_BYTES, "little")
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encode = _encoder(vocabulary.value)
-        for batch in text_slices(batches):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"])):
-                ids = memoryview(encode(text) + ending)
+        encode = loaded_encoder(vocabulary.value).encode
+        for batch in batches:
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids = memoryview(encoded + ending)
                 yield Piece(doc_id, len(ids) // ID_BYTES, 0, ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,19 +202,3 @@ def _placed(
 
     for some in batched(rows(), 1000):
         yield pa.record_batch(list(map(list, zip(*some))), _PIECES)
-
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> Callable[[bytes], bytes]:
-    """Text to ids. A tokenizer that marks word ends drops white space, so its words are cached."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> list[int]:
-        return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-
-    if not getattr(tokenizer.model, "end_of_word_suffix", None):
-        return lambda text: np.array(encode(text), "<u4").tobytes()
-    cache = WordCache(encode)
-    return lambda text: cache.ids_of(text.split())
