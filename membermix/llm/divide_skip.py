@@ -37,7 +37,7 @@ class InvertedLists:
     def search(
         self, keys: np.ndarray, threshold: int, eligible: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The `eligible` rows that hold `threshold` or more of the distinct `keys`, and how many."""
+        """The `eligible` rows that hold `threshold` or more of distinct `keys`, and how many."""
         lists = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         lists = lists[self._keys[lists] == keys]
         if len(lists) < threshold:

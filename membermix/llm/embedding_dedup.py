@@ -6,7 +6,7 @@ meets, and cosines are worked out within cells as blocked matrix products.
 """
 
 from collections.abc import Iterator
-from math import isqrt
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +22,32 @@ from membermix.runtime import spread
 # The centres are broadcast, so they hold at most this many numbers (32 MB). Beyond that cells grow.
 MAX_CENTRE_VALUES = 1 << 23
 
+# The number of cells per vector is tuned on this many vectors.
+TUNING_VECTORS = 1000
+
+# Cosines are cheap, so a cell is cut into blocks only beyond this many vectors.
+BLOCK_VECTORS = 8192
+
 _SCORES_AT_ONCE = 1 << 22
 
 
 def embedding_classes(
-    vectors: DataFrame, threshold: float = 0.9, probes: int = 5, iterations: int = 3
+    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.97, iterations: int = 3
 ) -> DataFrame:
     """One row per `vec_id`, with `n_links`, `component_id` and whether it is `kept`.
 
     Two vectors link if the cosine of their `embedding`, in double precision, is at least
-    `threshold` and they share one of their `probes` nearest cells; more probes find more of the
-    pairs that only just reach the threshold. `component_id` is the smallest id that links lead to,
-    and that vector is kept. The cells come from `iterations` k-means steps over all vectors.
+    `threshold` and they share a cell. Vectors go to so many cells that a pair at the threshold is
+    found with probability `recall`; closer pairs are found more surely. `component_id` is the
+    smallest id that links lead to, and that vector is kept. The cells come from `iterations`
+    k-means steps over all vectors.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and nor do vectors of different lengths with each other. Rows with one id are one vector, for
     which the greatest stands; rows without an id are none. Other columns are ignored.
     """
-    if probes < 1 or not 0 < threshold <= 1:
-        raise ValueError("a vector needs a cell, and the threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("threshold and recall must be above 0 and at most 1")
     named = one_per_id(vectors, "vec_id", "embedding").withColumnRenamed("embedding", "payload")
     digest = F.when(_has_direction(F.col("payload")), _digest(F.col("payload")))
     named = named.withColumn("digest", digest)
@@ -52,13 +59,17 @@ def embedding_classes(
     distinct = stored(distinct.withColumn("weight", F.size("payload")))
     items = spread(distinct.drop("digest"))
     centres = vectors.sparkSession.sparkContext.broadcast(spherical_k_means(items, iterations))
+    probes = _cells_per_vector(items, centres.value, threshold, recall)
 
     @F.arrow_udf("array<long>")
     def nearest_cells(payload: pa.Array) -> pa.Array:
         return _row_lists(_nearest(_unit_rows(payload, centres.value), centres.value, probes))
 
+    def close(left: pa.Table, right: pa.Table, _: np.ndarray) -> np.ndarray:
+        return _cosines(left["payload"], right["payload"]) >= threshold
+
     items = stored(items.withColumn("groups", nearest_cells("payload")))
-    links = all_links(items, lambda tile, _: _cosines(tile["payload"]) >= threshold)
+    links = all_links(items, close, BLOCK_VECTORS)
     classes = stored(with_class(distinct.select("node", "digest", "copies"), links))
     component = F.coalesce("component", "vec_id")
     return named.join(classes, "digest", "left").select(
@@ -76,13 +87,30 @@ def spherical_k_means(items: DataFrame, iterations: int) -> np.ndarray:
         return np.ones((1, 1), np.float32)
     n_cells = max(1, min(isqrt(n_vectors), MAX_CENTRE_VALUES // width))
     centres = np.zeros((n_cells, width), np.float32)
-    seeds = hash_sample(items.select("node"), n_cells, "node").join(items, "node").toArrow()
-    centres = _unit_rows(seeds.sort_by("node")["payload"], centres)
+    centres = _unit_rows(_drawn(items, n_cells, seed=0), centres)
     for _ in range(iterations):
         centres = _recentred(items, centres)
     return centres
 
 
+def _drawn(items: DataFrame, count: int, seed: int) -> pa.ChunkedArray:
+    chosen = hash_sample(items.select("node", F.lit(seed).alias("seed")), count, "node", "seed")
+    return chosen.join(items, "node").toArrow().sort_by("node")["payload"]
+
+
+def _cells_per_vector(items: DataFrame, centres: np.ndarray, cosine: float, recall: float) -> int:
+    """The fewest with which a vector meets a copy of itself that is turned as far as `cosine`."""
+    unit = _unit_rows(_drawn(items, TUNING_VECTORS, seed=1), centres)
+    aside = np.random.default_rng(0).normal(size=unit.shape)
+    aside = _normalised(aside - unit * (aside * unit).sum(axis=1, keepdims=True))
+    turned = cosine * unit + sqrt(1 - cosine**2) * aside
+    for count in range(min(2, len(centres)), len(centres)):
+        own, other = _nearest(unit, centres, count), _nearest(turned, centres, count)
+        if (own[:, :, None] == other[:, None]).any(axis=(1, 2)).mean() >= recall:
+            return count
+    return len(centres)
+
+
 def _recentred(items: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Each centre moved to the mean direction of its cell; that of an empty cell stays."""
     shared = items.sparkSession.sparkContext.broadcast(centres)
@@ -124,7 +152,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, centres: np.ndarray) -> np.ndarray:
-    matrix = _matrix(vectors, centres.shape[1])
+    return _normalised(_matrix(vectors, centres.shape[1]))
+
+
+def _normalised(matrix: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return (matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
@@ -140,13 +171,13 @@ def _row_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _cosines(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The cosine of each two vectors, or zero if their lengths differ."""
-    widths = pc.list_value_length(vectors).to_numpy()
-    cosines = np.zeros((len(vectors), len(vectors)))
-    for width in np.unique(widths):
-        rows = np.flatnonzero(widths == width)
-        matrix = _matrix(vectors.take(rows), width)
-        lengths = np.linalg.norm(matrix, axis=1)
-        cosines[np.ix_(rows, rows)] = matrix @ matrix.T / np.outer(lengths, lengths)
+def _cosines(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """The cosine of each left vector with each right one, or zero if their lengths differ."""
+    widths = [pc.list_value_length(side).to_numpy() for side in (left, right)]
+    cosines = np.zeros((len(left), len(right)))
+    for width in np.intersect1d(*widths):
+        rows, columns = (np.flatnonzero(side == width) for side in widths)
+        a, b = _matrix(left.take(rows), width), _matrix(right.take(columns), width)
+        lengths = np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
+        cosines[np.ix_(rows, columns)] = a @ b.T / lengths
     return cosines

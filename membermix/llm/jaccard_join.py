@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from membermix.llm.arrays import flattened, run_bounds, text_slices, utf8_texts
+from membermix.llm.arrays import flattened, text_slices, utf8_texts
 from membermix.llm.corpus import one_per_id, stored
 from membermix.llm.divide_skip import InvertedLists
 from membermix.llm.linking import all_links, groups_by_signature, spanning_links, with_class
@@ -119,17 +119,18 @@ def _short_lists(searched: DataFrame, similarity: Fraction) -> DataFrame:
     return listed.agg(by_length, centrality).select("node", "centrality", short)
 
 
-def _similar(tile: pa.Table, wanted: np.ndarray, similarity: Fraction) -> np.ndarray:
+def _similar(
+    queries: pa.Table, indexed: pa.Table, wanted: np.ndarray, similarity: Fraction
+) -> np.ndarray:
     above, below = similarity.as_integer_ratio()
-    sizes, (keys, rows) = tile["n_shingles"].to_numpy(), flattened(tile["payload"])
-    smaller, larger = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
+    own_sizes, sizes = queries["n_shingles"].to_numpy(), indexed["n_shingles"].to_numpy()
+    smaller, larger = np.minimum.outer(own_sizes, sizes), np.maximum.outer(own_sizes, sizes)
     wanted = wanted & (smaller * below >= larger * above)
     if not wanted.any():
         return wanted
-    indexed, bounds = wanted.any(axis=0)[rows], run_bounds(rows)
-    lists, linked = InvertedLists(keys[indexed], rows[indexed]), np.zeros_like(wanted)
+    lists, linked = InvertedLists(*flattened(indexed["payload"])), np.zeros_like(wanted)
     for query in np.flatnonzero(wanted.any(axis=1)):
-        own, size = keys[bounds[query] : bounds[query + 1]], int(sizes[query])
-        found, overlap = lists.search(own, ceil(similarity * size), wanted[query])
+        keys, size = queries["payload"][query].values.to_numpy(), int(own_sizes[query])
+        found, overlap = lists.search(keys, ceil(similarity * size), wanted[query])
         linked[query, found] = overlap * below >= (size + sizes[found] - overlap) * above
     return linked

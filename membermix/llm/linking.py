@@ -9,25 +9,28 @@ linked item, with its number of links and a representative, so pairs never becom
 """
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
+from itertools import combinations_with_replacement, groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from membermix.llm.arrays import flattened, run_bounds
+from membermix.llm.arrays import flattened, run_bounds, sorted_distinct
 from membermix.llm.corpus import shuffle_partitions, stored
 from membermix.operators.components import with_component
 
-# A block holds about this many items or this much weight, whichever is reached first.
+# A block holds about this many items, by default, or this much weight if that is reached first.
 BLOCK_ITEMS = 512
-BLOCK_WEIGHT = 400_000
+BLOCK_WEIGHT = 600_000
+
+# Within a tile, this many items are compared with as many others at once.
+STRIP_ITEMS = 768
 
 _INCIDENCE_COLUMNS = 2048
 
-# Given a tile's items and a square mask of the pairs to compare, says which of them are links.
-Comparison = Callable[[pa.Table, np.ndarray], np.ndarray]
+# Given two tables of items and a matrix that marks the pairs to compare, says which are links.
+Comparison = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
 
 
 def groups_by_signature(signatures: DataFrame) -> DataFrame:
@@ -42,13 +45,14 @@ def groups_by_signature(signatures: DataFrame) -> DataFrame:
     return named.groupBy("node").agg(F.collect_set("group").alias("groups"))
 
 
-def all_links(items: DataFrame, compare: Comparison) -> DataFrame:
+def all_links(items: DataFrame, compare: Comparison, block_items: int | None = None) -> DataFrame:
     """Compare all items that share a group: `node`, a linked `root` and a part of its `n_links`.
 
-    The parts add up to the number of copies of the other items that an item is linked to.
+    The parts add up to the number of copies of the other items that an item is linked to. A cheap
+    comparison can afford more `block_items`, which means that items are sent to fewer tiles.
     """
     members = items.withColumn("group", F.explode("groups")).withColumn("active", F.lit(True))
-    return _search(members, compare)
+    return _search(members, compare, block_items)
 
 
 def spanning_links(items: DataFrame, compare: Comparison) -> DataFrame:
@@ -60,7 +64,8 @@ def spanning_links(items: DataFrame, compare: Comparison) -> DataFrame:
     """
     members = items.withColumn("group", F.explode("groups"))
     is_hub = F.xxhash64("node") == F.col("group")
-    with_hubs = _search(members.withColumns({"active": is_hub, "groups": F.array("group")}), compare)
+    in_every_group = members.withColumns({"active": is_hub, "groups": F.array("group")})
+    with_hubs = _search(in_every_group, compare)
     connected = with_hubs.where(~is_hub).select("group", "node", F.lit(False).alias("active"))
     rest = members.where(~is_hub).join(connected, ["group", "node"], "left").fillna(True, "active")
     return with_hubs.union(_search(rest, compare)).select("node", "root")
@@ -76,37 +81,44 @@ def with_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(counts, "node", "left").withColumn("n_links", n_links)
 
 
-def overlaps(sets: pa.ChunkedArray) -> np.ndarray:
-    """The size of the intersection of each two different rows, by products of incidence blocks."""
-    values, rows = flattened(sets)
-    order = np.argsort(values)
-    holders = np.diff(run_bounds(values[order]))
-    rows, holders = rows[order][np.repeat(holders > 1, holders)], holders[holders > 1]
-    block, column = np.divmod(np.repeat(np.arange(len(holders)), holders), _INCIDENCE_COLUMNS)
-    counts = np.zeros((len(sets), len(sets)), np.int64)
-    for start, end in pairwise(run_bounds(block)):
-        incidence = np.zeros((len(sets), column[end - 1] + 1), np.float32)
-        incidence[rows[start:end], column[start:end]] = 1
-        counts += (incidence @ incidence.T).astype(np.int64)
+def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """The size of each left set's intersection with each right one, by incidence products."""
+    sides = flattened(left), flattened(right)
+    common = np.intersect1d(*(sorted_distinct(values) for values, _ in sides), assume_unique=True)
+    counts = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(common), _INCIDENCE_COLUMNS):
+        columns = common[start : start + _INCIDENCE_COLUMNS]
+        a, b = (_incidence(*side, size, columns) for side, size in zip(sides, counts.shape))
+        counts += (a @ b.T).astype(np.int64)
     return counts
 
 
-def _search(members: DataFrame, compare: Comparison) -> DataFrame:
+def _incidence(values: np.ndarray, rows: np.ndarray, size: int, columns: np.ndarray) -> np.ndarray:
+    in_range = np.flatnonzero((values >= columns[0]) & (values <= columns[-1]))
+    places = np.searchsorted(columns, values[in_range])
+    held = columns[places] == values[in_range]
+    matrix = np.zeros((size, len(columns)), np.float32)
+    matrix[rows[in_range[held]], places[held]] = 1
+    return matrix
+
+
+def _search(members: DataFrame, compare: Comparison, block_items: int | None = None) -> DataFrame:
     """Compare each `active` member of a `group` with all its other members."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(_tile_parts(batches), lambda part: part["tile"][0].as_py()):
             yield from _links_in(pa.Table.from_batches(parts), compare).to_batches()
 
-    dealt = _tiled(members).repartition(shuffle_partitions(members), "tile")
+    tiled = _tiled(members, block_items or BLOCK_ITEMS)
+    dealt = tiled.repartition(shuffle_partitions(members), "tile")
     tiles = dealt.sortWithinPartitions("group", "tile", "node")
     schema = members.selectExpr("group", "node", "node AS root", "0L AS n_links").schema
     return stored(tiles.mapInArrow(search, schema.toNullable()))
 
 
-def _tiled(members: DataFrame) -> DataFrame:
+def _tiled(members: DataFrame, block_items: int) -> DataFrame:
     """Copy each member into the tiles of its block. Blocks of active members are numbered first."""
-    load = F.greatest(F.col("weight") / BLOCK_WEIGHT, F.lit(1 / BLOCK_ITEMS))
+    load = F.greatest(F.col("weight") / BLOCK_WEIGHT, F.lit(1 / block_items))
     loads = members.groupBy("group").agg(
         F.count("*").alias("n_members"),
         F.sum(F.when(F.col("active"), load)).alias("active_load"),
@@ -139,25 +151,40 @@ def _tile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links_in(tile: pa.Table, compare: Comparison) -> pa.Table:
-    block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
-    side = np.arange(len(tile)) if block[0] == partner[0] else block
-    wanted = (side[:, None] < side) & (overlaps(tile["earlier_groups"]) == 0)
-    a, b = np.nonzero(wanted & compare(tile, wanted) if wanted.any() else wanted)
     copies = tile["copies"].to_numpy()
-    n_links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(tile)).astype(np.int64)
+    n_links, root = np.zeros_like(copies), np.arange(len(tile))
+    for (left_rows, left), (right_rows, right) in _strip_pairs(tile):
+        wanted = overlaps(left["earlier_groups"], right["earlier_groups"]) == 0
+        if (wanted := np.triu(wanted, 1) if left is right else wanted).any():
+            a, b = np.nonzero(wanted & compare(left, right, wanted))
+            a, b = left_rows[a], right_rows[b]
+            np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
+            root = _joined(root, a, b)
     linked = np.flatnonzero(n_links)
-    roots = tile["node"].take(_first_connected(len(tile), a, b)[linked])
     found = tile.select(["group", "node"]).take(linked)
+    roots = tile["node"].take(root[linked])
     return found.append_column("root", roots).append_column("n_links", [n_links[linked]])
 
 
-def _first_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of `size` rows, the first row that the edges (a, b) connect it to."""
-    root = np.arange(size)
-    while len(a):
+def _strip_pairs(tile: pa.Table) -> Iterator[tuple]:
+    """The strips to compare, each as its row numbers and its rows."""
+
+    def strips(block: int) -> list[tuple[np.ndarray, pa.Table]]:
+        rows = np.flatnonzero(tile["block"].to_numpy() == block)
+        parts = (rows[start : start + STRIP_ITEMS] for start in range(0, len(rows), STRIP_ITEMS))
+        return [(part, tile.take(part)) for part in parts]
+
+    first, second = tile["block"][0].as_py(), tile["partner"][0].as_py()
+    if first == second:
+        return combinations_with_replacement(strips(first), 2)
+    return product(strips(first), strips(second))
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each row's first connected row, once the edges (a, b) are added to those behind `root`."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
     return root

@@ -8,6 +8,8 @@ from collections.abc import Callable
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from membermix.llm.arrays import sorted_distinct
+
 # The odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -24,8 +26,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """The distinct window hashes in order. Fewer than `size` words make one shingle, none none."""
-    hashes = np.sort(window_hashes(words, max(1, min(size, len(words)))))
-    return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+    return sorted_distinct(window_hashes(words, max(1, min(size, len(words)))))
 
 
 def sliding(values: np.ndarray, size: int, combine: Callable) -> np.ndarray:

@@ -196,9 +196,10 @@ def _repeated_paragraphs(suspects: DataFrame, repeats: Repeats) -> DataFrame:
             if rows := list(_colliding_paragraphs(batch, repeats.shingle_words)):
                 yield pa.record_batch(list(map(list, zip(*rows))), _PARAGRAPHS)
 
-    def similar(tile: pa.Table, _: np.ndarray) -> np.ndarray:
-        sizes, common = pc.list_value_length(tile["payload"]).to_numpy(), overlaps(tile["payload"])
-        return common * below >= (sizes[:, None] - common + sizes) * above
+    def similar(left: pa.Table, right: pa.Table, _: np.ndarray) -> np.ndarray:
+        sizes = (pc.list_value_length(side["payload"]).to_numpy() for side in (left, right))
+        common = overlaps(left["payload"], right["payload"])
+        return common * below >= (np.add.outer(*sizes) - common) * above
 
     paragraphs = stored(suspects.mapInArrow(colliding, from_arrow_schema(_PARAGRAPHS)))
     distinct = paragraphs.groupBy("digest").agg(

@@ -1,12 +1,13 @@
 import pytest
 
-from membermix.llm import linking
+from membermix.llm import embedding_dedup, linking
 
 
 @pytest.fixture
 def small_blocks(spark, monkeypatch):
     """Cuts small groups into several tiles and Arrow batches, as large ones would be."""
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 7)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 7)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

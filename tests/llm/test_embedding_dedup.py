@@ -35,6 +35,14 @@ def test_pairs_that_only_just_reach_the_threshold_are_recalled(spark):
     assert 0.95 * n_true <= sum(row.n_links for row in found.collect()) <= n_true
 
 
+def test_a_large_group_of_near_copies_is_counted_exactly(spark):
+    vectors = np.ones(32) + np.random.default_rng(2).normal(scale=0.01, size=(2500, 32))
+    others = np.random.default_rng(3).normal(size=(5000, 32))
+    rows = list(enumerate([*vectors.tolist(), *others.tolist()]))
+    found = embedding_classes(spark.createDataFrame(rows, SCHEMA)).where("n_links > 0")
+    assert in_any_order(found.groupBy("component_id", "n_links").count()) == [(0, 2499, 2500)]
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2

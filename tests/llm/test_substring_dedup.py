@@ -45,8 +45,8 @@ def expected_words(texts: dict[int, str], min_words: int = 50) -> dict[int, list
 
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding, chance = Banding.tuned(0.8, recall=0.999), np.random.default_rng(1)
-    pools = chance.integers(2**63, size=(5000, 50))
-    left, right = (banding.keys(part.ravel(), np.full(5000, 45)) for part in (pools[:, :45], pools[:, 5:]))
+    pools, sizes = chance.integers(2**63, size=(5000, 50)), np.full(5000, 45)
+    left, right = (banding.keys(part.ravel(), sizes) for part in (pools[:, :45], pools[:, 5:]))
     assert (left == right).any(axis=1).mean() >= 0.997
     assert (left == right).mean() == pytest.approx(0.8**banding.rows, abs=0.01)
     assert not (left[1:] == right[:-1]).any()
