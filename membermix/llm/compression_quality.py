@@ -1,7 +1,8 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is built from good text and one from bad. The difference of a text's two compressed
-sizes is normalised by its length, and a logistic curve turns it into a probability.
+sizes is normalised by its length, and a logistic curve turns it into a probability. The curve also
+allows for how small the text gets, as very repetitive junk comes out tiny under either dictionary.
 """
 
 from dataclasses import dataclass, replace
@@ -24,29 +25,31 @@ SEGMENT_BYTES = 256
 PRIOR_BYTES = 512
 
 _LEVEL = 3
+_SEGMENTS_PER_TEXT = 8
 _SMALLEST_TRAINED_DICTIONARY = 1024
 
 # Gaussian priors that keep the curve finite when the classes are separable.
-_CURVE_PRECISION = np.array([1e-5, 1e-2, 1e-1])
+_CURVE_PRECISION = np.array([1e-5, 1e-3, 1e-2, 1e-1])
 
 
 @dataclass(frozen=True)
 class CompressionModel:
     good_dictionary: bytes
     bad_dictionary: bytes
-    curve: tuple[float, ...] = (0.0, 0.0, 0.0)
+    curve: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
     def evidence(self, text: Column) -> list[Column]:
-        """The curve's terms: the normalised size difference, the text's weight, and a constant."""
+        """The curve's terms: size difference, smaller size and length, all normalised, and 1."""
 
-        @F.arrow_udf("double")
-        def saved_by_good(texts: pa.Array) -> pa.Array:
-            encoded = utf8_texts(texts)
-            bad = _compressed_sizes(encoded, self.bad_dictionary)
-            return pa.array(bad - _compressed_sizes(encoded, self.good_dictionary))
+        @F.arrow_udf("good double, bad double")
+        def compressed(texts: pa.Array) -> pa.Array:
+            dictionaries = self.good_dictionary, self.bad_dictionary
+            sizes = [_compressed_sizes(utf8_texts(texts), known) for known in dictionaries]
+            return pa.StructArray.from_arrays(sizes, ["good", "bad"])
 
-        size = F.octet_length(text).cast("double")
-        return [saved_by_good(text) / (size + PRIOR_BYTES), size / (size + PRIOR_BYTES), F.lit(1.0)]
+        sizes, length = compressed(text), F.octet_length(text).cast("double")
+        measures = sizes["bad"] - sizes["good"], F.least(sizes["bad"], sizes["good"]), length
+        return [*(measure / (length + PRIOR_BYTES) for measure in measures), F.lit(1.0)]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row of `docs` with `score`, the probability that its whole `text` is good.
@@ -90,8 +93,10 @@ def fit_compression_model(
 
 
 def _segments(sample: DataFrame, limit: int) -> list[bytes]:
+    """Up to `limit` segments, a few spread over each text, so that no long text prevails."""
     encoded = sample.where("text <> ''").select(F.col("text").cast("binary"))
-    starts = F.sequence(F.lit(1), F.length("text"), F.lit(SEGMENT_BYTES))
+    step = F.greatest((F.length("text") / _SEGMENTS_PER_TEXT).cast("int"), F.lit(SEGMENT_BYTES))
+    starts = F.sequence(F.lit(1), F.length("text"), step)
     cut = F.transform(starts, lambda start: F.substring("text", start, SEGMENT_BYTES))
     chosen = hash_sample(encoded.select(F.explode(cut).alias("segment")), limit, "segment")
     return [bytes(row.segment) for row in chosen.collect()]

@@ -5,10 +5,12 @@ estimated as the risk on unlabelled text less the toxic part of it, which the cl
 That estimate is kept from going negative, where a model would only be memorising its examples
 (Kiryo et al., 2017, "Positive-Unlabeled Learning with Non-Negative Risk Estimator").
 
-The model is linear in which words a text holds, so a long text does not dilute an insult.
+The model is linear in which words a passage holds, and a text scores as its worst passage. So a
+long text neither dilutes an insult nor piles up weak hints from all over.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import fsum
 from string import punctuation
 
@@ -17,14 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from membermix.llm.arrays import flattened, sigmoid
+from membermix.llm.arrays import flattened, sigmoid, utf8_texts
 from membermix.llm.corpus import sampled_texts, stored
+from membermix.llm.shingles import shingle_set, word_hashes
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 _WIDE_PUNCTUATION = "\N{NO-BREAK SPACE}¡«»¿–—‘’“”„…"
 
 # A word is a feature if toxic texts hold it this many standard deviations more often than others.
-_MIN_EVIDENCE = 3.0
+_MIN_EVIDENCE = 3.2
+
+# Missing a toxic text costs as much as this many false alarms.
+_MISS_COST = 3.0
+
+# Passages are this long, and each starts halfway through the one before.
+PASSAGE_WORDS = 512
 
 _STEPS = 500
 _LEARNING_RATE = 0.1
@@ -45,13 +54,17 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            known = set(self.weights)
-            found = (known.intersection(_words(text)) for text in texts.to_pylist())
-            evidence = np.array([fsum(map(self.weights.get, words)) for words in found], float)
-            return pa.array(sigmoid(evidence + self.bias))
+            evidence = [self._worst_passage(_words(text)) for text in texts.to_pylist()]
+            return pa.array(sigmoid(np.array(evidence, float) + self.bias))
 
         return docs.withColumn("score", toxicity("text"))
 
+    def _worst_passage(self, words: list[bytes]) -> float:
+        known, step = self.weights.keys(), PASSAGE_WORDS // 2
+        halves = [known & words[start : start + step] for start in range(0, len(words), step)]
+        passages = (first | second for first, second in pairwise([*halves, set()]))
+        return max((fsum(map(self.weights.get, passage)) for passage in passages), default=0.0)
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -65,31 +78,43 @@ def fit_toxicity_model(
 
     The fit uses at most `max_confirmed` confirmed documents, and `max_unlabelled` drawn from all.
     Spark counts their words and picks at most `max_words` as features, so the matrix that reaches
-    NumPy is bounded however long the texts are. Copies of a text count once and rows without an id
+    NumPy is bounded however long the texts are. Rows with one id count once and rows without an id
     not at all. With no confirmed text or a prior of zero, every score is zero.
     """
     if not 0 <= prior < 1:
         raise ValueError("the prior must be at least 0 and below 1")
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
-        found = [list(set(_words(text))) for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.binary()))
+        found = [list(dict.fromkeys(_words(text))) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    @F.arrow_udf("array<long>")
+    def least_shingle(texts: pa.Array) -> pa.Array:
+        found = [shingle_set(word_hashes(text), 5)[:1] for text in utf8_texts(texts)]
+        return pa.array(found, pa.list_(pa.int64()))
 
     def drawn(rows: DataFrame, size: int, toxic: bool) -> DataFrame:
         ids = rows.select("doc_id", F.lit(toxic).alias("toxic")).distinct()
-        return sampled_texts(docs, ids, size).select("toxic", "text")
+        return sampled_texts(docs, ids, size)
 
     texts = drawn(confirmed, max_confirmed, True).union(drawn(docs, max_unlabelled, False))
-    derived = {"text_hash": F.xxhash64("text"), "words": distinct_words("text")}
-    sample = stored(texts.distinct().withColumns(derived).drop("text"))
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    if not prior or True not in sizes:
+    derived = {"sketch": least_shingle("text"), "words": distinct_words("text")}
+    sample = stored(texts.withColumns(derived).drop("text"))
+    if not prior or sample.where("toxic").isEmpty():
         return ToxicityModel({}, -np.inf)
-    words = _telling_words(sample, sizes[True] / sum(sizes.values()), max_words)
-    toxic, rows, features = _feature_matrix(sample, words)
-    weights, bias = minimise_risk(toxic, rows, features, len(words), prior)
-    return ToxicityModel({word: w for word, w in zip(words, weights.tolist()) if w}, bias)
+    # Near copies mostly have the same sketch. Counted apart, all their words would seem telling.
+    one_each = F.bool_or("toxic").alias("toxic"), F.min_by("words", "doc_id").alias("words")
+    unlike = stored(sample.groupBy("sketch").agg(*one_each))
+
+    def fitted(marked: DataFrame) -> ToxicityModel:
+        words = _telling_words(marked, max_words)
+        weights, bias = minimise_risk(*_feature_matrix(sample, words), len(words), prior)
+        return ToxicityModel(dict(zip(map(str.encode, words), weights.tolist())), bias)
+
+    # What a first model finds among the unlabelled texts helps to pick words, but is no label.
+    scored = fitted(unlike).score(unlike.withColumn("text", F.array_join("words", " ")))
+    return fitted(stored(scored.selectExpr("toxic OR score >= 0.5 AS toxic", "words")))
 
 
 def minimise_risk(
@@ -111,7 +136,8 @@ def minimise_risk(
     for step in range(1, _STEPS + 1):
         score = sigmoid(np.bincount(rows, model[features], len(toxic)) + model[-1])
         clean_slope = as_clean * score * (1 - score)
-        slope = -clean_slope if as_clean @ score < 0 else clean_slope - as_toxic * (1 - score)
+        toxic_slope = _MISS_COST * as_toxic * (score - 1)
+        slope = -clean_slope if as_clean @ score < 0 else clean_slope + toxic_slope
         gradient = np.append(np.bincount(features, slope[rows], n_features), slope.sum())
         gradient += decay * model
         momentum = 0.9 * momentum + 0.1 * gradient
@@ -129,23 +155,26 @@ def _words(text: str | None) -> list[bytes]:
     return lowered.encode().translate(_PUNCTUATION_AS_SPACE).split()
 
 
-def _telling_words(sample: DataFrame, toxic_share: float, limit: int) -> list[bytes]:
-    """The words whose holders are confirmed toxic most clearly more often than `toxic_share`."""
-    holders = sample.select("toxic", F.explode("words").alias("word")).groupBy("word")
-    expected = F.count("*") * toxic_share
-    evidence = (F.count_if("toxic") - expected - 0.5) / F.sqrt(expected * (1 - toxic_share))
-    telling = holders.agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return [bytes(row.word) for row in telling.orderBy(F.desc("evidence"), "word").take(limit)]
+def _telling_words(marked: DataFrame, limit: int) -> list[str]:
+    """The words whose holders are most clearly more often `toxic`, by a likelihood-ratio test."""
+    n_toxic, n_texts = marked.agg(F.count_if("toxic"), F.count("*")).first()
+    holders, toxic = F.count("*"), F.count_if("toxic") - 0.5
+    expected = holders * n_toxic / (n_texts + 1)
+    rest = (holders - toxic) * F.log((holders - toxic) / (holders - expected))
+    evidence = F.when(toxic > expected, F.sqrt(2 * F.abs(toxic * F.log(toxic / expected) + rest)))
+    by_word = marked.select("toxic", F.explode("words").alias("word")).groupBy("word")
+    telling = by_word.agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
+    return [row.word for row in telling.orderBy(F.desc("evidence"), "word").take(limit)]
 
 
-def _feature_matrix(sample: DataFrame, words: list[bytes]) -> tuple[np.ndarray, ...]:
+def _feature_matrix(sample: DataFrame, words: list[str]) -> tuple[np.ndarray, ...]:
     @F.arrow_udf("array<int>")
     def numbered(held: pa.Array) -> pa.Array:
         numbers = {word: number for number, word in enumerate(words)}
         found = [sorted(map(numbers.get, numbers.keys() & text)) for text in held.to_pylist()]
         return pa.array(found, pa.list_(pa.int32()))
 
-    table = sample.select("toxic", "text_hash", numbered("words").alias("features")).toArrow()
-    table = table.sort_by([("toxic", "ascending"), ("text_hash", "ascending")])
+    table = sample.select("toxic", "doc_id", numbered("words").alias("features")).toArrow()
+    table = table.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
     features, rows = flattened(table["features"])
     return table["toxic"].to_numpy(), rows, features
