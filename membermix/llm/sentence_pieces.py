@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from membermix.llm.arrays import as_lists
-from membermix.llm.corpus import shuffle_partitions, stored
+from membermix.llm.corpus import shuffle_partitions, stored, use_small_batches
 from membermix.llm.expressions import text_or_empty
 from membermix.llm.piece_lattice import SPACE, Chunk, boundary_states, loaded_model
 
@@ -44,6 +44,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 32_768) -
     """
     if chunk_chars < 1:
         raise ValueError("a chunk needs a character")
+    use_small_batches(docs.sparkSession)
     serialized = _broadcast_model(docs, model_path)
 
     @F.arrow_udf("array<int>")
