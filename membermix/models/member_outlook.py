@@ -93,7 +93,8 @@ def _survival(members: DataFrame) -> Column:
     since = "(now.orders - earliest.orders)"
     cases = (
         members.where(f"earliest.orders > 0 AND {since} > 0")
-        .selectExpr("earliest.*", f"now.recent_orders / {since} AS late", f"least({since}, 20) AS n")
+        .withColumn("n", F.expr(f"least({since}, 20)"))
+        .selectExpr("earliest.*", f"now.recent_orders / {since} AS late", "n")
         .groupBy(*_STANDING)
         .agg(F.expr("sum(n * late) / sum(n) AS label"), F.expr("sum(n) AS weight"))
     )
