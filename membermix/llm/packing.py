@@ -2,12 +2,12 @@
 
 Each partition streams its documents past a fixed number of open windows. A document goes into the
 window that it fits most tightly; if it fits none, the fullest window is emitted to make room.
-The windows still open at the end are packed again, those of a few partitions at a time, so that
-padding does not grow with the number of partitions and no task sees all leftovers.
+At the end its loose windows are merged, which leaves at most one. Those leftovers are packed again,
+a bounded number in a task, so that padding does not grow with the number of partitions.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import batched, count
@@ -21,13 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from membermix.llm.corpus import stored
+from membermix.llm.corpus import stored, use_small_batches
 from membermix.llm.token_ids import ID_BYTES, loaded_encoder
 from membermix.runtime import spread
 
-# One task merges the leftovers of this many others.
-_FAN_IN = 32
-
 # A sequence's id holds the level of merging, the task within the level, and a serial number.
 _LEVEL_SHIFT, _TASK_SHIFT = 58, 30
 
@@ -78,49 +75,51 @@ class Window:
 class Packer:
     """Best-fit packing into sequences of `capacity` tokens, with `open_windows` open at a time.
 
-    A window that would be emitted with more than `max_padding` free places is first filled with
-    the head of the document at hand. Set it to `capacity` to cut only documents longer than that.
+    A window with more than `max_padding` free places is *loose*. Before it is emitted, it is filled
+    with the head of the document at hand; with `max_padding` at `capacity`, only documents longer
+    than that are cut. One task merges the leftovers of up to `fan_in` others.
     """
 
     capacity: int = 2048
     open_windows: int = 64
     max_padding: int = 16
+    fan_in: int = 1024
 
     def __post_init__(self):
-        if self.capacity < 1 or self.open_windows < 1 or self.max_padding < 0:
+        if self.capacity < 1 or self.open_windows < 1 or self.max_padding < 0 or self.fan_in < 2:
             raise ValueError(f"sizes out of range: {self}")
 
-    def windows(self, pieces: Iterable[Piece]) -> Iterator[tuple[Window, bool]]:
-        """Each window as it is emitted, and whether it was still open when the pieces ran out."""
+    def windows(self, pieces: Iterable[Piece]) -> Iterator[Window]:
+        """The filled windows as they are emitted. Only the last can be loose."""
+        leftovers = []
+        for window in self._best_fit(pieces, self.open_windows):
+            if self.is_loose(window):
+                leftovers += window.pieces
+            else:
+                yield window
+        yield from self._best_fit(leftovers, 1)
+
+    def is_loose(self, window: Window) -> bool:
+        return window.free > self.max_padding
+
+    def _best_fit(self, pieces: Iterable[Piece], open_windows: int) -> Iterator[Window]:
         opened: list[Window] = []
         for piece in pieces:
-            while piece.length > self.capacity:
+            while piece.length >= self.capacity:
                 head, piece = piece.cut(self.capacity)
-                yield Window(self.capacity).add(head), False
-            if len(opened) == self.open_windows and opened[-1].free < piece.length:
+                yield Window(self.capacity).add(head)
+            if not piece.length:
+                continue
+            if len(opened) == open_windows and opened[-1].free < piece.length:
                 fullest = opened.pop(0)
-                if fullest.free > self.max_padding:
+                if self.is_loose(fullest):
                     head, piece = piece.cut(fullest.free)
                     fullest.add(head)
-                yield fullest, False
+                yield fullest
             tightest = bisect_left(opened, piece.length, key=_FREE)
             window = opened.pop(tightest) if tightest < len(opened) else Window(self.capacity)
-            if window.add(piece).free:
-                insort(opened, window, key=_FREE)
-            else:
-                yield window, False
-        yield from ((window, True) for window in opened)
-
-    def last_windows(self, pieces: Iterable[Piece]) -> Iterator[tuple[Window, bool]]:
-        """Like `windows`, but the loose ones at the end are poured together and none stays open."""
-        loose = []
-        for window, is_open in self.windows(pieces):
-            if is_open and window.free > self.max_padding:
-                loose += window.pieces
-            else:
-                yield window, False
-        for window, _ in Packer(self.capacity, 1, self.max_padding).windows(loose):
-            yield window, False
+            insort(opened, window.add(piece), key=_FREE)
+        yield from opened
 
 
 def pack_documents(
@@ -137,6 +136,7 @@ def pack_documents(
     repeated. Other columns are ignored, and no rows give no pieces. Each level is stored before the
     next reads it, so a retried task cannot place a piece twice.
     """
+    use_small_batches(docs.sparkSession)
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     ending = end_id.to_bytes(ID_BYTES, "little")
@@ -149,12 +149,11 @@ def pack_documents(
                 yield Piece(doc_id, len(ids) // ID_BYTES, 0, ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _placed(packer.windows(tokenized(batches)), 0, TaskContext.get().partitionId())
+        return _placed(tokenized(batches), packer, 0, TaskContext.get().partitionId())
 
     levels = [stored(texts.mapInArrow(pack, from_arrow_schema(_PIECES)))]
     while (last_group := levels[-1].agg(F.max("merge_group")).first()[0]) is not None:
-        place = packer.windows if last_group else packer.last_windows
-        levels.append(stored(_merged_leftovers(levels[-1], place, len(levels))))
+        levels.append(stored(_merged_leftovers(levels[-1], packer, len(levels), last_group == 0)))
     return reduce(DataFrame.union, levels).where("merge_group IS NULL").drop("merge_group")
 
 
@@ -178,24 +177,28 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
-def _merged_leftovers(pieces: DataFrame, place: Callable, level: int) -> DataFrame:
+def _merged_leftovers(pieces: DataFrame, packer: Packer, level: int, is_last: bool) -> DataFrame:
     def merge(group: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
         rows = group.sort_by(order).select(Piece._fields).to_pylist()
-        windows = place(Piece(**row | {"ids": memoryview(row["ids"])}) for row in rows)
-        return pa.Table.from_batches(_placed(windows, level, group["merge_group"][0].as_py()))
+        again = (Piece(**row | {"ids": memoryview(row["ids"])}) for row in rows)
+        task = group["merge_group"][0].as_py()
+        return pa.Table.from_batches(_placed(again, packer, level, task, is_last))
 
     leftovers = pieces.where("merge_group IS NOT NULL")
     return leftovers.groupBy("merge_group").applyInArrow(merge, pieces.schema)
 
 
 def _placed(
-    windows: Iterable[tuple[Window, bool]], level: int, task: int
+    pieces: Iterable[Piece], packer: Packer, level: int, task: int, is_last: bool = False
 ) -> Iterator[pa.RecordBatch]:
+    """The pieces in their windows. A loose one names the group that will merge it, if any will."""
+
     def rows() -> Iterator[tuple]:
         sequence_ids = count(level << _LEVEL_SHIFT | task << _TASK_SHIFT)
-        for sequence_id, (window, is_open) in zip(sequence_ids, windows):
-            offset, group = 0, task // _FAN_IN if is_open else None
+        for sequence_id, window in zip(sequence_ids, packer.windows(pieces)):
+            is_leftover = packer.is_loose(window) and not is_last
+            offset, group = 0, task // packer.fan_in if is_leftover else None
             for piece in window.pieces:
                 yield *piece[:-1], bytes(piece.ids), piece.length, sequence_id, offset, group
                 offset += piece.length

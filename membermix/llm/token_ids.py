@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 
 # The table of known words starts afresh when it has grown to this size.
-_CACHE_BYTES = 96 << 20
+CACHE_BYTES = 96 << 20
 
 _WORDS_PER_CALL = 200
 _SEPARATOR = " ~ "
@@ -48,7 +48,7 @@ class TokenEncoder:
         unseen = words.filter(pc.invert(pc.is_in(words, known["word"])))
         calls = batched(unseen.to_pylist(), _WORDS_PER_CALL)
         new = pa.table([unseen, [ids for some in calls for ids in self._word_ids(some)]], _KNOWN)
-        remembered = self._known if self._known.nbytes < _CACHE_BYTES else known
+        remembered = self._known if self._known.nbytes < CACHE_BYTES else known
         self._known = pa.concat_tables([remembered, new])
         found = pa.concat_tables([known, new])
         return found["ids"].take(pc.index_in(words, found["word"])).combine_chunks()
