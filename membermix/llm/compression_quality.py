@@ -55,7 +55,8 @@ class CompressionModel:
         """Every row of `docs` with `score`, the probability that its whole `text` is good.
 
         A null text is empty, and scores by the curve's constant alone. Equal texts score alike,
-        whatever their id. Other columns pass through; one named `score` is replaced.
+        whatever their id, and no rows give no rows. Other columns pass through; one named `score`
+        is replaced.
         """
         terms = zip(self.curve, self.evidence(text_or_empty()))
         log_odds = sum(weight * term for weight, term in terms)

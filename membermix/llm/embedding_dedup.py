@@ -32,7 +32,7 @@ _SCORES_AT_ONCE = 1 << 22
 
 
 def embedding_classes(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.97, iterations: int = 3
+    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, iterations: int = 3
 ) -> DataFrame:
     """One row per `vec_id`, with `n_links`, `component_id` and whether it is `kept`.
 
@@ -44,7 +44,8 @@ def embedding_classes(
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and nor do vectors of different lengths with each other. Rows with one id are one vector, for
-    which the greatest stands; rows without an id are none. Other columns are ignored.
+    which the greatest stands; rows without an id are none. Other columns are ignored, and no rows
+    give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("threshold and recall must be above 0 and at most 1")

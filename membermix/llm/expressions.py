@@ -13,6 +13,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text that Python can decode: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 

@@ -6,6 +6,7 @@ the others lose them. Keys are compared by their 128-bit MD5 digest.
 
 A null or empty text is one empty line. Rows with the same `doc_id` count as one document, so they
 take nothing from each other. Rows without a `doc_id` neither lose lines nor make others lose any.
+Texts may be of any length, and no rows give no rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window

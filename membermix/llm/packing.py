@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from membermix.llm.corpus import stored, use_small_batches
+from membermix.llm.expressions import valid_text
 from membermix.llm.token_ids import ID_BYTES, loaded_encoder
 from membermix.runtime import spread
 
@@ -137,7 +138,7 @@ def pack_documents(
     next reads it, so a retried task cannot place a piece twice.
     """
     use_small_batches(docs.sparkSession)
-    texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = spread(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")))
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     ending = end_id.to_bytes(ID_BYTES, "little")
 

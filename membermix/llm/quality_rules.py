@@ -61,8 +61,9 @@ def judge_quality(
     """Every row of `docs` with a struct `quality` of `counts`, `failed_rules` and `kept`.
 
     `failed_rules` names the rules that the text breaks, and `kept` says that there are none. A
-    null or blank text has all counts zero. Rows are judged on their own, whatever their id, and
-    other columns pass through; one named `quality` is replaced.
+    null or blank text has all counts zero, and a long one is counted whole. Rows are judged on
+    their own, so ids may be null or repeated, and no rows give no rows. Other columns pass through;
+    one named `quality` is replaced.
     """
 
     def verdict(counts: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from membermix.llm.arrays import as_lists
 from membermix.llm.corpus import shuffle_partitions, stored, use_small_batches
-from membermix.llm.expressions import text_or_empty
+from membermix.llm.expressions import text_or_empty, valid_text
 from membermix.llm.piece_lattice import SPACE, Chunk, boundary_states, loaded_model
 
 _CHUNKS = pa.schema(
@@ -40,7 +40,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 32_768) -
     encoded where it is read. The ids do not depend on `chunk_chars`.
 
     A null or empty text has no ids. Rows need no id and may repeat; equal giant texts are encoded
-    once. Other columns pass through; one named `ids` is replaced.
+    once. No rows give no rows. Other columns pass through; one named `ids` is replaced.
     """
     if chunk_chars < 1:
         raise ValueError("a chunk needs a character")
@@ -55,7 +55,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 32_768) -
     is_giant = F.length(text_or_empty()) > chunk_chars
     # Keeps the optimizer from repeating the encoding for each use of its result.
     encode_once = single_chunk_ids.asNondeterministic()
-    small = docs.drop("ids").where(~is_giant).withColumn("ids", encode_once(text_or_empty()))
+    small = docs.drop("ids").where(~is_giant).withColumn("ids", encode_once(valid_text()))
     giants = docs.drop("ids").where(is_giant).alias("doc")
     scanned = stored(_scanned_ids(_chunks(giants, serialized, chunk_chars), serialized))
     same_text = F.sha2("doc.text", 256) == F.col("scan.digest")
@@ -103,7 +103,8 @@ def _chunks(giants: DataFrame, serialized: Broadcast, chunk_chars: int) -> DataF
                 values = row["digest"], number, around, start - first, end - first
                 yield pa.record_batch([[value] for value in values], _CHUNKS)
 
-    texts = giants.groupBy(F.sha2("text", 256).alias("digest")).agg(F.first("text").alias("text"))
+    digest = F.sha2("text", 256).alias("digest")
+    texts = giants.groupBy(digest).agg(F.first(valid_text()).alias("text"))
     chunks = texts.mapInArrow(cut, from_arrow_schema(_CHUNKS))
     return stored(chunks.repartition(shuffle_partitions(giants), "digest", "number"))
 

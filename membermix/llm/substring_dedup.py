@@ -123,7 +123,8 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Every row of `docs` with its spans cut from `text` and listed in `removed_spans`.
 
-    A null text stays null. Other columns pass through; one named `removed_spans` is replaced.
+    A null text stays null, repeated rows are cut alike, and no rows give no rows. Other columns
+    pass through; one named `removed_spans` is replaced.
     """
     text, cuts = F.col("doc.text"), F.col("cut.spans")
     same_text = [

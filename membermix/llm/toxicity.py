@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from membermix.llm.arrays import flattened, sigmoid, utf8_texts
 from membermix.llm.corpus import sampled_texts, stored
+from membermix.llm.expressions import valid_text
 from membermix.llm.shingles import shingle_set, word_hashes
 
 _PUNCTUATION_AS_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
@@ -49,7 +50,8 @@ class ToxicityModel:
         """Every row of `docs` with `score`, from 0 to 1, higher if its `text` is likelier toxic.
 
         A null or empty text scores like any text without a known word. Equal texts score alike,
-        whatever their id. Other columns pass through; one named `score` is replaced.
+        whatever their id, and no rows give no rows. Other columns pass through; one named `score`
+        is replaced.
         """
 
         @F.arrow_udf("double")
@@ -57,7 +59,7 @@ class ToxicityModel:
             evidence = [self._worst_passage(_words(text)) for text in texts.to_pylist()]
             return pa.array(sigmoid(np.array(evidence, float) + self.bias))
 
-        return docs.withColumn("score", toxicity("text"))
+        return docs.withColumn("score", toxicity(valid_text()))
 
     def _worst_passage(self, words: list[bytes]) -> float:
         known, step = self.weights.keys(), PASSAGE_WORDS // 2
@@ -99,7 +101,7 @@ def fit_toxicity_model(
         return sampled_texts(docs, ids, size)
 
     texts = drawn(confirmed, max_confirmed, True).union(drawn(docs, max_unlabelled, False))
-    derived = {"sketch": least_shingle("text"), "words": distinct_words("text")}
+    derived = {"sketch": least_shingle("text"), "words": distinct_words(valid_text())}
     sample = stored(texts.withColumns(derived).drop("text"))
     if not prior or sample.where("toxic").isEmpty():
         return ToxicityModel({}, -np.inf)

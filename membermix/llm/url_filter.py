@@ -64,7 +64,8 @@ def filter_urls(
     `confidence`, and allowed otherwise. See `host_reputation` for `outcomes`.
 
     A `url` that is null or lacks ``://`` has an empty host and path. Repeated rows are judged
-    alike. Other columns pass through; any that have one of the new names are replaced.
+    alike, and no rows give no rows. Other columns pass through; any that have one of the new names
+    are replaced.
     """
     url = text_or_empty("url")
     located = pages.withColumns({"host": url_host(url), "path": url_path(url)})

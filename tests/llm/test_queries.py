@@ -65,6 +65,15 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.sentence_pieces, queries.packing, queries.toxicity])
+def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path, query):
+    # The text is corrupted on purpose.
+    rows = spark.sql("SELECT 4L AS doc_id, string(X'61FF20C3') AS text, 1 AS toxic")
+    for name in ("documents", "labels"):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [row.doc_id for row in query(spark, str(tmp_path)).collect()] == [4]
+
+
 def test_quality_rules_keep_good_documents_and_reject_bad_ones(spark):
     data_dir = sample_tables("sf0.1")
     found = labelled(queries.quality_rules(spark, data_dir), data_dir)
