@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns they were given, with `n_chars` following the text.
+All but the last return the columns they were given, whatever their names, with `n_chars` following
+the text. Texts of any length are treated whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +17,44 @@ from membermix.llm.substring_dedup import drop_repeated_passages
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier learned from the folder's `labels` does not reject."""
+    """Keep the documents that a classifier learned from the folder's `labels` does not reject.
+
+    Only the text decides, so repeated rows stay or go together; a null one counts as empty. Without
+    a document labelled toxic, all stay.
+    """
     model = queries.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return _restored(model.score(_bundled(docs)).where(F.col("score") < queries.SCORE_THRESHOLD))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line only in the first document that holds it."""
+    """Leave each line only in the first document that holds it, and drop those left with no word.
+
+    Texts that came null or blank stay, rows without an id stay whole, and repeated rows fare alike.
+    """
     return _rewritten(drop_repeated_lines(_bundled(docs)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and blank texts and rows without an id are in no group. Rows with one id are one document.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage only in the first document that holds it."""
+    """Leave each long passage only in the first document that holds it, and drop emptied ones.
+
+    Texts that came null or blank stay, rows without an id stay whole, and repeated rows fare alike.
+    """
     return _rewritten(drop_repeated_passages(_bundled(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, as pieces placed in sequences of 2,048."""
+    """The documents' token ids, as pieces placed in sequences of 2,048.
+
+    Every row is packed, whatever its id; a null or empty text is only the end of a document.
+    """
     return pack_documents(docs, tokenizer_file(queries.PACKING_TOKENIZER), queries.END_OF_DOCUMENT)
 
 
