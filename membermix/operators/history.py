@@ -15,6 +15,7 @@ from membermix.operators.mix import (
     summed_totals,
     totals_by,
 )
+from membermix.operators.skew import lookup_table
 
 
 def store_periods(shop_history: DataFrame) -> DataFrame:
@@ -39,13 +40,14 @@ def with_period(sales: DataFrame, periods: DataFrame) -> DataFrame:
     """Add to each order the `period` that held at its time, or null before the store's first.
 
     This as-of join is an equi-join on the store with a range condition. A store has few periods,
-    so Spark broadcasts them and the orders are neither sorted nor shuffled.
+    so they are broadcast, after a count, and the orders are neither sorted nor shuffled.
     """
     holds = """
         shop_code = period.shop_code AND created_at >= period.valid_from
         AND (period.valid_to IS NULL OR created_at < period.valid_to)
     """
-    return sales.join(periods.selectExpr("struct(*) AS period"), F.expr(holds), "left")
+    candidates = lookup_table(periods.selectExpr("struct(*) AS period"))
+    return sales.join(candidates, F.expr(holds), "left")
 
 
 def restated_store_days(

@@ -9,6 +9,14 @@ HOT_KEY_ROWS = 100_000
 # Only this many keys are spread. Any other then holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
+# The most rows of a store table that are broadcast, whatever the session's own threshold.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def lookup_table(rows: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`rows`, marked for broadcast if they are few, so that a busy store's orders stay spread."""
+    return F.broadcast(rows) if rows.count() <= max_broadcast else rows
+
 
 def salted_join(
     many: DataFrame,

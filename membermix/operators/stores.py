@@ -1,13 +1,14 @@
 """The three store tables, brought to one row per store.
 
 They hold one or two rows per store, so Spark broadcasts them by its own size check and shuffles
-instead should they ever outgrow it. Reports join them after aggregating, never to raw orders.
+instead should they ever outgrow it. Reports join them after aggregating where they can.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from membermix.functions.text import or_empty
+from membermix.operators.skew import lookup_table
 
 # The location table's columns under the names that the warehouse gives them.
 _LOCATION = """
@@ -64,7 +65,7 @@ def with_store_details(rows: DataFrame, stores: DataFrame) -> DataFrame:
 
 def with_area(rows: DataFrame, shops_area: DataFrame) -> DataFrame:
     """Add each store's sales `area`, empty if it has none."""
-    areas = current_locations(shops_area).select("shop_code", "area")
+    areas = lookup_table(current_locations(shops_area).select("shop_code", "area"))
     return with_store_details(rows, areas).withColumn("area", or_empty("area"))
 
 

@@ -12,7 +12,7 @@ from membermix.operators.components import with_component
 from membermix.operators.network import member_overlap, store_steps
 from membermix.operators.orders import same_orders
 from membermix.operators.ranking import value_ranks
-from membermix.operators.skew import salted_join
+from membermix.operators.skew import lookup_table, salted_join
 from membermix.plans import audits, geo, geo_sql, history, live, reports, sync
 from tests.support import assert_matches_sql, frame, rows_of, sales_frame, write_source
 
@@ -143,3 +143,9 @@ def test_order_ids_are_broadcast_only_within_their_limit(spark, capsys):
         keep(table).explain("extended")
         assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
         assert rows_of(keep(table)) == [(3,), (7,)]
+
+
+def test_a_store_table_is_broadcast_only_within_its_limit(spark, capsys):
+    for limit, hinted in ((4, True), (3, False)):
+        spark.range(10).join(lookup_table(spark.range(4), limit), "id").explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
