@@ -24,9 +24,9 @@ from membermix.sources.source import FileSource, Source
 def snapshot_rows(
     source: Source, today: Day, days: DayRange | None = None, snapshot: str | None = None
 ) -> DataFrame:
-    """The store-days of the export in `snapshot`, or those of `days` in one made on `today`."""
+    """Store-days, at least those of `days`, of the export in `snapshot` or one made `today`."""
     if snapshot:
-        return read_snapshot(source.spark, snapshot).store_daily
+        return read_snapshot(source.spark, snapshot, days).store_daily
     held = DayRange.through(source.rules.first_day, today)
     if days is not None:
         held = DayRange(max(held.first, days.first), min(held.last, days.last))

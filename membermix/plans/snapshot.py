@@ -15,14 +15,18 @@ from membermix.sources.source import FileSource
 
 
 def published_snapshot(
-    spark: SparkSession, data_dir: str, run_days: tuple[Day, ...], out: str | None
+    spark: SparkSession,
+    data_dir: str,
+    run_days: tuple[Day, ...],
+    out: str | None,
+    days: DayRange | None = None,
 ) -> Snapshot:
-    """Sync and export once on each of `run_days`, then load the last export from its files."""
+    """Sync and export once on each of `run_days`, then load the last export's files for `days`."""
     source, warehouse = FileSource(spark, data_dir), open_warehouse(spark, out)
     folder = f"{warehouse.folder}/snapshot"
     for today in run_days:
         sync_and_export(source, warehouse, folder, today=today)
-    return read_snapshot(spark, folder)
+    return read_snapshot(spark, folder, days)
 
 
 def snapshot_export(
@@ -78,5 +82,5 @@ def snapshot_store_view(
 ) -> DataFrame:
     """Roll the exported snapshot up per store, lowest mix first; by default the last eight days."""
     days = DayRange.recent(today, date_from, date_to)
-    store_days = published_snapshot(spark, data_dir, (today,), out).store_daily
+    store_days = published_snapshot(spark, data_dir, (today,), out, days).store_daily
     return views.ranked_by_mix(views.snapshot_store_view(store_days, days))

@@ -78,6 +78,19 @@ class BlockedTable:
         index["written"] = [folder for (folder,) in written.values()]
         publish_text(self.spark, self._index_path(number), json.dumps(index))
 
+    def superseded(self) -> list[str]:
+        """Folders that a retention policy may expire, as the last two writes do not need them."""
+        recent = self._numbers()[-2:]
+        indexes = [self._index(number) for number in recent]
+        needed = {name for index in indexes for name in _folders(index, None) + index["written"]}
+        found = {_name(path): path for path in matching_paths(self.spark, f"{self.path}/*/block=*")}
+        finished = (name for name in found if recent and int(name.partition("-")[0]) <= recent[-1])
+        return sorted(found[name] for name in finished if name not in needed)
+
+    def _numbers(self) -> list[int]:
+        paths = matching_paths(self.spark, f"{self.path}/index/*.json")
+        return sorted(int(path.rpartition("/")[2].removesuffix(".json")) for path in paths)
+
     def _index_path(self, number: int) -> str:
         return f"{self.path}/index/{number:010d}.json"
 
@@ -85,9 +98,7 @@ class BlockedTable:
         """The index of a write. Only if there is no such write are the others listed."""
         text = None if number is None else read_text(self.spark, self._index_path(number))
         if text is None:
-            paths = matching_paths(self.spark, f"{self.path}/index/*.json")
-            numbers = (int(path.rpartition("/")[2].removesuffix(".json")) for path in paths)
-            earlier = [other for other in numbers if number is None or other < number]
+            earlier = [other for other in self._numbers() if number is None or other < number]
             return self._index(max(earlier)) if earlier else {"blocks": {}, "written": []}
         return json.loads(text)
 
@@ -105,7 +116,12 @@ class BlockedTable:
         ordered = placed.hint("rebalance", "block").sortWithinPartitions("block", *self.key)
         ordered.write.partitionBy("block").parquet(folder)
         found = matching_paths(self.spark, f"{folder}/block=*")
-        return {path.rpartition("=")[2]: ["/".join(path.split("/")[-2:])] for path in found}
+        return {path.rpartition("=")[2]: [_name(path)] for path in found}
+
+
+def _name(path: str) -> str:
+    """A block's folder, relative to the table."""
+    return "/".join(path.split("/")[-2:])
 
 
 def _folders(index: dict, blocks: Collection | None) -> list[str]:

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from membermix.functions.calendar import TIMESTAMP_FORMAT
+from membermix.dates import DayRange
+from membermix.functions.calendar import TIMESTAMP_FORMAT, day_literal
 from membermix.runtime import concurrently
 from membermix.sources import schemas
 from membermix.sources.revisions import (
@@ -37,25 +38,29 @@ class Snapshot(NamedTuple):
 def write_snapshot(snapshot: Snapshot, folder: str) -> str:
     """Publish three ordered JSON Lines datasets as the export in `folder`; return their path.
 
-    The new export takes the previous one's place whole and at once: until its last file is
-    written, `read_snapshot` and the folder's `POINTER` still lead to the old one.
+    Store-days are filed by month. The new export takes the previous one's place whole and at once:
+    until its last file is written, `read_snapshot` and the folder's `POINTER` lead to the old one.
     """
     spark = snapshot.meta.sparkSession
     earlier = finished_revisions(spark, folder, _COMPLETE)
     path = new_revision(folder, earlier[-1].number + 1 if earlier else 1, whole=True)
 
-    def write(rows: DataFrame, name: str) -> None:
-        marking_writer(rows).options(**JSON_OPTIONS).json(f"{path}/{name}")
+    def write(rows: DataFrame, name: str, *folders: str) -> None:
+        marking_writer(rows).options(**JSON_OPTIONS).partitionBy(*folders).json(f"{path}/{name}")
 
+    def files(pattern: str) -> list[str]:
+        own = path.rpartition("/")[2]
+        return sorted(own + part.rpartition(own)[2] for part in matching_paths(spark, pattern))
+
+    by_month = snapshot.store_daily.withColumn("month", F.trunc("d", "month"))
     concurrently(
         spark,
-        lambda: write(snapshot.store_daily.orderBy("d", "sc"), "store_daily"),
+        lambda: write(by_month.orderBy("month", "d", "sc"), "store_daily", "month"),
         lambda: write(snapshot.overall_daily.orderBy("d"), "overall_daily"),
     )
     write(snapshot.meta, "meta")
-    parts = sorted(part.split("/")[-3:] for part in matching_paths(spark, f"{path}/*/part-*"))
-    files = {name: ["/".join(p) for p in parts if p[1] == name] for name in Snapshot._fields}
-    publish_text(spark, f"{folder}/{POINTER}", json.dumps(files))
+    current = {name: files(f"{path}/{name}/{{,month=*/}}part-*") for name in Snapshot._fields}
+    publish_text(spark, f"{folder}/{POINTER}", json.dumps(current))
     return path
 
 
@@ -66,8 +71,11 @@ def superseded_exports(spark: SparkSession, folder: str, keep: int = 2) -> list[
     return [export.path for export in finished_revisions(spark, folder, _COMPLETE)[:-keep]]
 
 
-def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
-    """Load the current export in `folder`. Raises FileNotFoundError if there is none."""
+def read_snapshot(spark: SparkSession, folder: str, days: DayRange | None = None) -> Snapshot:
+    """Load the current export in `folder`. Raises FileNotFoundError if there is none.
+
+    With `days`, only the store-days of the months that hold them are read.
+    """
     exports = finished_revisions(spark, folder, _COMPLETE)
     if not exports:
         raise FileNotFoundError(f"no complete snapshot in {folder}; run an export first")
@@ -76,8 +84,13 @@ def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
         reader = spark.read.schema(schemas.ddl(schema)).options(mode="FAILFAST", **JSON_OPTIONS)
         return reader.json(f"{exports[-1].path}/{name}")
 
+    store_days = read("store_daily", {**schemas.COMPACT_STORE_DAY, "month": "date"})
+    if days is not None:
+        ends = map(day_literal, (days.first.replace(day=1), days.last))
+        # Exports from before the monthly folders have no month.
+        store_days = store_days.where(F.col("month").between(*ends) | F.isnull("month"))
     return Snapshot(
-        read("store_daily", schemas.COMPACT_STORE_DAY),
+        store_days.drop("month"),
         read("overall_daily", schemas.COMPACT_OVERALL_DAY),
         read("meta", schemas.SNAPSHOT_META),
     )

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ _CONVERTIBLE = {
 # collation may ignore case and padding, and so take '20 ' for the status '20'.
 _EXACT_READING = {"pushDownPredicate": "false", "preferTimestampNTZ": "true"}
 
+_LONG_RANGE_DAYS = 3660
+
 # For each kind of database, its JDBC properties for the time to connect and the time to wait for
 # data, with the number of their units in a second.
 _TIMEOUT_PROPERTIES = {
@@ -154,17 +157,28 @@ class JdbcSource(Source):
         return self._read("pos_orders", slices or ["1 = 0"])
 
     def _slices(self, days: DayRange) -> list[str]:
-        """Conditions that cover `days` without overlap. An open end is one more slice."""
-        open_start, open_end = days.first == date.min, days.last == date.max
-        first = min(self.rules.first_day, days.last) if open_start else days.first
-        last = max(self.rules.today(), first) if open_end else days.last
-        start, end = self.rules.day_start(first), self.rules.day_start(last + ONE_DAY)
-        conditions = [f"created_at < {{ts '{start}'}}"] if open_start else []
-        while start < end:
-            stop = min(start + self._slice, end)
-            conditions.append(f"created_at >= {{ts '{start}'}} AND created_at < {{ts '{stop}'}}")
-            start = stop
-        return conditions + ([f"created_at >= {{ts '{end}'}}"] if open_end else [])
+        """Conditions that cover `days` without overlap.
+
+        Of an open or very long range, all that lies before the chain's first day is one slice, and
+        so is all that lies after today.
+        """
+        if days.first > days.last:
+            return []
+        rules = self.rules
+        lower = rules.day_start(days.first) if days.first > date.min else datetime.min
+        upper = rules.day_start(days.end) if days.last < date.max else datetime.max
+        start, end = lower, upper
+        if days.day_count > _LONG_RANGE_DAYS:
+            start = max(lower, rules.day_start(rules.first_day))
+            end = min(upper, rules.day_start(rules.today() + ONE_DAY))
+        cuts = (start + n * self._slice for n in range((end - start) // self._slice + 1))
+
+        def within(first: datetime, stop: datetime) -> str:
+            bounds = [f"created_at >= {{ts '{first}'}}"] if first > datetime.min else []
+            bounds += [f"created_at < {{ts '{stop}'}}"] if stop < datetime.max else []
+            return " AND ".join(bounds) or "created_at IS NOT NULL"
+
+        return [within(*ends) for ends in pairwise(sorted({lower, *cuts, upper}))]
 
     def _read(self, name: str, conditions: list[str] | None = None) -> DataFrame:
         table = self._table_names.get(name, name)

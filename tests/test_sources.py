@@ -42,6 +42,8 @@ def open_database(spark, url, **options):
         DayRange.before(JUNE.last),
         DayRange.since(JUNE.last),
         DayRange(JUNE.last, JUNE.first),
+        DayRange.through("1000-01-01", "9000-01-01"),
+        DayRange.runs([JUNE.first, JUNE.last, JUNE.end]),
     ],
 )
 def test_a_database_gives_the_same_orders_as_files(spark, small, database_url, days):

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from membermix import DayRange
 from membermix.jobs.export import export_snapshot, snapshot_of, sync_and_export
 from membermix.jobs.sync import SyncResult, SyncRun, catch_up, sync
 from membermix.operators.audits import daily_table_balance, name_drift
@@ -203,7 +204,7 @@ def test_an_export_is_ordered_json_and_replaces_the_last(spark, small, warehouse
     path = Path(export_snapshot(warehouse, folder, datetime(2026, 6, 5, 1, 2, 3, 456)))
 
     def lines(name):
-        parts = sorted((path / name).glob("part-*"))
+        parts = sorted((path / name).rglob("part-*"))
         return [line for part in parts for line in part.read_text("utf-8").splitlines()]
 
     assert lines("store_daily")[0] == (
@@ -229,6 +230,15 @@ def test_an_export_is_ordered_json_and_replaces_the_last(spark, small, warehouse
     assert [Path(old).name[:8] for old in superseded_exports(spark, folder, 1)] == ["00000001"]
 
 
+def test_a_view_of_some_days_reads_only_their_months(spark, small, warehouse, tmp_path):
+    folder = str(tmp_path / "snapshot")
+    path = Path(sync_and_export(small, warehouse, folder, today="2026-06-04"))
+    (may,) = path.glob("store_daily/month=2026-05-01/part-*")
+    may.write_text("made-up damage")
+    june = read_snapshot(spark, folder, DayRange.through("2026-06-02", "2026-06-03"))
+    assert len(june.store_daily.collect()) == 6
+
+
 @pytest.mark.parametrize("date_to", ["2026-06-01", "2026-06-05"])
 def test_the_single_document_makes_an_exact_round_trip(spark, small, warehouse, tmp_path, date_to):
     sync(small, warehouse, date_from="2026-06-01", date_to=date_to)

@@ -102,6 +102,8 @@ def test_a_crowded_block_is_folded_without_touching_the_others(spark, tmp_path,
     assert rows_of(table.read()) == [(2, "B"), (3, "c"), (4, "d"), (11, "quiet")]
     assert rows_of(table.read([0, 7], through=2)) == [(1, "a"), (2, "b"), (3, "c")]
     assert rows_of(table.read_revision(5)) == [(4, "d")]
+    expirable = [(Path(path).parent.name[:13], Path(path).name) for path in table.superseded()]
+    assert expirable == [(f"0000000{number}-part", "block=0") for number in (1, 2, 3)]
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
