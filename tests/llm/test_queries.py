@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from membermix.llm import queries, queries_sql
+from membermix.llm.__main__ import main
 from tests.llm.support import edited, prose, run_sql, write_corpus
 from tests.support import rows_of, sample_tables
 
@@ -103,6 +104,7 @@ def test_classifiers_are_accurate_on_labels_that_they_never_saw(
     assert list(again.score) == list(found.score)
 
 
-def test_every_sample_document_survives_encoding_and_decoding(spark):
-    found = queries.sentence_pieces(spark, sample_tables("sf0.01"))
+def test_every_sample_document_survives_encoding_from_the_command_line(spark, tmp_path):
+    main(["sentence_pieces", sample_tables("sf0.01"), f"{tmp_path}/ids"])
+    found = spark.read.parquet(f"{tmp_path}/ids")
     assert rows_of(found.groupBy("round_trip").count()) == [(True, 1000)]
