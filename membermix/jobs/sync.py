@@ -81,7 +81,7 @@ def pinned_store_days(source: Source, days: Days) -> list[DataFrame]:
     """The store-day totals of `days` and the store directory, each read from the source once."""
     return concurrently(
         source.spark,
-        lambda: pinned(by_day_ranges(source.store_days(days))),
+        lambda: pinned(by_day_ranges(source.store_days(days), days)),
         lambda: pinned(source.stores()),
     )
 

@@ -8,8 +8,10 @@ coarser reports are rolled up from finer ones. A mix always comes from totals, n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from membermix.dates import DayRange, Days, ranges_of
+from membermix.functions.calendar import day_literal
 from membermix.functions.money import from_cents, mix_percent, to_cents
-from membermix.functions.numbers import or_zero
+from membermix.functions.numbers import clamp, or_zero
 from membermix.operators.stores import with_store_details
 from membermix.sources import schemas
 
@@ -62,9 +64,15 @@ def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     return totals.groupBy(*keys).agg(*summed_totals())
 
 
-def by_day_ranges(daily: DataFrame) -> DataFrame:
-    """Store-days in ranges of days, so that each file that is written holds few of them."""
-    return daily.repartitionByRange("biz_date", "shop_code")
+def by_day_ranges(daily: DataFrame, days: Days) -> DataFrame:
+    """Daily rows in equal runs of `days`, so that each file that is written holds few days.
+
+    The days are known, so no job is needed to sample them. Any outside go with the nearest end.
+    """
+    span = DayRange(ranges_of(days)[0].first, ranges_of(days)[-1].last)
+    runs = min(span.day_count, daily.sparkSession.sparkContext.defaultParallelism)
+    run = F.datediff("biz_date", day_literal(span.first)) * (runs / span.day_count)
+    return daily.repartitionById(runs, clamp(run, 0, runs - 1).cast("int"))
 
 
 def sales_amount(cents: str = "cents") -> Column:

@@ -55,7 +55,9 @@ def corrected_days_repair(
     source, warehouse = FileSource(spark, data_dir), open_warehouse(spark, out)
     if warehouse.store_daily.revisions():
         return repair_daily_tables(source, warehouse, source.stores())
-    booked, no_details = pinned(by_day_ranges(source.store_days())), no_rows(spark, STORE_DIRECTORY)
+    usual_days = DayRange(source.rules.first_day, source.rules.today())
+    booked = pinned(by_day_ranges(source.store_days(), usual_days))
+    no_details = no_rows(spark, STORE_DIRECTORY)
     warehouse.upsert_overall_days(overall_daily(booked), utc_now())
     warehouse.upsert_store_days(store_daily(booked, no_details), utc_now())
     return repair_daily_tables(source, warehouse, no_details, DayRange(date.min, date.max))
