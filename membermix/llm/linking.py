@@ -10,6 +10,7 @@ linked item, with its number of links and a representative, so pairs never becom
 
 from collections.abc import Callable, Iterator
 from itertools import combinations_with_replacement, groupby, pairwise, product
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,14 @@ from membermix.operators.components import with_component
 BLOCK_ITEMS = 512
 BLOCK_WEIGHT = 600_000
 
+# Blocks are made up to this many times smaller where tasks would otherwise get no tile.
+_MAX_REFINEMENT = 8
+
 # Within a tile, this many items are compared with as many others at once.
 STRIP_ITEMS = 768
 
 _INCIDENCE_COLUMNS = 2048
+_BLOCK_COUNTS = ("active_blocks", "passive_blocks")
 
 # Given two tables of items and a matrix that marks the pairs to compare, says which are links.
 Comparison = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
@@ -109,38 +114,51 @@ def _search(members: DataFrame, compare: Comparison, block_items: int | None = N
         for _, parts in groupby(_tile_parts(batches), lambda part: part["tile"][0].as_py()):
             yield from _links_in(pa.Table.from_batches(parts), compare).to_batches()
 
-    tiled = _tiled(members, block_items or BLOCK_ITEMS)
-    dealt = tiled.repartition(shuffle_partitions(members), "tile")
+    tasks = shuffle_partitions(members)
+    tiled = _tiled(members, _block_counts(members, block_items or BLOCK_ITEMS, tasks))
+    dealt = tiled.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int"))
     tiles = dealt.sortWithinPartitions("group", "tile", "node")
     schema = members.selectExpr("group", "node", "node AS root", "0L AS n_links").schema
     return stored(tiles.mapInArrow(search, schema.toNullable()))
 
 
-def _tiled(members: DataFrame, block_items: int) -> DataFrame:
-    """Copy each member into the tiles of its block. Blocks of active members are numbered first."""
+def _block_counts(members: DataFrame, block_items: int, tasks: int) -> DataFrame:
+    """For each group with a pair to compare, its numbers of blocks of active and other members."""
     load = F.greatest(F.col("weight") / BLOCK_WEIGHT, F.lit(1 / block_items))
     loads = members.groupBy("group").agg(
         F.count("*").alias("n_members"),
-        F.sum(F.when(F.col("active"), load)).alias("active_load"),
-        F.sum(F.when(F.col("active"), 0).otherwise(load)).alias("passive_load"),
-    )
-    sizes = loads.where("n_members > 1 AND active_load > 0").selectExpr(
-        "group",
-        "ceil(active_load) AS active_blocks",
-        "IF(active_load + passive_load <= 1, 0, ceil(passive_load)) AS passive_blocks",
+        F.sum(F.when(F.col("active"), load)).alias("active"),
+        F.sum(F.when(F.col("active"), 0).otherwise(load)).alias("passive"),
     )
+    loads = stored(loads.where("n_members > 1 AND active > 0"))
+    (full_tiles,) = loads.selectExpr("coalesce(sum(active * (active / 2 + passive)), 1)").first()
+    refinement = min(max(1, sqrt(tasks / full_tiles)), _MAX_REFINEMENT)
+    active, passive = refinement * F.col("active"), refinement * F.col("passive")
+    passive_blocks = F.when(active + passive <= 1, 0).otherwise(F.ceil(passive))
+    return loads.select("group", F.ceil(active), passive_blocks).toDF("group", *_BLOCK_COUNTS)
+
+
+def _tiled(members: DataFrame, block_counts: DataFrame) -> DataFrame:
+    """Copy each member into the tiles of its block.
+
+    Blocks of active members are numbered first. A group's tiles get successive numbers from a
+    random start, so that they go to different tasks.
+    """
     place, first_passive = F.xxhash64("node", "group"), F.col("active_blocks")
     meets_all = F.expr("active OR passive_blocks = 0")
     passive_block = first_passive + F.pmod(place, "passive_blocks")
     block = F.when(meets_all, F.pmod(place, "active_blocks")).otherwise(passive_block)
     partners = first_passive + F.when(meets_all, F.col("passive_blocks")).otherwise(0)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    side = F.least(high, first_passive)
+    number = F.shiftright(side * (side + 1), 1) + (high - side) * first_passive + low
     return (
-        members.join(stored(sizes), "group")
+        members.join(block_counts, "group")
         .withColumn("block", block)
         .withColumn("earlier_groups", F.filter("groups", lambda other: other < F.col("group")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("tile", F.expr("xxhash64(group, least(block, partner), block + partner)"))
-        .drop("groups", "weight", "active", "active_blocks", "passive_blocks")
+        .withColumn("tile", F.shiftright(F.xxhash64("group"), 2) + number)
+        .drop("groups", "weight", "active", *_BLOCK_COUNTS)
     )
 
 
