@@ -64,8 +64,14 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
-    """Up to `size` rows picked by a hash of their `key`, whatever their order and partitions."""
-    return rows.orderBy(F.xxhash64(*key), *key).limit(size)
+    """Up to `size` rows picked by a hash of their `key`, whatever their order and partitions.
+
+    A bound on the hash first leaves just over `size` rows. A limit alone would gather that many
+    from every partition in one task.
+    """
+    share = (1.1 * size + 100) / max(rows.count(), 1)
+    draw = F.xxhash64(*key)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *key).limit(size)
 
 
 def sampled_texts(docs: DataFrame, listed: DataFrame, size: int) -> DataFrame:
