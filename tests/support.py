@@ -87,10 +87,10 @@ def write_streamable_source(folder: Path, **tables: list) -> str:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """A DuckDB statement's result over the source tables in a folder."""
+    """A DuckDB statement's result over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SOURCE_TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
