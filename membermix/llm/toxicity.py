@@ -5,11 +5,16 @@ estimated as the risk on unlabelled text less the toxic part of it, which the cl
 That estimate is kept from going negative, where a model would only be memorising its examples
 (Kiryo et al., 2017, "Positive-Unlabeled Learning with Non-Negative Risk Estimator").
 
-The model is linear in which words a passage holds, and a text scores as its worst passage. So a
-long text neither dilutes an insult nor piles up weak hints from all over.
+The model is linear in which words and stems a passage holds, and a text scores as its worst
+passage. So a long text neither dilutes an insult nor piles up weak hints from all over. A *stem* is
+a beginning that two different words of the passage share. It carries what was learned over to the
+inflections and compounds of an insult that no confirmed text has shown.
 """
 
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from math import fsum
 from string import punctuation
@@ -27,7 +32,11 @@ from membermix.llm.shingles import shingle_set, word_hashes
 _PUNCTUATION_AS_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 _WIDE_PUNCTUATION = "\N{NO-BREAK SPACE}¡«»¿–—‘’“”„…"
 
-# A word is a feature if toxic texts hold it this many standard deviations more often than others.
+# A stem has one of these lengths, and is written with a mark that no word can hold.
+_STEM_CHARS = range(5, 9)
+_STEM_MARK = "-"
+
+# A feature is used if toxic texts hold it this many standard deviations more often than others.
 _MIN_EVIDENCE = 3.2
 
 # Missing a toxic text costs as much as this many false alarms.
@@ -43,7 +52,7 @@ _WEIGHT_DECAY = 0.003
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: dict[bytes, float]
+    weights: dict[str, float]
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -61,10 +70,18 @@ class ToxicityModel:
 
         return docs.withColumn("score", toxicity(valid_text()))
 
-    def _worst_passage(self, words: list[bytes]) -> float:
-        known, step = self.weights.keys(), PASSAGE_WORDS // 2
-        halves = [known & words[start : start + step] for start in range(0, len(words), step)]
-        passages = (first | second for first, second in pairwise([*halves, set()]))
+    @cached_property
+    def _beginnings(self) -> set[str]:
+        return {feature[: _STEM_CHARS[0]] for feature, weight in self.weights.items() if weight}
+
+    def _worst_passage(self, words: list[str]) -> float:
+        beginnings, length, step = self._beginnings, _STEM_CHARS[0], PASSAGE_WORDS // 2
+        halves = [
+            {word for word in words[start : start + step] if word[:length] in beginnings}
+            for start in range(0, len(words), step)
+        ]
+        known = self.weights.keys()
+        passages = (known & _features(one | other) for one, other in pairwise([*halves, set()]))
         return max((fsum(map(self.weights.get, passage)) for passage in passages), default=0.0)
 
 
@@ -74,12 +91,12 @@ def fit_toxicity_model(
     prior: float,
     max_confirmed: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_words: int = 1_000,
+    max_features: int = 1_000,
 ) -> ToxicityModel:
     """Learn from the `confirmed` toxic `doc_id`s of `docs`, of which a share `prior` is toxic.
 
     The fit uses at most `max_confirmed` confirmed documents, and `max_unlabelled` drawn from all.
-    Spark counts their words and picks at most `max_words` as features, so the matrix that reaches
+    Spark counts their words and stems and picks at most `max_features`, so the matrix that reaches
     NumPy is bounded however long the texts are. Rows with one id count once and rows without an id
     not at all. With no confirmed text or a prior of zero, every score is zero.
     """
@@ -87,8 +104,8 @@ def fit_toxicity_model(
         raise ValueError("the prior must be at least 0 and below 1")
 
     @F.arrow_udf("array<string>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        found = [list(dict.fromkeys(_words(text))) for text in texts.to_pylist()]
+    def all_features(texts: pa.Array) -> pa.Array:
+        found = [_features(dict.fromkeys(_words(text))) for text in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.string()))
 
     @F.arrow_udf("array<long>")
@@ -101,22 +118,23 @@ def fit_toxicity_model(
         return sampled_texts(docs, ids, size)
 
     texts = drawn(confirmed, max_confirmed, True).union(drawn(docs, max_unlabelled, False))
-    derived = {"sketch": least_shingle("text"), "words": distinct_words(valid_text())}
+    derived = {"sketch": least_shingle("text"), "features": all_features(valid_text())}
     sample = stored(texts.withColumns(derived).drop("text"))
     if not prior or sample.where("toxic").isEmpty():
         return ToxicityModel({}, -np.inf)
     # Near copies mostly have the same sketch. Counted apart, all their words would seem telling.
-    one_each = F.bool_or("toxic").alias("toxic"), F.min_by("words", "doc_id").alias("words")
+    one_each = F.bool_or("toxic").alias("toxic"), F.min_by("features", "doc_id").alias("features")
     unlike = stored(sample.groupBy("sketch").agg(*one_each))
 
     def fitted(marked: DataFrame) -> ToxicityModel:
-        words = _telling_words(marked, max_words)
-        weights, bias = minimise_risk(*_feature_matrix(sample, words), len(words), prior)
-        return ToxicityModel(dict(zip(map(str.encode, words), weights.tolist())), bias)
+        features = _best_of_each_family(_telling_features(marked, max_features))
+        weights, bias = minimise_risk(*_feature_matrix(sample, features), len(features), prior)
+        return ToxicityModel(dict(zip(features, weights.tolist())), bias)
 
-    # What a first model finds among the unlabelled texts helps to pick words, but is no label.
-    scored = fitted(unlike).score(unlike.withColumn("text", F.array_join("words", " ")))
-    return fitted(stored(scored.selectExpr("toxic OR score >= 0.5 AS toxic", "words")))
+    # What a first model finds among the unlabelled texts helps to pick features, but is no label.
+    words = F.filter("features", lambda feature: ~feature.endswith(_STEM_MARK))
+    scored = fitted(unlike).score(unlike.withColumn("text", F.array_join(words, " ")))
+    return fitted(stored(scored.selectExpr("toxic OR score >= 0.5 AS toxic", "features")))
 
 
 def minimise_risk(
@@ -150,33 +168,55 @@ def minimise_risk(
     return model[:-1], float(model[-1])
 
 
-def _words(text: str | None) -> list[bytes]:
+def _words(text: str | None) -> list[str]:
     lowered = (text or "").lower()
     for mark in _WIDE_PUNCTUATION:
         lowered = lowered.replace(mark, " ")
-    return lowered.encode().translate(_PUNCTUATION_AS_SPACE).split()
+    return lowered.encode().translate(_PUNCTUATION_AS_SPACE).decode().split()
+
+
+def _features(words: Collection[str]) -> list[str]:
+    """Distinct `words`, followed by the stems that two or more of them extend."""
+    forms = Counter(word[:n] for n in _STEM_CHARS for word in words if len(word) > n)
+    return [*words, *(stem + _STEM_MARK for stem, count in forms.items() if count > 1)]
+
+
+def _best_of_each_family(ranked: list[str]) -> list[str]:
+    """Leave out each feature that begins, or begins with, a better one through a stem.
+
+    Beside their stem, single rare forms would only let the model memorise confirmed texts.
+    """
+
+    def covers(stem: str, feature: str) -> bool:
+        return stem.endswith(_STEM_MARK) and feature.startswith(stem.removesuffix(_STEM_MARK))
+
+    kept = []
+    for feature in ranked:
+        if not any(covers(better, feature) or covers(feature, better) for better in kept):
+            kept.append(feature)
+    return kept
 
 
-def _telling_words(marked: DataFrame, limit: int) -> list[str]:
-    """The words whose holders are most clearly more often `toxic`, by a likelihood-ratio test."""
+def _telling_features(marked: DataFrame, limit: int) -> list[str]:
+    """The features whose holders are most clearly more often `toxic`, by a likelihood ratio."""
     n_toxic, n_texts = marked.agg(F.count_if("toxic"), F.count("*")).first()
     holders, toxic = F.count("*"), F.count_if("toxic") - 0.5
     expected = holders * n_toxic / (n_texts + 1)
     rest = (holders - toxic) * F.log((holders - toxic) / (holders - expected))
     evidence = F.when(toxic > expected, F.sqrt(2 * F.abs(toxic * F.log(toxic / expected) + rest)))
-    by_word = marked.select("toxic", F.explode("words").alias("word")).groupBy("word")
-    telling = by_word.agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return [row.word for row in telling.orderBy(F.desc("evidence"), "word").take(limit)]
+    grouped = marked.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+    telling = grouped.agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
+    return [row.feature for row in telling.orderBy(F.desc("evidence"), "feature").take(limit)]
 
 
-def _feature_matrix(sample: DataFrame, words: list[str]) -> tuple[np.ndarray, ...]:
+def _feature_matrix(sample: DataFrame, chosen: list[str]) -> tuple[np.ndarray, ...]:
     @F.arrow_udf("array<int>")
     def numbered(held: pa.Array) -> pa.Array:
-        numbers = {word: number for number, word in enumerate(words)}
+        numbers = {feature: number for number, feature in enumerate(chosen)}
         found = [sorted(map(numbers.get, numbers.keys() & text)) for text in held.to_pylist()]
         return pa.array(found, pa.list_(pa.int32()))
 
-    table = sample.select("toxic", "doc_id", numbered("words").alias("features")).toArrow()
+    table = sample.select("toxic", "doc_id", numbered("features").alias("features")).toArrow()
     table = table.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
     features, rows = flattened(table["features"])
     return table["toxic"].to_numpy(), rows, features

@@ -84,17 +84,17 @@ def test_quality_rules_keep_good_documents_and_reject_bad_ones(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"),
-    [(queries.compression_quality, "quality", 5, 0), (queries.toxicity, "toxic", 4, 2)],
+    ("query", "label", "folds", "fold", "recall"),
+    [(queries.compression_quality, "quality", 5, 0, 0.88), (queries.toxicity, "toxic", 4, 2, 0.93)],
 )
 def test_classifiers_are_accurate_on_labels_that_they_never_saw(
-    spark, tmp_path, query, label, folds, fold
+    spark, tmp_path, query, label, folds, fold, recall
 ):
     data_dir = sample_tables("sf0.1")
     found = labelled(query(spark, data_dir), data_dir).sort_values("doc_id")
     assert list(found.held_out) == [zlib.crc32(b"%d" % n) % folds == fold for n in found.doc_id]
     unseen = found[found.held_out]
-    assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().min() >= 0.88
+    assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().min() >= recall
     assert (unseen.predicted == unseen[label]).mean() >= 0.98
 
     flipped = found.assign(**{label: np.int32(found[label] ^ found.held_out)})
