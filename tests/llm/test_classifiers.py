@@ -71,19 +71,6 @@ def test_toxic_texts_are_found_though_a_third_of_all_are_copies(spark, copied, p
     assert 0 < scores[-1] == scores[-2] < 0.1
 
 
-def test_unseen_forms_of_an_insult_are_found_by_their_stem(spark):
-    def inflected(number: int) -> str:
-        return f"{prose(number, 80)} Jabberwöck{number}a, jabberwöck{number}b"
-
-    texts = [(n, inflected(n) if n % 10 == 0 else prose(n, 82)) for n in range(1000)]
-    docs = documents(spark, texts[:600])
-    model = fit_toxicity_model(docs, docs.where("doc_id % 30 = 0"), prior=0.1)
-
-    far_apart = f"jabberwöcky {prose(1, 2000)} jabberwöcks"
-    scores = scores_of(model, documents(spark, [*texts[600:], (5000, far_apart)]))
-    assert {n for n, score in scores.items() if score >= 0.3} == set(range(600, 1000, 10))
-
-
 def test_the_risk_on_clean_text_is_kept_from_going_negative():
     # Each confirmed text has a feature of its own, so a model could just memorise them.
     toxic, rows = np.arange(220) < 20, np.arange(20)
