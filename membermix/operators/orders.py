Read each batch of stream_quick_cancellations once

Symptom: stream_quick_cancellations read 15.9 million rows for 5.2 million of input, and shuffled a batch's sales up to four times.
Evidence: Three concurrent actions each filled the batch's cache (9.7 million rows read), the waiting voids were worked out for the skew count and again for the join, and 1.5 million sales a batch were shuffled to meet about 30,000 voids.
Fix: Do a batch's lookups once, before its writes start. The waiting voids are kept for the batch, only orders in stored blocks are looked up, and only sales that a void names reach the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1213 -> 614 s, shuffle 2.15 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 28.22 -> 7.56 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3079 -> 2361 s, shuffle 16.29 -> 12.54 GB, spill 4.96 -> 4.61 GB, read 102.34 -> 43.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1057 -> 860 MB; with hot keys, at 1 GB of input CPU 876 -> 737 s, shuffle 2.13 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 28.16 -> 7.55 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -67,13 +67,17 @@ def sales_of(orders: DataFrame, rules: ChainRules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def same_orders(batch: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> Transformation:
+def same_orders(
+    batch: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS, span: tuple | None = None
+) -> Transformation:
     """A transformation that keeps, of a large table, the rows whose `order_id` is in `batch`.
 
     Ids rise with time, so the batch's least and greatest let the scan skip older files. A batch of
     up to `max_broadcast` rows has its ids broadcast, and the table is not shuffled at all.
+    `span` (least id, greatest id, rows) saves a pass over `batch` if the caller has made one.
     """
-    least, greatest, size = batch.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
+    span = span or batch.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
+    least, greatest, size = span
     ids = batch.select("order_id")
     wanted = F.broadcast(ids) if size <= max_broadcast else ids.distinct()
     nearby = F.col("order_id").between(least, greatest)

@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from membermix.sources.revisions import matching_paths, new_revision, publish_text, read_text
@@ -27,9 +27,13 @@ class IdBlocks:
         return f"array(pmod({column} DIV {self.width}, {self.count}))"
 
 
-def blocks_in(rows: DataFrame, blocks: str) -> list[int]:
-    """The distinct block numbers that the SQL expression `blocks` lists for `rows`."""
-    return [row[0] for row in rows.selectExpr(f"explode({blocks})").distinct().collect()]
+def blocks_in(rows: DataFrame, blocks: str, *aggregates: Column) -> dict[int, Row]:
+    """The distinct block numbers that the SQL expression `blocks` lists for `rows`.
+
+    Each comes with its number of rows, `size`, and their `aggregates`, all from one pass.
+    """
+    by_block = rows.selectExpr("*", f"explode({blocks}) _block").groupBy("_block")
+    return {row[0]: row for row in by_block.agg(F.count("*").alias("size"), *aggregates).collect()}
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,13 @@ class BlockedTable:
         """
         return self._rows(_folders(self._index(through), blocks), only)
 
+    def in_stored_blocks(self, rows: DataFrame, through: int | None = None) -> DataFrame:
+        """`rows`, once for each `block` of theirs that the table had after write `through`."""
+        # Rows with a null id lie in a folder without a number, and no lookup can meet them.
+        stored = [name for name in self._index(through)["blocks"] if name.lstrip("-").isdigit()]
+        placed = rows.selectExpr("*", f"explode({self.blocks}) block")
+        return placed.where(f"block IN ({', '.join(stored)})" if stored else "false")
+
     def read_revision(self, number: int) -> DataFrame:
         """The rows that one write brought, without those it removed."""
         return self._rows(self._index(number)["written"])

@@ -15,8 +15,8 @@ from membermix.functions.money import MONEY
 from membermix.operators.orders import sales_of, same_orders
 from membermix.operators.skew import salted_join
 from membermix.runtime import cached, concurrently
-from membermix.sources.blocked_table import BlockedTable, blocks_in
-from membermix.streaming.job import StreamingJob
+from membermix.sources.blocked_table import BlockedTable
+from membermix.streaming.job import StreamingJob, earlier_rows
 
 _SALE = {"shop_code": "string", "price": MONEY, "is_member": "boolean"}
 _SALES = {"order_id": "bigint", "created_at": "timestamp_ntz", **_SALE}
@@ -50,25 +50,29 @@ class QuickCancellations(StreamingJob):
     def _match(self, within_minutes: int, events: DataFrame, number: int) -> None:
         sales = self._large_table("sales", _SALES, "order_id")
         voids = self._large_table("voids", _VOIDS, "order_id", "change_id")
+        new_sales = events.where("change_id IS NULL").select(*_SALES)
+        arrived = events.where("change_id IS NOT NULL").select(*_VOIDS)
 
-        def earlier(table: BlockedTable, batch: DataFrame) -> DataFrame:
-            return table.read(blocks_in(batch, table.blocks), number - 1, only=same_orders(batch))
-
-        def match() -> None:
-            named = earlier(sales, new_voids).union(new_sales)
-            waiting = earlier(voids, new_sales).union(new_voids).distinct()
+        with (
+            cached(events),
+            cached(_waiting(earlier_rows(voids, new_sales, number), arrived)) as waiting,
+        ):
+            # These lookups fill both caches. Writes that began beside them would each do it again.
+            new_voids = waiting.where("is_new")
+            named = earlier_rows(sales, new_voids, number).union(same_orders(waiting)(new_sales))
             pairs = salted_join(waiting, named, "order_id", "change_id")
             limit = f"created_at + INTERVAL {within_minutes} MINUTES"
             quick = pairs.where(f"changed_at BETWEEN created_at AND {limit}")
-            seconds_after = F.expr("bigint(changed_at - created_at)")
-            self.matches.write(quick.withColumn("seconds_after", seconds_after), number)
-
-        with cached(events):
-            new_sales = events.where("change_id IS NULL").select(*_SALES)
-            new_voids = events.where("change_id IS NOT NULL").select(*_VOIDS).distinct()
+            matches = quick.withColumn("seconds_after", F.expr("bigint(changed_at - created_at)"))
             concurrently(
                 self.spark,
-                match,
+                lambda: self.matches.write(matches, number),
                 lambda: sales.write(new_sales, number),
                 lambda: voids.write(new_voids, number),
             )
+
+
+def _waiting(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each of these voids once. One that has just `arrived` `is_new`, even if it came before."""
+    voids = stored.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true"))
+    return voids.groupBy(*_VOIDS).agg(F.max("is_new").alias("is_new"))

@@ -4,10 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from membermix.config import DEFAULT_RULES, ChainRules
-from membermix.sources.blocked_table import BlockedTable, IdBlocks
+from membermix.operators.orders import same_orders
+from membermix.sources.blocked_table import BlockedTable, IdBlocks, blocks_in
 from membermix.sources.schemas import SOURCE_TABLES, Schema, ddl
 from membermix.sources.table import Table
 
@@ -17,6 +19,22 @@ def read_stream(spark: SparkSession, table: str, path: str, **options: str) -> D
     return spark.readStream.schema(ddl(SOURCE_TABLES[table])).options(**options).parquet(path)
 
 
+def earlier_rows(table: BlockedTable, batch: DataFrame, number: int) -> DataFrame:
+    """The rows of `table` from before batch `number`, for the orders that `batch` names.
+
+    Orders in blocks that the table does not have yet are neither broadcast nor shuffled.
+    """
+    wanted = table.in_stored_blocks(batch, number - 1)
+    ends = F.min("order_id").alias("least"), F.max("order_id").alias("greatest")
+    blocks = blocks_in(wanted, table.blocks, *ends)
+    span = (
+        min((block.least for block in blocks.values()), default=None),
+        max((block.greatest for block in blocks.values()), default=None),
+        sum(block.size for block in blocks.values()),
+    )
+    return table.read(blocks, number - 1, only=same_orders(wanted, span=span))
+
+
 class StreamingJob(ABC):
     """A job whose tables and progress lie together in `folder`.
 

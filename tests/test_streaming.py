@@ -11,6 +11,7 @@ from membermix.sources import blocked_table
 from membermix.sources.blocked_table import BlockedTable, IdBlocks
 from membermix.sources.schemas import MEASURES, POS_ORDERS, SOURCE_TABLES
 from membermix.sources.table import Table
+from membermix.streaming import cancellations
 from membermix.streaming.area_windows import AreaWindows
 from membermix.streaming.cancellations import QuickCancellations
 from membermix.streaming.daily import BandDropAlerts, ClosedDays, StreamingSync
@@ -180,6 +181,48 @@ def test_a_cancellation_is_matched_once_whichever_side_comes_first(feeder):
     assert rows_of(job.matches.read()) == [(1, 2, "A", 5, False, 59), (2, 1, "A", 5, False, 3600)]
 
 
+def test_voids_are_worked_out_once_and_meet_only_the_sales_they_name(feeder, monkeypatch):
+    join, joined = cancellations.salted_join, []
+
+    def recording_join(voids, sales, *arguments):
+        joined.append((voids.is_cached, rows_of(sales, "order_id")))
+        return join(voids, sales, *arguments)
+
+    def orders(*ids):
+        return [(order_id, "2026-06-01 10:00:00", "A", "20", None, 5) for order_id in ids]
+
+    def voids(*ids):
+        return [(order_id, order_id, "2026-06-01 10:01:00", True) for order_id in ids]
+
+    monkeypatch.setattr(cancellations, "salted_join", recording_join)
+    job, deliver = feeder(QuickCancellations, ["pos_orders", "order_changes"])
+    deliver(orders(1, 2, 3), voids(1, 4))
+    deliver(orders(4, 5, 21, 22), voids(2, 21))
+    assert joined == [(True, [(1,)]), (True, [(2,), (4,), (21,)])]
+    assert rows_of(job.matches.read_revision(2), "order_id") == [(2,), (4,), (21,)]
+
+
+def test_cancellations_with_null_negative_and_repeated_ids_and_an_empty_batch(feeder):
+    def order(order_id, time="10:00:00", store="A"):
+        return order_id, f"2026-06-01 {time}", store, "20", None, None
+
+    def void(change_id, order_id):
+        return change_id, order_id, "2026-06-01 10:30:00", True
+
+    job, deliver = feeder(QuickCancellations, ["pos_orders", "order_changes"])
+    deliver(
+        [order(None), order(-15), order(1), order(1), order(2, "08:00:00"), order(2)],
+        [void(1, 1), void(2, 2), void(3, None), void(None, 1), void(4, 3), (5, 1, None, True)],
+    )
+    deliver([], [])
+    deliver([order(None), order(1, "10:20:00", "B"), order(3, store=None)], [void(6, -15)] * 2)
+    assert rows_of(job.matches.read()) == [
+        (1, 1, "B", None, False, 600),
+        (2, 2, "A", None, False, 1800),
+        (6, -15, "A", None, False, 1800),
+    ]
+
+
 @pytest.mark.parametrize(
     ("kind", "streams"),
     [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from membermix import runtime
-from membermix.sources.blocked_table import BlockedTable, IdBlocks
+from membermix.sources.blocked_table import BlockedTable, IdBlocks, blocks_in
 from membermix.sources.table import REMOVED, Table
 from tests.support import frame, rows_of
 
@@ -106,6 +106,17 @@ def test_a_crowded_block_is_folded_without_touching_the_others(spark, tmp_path,
     assert expirable == [(f"0000000{number}-part", "block=0") for number in (1, 2, 3)]
 
 
+def test_a_batch_is_narrowed_to_the_stored_blocks_and_summed_up_by_block(spark, tmp_path, rows):
+    table = BlockedTable(spark, str(tmp_path), SCHEMA, ("id",), IdBlocks(width=10).of("id"))
+    table.write(rows((1, "a"), (None, "b")), 1)
+    table.write(rows((11, "c")), 2)
+    batch = rows((2,), (3,), (12,), (22,), (None,))
+    assert rows_of(table.in_stored_blocks(batch, 0)) == []
+    assert rows_of(table.in_stored_blocks(batch, 1), "id", "block") == [(2, 0), (3, 0)]
+    found = blocks_in(table.in_stored_blocks(batch), table.blocks, F.max("id").alias("last"))
+    assert {block: (row.size, row.last) for block, row in found.items()} == {0: (2, 3), 1: (1, 12)}
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     first, second = (runtime.scratch_folder(spark, "work") for _ in range(2))
     assert first != second
