Shuffle the ledger of stream_corrected_daily once

Symptom: stream_corrected_daily shuffled every booked order twice before its first change, and did the same with each batch's ledger entries.
Evidence: Reading a ledger write back compared versions by order id, though it holds a single revision: 5 million rows and 178 MB shuffled again, in the query's largest tasks. Each batch was also scanned once for its blocks and again for its id range.
Fix: Settle repeated order ids in the shuffle that writes the ledger, so that reading a write back is a plain scan. A batch's blocks and id range come from one pass. stream_feed_daily_mix shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 582 s, shuffle 3.97 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 707 -> 302 MB; at 6 GB of input CPU 4054 -> 3052 s, shuffle 43.18 -> 31.11 GB, spill 30.80 -> 20.09 GB, read 20.58 -> 18.74 GB, longest task 56 -> 25 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 744 -> 632 s, shuffle 3.86 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.08 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 707 -> 302 MB.

@@ -4,12 +4,16 @@ import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from membermix.sources.revisions import matching_paths, new_revision, publish_text, read_text
 from membermix.sources.schemas import Schema
-from membermix.sources.table import newest_rows, scan_versions, stamped
+from membermix.sources.table import REMOVED, newest_rows, scan_versions, stamped
+
+# Whole blocks hash unevenly, so they are dealt over this many times the usual partitions. Adaptive
+# execution merges those that stay small.
+_WHOLE_BLOCK_SPREAD = 8
 
 
 @dataclass(frozen=True)
@@ -72,15 +76,23 @@ class BlockedTable:
         placed = rows.selectExpr("*", f"explode({self.blocks}) block")
         return placed.where(f"block IN ({', '.join(stored)})" if stored else "false")
 
-    def read_revision(self, number: int) -> DataFrame:
-        """The rows that one write brought, without those it removed."""
-        return self._rows(self._index(number)["written"])
+    def read_revision(self, number: int, distinct: bool = False) -> DataFrame:
+        """The rows that one write brought, without those it removed.
+
+        With `distinct`, the caller knows that it stored no key twice, so nothing is shuffled.
+        """
+        return self._rows(self._index(number)["written"], distinct=distinct)
+
+    def write(self, rows: DataFrame, number: int, drop_repeats: bool = False) -> None:
+        """Upsert `rows` as write `number`; numbers rise. A repeated write changes nothing.
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Upsert `rows` as write `number`; numbers rise. A repeated write changes nothing."""
+        `drop_repeats` stores only the row of each key that a read would pick. One task then writes
+        a whole block, which suits blocks of ids, whose width bounds their size.
+        """
         if read_text(self.spark, self._index_path(number)):
             return
-        index, written = self._index(number - 1), self._save(rows, number)
+        index = self._index(number - 1)
+        written = self._save(rows, number, drop_repeats=drop_repeats)
         for block, folders in written.items():
             index["blocks"][block] = index["blocks"].get(block, []) + folders
         if crowded := [block for block in written if len(index["blocks"][block]) > self.fold_after]:
@@ -113,22 +125,39 @@ class BlockedTable:
             return self._index(max(earlier)) if earlier else {"blocks": {}, "written": []}
         return json.loads(text)
 
-    def _rows(self, folders: list[str], only: Callable | None = None) -> DataFrame:
+    def _rows(
+        self, folders: list[str], only: Callable | None = None, distinct: bool = False
+    ) -> DataFrame:
         versions = scan_versions(self.spark, self.schema, [f"{self.path}/{f}" for f in folders])
-        return newest_rows(only(versions) if only else versions, self.schema, self.key)
+        key = () if distinct else self.key
+        return newest_rows(only(versions) if only else versions, self.schema, key)
 
-    def _save(self, rows: DataFrame, number: int, folded: list[str] | None = None) -> dict:
+    def _save(
+        self,
+        rows: DataFrame,
+        number: int,
+        folded: list[str] | None = None,
+        drop_repeats: bool = False,
+    ) -> dict:
         """Write `rows` to their blocks, or to the `folded` ones only; give each block's folder."""
         placed = stamped(rows, self.schema, number).selectExpr("*", f"explode({self.blocks}) block")
         if folded:
             placed = placed.where(F.col("block").isin(list(map(int, folded))))
         folder = new_revision(self.path, number, whole=bool(folded))
         # Rebalancing gives a block few files, yet shares a very large one among tasks.
-        ordered = placed.hint("rebalance", "block").sortWithinPartitions("block", *self.key)
-        ordered.write.partitionBy("block").parquet(folder)
+        dealt = self._without_repeats(placed) if drop_repeats else placed.hint("rebalance", "block")
+        dealt.sortWithinPartitions("block", *self.key).write.partitionBy("block").parquet(folder)
         found = matching_paths(self.spark, f"{folder}/block=*")
         return {path.rpartition("=")[2]: [_name(path)] for path in found}
 
+    def _without_repeats(self, placed: DataFrame) -> DataFrame:
+        """One row per block and key, from the one shuffle and sort that writing needs anyway."""
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _WHOLE_BLOCK_SPREAD * max(configured, placed.rdd.getNumPartitions())
+        repeats = Window.partitionBy("block", *self.key).orderBy(REMOVED)
+        dealt = placed.hint("rebalance", partitions, "block")
+        return dealt.withColumn("_nth", F.row_number().over(repeats)).where("_nth = 1").drop("_nth")
+
 
 def _name(path: str) -> str:
     """A block's folder, relative to the table."""

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from membermix.operators import mix
 from membermix.operators.changes import latest_changes
 from membermix.operators.feed import first_sendings, parse_messages, rejected_messages
-from membermix.operators.orders import sales_of, same_orders
+from membermix.operators.orders import sales_of
 from membermix.runtime import cached, concurrently, spread
-from membermix.sources.blocked_table import BlockedTable, blocks_in
+from membermix.sources.blocked_table import BlockedTable
 from membermix.sources.schemas import (
     POS_ORDERS,
     QUARANTINED_MESSAGES,
@@ -23,7 +23,7 @@ from membermix.sources.schemas import (
     ddl,
 )
 from membermix.sources.table import REMOVED, Table
-from membermix.streaming.job import StreamingJob
+from membermix.streaming.job import StreamingJob, earlier_rows
 
 _VALUES = {
     name: POS_ORDERS[name] for name in ("created_at", "shop_code", "status", "member_id", "price")
@@ -54,13 +54,13 @@ class _RevisedStoreDays(StreamingJob):
 
     def _known(self, batch: DataFrame, number: int) -> DataFrame:
         """The ledger's entries from before a batch, for the orders that it names."""
-        blocks = blocks_in(batch, self.ledger.blocks)
-        return self.ledger.read(blocks, number - 1, only=same_orders(batch))
+        return earlier_rows(self.ledger, batch, number)
 
-    def _book(self, entries: DataFrame, number: int) -> None:
-        self.ledger.write(entries, number)
+    def _book(self, entries: DataFrame, number: int, may_repeat: bool = False) -> None:
+        """Store `entries`, one per order unless they `may_repeat`, and move their store-days."""
+        self.ledger.write(entries, number, may_repeat)
         signed = (
-            self.ledger.read_revision(number)
+            self.ledger.read_revision(number, distinct=True)
             .selectExpr("stack(2, -1, old, 1, new) AS (sign, order)")
             .select("sign", "order.*")
         )
@@ -127,7 +127,8 @@ class CorrectedStoreDays(_RevisedStoreDays):
         """Store the booked `orders` and their days, the first time only, then follow `changes`."""
         as_booked = f"struct({', '.join(_VALUES)}) AS new"
         if not self.store_days.revisions():
-            self._book(orders.selectExpr("order_id", "NULL version", "NULL old", as_booked), 0)
+            entries = orders.selectExpr("order_id", "NULL version", "NULL old", as_booked)
+            self._book(entries, 0, may_repeat=True)
         return [self._on_new_rows("store_days", changes, self._revise)]
 
     def _revise(self, batch: DataFrame, number: int) -> None:

@@ -137,6 +137,40 @@ def test_changes_remove_restore_and_create_store_days(spark, feeder):
     ]
 
 
+def test_store_days_move_without_shuffling_the_ledger_again(spark, feeder, monkeypatch, capsys):
+    write = Table.write
+
+    def explained_write(table, rows, *arguments):
+        rows.explain()
+        return write(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "write", explained_write)
+    booked = frame(spark, POS_ORDERS, [(1, "2026-06-01", "A", "20", None, 10)])
+    job, deliver = feeder(CorrectedStoreDays, ["order_changes"], booked)
+    deliver([(1, 1, None, False, "20", "M", 25)])
+    plans = capsys.readouterr().out
+    assert "hashpartitioning(biz_date" in plans and "hashpartitioning(order_id" not in plans
+    assert rows_of(job.figures()) == [("2026-06-01", "A", 1, 25, 100)]
+
+
+def test_a_repeated_or_null_order_id_is_booked_once(spark, feeder):
+    def order(order_id, store):
+        return order_id, "2026-06-01", store, "20", None, 10
+
+    booked = [order(1, "A"), order(None, "B"), order(-15, "C"), order(2, None), (3,)] * 2
+    job, deliver = feeder(CorrectedStoreDays, ["order_changes"], frame(spark, POS_ORDERS, booked))
+    deliver([])
+    assert rows_of(job.figures()) == [("2026-06-01", store, 1, 10, 0) for store in "ABC"]
+    deliver([(1, 1, None, True), (2, None, None, True), (3, -15, None, None, "20", "M", 4)] * 2)
+    assert rows_of(job.figures()) == [("2026-06-01", "B", 1, 10, 0), ("2026-06-01", "C", 1, 4, 100)]
+
+
+def test_changes_without_any_booked_order_leave_no_store_day(spark, feeder):
+    job, deliver = feeder(CorrectedStoreDays, ["order_changes"], frame(spark, POS_ORDERS, []))
+    deliver([(1, 1, None, False, "20", "M", 25)])
+    assert job.figures().isEmpty()
+
+
 def test_each_order_lies_in_four_windows_of_its_area(feeder, small):
     job, deliver = feeder(AreaWindows, ["pos_orders"], small.table("shops_area"))
     deliver([(1, "2026-06-01 10:00:00", "TWI001", "20", "M", 10)])

@@ -106,6 +106,16 @@ def test_a_crowded_block_is_folded_without_touching_the_others(spark, tmp_path,
     assert expirable == [(f"0000000{number}-part", "block=0") for number in (1, 2, 3)]
 
 
+def test_a_write_without_repeats_stores_the_rows_that_a_read_would_pick(spark, tmp_path, rows):
+    table = BlockedTable(spark, str(tmp_path), SCHEMA, ("id",), IdBlocks(width=10).of("id"))
+    table.write(rows((1, "a"), (2, "b"), (2, "b")), 1)
+    assert rows_of(table.read_revision(1)) == [(1, "a"), (2, "b")]
+    changes = [(1, None, True), (1, "A"), (2, None, True), (11, "c"), (None, "d")]
+    table.write(rows(*changes * 2), 2, drop_repeats=True)
+    expected = [(1, "A"), (11, "c"), (None, "d")]
+    assert rows_of(table.read_revision(2, distinct=True)) == rows_of(table.read()) == expected
+
+
 def test_a_batch_is_narrowed_to_the_stored_blocks_and_summed_up_by_block(spark, tmp_path, rows):
     table = BlockedTable(spark, str(tmp_path), SCHEMA, ("id",), IdBlocks(width=10).of("id"))
     table.write(rows((1, "a"), (None, "b")), 1)
