@@ -69,11 +69,16 @@ class BlockedTable:
         """
         return self._rows(_folders(self._index(through), blocks), only)
 
-    def in_stored_blocks(self, rows: DataFrame, through: int | None = None) -> DataFrame:
-        """`rows`, once for each `block` of theirs that the table had after write `through`."""
+    def in_stored_blocks(
+        self, rows: DataFrame, through: int | None = None, blocks: str | None = None
+    ) -> DataFrame:
+        """`rows`, once for each `block` of theirs that the table had after write `through`.
+
+        `blocks` lists a row's blocks in place of the table's own expression.
+        """
         # Rows with a null id lie in a folder without a number, and no lookup can meet them.
         stored = [name for name in self._index(through)["blocks"] if name.lstrip("-").isdigit()]
-        placed = rows.selectExpr("*", f"explode({self.blocks}) block")
+        placed = rows.selectExpr("*", f"explode({blocks or self.blocks}) block")
         return placed.where(f"block IN ({', '.join(stored)})" if stored else "false")
 
     def read_revision(self, number: int, distinct: bool = False) -> DataFrame:

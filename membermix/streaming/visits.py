@@ -4,10 +4,11 @@ On a stream, session windows give a visit only once a watermark has passed it, a
 Here visits are stored at once, and each batch merges its orders with the stored visits they touch.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,9 +52,13 @@ class MemberVisits(StreamingJob):
 
         def merge(batch: DataFrame, number: int) -> None:
             with cached(_fragments(batch, seconds)) as fragments:
-                weeks = blocks_in(fragments, _weeks(seconds))
-                nearby = partial(_near, fragments=fragments, gap=seconds)
+                reaching = self.visits.in_stored_blocks(fragments, number - 1, _weeks(seconds))
+                weeks = blocks_in(reaching, "array(block)", *_time_span(seconds))
+                nearby = partial(_near, fragments=reaching, spans=weeks.values(), gap=seconds)
                 with cached(self.visits.read(weeks, number - 1, nearby)) as stored:
+                    if weeks:
+                        # The write reads them twice at once, and each read would fill the cache.
+                        stored.count()
                     self.visits.write(_revised(stored, fragments, seconds), number)
 
         sales = sales_of(orders, self.rules).where("is_member")
@@ -83,19 +88,24 @@ def _fragments(sales: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _near(visits: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
+def _time_span(gap: int) -> list[Column]:
+    """Aggregates: the times, as text, `since` and `until` which fragments can reach a visit."""
+    return [
+        F.expr(f"string(min(first_at) - INTERVAL {gap} SECONDS) AS since"),
+        F.expr(f"string(max(last_at) + INTERVAL {gap} SECONDS) AS until"),
+    ]
+
+
+def _near(visits: DataFrame, fragments: DataFrame, spans: Iterable[Row], gap: int) -> DataFrame:
     """The stored visits that lie within the gap of a fragment."""
     margin = f"INTERVAL {gap} SECONDS"
     in_time = f"last_at >= new_first_at - {margin} AND first_at <= new_last_at + {margin}"
     same_visitor = " AND ".join(f"{name} = new_{name}" for name in _VISITOR)
     renamed = fragments.select(*(F.col(name).alias(f"new_{name}") for name in fragments.columns))
     # Within the weeks that are read, the batch's times let the scan skip most rows.
-    spans = fragments.groupBy(F.expr(_weeks(0))).agg(
-        F.expr(f"string(min(first_at) - {margin})"), F.expr(f"string(max(last_at) + {margin})")
-    )
     in_span = [
         F.expr(f"last_at >= TIMESTAMP_NTZ '{start}' AND first_at <= TIMESTAMP_NTZ '{end}'")
-        for _, start, end in spans.collect()
+        for *_, start, end in spans
     ]
     meets = F.expr(f"{same_visitor} AND {in_time}")
     return visits.where(any_of(in_span)).join(renamed, meets, "left_semi")

@@ -12,6 +12,7 @@ from membermix.sources.blocked_table import BlockedTable, IdBlocks
 from membermix.sources.schemas import MEASURES, POS_ORDERS, SOURCE_TABLES
 from membermix.sources.table import Table
 from membermix.streaming import cancellations
+from membermix.streaming import visits as member_visits
 from membermix.streaming.area_windows import AreaWindows
 from membermix.streaming.cancellations import QuickCancellations
 from membermix.streaming.daily import BandDropAlerts, ClosedDays, StreamingSync
@@ -201,6 +202,42 @@ def test_a_late_order_joins_two_visits(feeder):
     assert visits() == [("10:00:00", "11:00:00", 5), ("11:30:01", "12:30:01", 3)]
 
 
+def test_visits_are_looked_up_once_and_only_for_stored_weeks(feeder, monkeypatch, capsys):
+    near, write, looked_up = member_visits._near, BlockedTable.write, []
+
+    def recording_near(stored, fragments, **arguments):
+        looked_up.extend(rows_of(fragments, "first_at"))
+        return near(stored, fragments, **arguments)
+
+    def explained_write(table, rows, *arguments):
+        rows.explain()
+        return write(table, rows, *arguments)
+
+    def orders_at(*times):
+        return numbered([(time, "A", "20", "M", 1) for time in times])
+
+    job, deliver = feeder(MemberVisits, ["pos_orders"])
+    deliver(orders_at("2026-06-01 10:00:00"))
+    monkeypatch.setattr(member_visits, "_near", recording_near)
+    monkeypatch.setattr(BlockedTable, "write", explained_write)
+    deliver(orders_at("2026-06-01 10:10:00", "2026-06-20 10:00:00"))
+    assert looked_up == [("2026-06-01 10:10:00",)]
+    # Only the write itself has yet to run: both of its branches find the lookup done.
+    assert capsys.readouterr().out.count("isFinalPlan=false") == 1
+    assert rows_of(job.visits.read(), "order_count") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("week_start", [datetime(2026, 6, 4), datetime(1969, 12, 19)])
+def test_visits_with_null_and_repeated_orders_meet_across_the_start_of_a_week(feeder, week_start):
+    before, after = (week_start + timedelta(minutes=minutes) for minutes in (-10, 20))
+    ignored = [(2, None, "A", "20", "M"), (3, after, None, "20", "M"), (4, after, "A", "20", None)]
+    job, deliver = feeder(MemberVisits, ["pos_orders"])
+    deliver([(1, before, "A", "20", "M", None)] * 2)
+    deliver([])
+    deliver([(None, after, "A", "20", "M", 5), *ignored] * 2)
+    assert rows_of(job.visits.read()) == [("M", "A", str(before), str(after), 4, 10)]
+
+
 def test_a_cancellation_is_matched_once_whichever_side_comes_first(feeder):
     def order(order_id):
         return order_id, "2026-06-01 10:00:00", "A", "20", None, 5
