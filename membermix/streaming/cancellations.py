Sum up the voids of stream_quick_cancellations once

Symptom: Each batch of stream_quick_cancellations scanned its voids for their id range, then scanned and shuffled them again to find hot orders.
Evidence: That count took two stages and shuffled about 3,000 rows in each of three batches.
Fix: One summary by block gives the id range and shows where a hot order can lie. Only those blocks are counted per order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1213 -> 614 s, shuffle 2.15 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 28.22 -> 7.56 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3079 -> 2361 s, shuffle 16.29 -> 12.54 GB, spill 4.96 -> 4.61 GB, read 102.34 -> 43.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1057 -> 860 MB; with hot keys, at 1 GB of input CPU 876 -> 737 s, shuffle 2.13 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 28.16 -> 7.55 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from membermix.functions.logic import any_of
 from membermix.functions.money import MONEY
 from membermix.operators.orders import sales_of, same_orders
-from membermix.operators.skew import salted_join
+from membermix.operators.skew import HOT_KEY_ROWS, salted_join
 from membermix.runtime import cached, concurrently
-from membermix.sources.blocked_table import BlockedTable
+from membermix.sources.blocked_table import BlockedTable, blocks_in
 from membermix.streaming.job import StreamingJob, earlier_rows
 
 _SALE = {"shop_code": "string", "price": MONEY, "is_member": "boolean"}
@@ -58,9 +59,11 @@ class QuickCancellations(StreamingJob):
             cached(_waiting(earlier_rows(voids, new_sales, number), arrived)) as waiting,
         ):
             # These lookups fill both caches. Writes that began beside them would each do it again.
+            span, counts = _span_and_counts(waiting, voids.blocks)
             new_voids = waiting.where("is_new")
-            named = earlier_rows(sales, new_voids, number).union(same_orders(waiting)(new_sales))
-            pairs = salted_join(waiting, named, "order_id", "change_id")
+            voided = same_orders(waiting, span=span)
+            named = earlier_rows(sales, new_voids, number).union(voided(new_sales))
+            pairs = salted_join(waiting, named, "order_id", "change_id", "inner", counts)
             limit = f"created_at + INTERVAL {within_minutes} MINUTES"
             quick = pairs.where(f"changed_at BETWEEN created_at AND {limit}")
             matches = quick.withColumn("seconds_after", F.expr("bigint(changed_at - created_at)"))
@@ -76,3 +79,23 @@ def _waiting(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each of these voids once. One that has just `arrived` `is_new`, even if it came before."""
     voids = stored.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true"))
     return voids.groupBy(*_VOIDS).agg(F.max("is_new").alias("is_new"))
+
+
+def _span_and_counts(voids: DataFrame, blocks: str) -> tuple[tuple, DataFrame]:
+    """The least order id, greatest id and number of `voids`, and their counts per order.
+
+    Orders are counted only in the `blocks` that have enough voids to hold a hot one.
+    """
+    ends = F.min("order_id").alias("least"), F.max("order_id").alias("greatest")
+    found = blocks_in(voids, blocks, *ends).values()
+    span = (
+        min((block.least for block in found), default=None),
+        max((block.greatest for block in found), default=None),
+        sum(block.size for block in found),
+    )
+    crowded = [
+        F.col("order_id").between(block.least, block.greatest)
+        for block in found
+        if block.size > HOT_KEY_ROWS
+    ]
+    return span, voids.where(any_of(crowded)).groupBy("order_id").count()

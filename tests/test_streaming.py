@@ -273,6 +273,23 @@ def test_voids_are_worked_out_once_and_meet_only_the_sales_they_name(feeder, mon
     assert rows_of(job.matches.read_revision(2), "order_id") == [(2,), (4,), (21,)]
 
 
+def test_voids_are_counted_per_order_only_in_crowded_blocks(feeder, monkeypatch):
+    join, counted = cancellations.salted_join, []
+
+    def recording_join(voids, sales, key, row_id, how, counts):
+        counted.append(rows_of(counts))
+        return join(voids, sales, key, row_id, how, counts, hot_key_rows=2)
+
+    monkeypatch.setattr(cancellations, "salted_join", recording_join)
+    monkeypatch.setattr(cancellations, "HOT_KEY_ROWS", 2)
+    orders = [(order_id, "2026-06-01 10:00:00", "A", "20") for order_id in (1, 21, None)]
+    voids = numbered([(order_id, "2026-06-01 10:01:00", True) for order_id in (1, 1, 1, 21, None)])
+    job, deliver = feeder(QuickCancellations, ["pos_orders", "order_changes"])
+    deliver(orders, voids * 2)
+    assert counted == [[(1, 3)]]
+    assert rows_of(job.matches.read(), "order_id") == [(1,), (1,), (1,), (21,)]
+
+
 def test_cancellations_with_null_negative_and_repeated_ids_and_an_empty_batch(feeder):
     def order(order_id, time="10:00:00", store="A"):
         return order_id, f"2026-06-01 {time}", store, "20", None, None
